@@ -6,7 +6,7 @@ size, each block is worked through alone, and only one summary row per block loo
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,17 +60,18 @@ def assign_surrogate_key(
     return number_blocks(blocks, name, start, max_blocks=len(blocks.inputFiles()))
 
 
-def cumulative_counts(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """For each distinct value of a group: ``rows_below`` it, ``rows_through`` it, ``group_rows``.
+def cumulative_counts(rows: DataFrame, group: str, value: str, *measures: Column) -> DataFrame:
+    """The distribution of a value within each group, as one row per distinct value.
 
-    Neither column may be null.
+    A row has the value's ``row_count`` and any other ``measures``, the ``rows_through`` it in
+    ascending order, and the ``group_rows`` in all. Group and value may not be null.
     """
-    counts = rows.groupBy(group, value).agg(F.count("*").alias("_rows"))
+    counts = rows.groupBy(group, value).agg(F.count("*").alias("row_count"), *measures)
     blocks = in_blocks(counts, [group, value])
     whole_group = Window.partitionBy(group)
     offsets = (
         blocks.groupBy(group, BLOCK)
-        .agg(F.sum("_rows").alias("_rows"))
+        .agg(F.sum("row_count").alias("_rows"))
         .select(
             group,
             BLOCK,
@@ -79,25 +80,14 @@ def cumulative_counts(rows: DataFrame, group: str, value: str) -> DataFrame:
         )
     )
     in_block = Window.partitionBy(group, BLOCK).orderBy(PLACE)
-    through = F.col("_offset") + F.sum("_rows").over(in_block)
-    return blocks.join(offsets, [group, BLOCK]).select(
-        group,
-        value,
-        (through - F.col("_rows")).alias("rows_below"),
-        through.alias("rows_through"),
-        "group_rows",
-    )
+    through = F.col("_offset") + F.sum("row_count").over(in_block)
+    placed = blocks.join(offsets, [group, BLOCK])
+    return placed.select(*counts.columns, through.alias("rows_through"), "group_rows")
 
 
-def exact_percentiles(
-    rows: DataFrame, group: str, value: str, percents: Mapping[str, int]
-) -> DataFrame:
-    """Per group, the least value that at least each named percentage of rows does not exceed."""
-    reached = (
-        F.min(F.when(F.expr(f"100 * rows_through >= {percent} * group_rows"), F.col(value)))
-        for percent in percents.values()
-    )
-    return cumulative_counts(rows, group, value).groupBy(group).agg(*reached).toDF(group, *percents)
+def percentile(value: str, percent: int) -> Column:
+    """Over a group of `cumulative_counts`, the least value that ``percent`` of rows do not exceed."""
+    return F.min(F.when(F.expr(f"100 * rows_through >= {percent} * group_rows"), F.col(value)))
 
 
 def top_rows(

@@ -24,6 +24,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._path).isDirectory()
+
     def is_complete(self) -> bool:
         """Whether a Spark write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()
@@ -60,13 +63,30 @@ class SharedPath:
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(self.uri)
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> SharedPath:
-        """Make a folder for intermediate data, which goes away when the application ends."""
-        folder = cls(spark, new_run_folder(spark, "scratch"))
-        folder.create_folder()
-        folder._system.deleteOnExit(folder._path)
-        return folder
+
+class Scratch:
+    """A new folder on shared storage for intermediate tables.
+
+    It is removed at the end of its ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = SharedPath(spark, new_run_folder(spark, "scratch"))
+        self._folder.create_folder()
+        self._folder._system.deleteOnExit(self._folder._path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder._system.cancelDeleteOnExit(self._folder._path)
+        self._folder._system.delete(self._folder._path, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows as Parquet and read them back in this folder's session."""
+        path = f"{self._folder.uri}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._folder.spark.read.schema(rows.schema).parquet(path)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -95,7 +115,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives lost executors, cuts the lineage, lets each consumer read
     only its columns, and tells the planner the true size.
     """
-    spark = rows.sparkSession
-    path = f"{SharedPath.scratch(spark).uri}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession).store(rows)
