@@ -1,15 +1,21 @@
-"""Who buys: segments, value scores and retention."""
+"""Who buys and when: segments, value scores, retention and times of day."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.analytics.revenue import MONEY_TYPE, money_sum, priced_sales
 from starmart.cleaning.layer import clean_tables
+from starmart.cleaning.operations import acceptable_orders
 from starmart.functions.calendar import month_start, months_apart
+from starmart.functions.dates import TIMED_FORMS, parse_timestamp
 from starmart.operators.ordering import cumulative_counts, percentile
+from starmart.sources.exports import read_export
 from starmart.storage import materialize
+from starmart.warehouse.dimensions import time_dimension
 
 UNKNOWN_SEGMENT = "Unknown"
 QUINTILE_BORDERS = (20, 40, 60, 80)
@@ -91,3 +97,23 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = Window.partitionBy("cohort_month").orderBy("months_since")
     sized = active.withColumn("cohort_users", F.first("active_users").over(cohort))
     return sized.withColumn("retention", F.expr("active_users / cohort_users"))
+
+
+def orders_by_time_of_day(spark: SparkSession, data_dir: str, minutes: int = 1) -> DataFrame:
+    """Orders and buyers in every interval of the day, for orders whose date came with a time.
+
+    It reads the raw exports, because cleaning keeps only the day.
+    """
+    step = timedelta(minutes=minutes)
+    orders = acceptable_orders(read_export(spark, data_dir, "order_data"))
+    timed = orders.withColumn("placed_at", parse_timestamp("transaction_date", TIMED_FORMS))
+    minute = F.hour("placed_at") * 60 + F.minute("placed_at")
+    counts = (
+        timed.where("placed_at IS NOT NULL")
+        .groupBy(((minute - minute % minutes) * 60).alias("time_id"))
+        .agg(
+            F.count_distinct("order_id").alias("order_count"),
+            F.count_distinct("user_id").alias("buyer_count"),
+        )
+    )
+    return time_dimension(spark, step=step).join(counts, "time_id", "left").fillna(0)

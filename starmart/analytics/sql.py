@@ -1,7 +1,7 @@
 """What the business reports return, as DuckDB queries over the raw exports."""
 
 from starmart.cleaning import sql as clean
-from starmart.functions.sql import statement
+from starmart.functions.sql import statement, timestamp_of
 from starmart.warehouse import sql as star
 
 _MONEY = "DECIMAL(38, 2)"
@@ -143,6 +143,20 @@ COHORT_RETENTION = statement(
           FROM ({clean.CLEAN_ORDERS}) WHERE transaction_date IS NOT NULL)""",
 )
 
+ORDERS_PER_MINUTE = statement(
+    """
+    SELECT (slot * 60)::INTEGER AS time_id, (slot // 60)::INTEGER AS time_hour,
+           (slot % 60)::INTEGER AS time_minute, 0 AS time_second,
+           count(DISTINCT order_id) AS order_count, count(DISTINCT user_id) AS buyer_count
+    FROM range(1440) AS slots(slot)
+    LEFT JOIN timed ON hour(placed_at) * 60 + minute(placed_at) = slot
+    GROUP BY slot""",
+    timed=f"""
+    SELECT a.order_id, a.user_id, {timestamp_of("raw.transaction_date")} AS placed_at
+    FROM ({clean.ACCEPTED_ORDER_ROWS}) a JOIN order_data raw USING (file_no, row_no)
+    WHERE contains(raw.transaction_date, ':')""",
+)
+
 PRODUCT_PAIRS = statement(
     """
     SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,

@@ -6,31 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.cleaning.job import CleaningJob
-from starmart.functions.categories import category_case, recode_category
+from starmart.functions.categories import product_category
 from starmart.functions.identifiers import catalog_product_id
 from starmart.functions.numbers import round_price
-from starmart.functions.text import strip
-from starmart.operators.columns import text_columns
+from starmart.functions.text import upper_text
+from starmart.operators.columns import Rules, apply_rules, text_columns
 from starmart.operators.dedup import dedup_keep_last
 
 UNLISTED_TYPE = "OTHERS"
 
+PRODUCT_RULES: Rules = {
+    "product_name": upper_text,
+    "product_type": product_category,
+    "price": round_price,
+}
+
 
 def tidy_products(raw: DataFrame) -> DataFrame:
     """Each product's latest listing. A product last listed under ``others`` is left out."""
     listings = raw.withColumn("product_id", catalog_product_id("product_id"))
-    return (
-        dedup_keep_last(listings, ["product_id"])
-        .withColumn("product_type", recode_category("product_type"))
-        .where(F.upper("product_type") != UNLISTED_TYPE)
-        .withColumns(
-            {
-                "product_name": F.upper(strip("product_name")),
-                "product_type": category_case("product_type"),
-                "price": round_price(F.col("price")),
-            }
-        )
-    )
+    latest = dedup_keep_last(listings, ["product_id"])
+    listed = latest.where(~F.upper("product_type").eqNullSafe(UNLISTED_TYPE))
+    return apply_rules(listed, PRODUCT_RULES)
 
 
 PRODUCTS = CleaningJob(

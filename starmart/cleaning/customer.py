@@ -10,12 +10,22 @@ from starmart.functions.contacts import person_name
 from starmart.functions.dates import iso_timestamp_lenient
 from starmart.functions.identifiers import customer_user_id, hash_card
 from starmart.functions.text import title_case
-from starmart.operators.columns import text_columns
+from starmart.operators.columns import Rules, apply_rules, text_columns
 from starmart.operators.dedup import dedup_keep_first, dedup_metrics
 from starmart.sources.exports import USER_EXPORTS
 
 NO_JOB_LEVEL = "N/A"
 
+PROFILE_RULES: Rules = {
+    "name": person_name,
+    "creation_date": iso_timestamp_lenient,
+    "birthdate": iso_timestamp_lenient,
+    "street": title_case,
+    "country": F.upper,
+}
+CARD_RULES: Rules = {"name": person_name, "issuing_bank": F.upper}
+JOB_RULES: Rules = {"name": person_name}
+
 
 def with_user_key(raw: DataFrame) -> DataFrame:
     """All rows of a customer export, with ``user_id`` standardised."""
@@ -24,29 +34,22 @@ def with_user_key(raw: DataFrame) -> DataFrame:
 
 def tidy_user_profiles(raw: DataFrame) -> DataFrame:
     """One profile per user, with ISO dates and a standardised address."""
-    return _first_per_user(raw).withColumns(
-        {
-            "creation_date": iso_timestamp_lenient("creation_date"),
-            "birthdate": iso_timestamp_lenient("birthdate"),
-            "street": title_case("street"),
-            "country": F.upper("country"),
-        }
-    )
+    return apply_rules(_first_per_user(raw), PROFILE_RULES)
 
 
 def tidy_user_cards(raw: DataFrame) -> DataFrame:
     """One card per user. Numbers are hashed as they are read, so no shuffle file holds one."""
     hashed = raw.withColumn("credit_card_number", hash_card("credit_card_number"))
-    return _first_per_user(hashed).withColumn("issuing_bank", F.upper("issuing_bank"))
+    return apply_rules(_first_per_user(hashed), CARD_RULES)
 
 
 def tidy_user_jobs(raw: DataFrame) -> DataFrame:
     """One job per user; a missing level is marked ``N/A``."""
-    return _first_per_user(raw).fillna({"job_level": NO_JOB_LEVEL})
+    return apply_rules(_first_per_user(raw), JOB_RULES).fillna({"job_level": NO_JOB_LEVEL})
 
 
 def _first_per_user(raw: DataFrame) -> DataFrame:
-    return dedup_keep_first(with_user_key(raw), ["user_id"]).withColumn("name", person_name("name"))
+    return dedup_keep_first(with_user_key(raw), ["user_id"])
 
 
 def _duplicate_counts(clean: DataFrame, raw: DataFrame) -> Reports:

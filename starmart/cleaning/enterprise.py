@@ -13,7 +13,7 @@ from starmart.functions.contacts import canonical_country, phone_number, street_
 from starmart.functions.dates import iso_timestamp, iso_timestamp_strict
 from starmart.functions.identifiers import merchant_key, staff_key
 from starmart.functions.text import first_word_case
-from starmart.operators.columns import text_columns
+from starmart.operators.columns import Rules, apply_rules, text_columns
 from starmart.operators.dedup import (
     dedup_cascade,
     dedup_keep_first,
@@ -25,37 +25,36 @@ from starmart.sinks.html import export_html, read_exported_html
 from starmart.sources.exports import EXPORT_SCHEMAS, MERCHANT_COLUMNS, STAFF_COLUMNS, read_export
 from starmart.storage import new_run_folder
 
+LINK_RULES: Rules = {"merchant_id": merchant_key, "staff_id": staff_key}
+_DIRECTORY_RULES: Rules = {
+    "street": street_name,
+    "country": canonical_country,
+    "contact_number": phone_number,
+    "creation_date": iso_timestamp,
+}
+MERCHANT_RULES: Rules = {"merchant_id": merchant_key, **_DIRECTORY_RULES}
+STAFF_RULES: Rules = {"staff_id": staff_key, "job_level": first_word_case, **_DIRECTORY_RULES}
+
 
 def tidy_order_links(raw: DataFrame) -> DataFrame:
     """Every link, repeats included, with short merchant and staff ids."""
-    return raw.withColumns(
-        {"merchant_id": merchant_key("merchant_id"), "staff_id": staff_key("staff_id")}
-    )
+    return apply_rules(raw, LINK_RULES)
 
 
 def tidy_merchants(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The first merchant of each raw id and then of each raw name, standardised."""
-    merchants = _tidy_directory(raw, "merchant_id", strict)
-    return merchants.withColumn("merchant_id", merchant_key("merchant_id"))
+    return _tidy_directory(raw, "merchant_id", MERCHANT_RULES, strict)
 
 
 def tidy_staff(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The first staff member of each raw id and then of each raw name, standardised."""
-    return _tidy_directory(raw, "staff_id", strict).withColumns(
-        {"staff_id": staff_key("staff_id"), "job_level": first_word_case("job_level")}
-    )
-
-
-def _tidy_directory(raw: DataFrame, key: str, strict: bool) -> DataFrame:
-    timestamp = iso_timestamp_strict if strict else iso_timestamp
-    return dedup_cascade(raw, [key, "name"]).withColumns(
-        {
-            "street": street_name("street"),
-            "country": canonical_country("country"),
-            "contact_number": phone_number("contact_number"),
-            "creation_date": timestamp("creation_date"),
-        }
-    )
+    return _tidy_directory(raw, "staff_id", STAFF_RULES, strict)
+
+
+def _tidy_directory(raw: DataFrame, key: str, rules: Rules, strict: bool) -> DataFrame:
+    if strict:
+        rules = {**rules, "creation_date": iso_timestamp_strict}
+    return apply_rules(dedup_cascade(raw, [key, "name"]), rules)
 
 
 def repeated_entries(raw: DataFrame, key: str) -> dict[str, DataFrame]:

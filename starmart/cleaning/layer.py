@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.cleaning import business, customer, enterprise, marketing, operations
 from starmart.cleaning.job import TABLES_FOLDER, CleaningJob
+from starmart.session import run_together
 from starmart.sources.exports import read_exports
 from starmart.storage import SharedPath
 
@@ -40,4 +43,4 @@ def clean_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataF
     if SharedPath(spark, f"{data_dir}/{TABLES_FOLDER}").exists():
         return [job.read(spark, data_dir) for job in jobs]
     exports = read_exports(spark, data_dir, (name for job in jobs for name in job.inputs))
-    return [job.rows(exports) for job in jobs]
+    return run_together(spark, [partial(job.rows, exports) for job in jobs])

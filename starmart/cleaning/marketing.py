@@ -10,33 +10,33 @@ from starmart.functions.dates import coerce_date
 from starmart.functions.identifiers import campaign_key
 from starmart.functions.numbers import parse_days_digits, parse_percent, to_flag
 from starmart.functions.text import remove_quotes, sentence_case
-from starmart.operators.columns import text_columns
+from starmart.operators.columns import Rules, apply_rules, text_columns
 from starmart.operators.dedup import dedup_keep_first, duplicate_report
 from starmart.operators.profiling import null_counts
 
+CAMPAIGN_RULES: Rules = {
+    "campaign_id": campaign_key,
+    "campaign_name": sentence_case,
+    "campaign_description": remove_quotes,
+    "discount": parse_percent,
+}
+TRANSACTION_RULES: Rules = {
+    "transaction_date": coerce_date,
+    "campaign_id": campaign_key,
+    "estimated_arrival": parse_days_digits,
+    "availed": to_flag,
+}
+
 
 def tidy_campaigns(raw: DataFrame) -> DataFrame:
     """The first campaign of each raw name, with its discount as a fraction."""
-    return first_per_campaign_name(raw).withColumns(
-        {
-            "campaign_id": campaign_key("campaign_id"),
-            "campaign_name": sentence_case("campaign_name"),
-            "campaign_description": remove_quotes("campaign_description"),
-            "discount": parse_percent("discount"),
-        }
-    )
+    return apply_rules(first_per_campaign_name(raw), CAMPAIGN_RULES)
 
 
 def tidy_campaign_transactions(raw: DataFrame) -> DataFrame:
     """Each order's first campaign record, typed. A missing ``availed`` counts as used."""
-    return dedup_keep_first(raw, ["order_id"]).select(
-        "order_id",
-        "row_no",
-        coerce_date("transaction_date").alias("transaction_date"),
-        campaign_key("campaign_id").alias("campaign_id"),
-        parse_days_digits("estimated_arrival").alias("estimated_arrival_in_days"),
-        to_flag(F.col("availed"), if_missing=True).alias("availed"),
-    )
+    typed = apply_rules(dedup_keep_first(raw, ["order_id"]), TRANSACTION_RULES)
+    return typed.withColumnRenamed("estimated_arrival", "estimated_arrival_in_days")
 
 
 def first_per_campaign_name(raw: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from starmart.functions.identifiers import (
 )
 from starmart.functions.numbers import PRICE_TYPE, parse_days_suffix, parse_money, parse_quantity
 from starmart.functions.text import matches, title_case
-from starmart.operators.columns import text_columns
+from starmart.operators.columns import Rules, apply_rules, text_columns
 from starmart.operators.dedup import distinct_rows
 from starmart.operators.joins import zip_join
 from starmart.operators.profiling import all_present, stage_row_counts
@@ -35,6 +35,14 @@ CRITICAL_ORDER_COLUMNS = ("order_id", "user_id", "transaction_date")
 CRITICAL_PRICE_COLUMNS = ("quantity", "price")
 CRITICAL_PRODUCT_COLUMNS = ("product_id", "product_name")
 
+ORDER_RULES: Rules = {
+    "user_id": order_user_id,
+    "estimated_arrival": parse_days_suffix,
+    "transaction_date": coerce_date,
+}
+LINE_PRODUCT_RULES: Rules = {"product_id": line_product_id, "product_name": title_case}
+LINE_PRICE_RULES: Rules = {"price": parse_money, "quantity": parse_quantity}
+
 ORDER_VALUES = {
     **text_columns("order_id", "user_id"),
     "estimated_arrival_in_days": "int",
@@ -59,13 +67,8 @@ def acceptable_orders(raw: DataFrame) -> DataFrame:
 
 def typed_orders(raw: DataFrame) -> DataFrame:
     """Standardise the values of raw orders; an unreadable date or estimate becomes null."""
-    return raw.withColumns(
-        {
-            "user_id": order_user_id("user_id"),
-            "estimated_arrival": parse_days_suffix("estimated_arrival"),
-            "transaction_date": coerce_date("transaction_date"),
-        }
-    ).withColumnRenamed("estimated_arrival", "estimated_arrival_in_days")
+    typed = apply_rules(raw, ORDER_RULES)
+    return typed.withColumnRenamed("estimated_arrival", "estimated_arrival_in_days")
 
 
 def tidy_orders(raw: DataFrame) -> DataFrame:
@@ -89,15 +92,12 @@ def order_stages(raw: DataFrame, file_column: str = "file_no") -> DataFrame:
 
 def typed_line_products(raw: DataFrame) -> DataFrame:
     """The rows with a well-formed product id, with id and name standardised."""
-    products = raw.withColumns(
-        {"product_id": line_product_id("product_id"), "product_name": title_case("product_name")}
-    )
-    return products.where(matches("product_id", PRODUCT_ID_PATTERN))
+    return apply_rules(raw, LINE_PRODUCT_RULES).where(matches("product_id", PRODUCT_ID_PATTERN))
 
 
 def typed_line_prices(raw: DataFrame) -> DataFrame:
     """The rows with price and quantity read as numbers."""
-    return raw.withColumns({"price": parse_money("price"), "quantity": parse_quantity("quantity")})
+    return apply_rules(raw, LINE_PRICE_RULES)
 
 
 def paired_lines(products: DataFrame, prices: DataFrame) -> DataFrame:

@@ -35,3 +35,8 @@ def category_case(category: Column | str) -> Column:
     """Capitalise every word but ``and``: ``HOME  AND GARDEN`` gives ``Home and Garden``."""
     words = F.transform(F.split(squeeze(category), " "), capitalize)
     return F.regexp_replace(F.array_join(words, " "), "(?<![^ ])And(?![^ ])", "and")
+
+
+def product_category(raw: Column | str) -> Column:
+    """A product type, corrected and spelt as the warehouse spells it."""
+    return category_case(recode_category(raw))

@@ -33,6 +33,7 @@ DATE_FORMS = (
     DateForm("year_first", f"{_YEAR}/{_SHORT}/{_SHORT}", "$1-$2-$3"),
     DateForm("month_first", f"{_SHORT}/{_SHORT}/{_YEAR}", "$3-$1-$2"),
 )
+TIMED_FORMS = tuple(form for form in DATE_FORMS if ":" in form.pattern)
 
 
 def parse_timestamp(raw: Column | str, forms: Sequence[DateForm] = DATE_FORMS) -> Column:

@@ -42,14 +42,14 @@ def parse_money(raw: Column | str) -> Column:
     return F.when(matches(raw, _DECIMAL_NUMBER), F.trim(raw)).try_cast(PRICE_TYPE)
 
 
-def round_price(price: Column) -> Column:
+def round_price(price: Column | str) -> Column:
     """Round a double to the cent, half to even on the scaled value, so 1.015 gives 1.01."""
-    return F.rint(price * 100) / 100
+    return F.rint(F.try_multiply(price, F.lit(100))) / 100
 
 
-def to_flag(raw: Column, if_missing: bool) -> Column:
-    """A number or a word like ``False`` as a truth value; only zero is a false number."""
-    return F.coalesce(raw.try_cast("double") != 0, raw.try_cast("boolean"), F.lit(if_missing))
+def to_flag(number: Column | str, if_missing: bool = True) -> Column:
+    """A number as a truth value: only zero is false."""
+    return F.coalesce(number, F.lit(int(if_missing))) != 0
 
 
 def _as_int(number: Column) -> Column:

@@ -39,6 +39,11 @@ def remove_quotes(text: Column | str) -> Column:
     return F.replace(text, F.lit('"'))
 
 
+def upper_text(text: Column | str) -> Column:
+    """Strip and upper-case."""
+    return F.upper(strip(text))
+
+
 def capitalize(text: Column | str) -> Column:
     """Upper-case the first character and lower-case the rest."""
     return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))

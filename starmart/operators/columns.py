@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Column names in order, each with its Spark SQL type.
 Schema = Mapping[str, str]
 
+# Column names, each with the rule that cleans it.
+Rules = Mapping[str, Callable[[str], Column]]
+
 
 def text_columns(*names: str) -> dict[str, str]:
     """A schema of string columns."""
@@ -29,6 +32,11 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def apply_rules(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Replace columns by what their rules make of them."""
+    return rows.withColumns({name: rule(name) for name, rule in rules.items()})
+
+
 def prefix_columns(rows: DataFrame, prefix: str) -> DataFrame:
     """Put a prefix before every column name that lacks it."""
     return rows.toDF(*(prefix + name.removeprefix(prefix) for name in rows.columns))

@@ -6,9 +6,9 @@ shuffle and a group of any size costs one row per input partition.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import split_join
@@ -16,23 +16,21 @@ from starmart.operators.joins import split_join
 
 def distinct_rows(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Collapse rows that differ only in ``row_no`` and the ``carry`` columns to the first one."""
-    values = [name for name in rows.columns if name not in ("row_no", *carry)]
-    first = [F.min_by(name, "row_no").alias(name) for name in carry]
-    return rows.groupBy(*values).agg(F.min("row_no").alias("row_no"), *first).select(*rows.columns)
+    return dedup_keep_first(rows, [name for name in rows.columns if name not in ("row_no", *carry)])
 
 
 def dedup_keep_first(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_no",)
 ) -> DataFrame:
     """Keep each key's earliest row. ``order`` must tell a key's distinct rows apart."""
-    return _keep_one(rows, keys, order, F.min_by)
+    return _keep_one(rows, keys, order, "min")
 
 
 def dedup_keep_last(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_no",)
 ) -> DataFrame:
     """Keep each key's latest row. ``order`` must tell a key's distinct rows apart."""
-    return _keep_one(rows, keys, order, F.max_by)
+    return _keep_one(rows, keys, order, "max")
 
 
 def dedup_cascade(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
@@ -73,10 +71,12 @@ def dedup_metrics(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ())
     )
 
 
-def _keep_one(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
-) -> DataFrame:
+def _keep_one(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
     # One aggregate per column, not one over a struct, so that unused columns are pruned.
-    rank = order[0] if len(order) == 1 else F.struct(*order)
-    values = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+    rank = ", ".join(order)
+    values = [
+        f"{pick}({name}) AS {name}" if name == rank else f"{pick}_by({name}, ({rank})) AS {name}"
+        for name in rows.columns
+        if name not in keys
+    ]
+    return rows.groupBy(*keys).agg(*map(F.expr, values)).selectExpr(*rows.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +66,22 @@ def domain_violations(table: Table, rows: DataFrame) -> DataFrame:
     return label(found, table_name=table.name)
 
 
+def dangling_keys(rows: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
+    """For each key column, the values that its table of members lacks, with their ``row_count``.
+
+    The rows are read once and counted by key before any join, so a hot key joins as one row.
+    """
+
+    def keys_of(table: DataFrame, *names: str) -> DataFrame:
+        texts = [F.col(name).cast("string").alias(name) for name in names]
+        return table.unpivot([], texts, "column_name", "key_value").where("key_value IS NOT NULL")
+
+    used = keys_of(rows, *members)
+    counted = used.groupBy(*used.columns).agg(F.count("*").alias("row_count"))
+    known = union_shards(keys_of(table, name) for name, table in members.items())
+    return unmatched(counted, known, used.columns)
+
+
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys of all seven dimensions."""
     return union_shards(map(key_violations, DIMENSIONS, star_tables(spark, data_dir, *DIMENSIONS)))
@@ -81,22 +99,9 @@ def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact's keys that have no row in their dimension, and how many fact rows hold each.
-
-    The fact is read once and counted by key before any join, so a hot key joins as one row.
-    """
+    """The fact's keys that have no row in their dimension, and how many fact rows hold each."""
     *dimensions, fact = star_tables(spark, data_dir, *STAR)
-    keys = [F.col(table.key).cast("string").alias(table.key) for table in DIMENSIONS]
-    used = (
-        fact.unpivot([], keys, "column_name", "key_value")
-        .where("key_value IS NOT NULL")
-        .groupBy("column_name", "key_value")
-        .agg(F.count("*").alias("fact_rows"))
-    )
-    known = union_shards(
-        rows.unpivot([], [key], "column_name", "key_value")
-        for key, rows in zip(keys, dimensions, strict=True)
-    )
+    members = {table.key: rows for table, rows in zip(DIMENSIONS, dimensions, strict=True)}
     is_placeholder = F.equal_null("key_value", look_up("column_name", PLACEHOLDERS))
-    dangling = unmatched(used, known, ["column_name", "key_value"])
+    dangling = dangling_keys(fact, members).withColumnRenamed("row_count", "fact_rows")
     return dangling.withColumn("is_placeholder", is_placeholder)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.cleaning.customer import with_user_key
 from starmart.cleaning.enterprise import columns_with_nulls, repeated_entries
+from starmart.cleaning.layer import clean_tables
 from starmart.cleaning.marketing import (
     CAMPAIGN_TRANSACTIONS,
     first_per_campaign_name,
@@ -15,8 +18,10 @@ from starmart.cleaning.marketing import (
 from starmart.functions.contacts import canonical_country
 from starmart.functions.dates import coerce_date, date_form
 from starmart.operators.columns import label, union_shards
+from starmart.operators.date_guessing import guess_dates
 from starmart.operators.dedup import dedup_metrics, duplicate_groups, duplicate_report
 from starmart.sources.exports import read_export, read_exports, stored_table
+from starmart.warehouse.star import DEFAULT_RUN_DATE
 
 DIRECTORY_KEYS = {"merchant_data": "merchant_id", "staff_data": "staff_id"}
 MARKETING_KEYS = {"campaign_data": "campaign_name", "campaign_transactions": "order_id"}
@@ -59,6 +64,18 @@ def user_dedup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_metrics(users, ["user_id"], by=["export_name"])
 
 
+def user_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users whom the customer exports name differently, which splits their dimension row."""
+    sources = {"profile_name": "user_profiles", "card_name": "user_cards", "job_name": "user_jobs"}
+    names = union_shards(
+        rows.select("user_id", "name", F.col("name").alias(source))
+        for source, rows in zip(sources, clean_tables(spark, data_dir, *sources.values()), strict=True)
+    )
+    spellings = F.size(F.collect_set(F.struct("name"))).alias("dimension_rows")
+    users = names.groupBy("user_id").agg(*(F.max(name).alias(name) for name in sources), spellings)
+    return users.where("user_id IS NOT NULL AND dimension_rows > 1")
+
+
 def null_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null counts that the enterprise and marketing jobs report, in one table."""
     enterprise = ["order_links", *DIRECTORY_KEYS]
@@ -87,6 +104,20 @@ def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def guess_free_form_dates(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Read every sign-up and birth date, also in spellings that cleaning marks as invalid.
+
+    One row per profile row and date column, with the raw text beside what it was taken to mean.
+    """
+    profiles = with_user_key(read_export(spark, data_dir, "user_data"))
+    texts = profiles.unpivot(
+        ["row_no", "user_id"], DATE_COLUMNS["user_data"], "column_name", "raw_text"
+    )
+    return guess_dates(texts, "raw_text", source="column_name", latest_year=run_date.year)
+
+
 def standardize_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each raw merchant or staff country is cleaned to, and how many rows carry it."""
     directories = read_exports(spark, data_dir, DIRECTORY_KEYS).values()

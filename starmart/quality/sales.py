@@ -9,6 +9,7 @@ from starmart.cleaning.layer import clean_tables
 from starmart.operators.columns import label, union_shards
 from starmart.operators.joins import split_join
 from starmart.operators.profiling import load_audit
+from starmart.quality.constraints import dangling_keys
 from starmart.warehouse.fact import counting_links, product_lookup
 from starmart.warehouse.star import rows_to_load
 from starmart.warehouse.tables import PLACEHOLDERS, SALE_FACT
@@ -20,6 +21,16 @@ def fact_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audit(fact, PLACEHOLDERS)
 
 
+def unknown_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant and staff ids that order links name but the directories lack.
+
+    Either one costs the order's sales both their merchant and their staff member.
+    """
+    links, *directories = clean_tables(spark, data_dir, "order_links", "merchants", "staff")
+    members = dict(zip(["merchant_id", "staff_id"], directories, strict=True))
+    return dangling_keys(links, members).withColumnRenamed("row_count", "link_rows")
+
+
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line file, the lines that are lost, loaded once or multiplied in the fact, and why.
 

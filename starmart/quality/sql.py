@@ -278,3 +278,19 @@ LINE_OUTCOMES = statement(
     SELECT file_no, row_no, count(*) AS sale_rows, sum(quantity) AS sale_units
     FROM ({star.SALES_WITH_ORIGIN}) GROUP BY ALL""",
 )
+
+UNKNOWN_LINK_IDS = _stacked(
+    f"""
+    SELECT '{key}' AS column_name, {key} AS key_value, count(*) AS link_rows
+    FROM ({clean.CLEAN_ORDER_LINKS}) ANTI JOIN ({members}) USING ({key})
+    WHERE {key} IS NOT NULL GROUP BY {key}"""
+    for key, members in [("merchant_id", clean.CLEAN_MERCHANTS), ("staff_id", clean.CLEAN_STAFF)]
+)
+
+USER_NAME_CONFLICTS = f"""
+    SELECT user_id, p.name AS profile_name, c.name AS card_name, j.name AS job_name, dimension_rows
+    FROM (SELECT user_id, count(*)::INTEGER AS dimension_rows FROM ({star.USER_DIMENSION})
+          WHERE user_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+    LEFT JOIN ({clean.CLEAN_USER_PROFILES}) p USING (user_id)
+    LEFT JOIN ({clean.CLEAN_USER_CARDS}) c USING (user_id)
+    LEFT JOIN ({clean.CLEAN_USER_JOBS}) j USING (user_id)"""

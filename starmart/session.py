@@ -52,7 +52,7 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark actions side by side, so small ones do not idle the cluster.
+    """Plan or submit independent pieces of Spark work side by side, so none waits for another.
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.cleaning.layer import clean_tables
 from starmart.operators.columns import conform
+from starmart.session import run_together
 from starmart.warehouse import dimensions, tables
 from starmart.warehouse.fact import SALE_SOURCES, product_sale_fact
 from starmart.warehouse.store import Warehouse
@@ -41,12 +43,13 @@ def rows_to_load(
     """Lazy plans for tables, before casting, over raw exports or a stored clean layer."""
     names = list(dict.fromkeys(name for table in wanted for name in _RECIPES[table][1]))
     clean = dict(zip(names, clean_tables(spark, data_dir, *names), strict=True))
-    plans = []
-    for table in wanted:
+
+    def plan(table: Table) -> DataFrame:
         build, inputs = _RECIPES[table]
         settings = {"run_date": run_date} if table is tables.DATE_DIMENSION else {}
-        plans.append(build(*(clean[name] for name in inputs), **settings))
-    return plans
+        return build(*(clean[name] for name in inputs), **settings)
+
+    return run_together(spark, [partial(plan, table) for table in wanted])
 
 
 def star_tables(spark: SparkSession, data_dir: str, *wanted: Table) -> list[DataFrame]:
