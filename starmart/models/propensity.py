@@ -25,9 +25,6 @@ HASHED_FEATURES = 2**15
 EFFECT_DEVIATION = 0.7
 MAX_ITERATIONS = 25
 
-# Declares both outcomes, for a history in which only one of them occurs.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 def predict_order_delay(
     spark: SparkSession, data_dir: str, first_day: date = DEFAULT_FIRST_PREDICTED_DAY
@@ -77,7 +74,7 @@ def predict_later_orders(
     """
     categories = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in traits}
     dated = materialize(
-        examples.where("transaction_date IS NOT NULL")
+        examples.dropna(subset=["order_id", "transaction_date"])
         .withColumns({**categories, "is_past": F.col("transaction_date") < first_day})
         .select("order_id", "is_past", outcome, *traits)
     )
@@ -87,9 +84,12 @@ def predict_later_orders(
         .agg(F.count("*").alias("orders"))
     )
     later = dated.where("NOT is_past")
-    past_orders = cells.agg(F.sum("orders")).first()[0]
-    if not past_orders:
-        return later.select("order_id", outcome, F.lit(0.5).alias(prediction))
+    past_orders, past_share = cells.selectExpr(
+        "sum(orders)", "coalesce(sum(orders * label) / sum(orders), 0.5)"
+    ).first()
+    if not past_orders or past_share in (0, 1):
+        # Without examples of both outcomes there is nothing to tell apart.
+        return later.select("order_id", outcome, F.lit(past_share).alias(prediction))
     hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=HASHED_FEATURES)
     model = LogisticRegression(
         weightCol="orders",
@@ -97,6 +97,6 @@ def predict_later_orders(
         standardization=False,
         maxIter=MAX_ITERATIONS,
         family="binomial",
-    ).fit(hasher.transform(cells.withMetadata("label", _TWO_CLASSES)))
+    ).fit(hasher.transform(cells))
     scored = model.transform(hasher.transform(later))
     return scored.select("order_id", outcome, vector_to_array(F.col("probability"))[1].alias(prediction))

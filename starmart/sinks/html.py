@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.sources.split_files import with_row_ordinal
+from starmart.storage import SharedPath
 
 # Markup characters, and those that would break a table row out of its line of the file.
 ENTITIES = {
@@ -52,9 +53,11 @@ def export_html(
 
     cells = F.concat_ws(_CELL_BORDER, *map(_escape, columns))
     line = F.concat(F.lit(_ROW_START), cells, F.lit(_ROW_END))
-    pages = rows.orderBy(*order).select(line.alias("line")).mapInArrow(as_page, "line string")
-    # The CSV writer, unlike the text writer, lets files end in .html. It finds nothing to quote.
-    pages.write.mode("overwrite").options(extension="html", sep="\t").csv(path)
+    lines = rows.orderBy(*order).select(line.alias("line"))
+    _write_lines(lines.mapInArrow(as_page, "line string"), path)
+    if not SharedPath(rows.sparkSession, path).size():
+        # No rows means no partition to make a page from.
+        _write_lines(rows.sparkSession.range(1, numPartitions=1).select(F.lit(page_start + _PAGE_END)), path)
 
 
 def read_exported_html(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -67,6 +70,11 @@ def read_exported_html(spark: SparkSession, path: str, columns: Sequence[str]) -
     )
 
 
+def _write_lines(lines: DataFrame, path: str) -> None:
+    # The CSV writer, unlike the text writer, lets files end in .html. It finds nothing to quote.
+    lines.write.mode("overwrite").options(extension="html", sep="\t").csv(path)
+
+
 def _escape(name: str) -> Column:
     text = F.coalesce(F.col(name).cast("string"), F.lit(""))
     for character, entity in ENTITIES.items():

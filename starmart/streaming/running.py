@@ -38,14 +38,16 @@ def stream_export(spark: SparkSession, data_dir: str, name: str, folder: str) ->
     """
     rows = read_export(spark, data_dir, name)
     source = SharedPath(spark, export_path(data_dir, name))
-    if not source.is_folder():
-        source = SharedPath(spark, f"{folder}/inbox/{name}")
+    if source.is_folder():
+        schema = spark.read.parquet(source.uri).schema
+    else:
+        schema, source = rows.schema, SharedPath(spark, f"{folder}/inbox/{name}")
         if not source.is_complete():
             piece = F.pmod(F.xxhash64(*rows.columns), MIN_BATCHES)
             write_parquet(rows.withColumn("piece", piece), source.uri, apart_by=["piece"])
-    stored = spark.read.parquet(source.uri)
-    per_batch = min(max(len(stored.inputFiles()) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", per_batch)
+    files = spark.read.schema(schema).parquet(source.uri).inputFiles()
+    per_batch = min(max(len(files) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
     return conform(reader.parquet(source.uri), EXPORT_SCHEMAS[name])
 
 

@@ -48,7 +48,7 @@ def landed(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("landed"), landing_files=rows)
 
 
-@pytest.mark.parametrize(("file_id", "extension"), enumerate(WRITERS))
+@pytest.mark.parametrize(("file_id", "extension"), list(enumerate(WRITERS)))
 def test_written_files_read_back(spark, landed, tmp_path, file_id, extension):
     word = "NA" if extension in ("parquet", "json", "pickle") else None
     first = ('a,"é" <b>', "USER00001", "7", "2021-03-04")
@@ -115,8 +115,10 @@ def test_schema_drift(spark, landed):
         *((name, "declared") for name in ("order_id", "user_id", "estimated_arrival")),
         *((name, "missing") for name in ("user_id", "estimated_arrival", "transaction_date")),
     ]
-    expected = [(extension, *finding, 1) for extension in WRITERS for finding in findings]
-    assert_rows(landing.landing_schema_drift(spark, landed), expected)
+    expected = {(extension, *finding): 1 for extension in WRITERS for finding in findings}
+    # Reading a page strips its cells, so there the padded header is the declared one too.
+    expected["html", "order_id", "declared"] = 2
+    assert_rows(landing.landing_schema_drift(spark, landed), [(*k, n) for k, n in expected.items()])
 
 
 def test_landed_orders_become_one_clean_csv_file_each(spark, landed, tmp_path):

@@ -2,7 +2,6 @@
 
 from datetime import date, timedelta
 
-import pandas as pd
 import pytest
 
 from starmart.analytics.sql import PRICED_SALES
