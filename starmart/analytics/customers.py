@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.analytics.revenue import MONEY_TYPE, money_sum, priced_sales
-from starmart.cleaning.layer import clean_tables
+from starmart.cleaning.layer import CleanLayer
 from starmart.cleaning.operations import acceptable_orders
 from starmart.functions.calendar import month_start, months_apart
 from starmart.functions.dates import TIMED_FORMS, parse_timestamp
@@ -16,6 +16,7 @@ from starmart.operators.ordering import cumulative_counts, percentile
 from starmart.sources.exports import read_export
 from starmart.storage import materialize
 from starmart.warehouse.dimensions import time_dimension
+from starmart.warehouse.star import Star
 
 UNKNOWN_SEGMENT = "Unknown"
 QUINTILE_BORDERS = (20, 40, 60, 80)
@@ -27,8 +28,8 @@ def user_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     A user has one tier and one country, so buyers add up across those two. Only the product type
     is rolled up per user, and the cube itself needs no distinct count.
     """
-    [sales] = priced_sales(spark, data_dir)
-    [profiles] = clean_tables(spark, data_dir, "user_profiles")
+    star = Star(spark, data_dir)
+    sales, profiles = priced_sales(star), star.clean.table("user_profiles")
     segment = ["user_type", "user_country"]
     per_user = sales.groupingSets(
         [["user_id", "product_type"], ["user_id"]], "user_id", "product_type"
@@ -48,7 +49,7 @@ def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A score is one more than the number of exact quintile borders that the value exceeds.
     """
-    [sales] = priced_sales(spark, data_dir)
+    sales = priced_sales(Star(spark, data_dir))
     buyers = materialize(
         sales.where("date_id IS NOT NULL")
         .groupBy("user_id")
@@ -85,7 +86,7 @@ def user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the users who first ordered in each month, the share that orders in each later month."""
-    [orders] = clean_tables(spark, data_dir, "orders")
+    orders = CleanLayer(spark, data_dir).table("orders")
     # A user's set of months is bounded by the calendar, however many orders they place.
     users = orders.groupBy("user_id").agg(F.collect_set(month_start("transaction_date")).alias("months"))
     activity = users.select(

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from starmart.analytics.revenue import money_sum, priced_sales
 from starmart.functions.calendar import month_start
 from starmart.operators.columns import label, union_shards
+from starmart.operators.skew import frequent_values
 from starmart.sinks.files import write_parquet
 from starmart.sources.exports import read_exports
 from starmart.storage import new_run_folder
+from starmart.warehouse.star import Star
 
 # 2^15 registers give a distinct count a standard error of about 0.6%.
 BUYER_SKETCH_BITS = 15
@@ -26,12 +28,8 @@ HOT_KEY_COLUMNS = {
     "order_links": "merchant_id",
     "campaign_transactions": "campaign_id",
 }
-# Tracking this many values keeps every count within 0.1% of the column's size. Reporting from
-# 0.75% therefore finds every value above 1% and none below 0.5%, which are at most 200.
-TRACKED_KEYS = 3_000
+# Counts are right to 0.1%, so reporting from here finds every value above 1% and none below 0.5%.
 HOT_KEY_SHARE = 0.0075
-MAX_HOT_KEYS = 200
-SKETCH_MERGE_TASKS = 64
 
 
 def approx_monthly_buyers(
@@ -42,7 +40,7 @@ def approx_monthly_buyers(
     One HyperLogLog sketch per type and month is stored under ``buyer_sketches``. Any span of
     months can be answered by merging those, as the all-months rows are, without reading the fact.
     """
-    [sales] = priced_sales(spark, data_dir)
+    sales = priced_sales(Star(spark, data_dir))
     sketches = (
         sales.where("date_id IS NOT NULL")
         .groupBy("product_type", month_start("date_id").alias("month_start"))
@@ -62,7 +60,7 @@ def approx_monthly_buyers(
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of order value in each month."""
-    [sales] = priced_sales(spark, data_dir)
+    sales = priced_sales(Star(spark, data_dir))
     orders = (
         sales.where("date_id IS NOT NULL")
         .groupBy(month_start("date_id").alias("month_start"), "order_id")
@@ -81,25 +79,11 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, users, merchants and campaigns that hold about 1% of an export or more."""
     exports = read_exports(spark, data_dir, HOT_KEY_COLUMNS)
-    keys = union_shards(
-        label(exports[name].select(F.col(column).alias("key")).dropna(), table_name=name)
-        for name, column in HOT_KEY_COLUMNS.items()
-    )
-    # Sketches are merged in two steps, so that no task receives one from every input partition.
-    lane = (F.spark_partition_id() % SKETCH_MERGE_TASKS).alias("lane")
-    partly_merged = keys.groupBy("table_name", lane).agg(
-        F.count("*").alias("rows"),
-        F.expr(f"approx_top_k_accumulate(key, {TRACKED_KEYS})").alias("sketch"),
-    )
-    merged = partly_merged.groupBy("table_name").agg(
-        F.sum("rows").alias("total_rows"),
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYS})").alias("sketch"),
-    )
-    return (
-        merged.selectExpr(
-            "*",
-            f"inline(approx_top_k_estimate(sketch, {MAX_HOT_KEYS})) AS (key_value, estimated_rows)",
+    found = union_shards(
+        label(
+            frequent_values(exports[name].dropna(subset=column), F.col(column), HOT_KEY_SHARE),
+            table_name=name,
         )
-        .where(F.col("estimated_rows") >= F.col("total_rows") * HOT_KEY_SHARE)
-        .select("table_name", "key_value", "total_rows", "estimated_rows")
+        for name, column in HOT_KEY_COLUMNS.items()
     )
+    return found.selectExpr("table_name", "value AS key_value", "total_rows", "estimated_rows")

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.analytics.revenue import money_sum
-from starmart.cleaning.layer import clean_tables
+from starmart.cleaning.layer import CleanLayer
 from starmart.operators.cooccurrence import frequent_pairs
 from starmart.operators.ordering import cumulative_counts, percentile
 from starmart.warehouse.fact import product_lookup
-from starmart.warehouse.star import star_tables
+from starmart.warehouse.star import Star
 from starmart.warehouse.tables import PRODUCT_DIMENSION
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """The products that are bought together, with support, confidence and lift."""
-    [lines] = clean_tables(spark, data_dir, "line_items")
+    lines = CleanLayer(spark, data_dir).table("line_items")
     pairs = frequent_pairs(lines.where("order_id IS NOT NULL"), "order_id", "product_id", min_orders)
     return pairs.selectExpr(
         "item_a AS product_a",
@@ -31,8 +31,8 @@ def product_pair_affinity(spark: SparkSession, data_dir: str, min_orders: int =
 
 def line_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the prices charged for each product compare with its list price."""
-    [lines] = clean_tables(spark, data_dir, "line_items")
-    [products] = star_tables(spark, data_dir, PRODUCT_DIMENSION)
+    star = Star(spark, data_dir)
+    lines, products = star.clean.table("line_items"), star.table(PRODUCT_DIMENSION)
     listed = products.withColumnRenamed("product_price", "list_price").where("list_price IS NOT NULL")
     prices = cumulative_counts(
         lines.where("price IS NOT NULL"), "product_id", "price", F.sum("quantity").alias("units")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.warehouse.fact import product_lookup
-from starmart.warehouse.star import star_tables
-from starmart.warehouse.tables import PRODUCT_DIMENSION, SALE_FACT, Table
+from starmart.warehouse.star import Star
+from starmart.warehouse.tables import PRODUCT_DIMENSION, SALE_FACT
 
 MONEY_TYPE = "decimal(38,2)"
 
@@ -19,10 +19,9 @@ def with_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
     return priced.select(*fact.columns, revenue.alias("revenue"), "product_type")
 
 
-def priced_sales(spark: SparkSession, data_dir: str, *dimensions: Table) -> list[DataFrame]:
-    """The fact `with_revenue`, followed by any dimensions a report needs beside it."""
-    fact, products, *others = star_tables(spark, data_dir, SALE_FACT, PRODUCT_DIMENSION, *dimensions)
-    return [with_revenue(fact, products), *others]
+def priced_sales(star: Star) -> DataFrame:
+    """The whole fact `with_revenue`."""
+    return with_revenue(*star.tables(SALE_FACT, PRODUCT_DIMENSION))
 
 
 def money_sum(amount: Column | str) -> Column:

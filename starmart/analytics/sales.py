@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.analytics.revenue import MONEY_TYPE, money_sum, priced_sales
-from starmart.cleaning.layer import clean_tables
-from starmart.operators.joins import split_join
+from starmart.analytics.revenue import MONEY_TYPE, money_sum, priced_sales, with_revenue
+from starmart.operators.joins import salted_join
+from starmart.operators.skew import find_hot_keys
+from starmart.session import map_together
 from starmart.sinks.files import write_parquet
 from starmart.storage import materialize, new_run_folder
 from starmart.warehouse import tables
+from starmart.warehouse.star import Star
 
 # The attribute each dimension lends the wide table, and how to choose where it repeats an id.
 WIDE_ATTRIBUTES = {
@@ -30,10 +34,16 @@ def sales_wide_table(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Each dimension is first reduced to one row per id, so the table has exactly the fact's rows.
     """
-    sales, *dimensions = priced_sales(spark, data_dir, *WIDE_ATTRIBUTES)
-    for (table, (name, choose)), rows in zip(WIDE_ATTRIBUTES.items(), dimensions, strict=True):
-        per_id = rows.groupBy(table.key).agg(choose(name).alias(name))
-        sales = split_join(sales, per_id, [table.key], "left")
+    star = Star(spark, data_dir)
+    fact = star.stored_table(tables.SALE_FACT)
+    products, *dimensions = star.tables(tables.PRODUCT_DIMENSION, *WIDE_ATTRIBUTES)
+    keys = [table.key for table in WIDE_ATTRIBUTES]
+    hot_ids = map_together(spark, partial(find_hot_keys, fact), keys)
+    sales = with_revenue(fact, products)
+    for key, hot, rows, (name, choose) in zip(
+        keys, hot_ids, dimensions, WIDE_ATTRIBUTES.values(), strict=True
+    ):
+        sales = salted_join(sales, rows.groupBy(key).agg(choose(name).alias(name)), [key], "left", hot)
     wide = sales.withColumns(
         {"revenue": F.col("revenue").cast(MONEY_TYPE), "sale_year": F.year("date_id")}
     )
@@ -46,7 +56,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``grain`` tells a subtotal from undated sales, whose year and month are null too.
     """
-    [sales] = priced_sales(spark, data_dir)
+    sales = priced_sales(Star(spark, data_dir))
     levels = ["product_type", "sale_year", "sale_month"]
     grain = F.get(F.lit(list(ROLLUP_GRAINS)), F.bit_count(F.grouping_id()))
     return (
@@ -67,7 +77,8 @@ def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The fact is reduced to days first; all that follows is bounded by the calendar.
     """
-    sales, calendar = priced_sales(spark, data_dir, tables.DATE_DIMENSION)
+    star = Star(spark, data_dir)
+    sales, calendar = priced_sales(star), star.table(tables.DATE_DIMENSION)
     daily = materialize(
         sales.where("date_id IS NOT NULL")
         .groupBy("date_id")
@@ -93,9 +104,13 @@ def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers, revenue and the cost of used discounts per campaign, and for no campaign."""
-    sales, campaigns = priced_sales(spark, data_dir, tables.CAMPAIGN_DIMENSION)
-    [records] = clean_tables(spark, data_dir, "campaign_transactions")
-    flagged = split_join(sales, records.select("order_id", "availed"), ["order_id"], "left")
+    star = Star(spark, data_dir)
+    flagged = (
+        priced_sales(star)
+        .groupBy("order_id", "campaign_id", "user_id")
+        .agg(F.sum("revenue").alias("revenue"))
+        .join(star.clean.table("campaign_transactions").select("order_id", "availed"), "order_id", "left")
+    )
     is_availed = F.col("availed") & (F.col("campaign_id") != tables.CAMPAIGN_DIMENSION.placeholder)
     totals = flagged.groupBy("campaign_id").agg(
         F.count_distinct("order_id").alias("order_count"),
@@ -104,6 +119,7 @@ def campaign_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct(F.when(is_availed, F.col("order_id"))).alias("availed_orders"),
         money_sum(F.when(is_availed, F.col("revenue"))).alias("availed_revenue"),
     )
+    campaigns = star.table(tables.CAMPAIGN_DIMENSION)
     discounts = campaigns.groupBy("campaign_id").agg(F.max("campaign_discount").alias("discount"))
     return (
         totals.join(discounts, "campaign_id", "left")

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.analytics.revenue import MONEY_TYPE, money_sum, priced_sales
-from starmart.cleaning.layer import clean_tables
-from starmart.operators.joins import keep_known, split_join
+from starmart.cleaning.layer import CleanLayer
+from starmart.operators.joins import salted_join
 from starmart.operators.ordering import cumulative_counts, percentile, top_rows
+from starmart.operators.skew import find_hot_keys
 from starmart.storage import materialize
+from starmart.warehouse.star import Star
 from starmart.warehouse.tables import STAFF_DIMENSION
 
 
@@ -18,7 +20,7 @@ def top_products_per_merchant(spark: SparkSession, data_dir: str, count: int = 5
 
     Sales are summed per product first, so even the largest merchant ranks a bounded catalogue.
     """
-    [sales] = priced_sales(spark, data_dir)
+    sales = priced_sales(Star(spark, data_dir))
     sold = sales.groupBy("merchant_id", "product_id").agg(
         F.sum("quantity").alias("units"), money_sum("revenue").alias("revenue")
     )
@@ -36,10 +38,10 @@ def top_products_per_merchant(spark: SparkSession, data_dir: str, count: int = 5
 
 def merchant_delay_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how badly each merchant's orders are late; no delay record means on time."""
-    links, merchants, orders, delays = clean_tables(
-        spark, data_dir, "order_links", "merchants", "orders", "order_delays"
+    links, merchants, orders, delays = CleanLayer(spark, data_dir).tables(
+        "order_links", "merchants", "orders", "order_delays"
     )
-    handled = keep_known(links.select("merchant_id", "order_id").distinct(), merchants, "merchant_id")
+    handled = links.select("merchant_id", "order_id").dropna().distinct()
     order_delays = (
         orders.select("order_id", F.lit(True).alias("is_order"))
         .unionByName(delays, allowMissingColumns=True)
@@ -47,19 +49,20 @@ def merchant_delay_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("is_order").alias("is_order"), F.zeroifnull(F.max("delay_in_days")).alias("delay"))
         .where("is_order")
     )
-    counts = cumulative_counts(split_join(handled, order_delays, ["order_id"]), "merchant_id", "delay")
-    return counts.groupBy("merchant_id").agg(
+    counts = cumulative_counts(handled.join(order_delays, "order_id"), "merchant_id", "delay")
+    scorecard = counts.groupBy("merchant_id").agg(
         F.sum("row_count").alias("order_count"),
         F.expr("sum(if(delay > 0, row_count, 0))").alias("delayed_orders"),
         F.expr("sum(double(delay) * row_count) / sum(row_count)").alias("mean_delay"),
         percentile("delay", 50).alias("median_delay"),
         percentile("delay", 90).alias("p90_delay"),
     )
+    return scorecard.join(merchants, "merchant_id", "left_semi")
 
 
 def staff_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staff member's yearly revenue, its rank in that year and its change from the last."""
-    [sales] = priced_sales(spark, data_dir)
+    sales = priced_sales(Star(spark, data_dir))
     yearly = materialize(
         sales.where(F.isnotnull("date_id") & (F.col("staff_id") != STAFF_DIMENSION.placeholder))
         .groupBy("staff_id", F.year("date_id").alias("sale_year"))
@@ -70,5 +73,7 @@ def staff_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = cumulative_counts(yearly, "sale_year", "revenue").selectExpr(
         "sale_year", "revenue", "group_rows - rows_through + 1 AS year_rank"
     )
-    ranked = split_join(yearly.withColumn("revenue_change", change), ranks, ["sale_year", "revenue"])
+    tie = ["sale_year", "revenue"]
+    compared = yearly.withColumn("revenue_change", change)
+    ranked = salted_join(compared, ranks, tie, "inner", find_hot_keys(yearly, *tie))
     return ranked.select(*yearly.columns, "year_rank", "revenue_change")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.cleaning import business, customer, enterprise, marketing, operations
 from starmart.cleaning.job import TABLES_FOLDER, CleaningJob
-from starmart.session import run_together
-from starmart.sources.exports import read_exports
+from starmart.operators.skew import HotKeys, find_hot_keys
+from starmart.session import map_together
+from starmart.sources.exports import Exports
 from starmart.storage import SharedPath
 
 CLEAN_LAYER: dict[str, CleaningJob] = {
@@ -33,14 +32,32 @@ CLEAN_LAYER: dict[str, CleaningJob] = {
 DEPARTMENTS = tuple(dict.fromkeys(job.department for job in CLEAN_LAYER.values()))
 
 
-def clean_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    """Clean tables by name.
+class CleanLayer:
+    """The clean tables behind a data folder.
 
-    If ``data_dir`` is the output of a cleaning run or a warehouse build, they are read as stored.
+    If the folder is the output of a cleaning run or a warehouse build, they are read as stored.
     If it holds raw exports, they are lazy plans over those.
     """
-    jobs = [CLEAN_LAYER[table] for table in tables]
-    if SharedPath(spark, f"{data_dir}/{TABLES_FOLDER}").exists():
-        return [job.read(spark, data_dir) for job in jobs]
-    exports = read_exports(spark, data_dir, (name for job in jobs for name in job.inputs))
-    return run_together(spark, [partial(job.rows, exports) for job in jobs])
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
+        self._is_stored = SharedPath(spark, f"{data_dir}/{TABLES_FOLDER}").exists()
+        self._exports = Exports(spark, data_dir)
+        self._tables: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            job = CLEAN_LAYER[name]
+            self._tables[name] = (
+                job.read(self.spark, self.data_dir) if self._is_stored else job.rows(self._exports)
+            )
+        return self._tables[name]
+
+    def tables(self, *names: str) -> list[DataFrame]:
+        return map_together(self.spark, self.table, names)
+
+    def hot_orders(self, name: str) -> HotKeys:
+        """The order ids that crowd a table, found without cleaning it: cleaning keeps the ids."""
+        source = self.table(name) if self._is_stored else self._exports[CLEAN_LAYER[name].inputs[-1]]
+        return find_hot_keys(source.where("order_id IS NOT NULL"), "order_id")

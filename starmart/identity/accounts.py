@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.cleaning.customer import with_user_key
-from starmart.cleaning.layer import clean_tables
+from starmart.cleaning.layer import CleanLayer
 from starmart.functions.dates import coerce_date
 from starmart.functions.identifiers import hash_card
 from starmart.functions.text import digits
@@ -37,7 +37,7 @@ def merge_duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:
     Two users match if they have the same birth day and city and their names, ignoring case, are
     at most two edits apart. Matches are followed through chains.
     """
-    [profiles] = clean_tables(spark, data_dir, "user_profiles")
+    profiles = CleanLayer(spark, data_dir).table("user_profiles")
     users = profiles.where("user_id IS NOT NULL")
     comparable = users.select(
         "user_id", F.lower("name").alias("name"), coerce_date("birthdate").alias("born"), "city"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmart.analytics.revenue import priced_sales
 from starmart.storage import materialize
 from starmart.warehouse.dimensions import date_spine
+from starmart.warehouse.star import Star
 
 DEFAULT_LAST_KNOWN_DAY = date(2023, 12, 3)
 
@@ -35,7 +36,7 @@ def forecast_daily_demand(
     Types sell too little to have rhythms of their own. One Poisson regression learns trend, weekday
     and month from the shop's total, and each type scales that curve to its recent sales.
     """
-    [sales] = priced_sales(spark, data_dir)
+    sales = priced_sales(Star(spark, data_dir))
     daily = materialize(
         sales.where("date_id IS NOT NULL")
         .groupBy("product_type", "date_id")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.cleaning.layer import clean_tables
+from starmart.cleaning.layer import CleanLayer
 from starmart.functions.categories import UNKNOWN_CATEGORY
-from starmart.operators.joins import split_join
+from starmart.operators.joins import salted_join
 from starmart.operators.ordering import top_rows
+from starmart.operators.skew import find_hot_keys
 from starmart.storage import materialize
 
 # Imagined counter-examples for every clue, so that one seen once cannot beat one seen often.
@@ -21,7 +22,7 @@ def infer_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
     For a product of unknown type that is a suggestion; for the others, a prediction that differs
     flags a doubtful type.
     """
-    [products] = clean_tables(spark, data_dir, "products")
+    products = CleanLayer(spark, data_dir).table("products")
     return predict_types(products.dropna(subset=["product_id", "product_name"]))
 
 
@@ -52,7 +53,7 @@ def predict_types(products: DataFrame) -> DataFrame:
     reliability = other_votes / F.expr(f"seen - int(is_labelled) + {DOUBT}")
     best = F.min(F.when(other_votes > 0, F.struct(-reliability, "candidate")))
     return (
-        split_join(clues, rules, ["clue"], "left")
+        salted_join(clues, rules, ["clue"], "left", find_hot_keys(clues, "clue"))
         .groupBy("product_id", "product_type")
         .agg(best["candidate"].alias("predicted_type"))
     )

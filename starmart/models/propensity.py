@@ -11,8 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.cleaning.layer import clean_tables
-from starmart.operators.joins import split_join
+from starmart.cleaning.layer import CleanLayer
+from starmart.operators.joins import salted_join
+from starmart.operators.skew import find_hot_keys
 from starmart.storage import materialize
 from starmart.warehouse.increments import current_orders
 
@@ -33,7 +34,7 @@ def predict_order_delay(
 
     It depends on the promised days, the season and the merchant.
     """
-    orders, links, delays = clean_tables(spark, data_dir, "orders", "order_links", "order_delays")
+    orders, links, delays = CleanLayer(spark, data_dir).tables("orders", "order_links", "order_delays")
     merchants = links.groupBy("order_id").agg(F.min("merchant_id").alias("merchant_id"))
     longest = delays.groupBy("order_id").agg(F.max("delay_in_days").alias("delay"))
     examples = (
@@ -53,13 +54,14 @@ def predict_discount_uptake(
 
     It depends on the size of the discount and the buyer's tier, as the earlier orders show.
     """
-    records, campaigns, orders, profiles = clean_tables(
-        spark, data_dir, "campaign_transactions", "campaigns", "orders", "user_profiles"
+    records, campaigns, orders, profiles = CleanLayer(spark, data_dir).tables(
+        "campaign_transactions", "campaigns", "orders", "user_profiles"
     )
     discounts = campaigns.groupBy("campaign_id").agg(F.max("discount").alias("discount"))
-    examples = records.join(current_orders(orders).select("order_id", "user_id"), "order_id", "left")
-    examples = split_join(examples, profiles.select("user_id", "user_type"), ["user_id"], "left")
-    examples = split_join(examples, discounts, ["campaign_id"], "left")
+    buyers = current_orders(orders).select("order_id", "user_id")
+    examples = placed = materialize(records.join(buyers, "order_id", "left"))
+    for key, lookup in [("user_id", profiles.select("user_id", "user_type")), ("campaign_id", discounts)]:
+        examples = salted_join(examples, lookup, [key], "left", find_hot_keys(placed, key))
     traits = ["discount", "user_type"]
     return predict_later_orders(examples, traits, "availed", "uptake_probability", first_day)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.analytics.revenue import priced_sales
 from starmart.operators.ordering import top_rows
 from starmart.storage import materialize
+from starmart.warehouse.star import Star
 
 DEFAULT_FIRST_UNSEEN_DAY = date(2023, 7, 1)
 
@@ -24,7 +25,7 @@ def recommend_products(
     count: int = 10,
 ) -> DataFrame:
     """Each buyer's best unbought products, learnt from the sales before ``first_unseen_day``."""
-    [sales] = priced_sales(spark, data_dir)
+    sales = priced_sales(Star(spark, data_dir))
     return recommend(sales.where(F.col("date_id") < first_unseen_day), count)
 
 

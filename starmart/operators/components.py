@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import split_join
+from starmart.operators.joins import with_group_values
 from starmart.storage import materialize
 
 
@@ -21,13 +21,9 @@ def link_sharers(rows: DataFrame, member: str, shared: Sequence[str]) -> DataFra
 
     That connects the same members as linking every pair would, with one link per row.
     """
-    leaders = (
-        rows.groupBy(*shared)
-        .agg(F.min(member).alias("parent"), F.max(member).alias("_last"))
-        .where("parent < _last")
-        .drop("_last")
-    )
-    links = split_join(rows.select(F.col(member).alias("node"), *shared), leaders, shared)
+    sharers = rows.select(F.col(member).alias("node"), *shared)
+    ends = [F.min("node").alias("parent"), F.max("node").alias("last")]
+    links = with_group_values(sharers, shared, ends, spread_by="node", having="parent < last")
     return links.where("node <> parent").select("node", "parent")
 
 
@@ -40,9 +36,11 @@ def connected_groups(members: DataFrame, links: DataFrame, group: str) -> DataFr
     """
     [member] = members.columns
     stars = _collapse_to_stars(links).toDF(member, group)
-    sizes = stars.groupBy(group).agg((F.count("*") + 1).alias("group_size"))
-    grouped = members.join(stars, member, "left").withColumn(group, F.coalesce(group, member))
-    return split_join(grouped, sizes, [group], "left").fillna({"group_size": 1})
+    size = (F.count("*") + 1).alias("group_size")
+    leaves = with_group_values(stars, [group], [size], spread_by=member)
+    centres = stars.groupBy(group).agg(size).withColumn(member, F.col(group))
+    grouped = members.join(leaves.unionByName(centres), member, "left")
+    return grouped.withColumn(group, F.coalesce(group, member)).fillna({"group_size": 1})
 
 
 def _collapse_to_stars(links: DataFrame) -> DataFrame:
@@ -57,17 +55,20 @@ def _collapse_to_stars(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link from its parent on to that parent's least parent."""
-    above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "least")
-    moved = split_join(links, above, ["parent"], "left")
-    return moved.selectExpr("node", "coalesce(least, parent) AS parent").distinct()
+    """Move every link from its parent on to that parent's least parent, if it has one."""
+    neighbours = links.selectExpr("stack(2, parent, node, node, parent) AS (centre, node)")
+    least = [F.min("node").alias("least")]
+    around = with_group_values(neighbours, ["centre"], least, "node", "least < centre", "left")
+    moved = around.where("node > centre").selectExpr("node", "coalesce(least, centre) AS parent")
+    return moved.distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every node its least parent only, and hang its other parents from that one."""
-    least = links.groupBy("node").agg(F.min("parent").alias("least"))
-    rehung = split_join(links, least, ["node"])
-    return rehung.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
+    ends = [F.min("parent").alias("least"), F.max("parent").alias("last")]
+    parents = with_group_values(links, ["node"], ends, "parent", "least < last", "left")
+    rehung = ["if(parent > least, parent, node) AS node", "coalesce(least, parent) AS parent"]
+    return parents.selectExpr(*rehung).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

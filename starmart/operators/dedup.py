@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import split_join
+from starmart.operators.joins import with_group_values
 
 
 def distinct_rows(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -47,16 +47,9 @@ def duplicate_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def duplicate_report(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row whose key occurs more than once, with ``group_size`` and ``is_first``."""
-    groups = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("group_size"), F.min("row_no").alias("first_row_no"))
-        .where("group_size > 1")
-    )
-    return (
-        split_join(rows, groups, on=[], null_safe=keys)
-        .withColumn("is_first", F.expr("row_no = first_row_no"))
-        .drop("first_row_no")
-    )
+    values = [F.count("*").alias("group_size"), F.min("row_no").alias("first_row_no")]
+    repeated = with_group_values(rows, keys, values, spread_by="row_no", having="group_size > 1")
+    return repeated.selectExpr("* EXCEPT (first_row_no)", "row_no = first_row_no AS is_first")
 
 
 def dedup_metrics(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

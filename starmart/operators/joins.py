@@ -1,79 +1,95 @@
-"""Equi-joins shaped so that adaptive execution can split a hot key over many tasks.
+"""Equi-joins that spread hot keys over many tasks by salting them.
 
-None of them forces a broadcast: Spark broadcasts a side that it measures as small and shuffles
-it otherwise.
+Adaptive execution alone is not enough. It judges skew by compressed size, which hides a flood of
+similar rows, and it cannot split a full outer join or a join that reuses an earlier shuffle.
+
+No join here forces a broadcast: Spark broadcasts a side that it measures as small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import union_shards
+from starmart.operators.skew import NO_HOT_KEYS, HotKeys
 
-_OWN_SHUFFLE = "_own_shuffle"
+# The salts that a group uses are tracked in the bits of one long.
+GROUP_SALTS = 64
 
 
-def split_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    null_safe: Sequence[str] = (),
+def equi_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: Sequence[str] = ()
 ) -> DataFrame:
-    """An inner, left, semi or anti join whose skewed partitions can always be split.
-
-    Spark splits a partition only in a join that reads both sides straight from a shuffle. A side
-    that was just grouped or joined by the same key skips its shuffle and would pin a hot key to
-    one task. One more join key, derived from the others, gives each side a shuffle of its own.
-
-    Nulls match nothing in the columns ``on`` and each other in the columns ``null_safe``.
-    """
+    """A join in which nulls match nothing in the columns ``on``, and each other in ``null_safe``."""
     keys = [*on, *null_safe]
-    derived = F.hash(*keys) > 0
-    renamed = {key: f"_right_{key}" for key in (*keys, _OWN_SHUFFLE)}
-    condition = [
-        F.expr(f"`{key}` {'<=>' if key in null_safe else '='} `{other}`")
-        for key, other in renamed.items()
-    ]
-    return (
-        left.withColumn(_OWN_SHUFFLE, derived)
-        .join(right.withColumn(_OWN_SHUFFLE, derived).withColumnsRenamed(renamed), condition, how)
-        .drop(_OWN_SHUFFLE, *renamed.values())
-    )
-
-
-def keep_known(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is among the members'; a repeated member multiplies nothing."""
-    return split_join(rows, members.select(key), [key], "left_semi")
+    equal = [f"`{key}` {'=' if key in on else '<=>'} `_right_{key}`" for key in keys]
+    renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    joined = left.join(renamed, F.expr(" AND ".join(equal)), how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, f"_right_{key}") for key in keys})
+    return joined.drop(*(f"_right_{key}" for key in keys))
 
 
-def unmatched(
-    rows: DataFrame, others: DataFrame, on: Sequence[str], null_safe: Sequence[str] = ()
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    hot_left: HotKeys,
+    hot_right: HotKeys = NO_HOT_KEYS,
+    null_safe: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows that have no partner among the others."""
-    return split_join(rows, others.select(*on, *null_safe).distinct(), on, "left_anti", null_safe)
-
-
-def left_join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left join for a right side that may itself have a hot key.
+    """An inner, left, full or semi `equi_join` that cuts each side's hot keys into pieces.
 
-    Spark cannot split the right side of a left join, so the matches come from an inner join.
+    The partners of a hot key are copied to each of its pieces. Without hot keys this is the plain
+    join, so that successive joins on one key share their shuffle.
     """
-    return union_shards([split_join(left, right, on), unmatched(left, right, on)])
 
-
-def full_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], null_safe: Sequence[str] = ()
+    def without_partner(rows: DataFrame, others: DataFrame, hot: HotKeys) -> DataFrame:
+        keys = others.select(*on, *null_safe).distinct()
+        return salted_join(rows, keys, on, "left_anti", hot, null_safe=null_safe)
+
+    # A copied row cannot tell whether it has a partner in another piece, so the unmatched rows
+    # of a copied side come from a join of their own.
+    if how == "full" and (hot_left or hot_right):
+        from_left = salted_join(left, right, on, "left", hot_left, hot_right, null_safe)
+        return union_shards([from_left, without_partner(right, left, hot_right)])
+    if how == "left" and hot_right:
+        matched = salted_join(left, right, on, "inner", hot_left, hot_right, null_safe)
+        return union_shards([matched, without_partner(left, right, hot_left)])
+
+    salts = []
+    if hot_left:
+        left, right = _salt(left, right, hot_left, "_left_salt")
+        salts.append("_left_salt")
+    if hot_right and how == "inner":
+        right, left = _salt(right, left, hot_right, "_other_salt")
+        salts.append("_other_salt")
+    return equi_join(left, right, [*on, *salts], how, null_safe).drop(*salts)
+
+
+def with_group_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[Column],
+    spread_by: str,
+    having: str = "true",
+    how: str = "inner",
 ) -> DataFrame:
-    """A full outer join, which Spark cannot split, as two joins that it can.
+    """Give each row aggregates of its group, as a window would, but without one task per group.
 
-    The side that may have a hot key goes on the left.
+    Rows are salted by a column that varies within groups, and a group's values are sent to just
+    the salts it uses, so small groups cost nothing extra. Null keys form a group. Groups that fail
+    ``having`` are left out, or get nulls if ``how`` is ``left``.
     """
-    from_left = split_join(left, right, on, "left", null_safe)
-    return union_shards([from_left, unmatched(right, left, on, null_safe)])
+    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {GROUP_SALTS})"))
+    groups = salted.groupBy(*keys).agg(*values, F.expr("bit_or(shiftleft(1L, _salt)) AS _used"))
+    used_salts = f"filter(sequence(0, {GROUP_SALTS - 1}), salt -> bit_get(_used, salt) = 1)"
+    copies = groups.where(having).selectExpr("* EXCEPT (_used)", f"explode({used_salts}) AS _salt")
+    return equi_join(salted, copies, ["_salt"], how, null_safe=keys).drop("_salt")
 
 
 def zip_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -83,3 +99,15 @@ def zip_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame
     so neither is worth broadcasting. Works on streams too.
     """
     return left.join(right.hint("merge"), ["file_no", "row_no"], how)
+
+
+def _salt(
+    crowded: DataFrame, partners: DataFrame, hot: HotKeys, name: str
+) -> tuple[DataFrame, DataFrame]:
+    # The source partition also parts wholly equal rows, and unlike a random number it is the same
+    # when a lost task runs again.
+    pieces = hot.pieces()
+    return (
+        crowded.withColumn(name, F.spark_partition_id() % pieces),
+        partners.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.columns import union_shards
 from starmart.operators.components import link_sharers
-from starmart.operators.joins import split_join
+from starmart.operators.joins import salted_join, with_group_values
+from starmart.operators.skew import find_hot_keys
 from starmart.session import shuffle_width
 from starmart.storage import materialize
 
@@ -49,13 +50,10 @@ def link_similar_texts(
         rows.select(F.col(member).alias("id"), F.struct(*block).alias("block"), F.col(text).alias("text"))
     )
     texts = members.groupBy("block", "text").agg(F.min("id").alias("id"))
-    segments = _segments(texts)
-    shared = (
-        segments.groupBy("segment")
-        .agg(F.count_if("is_own").alias("owners"), F.count("*").alias("entries"))
-        .where("owners > 0 AND entries > 1")
+    sizes = [F.count_if("is_own").alias("owners"), F.count("*").alias("entries")]
+    candidates = materialize(
+        with_group_values(_segments(texts), ["segment"], sizes, "id", "owners > 0 AND entries > 1")
     )
-    candidates = materialize(split_join(segments, shared, ["segment"]))
     is_crowded = F.col("owners") > max_compared
     return union_shards(
         [
@@ -82,7 +80,8 @@ def _segments(texts: DataFrame) -> DataFrame:
 
 def _compare(candidates: DataFrame) -> DataFrame:
     owners = candidates.where("is_own").selectExpr("segment", "id AS parent", "text AS other")
-    pairs = split_join(candidates.selectExpr("segment", "id AS node", "text"), owners, ["segment"])
+    probes = candidates.selectExpr("segment", "id AS node", "text")
+    pairs = salted_join(probes, owners, ["segment"], "inner", find_hot_keys(probes, "segment"))
     is_close = F.levenshtein("text", "other", MAX_EDITS) >= 0
     return pairs.where("node <> parent").where(is_close).select("node", "parent")
 

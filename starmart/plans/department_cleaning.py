@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.cleaning.job import CleaningJob
 from starmart.cleaning.layer import CLEAN_LAYER, DEPARTMENTS
 from starmart.operators.columns import label, union_shards
-from starmart.session import run_together
+from starmart.session import map_together
 from starmart.sinks.files import write_parquet
 from starmart.sources.exports import read_exports
 from starmart.storage import new_run_folder
@@ -44,7 +43,7 @@ def run_department_cleaning(
         rows_out = stored.agg(F.count("*").alias("rows_out"))
         return label(union_shards([rows_in, rows_out]), job_name=job.name, department=job.department)
 
-    counts = union_shards(run_together(spark, [partial(run, job) for job in jobs]))
+    counts = union_shards(map_together(spark, run, jobs))
     run_log = counts.groupBy("job_name", "department").agg(
         F.sum("rows_in").alias("rows_in"), F.sum("rows_out").alias("rows_out")
     )

@@ -15,11 +15,11 @@ from starmart.cleaning.job import CleaningJob
 from starmart.cleaning.layer import CLEAN_LAYER
 from starmart.operators.columns import label, union_shards
 from starmart.quality.constraints import key_violations, required_column_nulls
-from starmart.session import run_together
+from starmart.session import map_together, run_together
 from starmart.sinks.files import write_parquet
 from starmart.sources.exports import read_exports
 from starmart.warehouse.loads import load_table, open_warehouse
-from starmart.warehouse.star import DEFAULT_RUN_DATE, rows_to_load
+from starmart.warehouse.star import DEFAULT_RUN_DATE, Star
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.tables import DIMENSIONS, SALE_FACT, STAR, Table
 
@@ -56,7 +56,7 @@ class BuildRun:
         def store(job: CleaningJob) -> None:
             self._once(job.name, partial(job.store, self._exports, self._warehouse.folder.uri))
 
-        run_together(self._spark, [partial(store, job) for job in CLEAN_LAYER.values()])
+        map_together(self._spark, store, CLEAN_LAYER.values())
 
     def load(self, *tables: Table) -> None:
         def load_one(table: Table) -> None:
@@ -65,13 +65,11 @@ class BuildRun:
             else:
                 load_table(self._warehouse, table, self.rows(table), self.load_id, self.run_no)
 
-        run_together(self._spark, [partial(load_one, table) for table in tables])
+        map_together(self._spark, load_one, tables)
 
     def rows(self, table: Table) -> DataFrame:
         """What this build loads into a table, from the stored clean layer."""
-        folder = self._warehouse.folder.uri
-        [rows] = rows_to_load(self._spark, folder, table, run_date=self._run_date)
-        return rows
+        return Star(self._spark, self._warehouse.folder.uri, self._run_date).rows_to_load(table)
 
     def _report_violations(self) -> None:
         stored = {table: self._warehouse.read(table) for table in STAR}

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import look_up
 from starmart.operators.columns import label, union_shards
-from starmart.operators.joins import unmatched
 from starmart.operators.profiling import null_counts
+from starmart.session import map_together
 from starmart.warehouse import tables
-from starmart.warehouse.star import rows_to_load, star_tables
+from starmart.warehouse.star import Star
 from starmart.warehouse.tables import DIMENSIONS, PLACEHOLDERS, STAR, Table
 
 # The dimensions whose values come straight from exports; the others hold only what we computed.
@@ -79,29 +79,40 @@ def dangling_keys(rows: DataFrame, members: Mapping[str, DataFrame]) -> DataFram
     used = keys_of(rows, *members)
     counted = used.groupBy(*used.columns).agg(F.count("*").alias("row_count"))
     known = union_shards(keys_of(table, name) for name, table in members.items())
-    return unmatched(counted, known, used.columns)
+    return counted.join(known.distinct(), used.columns, "left_anti")
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys of all seven dimensions."""
-    return union_shards(map(key_violations, DIMENSIONS, star_tables(spark, data_dir, *DIMENSIONS)))
+    star = Star(spark, data_dir)
+    return _check_each(star, DIMENSIONS, key_violations, star.table)
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null count of every required column of the star."""
-    return union_shards(map(required_column_nulls, STAR, star_tables(spark, data_dir, *STAR)))
+    star = Star(spark, data_dir)
+    return _check_each(star, STAR, required_column_nulls, star.table)
 
 
 def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean values that do not fit their column's length, precision or type."""
-    plans = rows_to_load(spark, data_dir, *EXPORTED_DIMENSIONS)
-    return union_shards(map(domain_violations, EXPORTED_DIMENSIONS, plans))
+    star = Star(spark, data_dir)
+    return _check_each(star, EXPORTED_DIMENSIONS, domain_violations, star.rows_to_load)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's keys that have no row in their dimension, and how many fact rows hold each."""
-    *dimensions, fact = star_tables(spark, data_dir, *STAR)
+    *dimensions, fact = Star(spark, data_dir).tables(*STAR)
     members = {table.key: rows for table, rows in zip(DIMENSIONS, dimensions, strict=True)}
     is_placeholder = F.equal_null("key_value", look_up("column_name", PLACEHOLDERS))
     dangling = dangling_keys(fact, members).withColumnRenamed("row_count", "fact_rows")
     return dangling.withColumn("is_placeholder", is_placeholder)
+
+
+def _check_each(
+    star: Star,
+    checked: Sequence[Table],
+    check: Callable[[Table, DataFrame], DataFrame],
+    rows_of: Callable[[Table], DataFrame],
+) -> DataFrame:
+    return union_shards(map_together(star.spark, lambda table: check(table, rows_of(table)), checked))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.cleaning.customer import with_user_key
 from starmart.cleaning.enterprise import columns_with_nulls, repeated_entries
-from starmart.cleaning.layer import clean_tables
+from starmart.cleaning.layer import CleanLayer
 from starmart.cleaning.marketing import (
     CAMPAIGN_TRANSACTIONS,
     first_per_campaign_name,
@@ -69,7 +69,7 @@ def user_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = {"profile_name": "user_profiles", "card_name": "user_cards", "job_name": "user_jobs"}
     names = union_shards(
         rows.select("user_id", "name", F.col("name").alias(source))
-        for source, rows in zip(sources, clean_tables(spark, data_dir, *sources.values()), strict=True)
+        for source, rows in zip(sources, CleanLayer(spark, data_dir).tables(*sources.values()), strict=True)
     )
     spellings = F.size(F.collect_set(F.struct("name"))).alias("dimension_rows")
     users = names.groupBy("user_id").agg(*(F.max(name).alias(name) for name in sources), spellings)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.cleaning.layer import clean_tables
+from starmart.cleaning.layer import CleanLayer
 from starmart.cleaning.operations import (
     CRITICAL_ORDER_COLUMNS,
     ORDER_VALUES,
@@ -14,7 +14,7 @@ from starmart.cleaning.operations import (
 )
 from starmart.functions.calendar import month_start, months_apart
 from starmart.operators.dedup import dedup_keep_first
-from starmart.operators.joins import split_join, zip_join
+from starmart.operators.joins import with_group_values, zip_join
 from starmart.operators.ordering import top_rows
 from starmart.sinks.files import write_parquet
 from starmart.sources.exports import FILE_POSITION, ORDER_COLUMNS, read_export, read_exports
@@ -28,27 +28,21 @@ def order_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_clean_orders(spark: SparkSession, data_dir: str, rows_per_file: int = 5) -> DataFrame:
     """The first clean rows of every order file, for the run log."""
-    [orders] = clean_tables(spark, data_dir, "orders")
+    orders = CleanLayer(spark, data_dir).table("orders")
     first = top_rows(orders, ["file_no"], ["row_no"], rows_per_file, "position")
     return first.select("file_no", "position", *ORDER_VALUES)
 
 
 def rejected_orders(raw: DataFrame) -> DataFrame:
     """The raw order rows that cleaning drops, each with the first ``reason`` that fits."""
-    repeated = (
-        raw.groupBy("file_no", *ORDER_COLUMNS)
-        .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
+    copies = [F.min("row_no").alias("first_row_no"), F.count("*").alias("copies")]
+    compared = with_group_values(raw, ["file_no", *ORDER_COLUMNS], copies, "row_no", "copies > 1", "left")
     reason = F.when(F.expr("row_no > first_row_no"), "duplicate")
     for name in CRITICAL_ORDER_COLUMNS:
         reason = reason.when(F.isnull(name), f"null_{name}")
     reason = reason.when(~has_valid_user(), "invalid_user_id")
-    return (
-        split_join(raw, repeated, ["file_no"], "left", null_safe=ORDER_COLUMNS)
-        .select(*FILE_POSITION, *ORDER_COLUMNS, reason.alias("reason"))
-        .where("reason IS NOT NULL")
-    )
+    judged = compared.select(*FILE_POSITION, *ORDER_COLUMNS, reason.alias("reason"))
+    return judged.where("reason IS NOT NULL")
 
 
 def quarantine_orders(
@@ -95,20 +89,21 @@ def campaign_order_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     A differing estimate splits the order's dimension row; a differing date also costs its sales
     their campaign.
     """
-    orders, records = clean_tables(spark, data_dir, "orders", "campaign_transactions")
+    orders, records = CleanLayer(spark, data_dir).tables("orders", "campaign_transactions")
     own = ["order_id", "campaign_id", "transaction_date", "estimated_arrival_in_days"]
-    ordered = orders.selectExpr(
-        "order_id", "struct(transaction_date AS day, estimated_arrival_in_days AS days) AS ordered"
-    )
-    same_day = "ordered IS NOT NULL AND ordered.day <=> transaction_date"
+    versions = orders.groupBy(
+        "order_id",
+        F.col("transaction_date").alias("day"),
+        F.col("estimated_arrival_in_days").alias("days"),
+    ).agg(F.count("*").alias("copies"))
+    same_day = F.expr("copies IS NOT NULL AND day <=> transaction_date")
     compared = (
-        split_join(records.select(*own), ordered, ["order_id"])
-        .unionByName(records.select(*own), allowMissingColumns=True)
+        records.join(versions, "order_id", "left")
         .groupBy(*own)
         .agg(
-            F.count("ordered").alias("order_rows"),
-            F.expr(f"any({same_day})").alias("day_agrees"),
-            F.expr(f"any({same_day} AND ordered.days <=> estimated_arrival_in_days)").alias("agrees"),
+            F.zeroifnull(F.sum("copies")).alias("order_rows"),
+            F.bool_or(same_day).alias("day_agrees"),
+            F.bool_or(same_day & F.expr("days <=> estimated_arrival_in_days")).alias("agrees"),
         )
     )
     reason = (
@@ -121,7 +116,7 @@ def campaign_order_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many months after their date orders first arrive, which is how far a reload must reach."""
-    [orders] = clean_tables(spark, data_dir, "orders")
+    orders = CleanLayer(spark, data_dir).table("orders")
     dated = orders.where("transaction_date IS NOT NULL")
     lags = (
         dedup_keep_first(dated, ["order_id"], ["received_at", *FILE_POSITION])

@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.cleaning.layer import clean_tables
+from starmart.cleaning.layer import CleanLayer
 from starmart.operators.columns import label, union_shards
-from starmart.operators.joins import split_join
 from starmart.operators.profiling import load_audit
 from starmart.quality.constraints import dangling_keys
 from starmart.warehouse.fact import counting_links, product_lookup
-from starmart.warehouse.star import rows_to_load
+from starmart.warehouse.star import Star
 from starmart.warehouse.tables import PLACEHOLDERS, SALE_FACT
 
 
 def fact_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the fact about to be loaded, and its nulls and placeholders per column."""
-    [fact] = rows_to_load(spark, data_dir, SALE_FACT)
-    return load_audit(fact, PLACEHOLDERS)
+    return load_audit(Star(spark, data_dir).rows_to_load(SALE_FACT), PLACEHOLDERS)
 
 
 def unknown_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +24,7 @@ def unknown_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Either one costs the order's sales both their merchant and their staff member.
     """
-    links, *directories = clean_tables(spark, data_dir, "order_links", "merchants", "staff")
+    links, *directories = CleanLayer(spark, data_dir).tables("order_links", "merchants", "staff")
     members = dict(zip(["merchant_id", "staff_id"], directories, strict=True))
     return dangling_keys(links, members).withColumnRenamed("row_count", "link_rows")
 
@@ -34,22 +32,26 @@ def unknown_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line file, the lines that are lost, loaded once or multiplied in the fact, and why.
 
-    It counts each order's rows and links instead of multiplying them out.
+    Each order's lines, rows and links are counted before they meet, so a hot order joins as few rows.
     """
-    lines, products, orders, links, merchants, staff = clean_tables(
-        spark, data_dir, "line_items", "products", "orders", "order_links", "merchants", "staff"
-    )
+    clean = CleanLayer(spark, data_dir)
+    lines, products, orders = clean.tables("line_items", "products", "orders")
     mentions = union_shards(
         [
             label(orders.select("order_id"), is_link=False),
-            label(counting_links(links, merchants, staff).select("order_id"), is_link=True),
+            label(counting_links(clean).select("order_id"), is_link=True),
         ]
     )
     per_order = mentions.groupBy("order_id").agg(
         F.count_if(~F.col("is_link")).alias("order_rows"), F.count_if("is_link").alias("links")
     )
     listed = product_lookup(label(products, is_listed=True), "is_listed")
-    traced = split_join(lines.join(listed, "product_id", "left"), per_order, ["order_id"], "left")
+    traced = (
+        lines.join(listed, "product_id", "left")
+        .groupBy("file_no", "order_id", "is_listed")
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
+        .join(per_order, "order_id", "left")
+    )
     order_rows = F.zeroifnull("order_rows")
     outcome = (
         F.when(F.isnull("is_listed"), "unknown_product")
@@ -60,8 +62,8 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     copies = F.when(F.col("is_listed"), order_rows * F.greatest("links", F.lit(1))).otherwise(0)
     return traced.groupBy("file_no", outcome.alias("outcome")).agg(
-        F.count("*").alias("line_count"),
+        F.sum("lines").alias("line_count"),
         F.sum("quantity").alias("line_quantity"),
-        F.sum(copies).alias("fact_rows"),
+        F.sum(copies * F.col("lines")).alias("fact_rows"),
         F.sum(copies * F.col("quantity")).alias("fact_quantity"),
     )

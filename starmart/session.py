@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Results depend on none of these; they only make the jobs faster.
@@ -61,6 +63,19 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     return [future.result() for future in pending]
 
 
+def map_together(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """`run_together` for one function over several items."""
+    return run_together(spark, [partial(work, item) for item in items])
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions the session gives a shuffle before any coalescing."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

@@ -106,8 +106,19 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(stored, EXPORT_SCHEMAS[name])
 
 
+class Exports(dict[str, DataFrame]):
+    """The exports in a folder by name, each opened on first use."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__()
+        self._read = partial(read_export, spark, folder)
+
+    def __missing__(self, name: str) -> DataFrame:
+        return self.setdefault(name, self._read(name))
+
+
 def read_exports(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Several exports by name, their schemas checked side by side."""
+    """Several exports by name, all checked now."""
     wanted = list(dict.fromkeys(names))
     tables = run_together(spark, (partial(read_export, spark, folder, name) for name in wanted))
     return dict(zip(wanted, tables, strict=True))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.cleaning.layer import clean_tables
+from starmart.cleaning.layer import CleanLayer
 from starmart.cleaning.operations import ORDER_VALUES, acceptable_orders, typed_orders
 from starmart.sinks.keyed_table import KeyedTable
 from starmart.sources.exports import ORDER_COLUMNS
-from starmart.storage import Scratch, materialize, new_run_folder
+from starmart.storage import Scratch, new_run_folder
 from starmart.streaming.running import (
     appending,
     catch_up,
@@ -20,7 +20,7 @@ from starmart.streaming.running import (
     stream_export,
     write_batch,
 )
-from starmart.warehouse.fact import SALE_SOURCES, lines_awaiting_orders, sales_of
+from starmart.warehouse.fact import OrderRows, lines_awaiting_orders, sales_of
 from starmart.warehouse.tables import SALE_FACT
 
 DAILY_MEASURES = {
@@ -96,13 +96,13 @@ def stream_daily_orders(
     return daily_order_table(spark, folder).read()
 
 
-def sale_fact_writer(raw: DataFrame, awaiting: DataFrame, folder: str) -> DataStreamWriter:
+def sale_fact_writer(raw: DataFrame, awaiting: OrderRows, folder: str) -> DataStreamWriter:
     """Append the sales of each batch's new orders, given the stored lines awaiting them."""
 
     def append(orders: DataFrame, batch_id: int) -> None:
         # A stateful stream's session plans without statistics or adaptive execution. Joining in
-        # the ordinary session lets a small batch be broadcast and a hot order be split.
-        with Scratch(awaiting.sparkSession) as scratch:
+        # the ordinary session lets Spark see that a batch is small enough to broadcast.
+        with Scratch(raw.sparkSession) as scratch:
             write_batch(sales_of(scratch.store(orders), awaiting), folder, SALE_FACT.name, batch_id)
 
     return resumable(new_clean_orders(raw), folder, SALE_FACT.name).foreachBatch(append)
@@ -111,7 +111,7 @@ def sale_fact_writer(raw: DataFrame, awaiting: DataFrame, folder: str) -> DataSt
 def stream_sale_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extend the sales fact as orders arrive. All its other inputs are prepared once per start."""
     folder = output_dir or new_run_folder(spark, "stream")
-    awaiting = materialize(lines_awaiting_orders(*clean_tables(spark, data_dir, *SALE_SOURCES)))
+    awaiting = lines_awaiting_orders(CleanLayer(spark, data_dir))
     raw = stream_export(spark, data_dir, "order_data", folder)
     catch_up(spark, sale_fact_writer(raw, awaiting, folder), data_dir, "order_data")
     return read_appended(spark, folder, SALE_FACT.name, SALE_FACT.schema)

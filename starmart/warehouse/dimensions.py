@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from starmart.cleaning.customer import NO_JOB_LEVEL
 from starmart.functions.calendar import HOLIDAYS, calendar_attributes, tag_holidays
 from starmart.operators.columns import prefix_columns, union_shards
-from starmart.operators.joins import full_join
+from starmart.operators.joins import salted_join
+from starmart.operators.skew import NO_HOT_KEYS, HotKeys
 
 CALENDAR_HORIZON = timedelta(days=1825)
 
@@ -60,20 +61,24 @@ def join_user_sources(*sources: DataFrame) -> DataFrame:
     return stacked.groupBy(*keys).agg(*values).drop("_apart")
 
 
-def order_dimension(orders: DataFrame, transactions: DataFrame, delays: DataFrame) -> DataFrame:
+def order_dimension(
+    orders: DataFrame, transactions: DataFrame, delays: DataFrame, hot_orders: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
     """Orders with their use of a discount and their delay.
 
     A campaign record that disagrees with its order in date or estimate makes a row of its own,
     as does each further delay and a delay without an order.
     """
     described_by = ["estimated_arrival_in_days", "transaction_date"]
-    with_campaigns = full_join(
+    with_campaigns = salted_join(
         orders.select("order_id", *described_by),
         transactions.select("order_id", *described_by, "availed"),
         on=["order_id"],
+        how="full",
+        hot_left=hot_orders,
         null_safe=described_by,
     )
-    rows = full_join(with_campaigns, delays, ["order_id"]).select(
+    rows = salted_join(with_campaigns, delays, ["order_id"], "full", hot_orders).select(
         "order_id",
         "estimated_arrival_in_days",
         F.coalesce("availed", F.lit(False)).alias("is_discount_availed"),

@@ -2,70 +2,73 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.cleaning.layer import CleanLayer
 from starmart.functions.identifiers import PRODUCT_ID_PATTERN
 from starmart.functions.text import matches
-from starmart.operators.joins import keep_known, left_join_many, split_join
+from starmart.operators.joins import salted_join
+from starmart.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
+from starmart.session import run_together
+from starmart.storage import materialize
 from starmart.warehouse.tables import PLACEHOLDERS, SALE_FACT
 
-# The clean tables that the fact needs beside the orders, as the functions below take them.
-SALE_SOURCES = (
-    "line_items",
-    "products",
-    "campaign_transactions",
-    "order_links",
-    "merchants",
-    "staff",
-)
-
-
-def product_sale_fact(
-    orders: DataFrame,
-    lines: DataFrame,
-    products: DataFrame,
-    transactions: DataFrame,
-    links: DataFrame,
-    merchants: DataFrame,
-    staff: DataFrame,
-) -> DataFrame:
+
+@dataclass(frozen=True)
+class OrderRows:
+    """Rows with an ``order_id``, and the orders that have very many of them."""
+
+    rows: DataFrame
+    hot: HotKeys
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame) -> OrderRows:
+        return cls(rows, find_hot_keys(rows, "order_id"))
+
+    def join(self, other: OrderRows, how: str) -> OrderRows:
+        joined = salted_join(self.rows, other.rows, ["order_id"], how, self.hot, other.hot)
+        return OrderRows(joined, self.hot | other.hot)
+
+
+def product_sale_fact(clean: CleanLayer) -> DataFrame:
     """One row per line of a listed product, row of its order, and counting link of that order.
 
-    Everything about an order is settled first, so the lines, the largest table, join only once.
+    All three joins are on the order id, so each input is shuffled once for them.
     """
-    order_rows = _with_handling(
-        _order_columns(orders), transactions, counting_links(links, merchants, staff)
-    )
-    return _as_fact(split_join(_sold_lines(lines, products), order_rows, ["order_id"]))
+    parts = (_orders, _links, _campaigns, _sold_lines)
+    orders, links, campaigns, lines = run_together(clean.spark, [partial(p, clean) for p in parts])
+    return _as_fact(lines.join(orders.join(links, "left").join(campaigns, "left"), "inner"))
 
 
-def lines_awaiting_orders(
-    lines: DataFrame,
-    products: DataFrame,
-    transactions: DataFrame,
-    links: DataFrame,
-    merchants: DataFrame,
-    staff: DataFrame,
-) -> DataFrame:
-    """All of the fact that is known without the orders. Store it to load orders in batches."""
-    return _with_handling(
-        _sold_lines(lines, products), transactions, counting_links(links, merchants, staff)
-    )
+def lines_awaiting_orders(clean: CleanLayer) -> OrderRows:
+    """Store all of the fact that is known without the orders, to load those in batches."""
+    parts = (_sold_lines, _links, _campaigns)
+    lines, links, campaigns = run_together(clean.spark, [partial(p, clean) for p in parts])
+    awaiting = lines.join(links, "left").join(campaigns, "left")
+    return OrderRows(materialize(awaiting.rows), awaiting.hot)
 
 
-def sales_of(orders: DataFrame, awaiting: DataFrame) -> DataFrame:
-    """The fact rows of some orders, given `lines_awaiting_orders`.
+def sales_of(orders: DataFrame, awaiting: OrderRows) -> DataFrame:
+    """The fact rows of a stored batch of clean orders, given the `lines_awaiting_orders`.
 
     It is one inner join, so a small batch is broadcast and the stored lines are not shuffled.
     """
-    return _as_fact(split_join(awaiting, _order_columns(orders), ["order_id"]))
+    return _as_fact(awaiting.join(OrderRows.of_stored(_order_columns(orders)), "inner"))
 
 
-def counting_links(links: DataFrame, merchants: DataFrame, staff: DataFrame) -> DataFrame:
+def counting_links(clean: CleanLayer) -> DataFrame:
     """The order links whose merchant and staff member are both known."""
-    named = links.select("order_id", "merchant_id", "staff_id")
-    return keep_known(keep_known(named, merchants, "merchant_id"), staff, "staff_id")
+    links, *directories = clean.tables("order_links", "merchants", "staff")
+    keys = ("merchant_id", "staff_id")
+    known = links.select("order_id", *keys).dropna()
+    hot = run_together(clean.spark, [partial(find_hot_keys, known, key) for key in keys])
+    for key, members, hot_members in zip(keys, directories, hot, strict=True):
+        known = salted_join(known, members.select(key), [key], "left_semi", hot_members)
+    return known
 
 
 def product_lookup(products: DataFrame, *columns: str) -> DataFrame:
@@ -78,24 +81,33 @@ def product_lookup(products: DataFrame, *columns: str) -> DataFrame:
     return F.broadcast(sellable.select("product_id", *columns))
 
 
-def _sold_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    sold = lines.select("product_id", "order_id", "quantity")
-    return sold.join(product_lookup(products), "product_id", "left_semi")
+def _sold_lines(clean: CleanLayer) -> OrderRows:
+    lines, products = clean.tables("line_items", "products")
+    ordered = lines.selectExpr("product_id", "order_id", "quantity").where("order_id IS NOT NULL")
+    listed = ordered.join(product_lookup(products), "product_id", "left_semi")
+    return OrderRows(listed, clean.hot_orders("line_items"))
 
 
-def _order_columns(orders: DataFrame) -> DataFrame:
-    return orders.selectExpr("order_id", "user_id", "transaction_date AS date_id")
+def _orders(clean: CleanLayer) -> OrderRows:
+    return OrderRows(_order_columns(clean.table("orders")), clean.hot_orders("orders"))
+
+
+def _links(clean: CleanLayer) -> OrderRows:
+    return OrderRows(counting_links(clean), clean.hot_orders("order_links"))
+
 
+def _campaigns(clean: CleanLayer) -> OrderRows:
+    records = clean.table("campaign_transactions")
+    one_per_order = records.selectExpr("order_id", "campaign_id", "transaction_date AS campaign_date")
+    return OrderRows(one_per_order, NO_HOT_KEYS)
 
-def _with_handling(rows: DataFrame, transactions: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the order's one campaign record and each of its links, where there are any."""
-    campaigns = transactions.selectExpr(
-        "order_id", "campaign_id", "transaction_date AS campaign_date"
-    )
-    return split_join(left_join_many(rows, links, ["order_id"]), campaigns, ["order_id"], "left")
+
+def _order_columns(orders: DataFrame) -> DataFrame:
+    return orders.selectExpr("order_id", "user_id", "transaction_date AS date_id")
 
 
-def _as_fact(sales: DataFrame) -> DataFrame:
+def _as_fact(sales: OrderRows) -> DataFrame:
     # A campaign record counts only for the order row of the same date.
     campaign = F.expr("if(campaign_date <=> date_id, campaign_id, NULL)")
-    return sales.withColumn("campaign_id", campaign).fillna(PLACEHOLDERS).select(*SALE_FACT.schema)
+    attributed = sales.rows.withColumn("campaign_id", campaign)
+    return attributed.fillna(PLACEHOLDERS).selectExpr(*SALE_FACT.schema)

@@ -12,20 +12,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.cleaning.layer import clean_tables
+from starmart.cleaning.layer import CleanLayer
 from starmart.cleaning.operations import ORDER_VALUES
 from starmart.functions.calendar import month_start
 from starmart.operators.columns import as_ddl
-from starmart.operators.joins import keep_known
 from starmart.operators.ordering import assign_surrogate_key
 from starmart.session import run_together
 from starmart.sinks.files import clustered
 from starmart.sinks.keyed_table import KeyedTable
 from starmart.sources.exports import FILE_POSITION
 from starmart.storage import materialize, new_run_folder
-from starmart.warehouse.fact import SALE_SOURCES, lines_awaiting_orders, sales_of
+from starmart.warehouse.fact import OrderRows, lines_awaiting_orders, sales_of
 from starmart.warehouse.loads import open_warehouse
-from starmart.warehouse.star import star_tables
+from starmart.warehouse.star import Star
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.tables import NUMBERED_SALE_FACT, SALE_FACT
 
@@ -42,7 +41,7 @@ CURRENT_ORDER_SCHEMA = {
 
 def assign_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the fact rows from 1, by date and then by their other columns, so ids repeat."""
-    [fact] = star_tables(spark, data_dir, SALE_FACT)
+    fact = Star(spark, data_dir).table(SALE_FACT)
     leading = ("date_id", "order_id")
     order = [*leading, *(name for name in fact.columns if name not in leading)]
     return assign_surrogate_key(fact, "product_sale_id", [*map(F.asc_nulls_last, order)])
@@ -80,16 +79,15 @@ def store_months(sales: DataFrame, path: str) -> None:
     writer.partitionBy("month_start").parquet(path)
 
 
-def refresh_months(path: str, orders: DataFrame, new_orders: DataFrame, awaiting: DataFrame) -> None:
+def refresh_months(path: str, orders: DataFrame, new_orders: DataFrame, awaiting: OrderRows) -> None:
     """Rebuild, from all ``orders``, the months in which the new ones have sales.
 
     Months are rebuilt rather than added to, so a refresh can be repeated or resumed at will.
     """
-    month = month_start("transaction_date")
-    selling = keep_known(new_orders, awaiting, "order_id")
+    touched = sales_of(new_orders, awaiting).select(month_start("date_id").alias("month")).distinct()
+    in_month = month_start("transaction_date").eqNullSafe(F.col("month"))
     # Years have four digits, so there are fewer than 120,000 months to broadcast.
-    touched = F.broadcast(selling.select(month.alias("touched_month")).distinct())
-    affected = orders.join(touched, month.eqNullSafe(F.col("touched_month")), "left_semi")
+    affected = orders.join(F.broadcast(materialize(touched)), in_month, "left_semi")
     store_months(sales_of(affected, awaiting), path)
 
 
@@ -137,7 +135,7 @@ def upsert_orders(
 
     Corrections replace earlier versions, and the repeated delivery does not undo them.
     """
-    [orders] = map(materialize, clean_tables(spark, data_dir, "orders"))
+    orders = materialize(CleanLayer(spark, data_dir).table("orders"))
     table = current_order_table(spark, output_dir or new_run_folder(spark, "current_orders"))
     is_early = _received_before(cutoff)
     for delivery in (is_early, ~is_early, is_early):
@@ -165,11 +163,12 @@ def _month_inventory(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _stored_sale_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _stored_sale_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, OrderRows]:
     """The clean orders and the lines awaiting them, computed once for all deliveries."""
-    orders, *sources = clean_tables(spark, data_dir, "orders", *SALE_SOURCES)
-    plans = [orders, lines_awaiting_orders(*sources)]
-    return run_together(spark, [partial(materialize, plan) for plan in plans])
+    clean = CleanLayer(spark, data_dir)
+    steps = [partial(materialize, clean.table("orders")), partial(lines_awaiting_orders, clean)]
+    orders, awaiting = run_together(spark, steps)
+    return orders, awaiting
 
 
 def _received_before(cutoff: datetime) -> Column:

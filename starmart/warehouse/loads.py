@@ -11,10 +11,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.joins import unmatched
 from starmart.storage import new_run_folder
 from starmart.warehouse import tables
-from starmart.warehouse.star import DEFAULT_RUN_DATE, rows_to_load
+from starmart.warehouse.star import DEFAULT_RUN_DATE, Star
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.tables import Table
 
@@ -82,8 +81,8 @@ def load_table(
     warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str | None = None, run_no: int = 1
 ) -> None:
     """Load a table of the star. The calendar overlaps from run to run and gets new days only."""
-    if table is tables.DATE_DIMENSION and warehouse.finished_loads(table):
-        rows = unmatched(rows, warehouse.read(table), [table.key])
+    if table is tables.DATE_DIMENSION and warehouse.has_loads(table):
+        rows = rows.join(warehouse.read(table), table.key, "left_anti")
     warehouse.load(table, rows, load_id, run_no)
 
 
@@ -99,7 +98,7 @@ def _load_one(
     table: Table,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    [rows] = rows_to_load(spark, data_dir, table, run_date=run_date)
+    rows = Star(spark, data_dir, run_date).rows_to_load(table)
     warehouse = open_warehouse(spark, warehouse_dir)
     load_table(warehouse, table, rows)
     return warehouse.read(table)

@@ -1,65 +1,67 @@
-"""Getting the rows of the star's tables, from a loaded warehouse or from further upstream."""
+"""The tables of the star behind a data folder, whether they are loaded yet or not."""
 
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.cleaning.layer import clean_tables
+from starmart.cleaning.layer import CleanLayer
 from starmart.operators.columns import conform
-from starmart.session import run_together
+from starmart.session import map_together
+from starmart.storage import materialize
 from starmart.warehouse import dimensions, tables
-from starmart.warehouse.fact import SALE_SOURCES, product_sale_fact
+from starmart.warehouse.fact import product_sale_fact
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.tables import Table
 
 # A fixed day rather than today, so that a job without a run date is repeatable.
 DEFAULT_RUN_DATE = date(2024, 1, 1)
 
-# For each table, the function that builds its rows and the clean tables it takes.
-_RECIPES = {
-    tables.PRODUCT_DIMENSION: (dimensions.product_dimension, ["products"]),
-    tables.CAMPAIGN_DIMENSION: (dimensions.campaign_dimension, ["campaigns"]),
-    tables.MERCHANT_DIMENSION: (dimensions.merchant_dimension, ["merchants"]),
-    tables.STAFF_DIMENSION: (dimensions.staff_dimension, ["staff"]),
-    tables.USER_DIMENSION: (
-        dimensions.user_dimension,
-        ["user_profiles", "user_cards", "user_jobs"],
-    ),
-    tables.ORDER_DIMENSION: (
-        dimensions.order_dimension,
-        ["orders", "campaign_transactions", "order_delays"],
-    ),
-    tables.DATE_DIMENSION: (dimensions.date_dimension, ["orders"]),
-    tables.SALE_FACT: (product_sale_fact, ["orders", *SALE_SOURCES]),
-}
 
+class Star:
+    """What loads and reports read from: a built warehouse, a stored clean layer or raw exports."""
 
-def rows_to_load(
-    spark: SparkSession, data_dir: str, *wanted: Table, run_date: date = DEFAULT_RUN_DATE
-) -> list[DataFrame]:
-    """Lazy plans for tables, before casting, over raw exports or a stored clean layer."""
-    names = list(dict.fromkeys(name for table in wanted for name in _RECIPES[table][1]))
-    clean = dict(zip(names, clean_tables(spark, data_dir, *names), strict=True))
+    def __init__(self, spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE):
+        self.spark = spark
+        self.clean = CleanLayer(spark, data_dir)
+        self._warehouse = Warehouse(spark, data_dir)
+        self._run_date = run_date
 
-    def plan(table: Table) -> DataFrame:
-        build, inputs = _RECIPES[table]
-        settings = {"run_date": run_date} if table is tables.DATE_DIMENSION else {}
-        return build(*(clean[name] for name in inputs), **settings)
+    def table(self, table: Table) -> DataFrame:
+        """A table as stored if it has been loaded, and otherwise as a first load would fill it."""
+        if self._warehouse.has_loads(table):
+            return self._warehouse.read(table)
+        return conform(self.rows_to_load(table), table.schema)
 
-    return run_together(spark, [partial(plan, table) for table in wanted])
+    def tables(self, *wanted: Table) -> list[DataFrame]:
+        return map_together(self.spark, self.table, wanted)
 
+    def stored_table(self, table: Table) -> DataFrame:
+        """As `table`, but cheap to read more than once."""
+        rows = self.table(table)
+        return rows if self._warehouse.has_loads(table) else materialize(rows)
 
-def star_tables(spark: SparkSession, data_dir: str, *wanted: Table) -> list[DataFrame]:
-    """Typed tables of the star, for reports and checks.
-
-    They are read as stored if ``data_dir`` is a warehouse that has loaded them all, and are
-    otherwise computed on the fly as a first load would fill them.
-    """
-    warehouse = Warehouse(spark, data_dir)
-    if all(warehouse.finished_loads(table) for table in wanted):
-        return [warehouse.read(table) for table in wanted]
-    plans = rows_to_load(spark, data_dir, *wanted)
-    return [conform(rows, table.schema) for table, rows in zip(wanted, plans, strict=True)]
+    def rows_to_load(self, table: Table) -> DataFrame:
+        """The rows that the clean layer holds for a table, not yet cast to its types."""
+        clean = self.clean
+        match table:
+            case tables.PRODUCT_DIMENSION:
+                return dimensions.product_dimension(clean.table("products"))
+            case tables.CAMPAIGN_DIMENSION:
+                return dimensions.campaign_dimension(clean.table("campaigns"))
+            case tables.MERCHANT_DIMENSION:
+                return dimensions.merchant_dimension(clean.table("merchants"))
+            case tables.STAFF_DIMENSION:
+                return dimensions.staff_dimension(clean.table("staff"))
+            case tables.USER_DIMENSION:
+                sources = clean.tables("user_profiles", "user_cards", "user_jobs")
+                return dimensions.user_dimension(*sources)
+            case tables.ORDER_DIMENSION:
+                sources = clean.tables("orders", "campaign_transactions", "order_delays")
+                return dimensions.order_dimension(*sources, clean.hot_orders("orders"))
+            case tables.DATE_DIMENSION:
+                return dimensions.date_dimension(clean.table("orders"), self._run_date)
+            case tables.SALE_FACT:
+                return product_sale_fact(clean)
+        raise ValueError(f"{table.name} is not built from the clean layer")

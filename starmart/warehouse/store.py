@@ -103,6 +103,9 @@ class Warehouse:
             conform(rows, table.schema).write.insertInto(self.ensure_table(table))
             write_csv(self.read(table), self._backup_path(table))
 
+    def has_loads(self, table: Table) -> bool:
+        return bool((self.folder / f"journal/{table.name}").names())
+
     def is_loaded(self, table: Table, load_id: str) -> bool:
         return self._journal_entry(table.name, load_id).exists()
 

@@ -28,15 +28,10 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-# Makes a few thousand rows behave like a large input: no broadcasts, no merged partitions, and
-# skew that adaptive execution notices.
+# Makes a few thousand rows behave like a large input: no broadcasts and no merged partitions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
 
@@ -120,6 +115,12 @@ def final_plan(result: DataFrame) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
+def largest_task_share(result: DataFrame) -> float:
+    """The fraction of the rows that come out of the busiest task."""
+    tasks = Counter(row[-1] for row in tuples(result.selectExpr("*", "spark_partition_id()")))
+    return max(tasks.values()) / tasks.total()
+
+
 def data_files(folder: Path) -> set[Path]:
     return {path for path in folder.rglob("part-*") if path.is_file()}
 

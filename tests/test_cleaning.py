@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from starmart.cleaning import business, customer, enterprise, marketing, operations
 from starmart.cleaning import sql as expected
-from starmart.cleaning.layer import clean_tables
+from starmart.cleaning.layer import CleanLayer
 from starmart.sinks.files import read_written_csv
 from starmart.sources.exports import MissingInputError
 from tests.odd_rows import CARD_NUMBER
@@ -49,7 +49,7 @@ def test_job_matches_its_sql(spark, shop, job, sql):
 
 
 def test_a_product_last_listed_as_others_is_gone(spark, shop):
-    [products] = clean_tables(spark, shop, "products")
+    products = CleanLayer(spark, shop).table("products")
     assert_rows(
         products.where("product_id IN ('P90001', 'P90002')"), [("P90001", "SECOND SAW", "Tools", 1.01)]
     )
@@ -65,7 +65,7 @@ def test_order_repeats_collapse_within_a_file_and_junk_dates_stay(spark, tmp_pat
         (2, "c", "junk"),
         user_id="USER00001",
     )
-    [orders] = clean_tables(spark, write_shop(tmp_path, order_data=rows), "orders")
+    orders = CleanLayer(spark, write_shop(tmp_path, order_data=rows)).table("orders")
     assert_rows(
         orders.select("row_no", "order_id", "transaction_date"),
         [(0, "a", date(2021, 3, 4)), (2, "a", date(2021, 3, 4)), (4, "c", None)],
@@ -78,7 +78,7 @@ def test_lines_pair_by_position_and_collapse_once_clean(spark, tmp_path):
         line_item_products=[{"order_id": "ignored", "product_id": "PRODUCT00001"}] * 3,
         line_item_prices=records("order_id price quantity", ("a", "1", "2pcs"), ("a", "1.0", "2 pieces")),
     )
-    [lines] = clean_tables(spark, data_dir, "line_items")
+    lines = CleanLayer(spark, data_dir).table("line_items")
     assert_rows(lines, [(1, 0, "a", "P00001", None, 2, Decimal(1))])
 
 

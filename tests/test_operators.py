@@ -7,61 +7,76 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import dedup, joins, ordering, profiling
+from starmart.operators.skew import find_hot_keys
 from starmart.warehouse.history import version_history
-from tests.support import assert_rows, final_plan, frame, tuples
+from tests.support import assert_rows, final_plan, frame, largest_task_share, tuples
 
 ROWS = 30_000
 
 
 @pytest.fixture
 def hot(spark):
-    """Every third row has key 0; the others are spread over 1,000 keys."""
-    rows = spark.range(ROWS, numPartitions=8)
-    return rows.selectExpr("if(id % 3 = 0, 0, id % 1000 + 1) AS key", "sha1(string(id)) AS payload")
+    """Every other row has key 0; the others are spread over 1,000 keys."""
+    rows = spark.range(ROWS, numPartitions=32)
+    return rows.selectExpr("if(id % 2 = 0, 0, id % 2000) AS key", "sha1(string(id)) AS payload")
 
 
 @pytest.fixture
 def lookup(spark):
-    """One row for each of the keys 0 to 499, already partitioned by key."""
-    return spark.range(1000).groupBy((F.col("id") % 500).alias("key")).agg(F.max("id").alias("value"))
+    """Two rows for each of the keys -250 to 249."""
+    return spark.range(1000).selectExpr("id % 500 - 250 AS key", "id AS value")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_hot_key_is_split_even_against_a_grouped_side(as_if_large, hot, lookup, how):
-    joined = joins.split_join(hot, lookup, ["key"], how)
-    assert "skew=true" in final_plan(joined)
-    assert_rows(joined, tuples(hot.join(lookup, "key", how)))
+def test_only_hot_keys_are_cut_and_in_proportion(as_if_large, hot, lookup):
+    assert list(find_hot_keys(hot, "key").pieces_by_hash.values()) == [16]
+    assert not find_hot_keys(hot.where("key > 0"), "key")
+    assert not find_hot_keys(lookup, "key")
+    assert not find_hot_keys(hot.limit(0), "key")
 
 
-def test_a_hot_right_side_of_a_left_join_is_split(as_if_large, spark, hot):
-    keys = spark.range(-5, 5).toDF("key")
-    joined = joins.left_join_many(keys, hot, ["key"])
-    assert "skew=true" in final_plan(joined)
-    assert_rows(joined, tuples(keys.join(hot, "key", "left")))
+@pytest.mark.parametrize("how", ["inner", "left", "full", "left_semi"])
+def test_a_hot_left_key_is_spread(as_if_large, hot, lookup, how):
+    joined = joins.salted_join(hot, lookup, ["key"], how, find_hot_keys(hot, "key"))
+    plain = hot.join(lookup, "key", how)
+    assert_rows(joined, tuples(plain))
+    assert largest_task_share(joined) < largest_task_share(plain) / 2
 
 
-def test_a_full_join_is_split(as_if_large, spark, hot):
-    keys = spark.range(-5, 5).selectExpr("id AS key", "id * 2 AS value")
-    joined = joins.full_join(hot, keys, ["key"])
-    assert "skew=true" in final_plan(joined)
-    assert_rows(joined, tuples(hot.join(keys, "key", "full")))
+@pytest.mark.parametrize("how", ["inner", "left", "full"])
+def test_a_hot_right_key_is_spread(as_if_large, hot, lookup, how):
+    sides = [find_hot_keys(rows, "key") for rows in (lookup, hot)]
+    joined = joins.salted_join(lookup, hot, ["key"], how, *sides)
+    plain = lookup.join(hot, "key", how)
+    assert_rows(joined, tuples(plain))
+    assert largest_task_share(joined) < largest_task_share(plain) / 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "full", "left_semi", "left_anti"])
+def test_keys_wrongly_taken_for_hot_change_nothing(as_if_large, hot, lookup, how):
+    mistaken = find_hot_keys(hot, "key")
+    assert mistaken
+    others = lookup.withColumnRenamed("value", "other")
+    for left, right in [(lookup, others), (lookup, others.where("key <> 0")), (others.limit(0), lookup)]:
+        joined = joins.salted_join(left, right, ["key"], how, mistaken, mistaken)
+        assert_rows(joined, tuples(left.join(right, "key", how)))
+
+
+def test_group_values_reach_a_hot_group_in_many_tasks(as_if_large, hot):
+    rows = hot.selectExpr("nullifzero(key) AS key", "payload")
+    sized = joins.with_group_values(rows, ["key"], [F.count("*")], spread_by="payload")
+    assert_rows(sized, tuples(rows.selectExpr("*", "count(*) OVER (PARTITION BY key)")))
+    assert largest_task_share(sized) < 0.25
 
 
 def test_nulls_match_only_where_asked(spark):
     left = frame(spark, "id int, day int, a string", [(1, None, "x"), (None, 1, "y")])
     right = frame(spark, "id int, day int, b string", [(1, None, "p"), (None, 1, "q")])
     assert_rows(
-        joins.full_join(left, right, ["id"], null_safe=["day"]),
+        joins.equi_join(left, right, ["id"], "full", null_safe=["day"]),
         [(1, None, "x", "p"), (None, 1, "y", None), (None, 1, None, "q")],
     )
 
 
-def test_a_repeated_member_multiplies_nothing(spark):
-    rows = frame(spark, "id int", [(1,), (1,), (2,), (None,)])
-    members = frame(spark, "id int", [(1,), (1,), (None,)])
-    assert_rows(joins.keep_known(rows, members, "id"), [(1,), (1,)])
-
-
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_the_kept_row_is_whole_and_independent_of_partitioning(spark, partitions):
     rows = [(5, "a", "late"), (1, "a", None), (3, None, "first"), (4, None, None)]

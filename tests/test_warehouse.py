@@ -12,7 +12,8 @@ from starmart.sinks.jdbc import Database
 from starmart.sources.exports import MissingInputError
 from starmart.warehouse import dimensions, history, increments, loads, maintenance, tables
 from starmart.warehouse import sql as expected
-from starmart.warehouse.star import star_tables
+from starmart.warehouse.fact import OrderRows
+from starmart.warehouse.star import Star
 from starmart.warehouse.store import Warehouse
 from tests.support import (
     assert_matches_sql,
@@ -21,6 +22,7 @@ from tests.support import (
     final_plan,
     frame,
     job_cases,
+    largest_task_share,
     records,
     tuples,
     write_shop,
@@ -76,18 +78,36 @@ def test_fact_placeholders_and_repeated_links(spark, tmp_path):
         links=[("a", "MERCHANT1", "STAFF2"), ("b", "MERCHANT1", "STAFF1"), ("b", "M1", "S1")],
         campaigns=[("a", "2021-03-05", "CAMPAIGN1"), ("b", None, "CAMPAIGN2")],
     )
-    [fact] = star_tables(spark, data_dir, tables.SALE_FACT)
+    fact = Star(spark, data_dir).table(tables.SALE_FACT)
     unknown = ("P00001", "a", 1, "U00001", date(2021, 3, 4), "C00000", "M00000", "S0000000")
     assert_rows(fact, [unknown, *[("P00001", "b", 2, "U00001", None, "C2", "M1", "S1")] * 2])
 
 
-def test_fact_splits_a_hot_order_and_broadcasts_only_the_catalogue(as_if_large, spark, tmp_path):
+def test_fact_spreads_an_order_that_holds_most_lines(as_if_large, spark, tmp_path):
     orders = [(f"order-{number}", "2021-03-04") for number in range(500)]
-    lines = [(f"order-{number % 500 if number % 3 else 0}", str(number)) for number in range(30_000)]
-    links = [(order_id, "MERCHANT1", "STAFF1") for order_id, _ in orders]
-    [fact] = star_tables(spark, one_product_shop(tmp_path, orders, lines, links), tables.SALE_FACT)
-    plan = final_plan(fact)
-    assert "skew=true" in plan
+    lines = [(f"order-{0 if number % 7 else number % 500}", str(number)) for number in range(30_000)]
+    links = [(order_id, "MERCHANT1", "STAFF1") for order_id, _ in orders[::2]]
+    data_dir = one_product_shop(tmp_path, orders, lines, links)
+    fact = Star(spark, data_dir).table(tables.SALE_FACT)
+    assert_matches_sql(fact, expected.PRODUCT_SALE_FACT, data_dir)
+    assert largest_task_share(fact) < 0.4
+
+
+def test_orders_with_very_many_rows_or_links_load_whole(as_if_large, spark, tmp_path):
+    first_day = date(2000, 1, 1)
+    orders = [("resent", str(first_day + timedelta(days))) for days in range(6000)]
+    orders += [("linked", "2021-03-04"), ("badly linked", "2021-03-04")]
+    links = [("linked", "MERCHANT1", "STAFF1"), ("badly linked", "MERCHANT1", "STAFF2")] * 6000
+    lines = [(order_id, "1") for order_id in ("resent", "linked", "badly linked")]
+    data_dir = one_product_shop(tmp_path, orders, lines, links, [("resent", "2000-01-02", "C1")])
+    fact, order_rows = Star(spark, data_dir).tables(tables.SALE_FACT, tables.ORDER_DIMENSION)
+    assert_matches_sql(fact, expected.PRODUCT_SALE_FACT, data_dir)
+    assert_matches_sql(order_rows, expected.ORDER_DIMENSION, data_dir)
+
+
+def test_fact_shuffles_each_input_once_by_order_and_broadcasts_only_products(as_if_large, spark, shop):
+    plan = final_plan(Star(spark, shop).table(tables.SALE_FACT))
+    assert plan.count("Exchange hashpartitioning(order_id") + plan.count("ning(_right_order_id") == 4
     assert plan.count("BroadcastExchange") == 1
     assert not any(word in plan for word in ("Python", "Arrow", "Cartesian", "SinglePartition"))
 
@@ -153,12 +173,13 @@ def test_a_month_refresh_spares_other_months_and_can_be_repeated(spark, tmp_path
     orders = frame(
         spark, "order_id string, transaction_date date, user_id string", [(*d, "U") for d in days.items()]
     )
-    awaiting = orders.where("order_id <> 'lineless'").selectExpr(
+    lines = orders.where("order_id <> 'lineless'").selectExpr(
         "order_id",
         "1 AS quantity",
         "transaction_date AS campaign_date",
         *(f"'x' AS {name}_id" for name in ("product", "campaign", "merchant", "staff")),
     )
+    awaiting = OrderRows.of_stored(lines)
     is_new = "order_id NOT IN ('old', 'kept')"
     earlier = orders.where(f"NOT {is_new}")
     increments.refresh_months(str(tmp_path), earlier, earlier, awaiting)
