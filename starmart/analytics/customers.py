@@ -88,7 +88,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the users who first ordered in each month, the share that orders in each later month."""
     orders = CleanLayer(spark, data_dir).table("orders")
     # A user's set of months is bounded by the calendar, however many orders they place.
-    users = orders.groupBy("user_id").agg(F.collect_set(month_start("transaction_date")).alias("months"))
+    months = F.collect_set(month_start("transaction_date"))
+    users = orders.groupBy("user_id").agg(months.alias("months"))
     activity = users.select(
         F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")
     )

@@ -17,7 +17,8 @@ from starmart.warehouse.tables import PRODUCT_DIMENSION
 def product_pair_affinity(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """The products that are bought together, with support, confidence and lift."""
     lines = CleanLayer(spark, data_dir).table("line_items")
-    pairs = frequent_pairs(lines.where("order_id IS NOT NULL"), "order_id", "product_id", min_orders)
+    ordered = lines.where("order_id IS NOT NULL")
+    pairs = frequent_pairs(ordered, "order_id", "product_id", min_orders)
     return pairs.selectExpr(
         "item_a AS product_a",
         "item_b AS product_b",
@@ -33,7 +34,7 @@ def line_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the prices charged for each product compare with its list price."""
     star = Star(spark, data_dir)
     lines, products = star.clean.table("line_items"), star.table(PRODUCT_DIMENSION)
-    listed = products.withColumnRenamed("product_price", "list_price").where("list_price IS NOT NULL")
+    listed = products.selectExpr("product_id", "product_price AS list_price").dropna()
     prices = cumulative_counts(
         lines.where("price IS NOT NULL"), "product_id", "price", F.sum("quantity").alias("units")
     )

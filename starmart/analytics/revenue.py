@@ -14,7 +14,8 @@ MONEY_TYPE = "decimal(38,2)"
 
 def with_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``revenue``, 0 for a product without a price, and ``product_type`` to fact rows."""
-    priced = fact.join(product_lookup(products, "product_type", "product_price"), "product_id", "left")
+    catalogue = product_lookup(products, "product_type", "product_price")
+    priced = fact.join(catalogue, "product_id", "left")
     revenue = F.expr("zeroifnull(quantity * product_price)")
     return priced.select(*fact.columns, revenue.alias("revenue"), "product_type")
 

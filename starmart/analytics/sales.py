@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.analytics.revenue import MONEY_TYPE, money_sum, priced_sales, with_revenue
 from starmart.operators.joins import salted_join
-from starmart.operators.skew import find_hot_keys
+from starmart.operators.skew import HotKeys, find_hot_keys
 from starmart.session import map_together
 from starmart.sinks.files import write_parquet
 from starmart.storage import materialize, new_run_folder
 from starmart.warehouse import tables
 from starmart.warehouse.star import Star
+from starmart.warehouse.tables import Table
 
 # The attribute each dimension lends the wide table, and how to choose where it repeats an id.
 WIDE_ATTRIBUTES = {
@@ -29,21 +28,24 @@ ROLLUP_GRAINS = ("month", "year", "type", "total")
 MOVING_DAYS = 7
 
 
-def sales_wide_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_wide_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the fact with revenue and the main dimension attributes, stored by year.
 
     Each dimension is first reduced to one row per id, so the table has exactly the fact's rows.
     """
     star = Star(spark, data_dir)
     fact = star.stored_table(tables.SALE_FACT)
-    products, *dimensions = star.tables(tables.PRODUCT_DIMENSION, *WIDE_ATTRIBUTES)
-    keys = [table.key for table in WIDE_ATTRIBUTES]
-    hot_ids = map_together(spark, partial(find_hot_keys, fact), keys)
-    sales = with_revenue(fact, products)
-    for key, hot, rows, (name, choose) in zip(
-        keys, hot_ids, dimensions, WIDE_ATTRIBUTES.values(), strict=True
-    ):
-        sales = salted_join(sales, rows.groupBy(key).agg(choose(name).alias(name)), [key], "left", hot)
+
+    def lookup(table: Table) -> tuple[str, DataFrame, HotKeys]:
+        name, choose = WIDE_ATTRIBUTES[table]
+        per_id = star.table(table).groupBy(table.key).agg(choose(name).alias(name))
+        return table.key, per_id, find_hot_keys(fact, table.key)
+
+    sales = with_revenue(fact, star.table(tables.PRODUCT_DIMENSION))
+    for key, per_id, hot_ids in map_together(spark, lookup, WIDE_ATTRIBUTES):
+        sales = salted_join(sales, per_id, [key], "left", hot_ids)
     wide = sales.withColumns(
         {"revenue": F.col("revenue").cast(MONEY_TYPE), "sale_year": F.year("date_id")}
     )
@@ -105,11 +107,12 @@ def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers, revenue and the cost of used discounts per campaign, and for no campaign."""
     star = Star(spark, data_dir)
+    records = star.clean.table("campaign_transactions")
     flagged = (
         priced_sales(star)
         .groupBy("order_id", "campaign_id", "user_id")
         .agg(F.sum("revenue").alias("revenue"))
-        .join(star.clean.table("campaign_transactions").select("order_id", "availed"), "order_id", "left")
+        .join(records.select("order_id", "availed"), "order_id", "left")
     )
     is_availed = F.col("availed") & (F.col("campaign_id") != tables.CAMPAIGN_DIMENSION.placeholder)
     totals = flagged.groupBy("campaign_id").agg(

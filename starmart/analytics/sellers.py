@@ -33,7 +33,9 @@ def top_products_per_merchant(spark: SparkSession, data_dir: str, count: int = 5
         count,
         "product_rank",
     )
-    return best.select("merchant_id", "product_rank", "product_id", "units", "revenue", "revenue_share")
+    return best.select(
+        "merchant_id", "product_rank", "product_id", "units", "revenue", "revenue_share"
+    )
 
 
 def merchant_delay_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,9 @@ def merchant_delay_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         orders.select("order_id", F.lit(True).alias("is_order"))
         .unionByName(delays, allowMissingColumns=True)
         .groupBy("order_id")
-        .agg(F.max("is_order").alias("is_order"), F.zeroifnull(F.max("delay_in_days")).alias("delay"))
+        .agg(
+            F.max("is_order").alias("is_order"), F.zeroifnull(F.max("delay_in_days")).alias("delay")
+        )
         .where("is_order")
     )
     counts = cumulative_counts(handled.join(order_delays, "order_id"), "merchant_id", "delay")
@@ -66,7 +70,9 @@ def staff_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     yearly = materialize(
         sales.where(F.isnotnull("date_id") & (F.col("staff_id") != STAFF_DIMENSION.placeholder))
         .groupBy("staff_id", F.year("date_id").alias("sale_year"))
-        .agg(F.count_distinct("order_id").alias("order_count"), money_sum("revenue").alias("revenue"))
+        .agg(
+            F.count_distinct("order_id").alias("order_count"), money_sum("revenue").alias("revenue")
+        )
     )
     year_before = Window.partitionBy("staff_id").orderBy("sale_year").rangeBetween(-1, -1)
     change = (F.col("revenue") - F.max("revenue").over(year_before)).cast(MONEY_TYPE)

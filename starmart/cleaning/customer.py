@@ -91,7 +91,9 @@ def clean_user_profiles(
     return USER_PROFILES.run(spark, data_dir, output_dir)
 
 
-def clean_user_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_user_cards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write each user's first card, hashed, as CSV and report how many rows were duplicates."""
     return USER_CARDS.run(spark, data_dir, output_dir)
 

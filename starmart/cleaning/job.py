@@ -13,7 +13,7 @@ from starmart.operators.columns import Schema, as_ddl
 from starmart.session import run_together
 from starmart.sinks.files import write_csv, write_parquet
 from starmart.sources.exports import MissingInputError, read_exports
-from starmart.storage import SharedPath, new_run_folder
+from starmart.storage import SharedPath, computed_first, new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,10 @@ class CleaningJob:
 
     def store(self, exports: Mapping[str, DataFrame], folder: str) -> DataFrame:
         """Replace the stored clean table and return it."""
-        stored = write_parquet(self.rows(exports), self._table_path(folder))
+        rows, path = self.rows(exports), self._table_path(folder)
+        has_earlier_rows = SharedPath(rows.sparkSession, path).is_complete()
+        with computed_first(rows, has_earlier_rows) as ready:
+            stored = write_parquet(ready, path)
         log.info("%s stored its table under %s", self.name, folder)
         return stored
 

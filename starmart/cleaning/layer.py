@@ -59,5 +59,6 @@ class CleanLayer:
 
     def hot_orders(self, name: str) -> HotKeys:
         """The order ids that crowd a table, found without cleaning it: cleaning keeps the ids."""
-        source = self.table(name) if self._is_stored else self._exports[CLEAN_LAYER[name].inputs[-1]]
+        export = CLEAN_LAYER[name].inputs[-1]
+        source = self.table(name) if self._is_stored else self._exports[export]
         return find_hot_keys(source.where("order_id IS NOT NULL"), "order_id")

@@ -27,7 +27,12 @@ from starmart.operators.profiling import all_present, stage_row_counts
 from starmart.session import run_together, shuffle_width
 from starmart.sinks.files import clustered, write_csv, write_parquet
 from starmart.sources.exports import EXPORT_SCHEMAS, FILE_POSITION, ORDER_COLUMNS, read_export
-from starmart.sources.landing import decode_landed, landed_records, unread_files
+from starmart.sources.landing import (
+    OWN_BRANCHES_ARE_TRUSTED,
+    decode_landed,
+    landed_records,
+    unread_files,
+)
 from starmart.storage import materialize, new_run_folder
 
 # A row is dropped if one of these is missing.
@@ -140,7 +145,8 @@ def _delay_reports(clean: DataFrame, raw: DataFrame) -> Reports:
 
 
 def _line_reports(clean: DataFrame, products: DataFrame, prices: DataFrame) -> Reports:
-    file_pairs = products.select("file_no").distinct().intersect(prices.select("file_no").distinct())
+    product_files, price_files = (half.select("file_no").distinct() for half in (products, prices))
+    file_pairs = product_files.join(price_files, "file_no")
     counts = clean.groupBy("file_no").agg(F.count("*").alias("rows_clean"))
     return {"row_counts": file_pairs.join(counts, "file_no", "left").fillna(0)}
 
@@ -212,7 +218,9 @@ def clean_order_delays(
     return ORDER_DELAYS.run(spark, data_dir, output_dir)
 
 
-def clean_line_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_line_items(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Pair product and price files by position and write the clean lines as CSV per file pair."""
     return LINE_ITEMS.run(spark, data_dir, output_dir)
 
@@ -232,7 +240,10 @@ def clean_line_products(
 
 
 def clean_landed_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trusted: bool = OWN_BRANCHES_ARE_TRUSTED,
 ) -> DataFrame:
     """Convert the branches' order files, in any of six formats, to one clean CSV file each.
 
@@ -240,7 +251,7 @@ def clean_landed_orders(
     """
     files = read_export(spark, data_dir, "landing_files").where("table_name = 'orders'")
     folder = output_dir or new_run_folder(spark, "clean_landed_orders")
-    decoded = materialize(decode_landed(files, trusted=True))
+    decoded = materialize(decode_landed(files, trusted))
     raw = landed_records(decoded, "orders")
     stored = write_parquet(tidy_orders(raw), f"{folder}/{TABLES_FOLDER}/landed_orders")
     # A landed file fitted one task when it was decoded, and the cost here is per file, not per

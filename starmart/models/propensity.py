@@ -34,14 +34,17 @@ def predict_order_delay(
 
     It depends on the promised days, the season and the merchant.
     """
-    orders, links, delays = CleanLayer(spark, data_dir).tables("orders", "order_links", "order_delays")
+    orders, links, delays = CleanLayer(spark, data_dir).tables(
+        "orders", "order_links", "order_delays"
+    )
     merchants = links.groupBy("order_id").agg(F.min("merchant_id").alias("merchant_id"))
     longest = delays.groupBy("order_id").agg(F.max("delay_in_days").alias("delay"))
     examples = (
         current_orders(orders)
         .join(merchants, "order_id", "left")
         .join(longest, "order_id", "left")
-        .withColumns({"is_delayed": F.zeroifnull("delay") > 0, "month": F.month("transaction_date")})
+        .withColumn("is_delayed", F.zeroifnull("delay") > 0)
+        .withColumn("month", F.month("transaction_date"))
     )
     traits = ["estimated_arrival_in_days", "month", "merchant_id"]
     return predict_later_orders(examples, traits, "is_delayed", "delay_probability", first_day)
@@ -60,7 +63,8 @@ def predict_discount_uptake(
     discounts = campaigns.groupBy("campaign_id").agg(F.max("discount").alias("discount"))
     buyers = current_orders(orders).select("order_id", "user_id")
     examples = placed = materialize(records.join(buyers, "order_id", "left"))
-    for key, lookup in [("user_id", profiles.select("user_id", "user_type")), ("campaign_id", discounts)]:
+    tiers = profiles.select("user_id", "user_type")
+    for key, lookup in [("user_id", tiers), ("campaign_id", discounts)]:
         examples = salted_join(examples, lookup, [key], "left", find_hot_keys(placed, key))
     traits = ["discount", "user_type"]
     return predict_later_orders(examples, traits, "availed", "uptake_probability", first_day)
@@ -92,7 +96,9 @@ def predict_later_orders(
     if not past_orders or past_share in (0, 1):
         # Without examples of both outcomes there is nothing to tell apart.
         return later.select("order_id", outcome, F.lit(past_share).alias(prediction))
-    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(traits), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     model = LogisticRegression(
         weightCol="orders",
         regParam=1 / (EFFECT_DEVIATION**2 * past_orders),
@@ -101,4 +107,5 @@ def predict_later_orders(
         family="binomial",
     ).fit(hasher.transform(cells))
     scored = model.transform(hasher.transform(later))
-    return scored.select("order_id", outcome, vector_to_array(F.col("probability"))[1].alias(prediction))
+    chance = vector_to_array(F.col("probability"))[1]
+    return scored.select("order_id", outcome, chance.alias(prediction))

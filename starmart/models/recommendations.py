@@ -44,12 +44,11 @@ def recommend(sales: DataFrame, count: int) -> DataFrame:
         .groupBy("user_id", "shelf")
         .agg(F.collect_list("place").alias("bought"))
     )
-    unbought = F.expr(f"slice(array_except(sequence(1, size(bought) + {count}), bought), 1, {count})")
+    front = f"sequence(1, size(bought) + {count})"
+    unbought = F.expr(f"slice(array_except({front}, bought), 1, {count})")
     liking = F.expr(f"if(shelf.is_general, 1, 1 + purchases / ({PRIOR_PURCHASES} * shelf_share))")
     scores = (
-        visits.select(
-            "user_id", "shelf", F.size("bought").alias("purchases"), F.explode(unbought).alias("place")
-        )
+        visits.withColumns({"purchases": F.size("bought"), "place": F.explode(unbought)})
         .join(shelves, ["shelf", "place"])
         .groupBy("user_id", "product_id")
         .agg(F.max(F.col("buyers") * liking).alias("score"))
@@ -60,8 +59,9 @@ def recommend(sales: DataFrame, count: int) -> DataFrame:
 
 def _shelves(purchases: DataFrame) -> DataFrame:
     """Each product's ``place`` on its two shelves, and each shelf's share of all purchases."""
-    both = F.expr(
-        "array(struct(true AS is_general, '' AS type), struct(false AS is_general, product_type AS type))"
+    both = F.array(
+        F.expr("struct(true AS is_general, '' AS product_type)"),
+        F.expr("struct(false AS is_general, product_type)"),
     )
     shelved = (
         purchases.groupBy("product_id", "product_type")

@@ -74,5 +74,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a parent is in no other link."""
     ends = links.selectExpr("stack(2, node, true, parent, false) AS (id, has_parent)")
-    roles = ends.groupBy("id").agg(F.bool_or("has_parent").alias("below"), F.count("*").alias("links"))
+    roles = ends.groupBy("id").agg(
+        F.bool_or("has_parent").alias("below"), F.count("*").alias("links")
+    )
     return roles.where("below AND links > 1").isEmpty()

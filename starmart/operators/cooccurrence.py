@@ -23,7 +23,8 @@ def frequent_pairs(
     The ``min_baskets - 1`` largest baskets cannot make a pair frequent on their own. They are
     therefore never expanded; pairs found elsewhere are looked up in them afterwards.
     """
-    baskets = materialize(rows.groupBy(basket).agg(F.sort_array(F.collect_set(item)).alias("items")))
+    contents = F.sort_array(F.collect_set(item))
+    baskets = materialize(rows.groupBy(basket).agg(contents.alias("items")))
     largest = materialize(
         baskets.orderBy(F.size("items").desc(), basket)
         .limit(min_baskets - 1)

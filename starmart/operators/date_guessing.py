@@ -116,7 +116,9 @@ def _assemble(latest_year: int) -> Column:
             WHEN 'month_first' THEN array(_third, _first, _second)
             WHEN 'month_and_year' THEN array(_first, int(_month), 1)
             WHEN 'month_name' THEN if(
-                _first > 31, array(_first, int(_month), _second), array(_second, int(_month), _first))
+                _first > 31,
+                array(_first, int(_month), _second),
+                array(_second, int(_month), _first))
         END"""
     )
     written_year, month, day = (parts[index] for index in range(3))
@@ -128,5 +130,6 @@ def _assemble(latest_year: int) -> Column:
         for group in (1, 2, 3)
     )
     half = F.regexp_extract("_clock", _CLOCK, 4)
-    hour_of_day = F.when(half == "", hour).when(hour <= 12, hour % 12 + (half == "p").cast("int") * 12)
+    afternoon = F.when(half == "p", 12).otherwise(0)
+    hour_of_day = F.when(half == "", hour).when(hour <= 12, hour % 12 + afternoon)
     return F.try_make_timestamp_ntz(year, month, day, hour_of_day, minute, second)

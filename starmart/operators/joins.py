@@ -23,7 +23,7 @@ GROUP_SALTS = 64
 def equi_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: Sequence[str] = ()
 ) -> DataFrame:
-    """A join in which nulls match nothing in the columns ``on``, and each other in ``null_safe``."""
+    """A join whose nulls match nothing in the columns ``on``, and each other in ``null_safe``."""
     keys = [*on, *null_safe]
     equal = [f"`{key}` {'=' if key in on else '<=>'} `_right_{key}`" for key in keys]
     renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})

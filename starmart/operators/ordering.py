@@ -86,7 +86,7 @@ def cumulative_counts(rows: DataFrame, group: str, value: str, *measures: Column
 
 
 def percentile(value: str, percent: int) -> Column:
-    """Over a group of `cumulative_counts`, the least value that ``percent`` of rows do not exceed."""
+    """Over `cumulative_counts`: the least value that ``percent`` of a group do not exceed."""
     return F.min(F.when(F.expr(f"100 * rows_through >= {percent} * group_rows"), F.col(value)))
 
 

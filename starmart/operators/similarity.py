@@ -21,7 +21,8 @@ from starmart.storage import materialize
 
 MAX_EDITS = 2
 SEGMENTS = MAX_EDITS + 1
-MAX_COMPARED_PER_SEGMENT = 64
+# About where comparing a name with its partners starts to cost more than its wildcard patterns.
+MAX_COMPARED_PER_SEGMENT = 512
 
 # For a partner shorter by `slack`, each of its segments and how far that can have moved: no
 # further than the edits before it allow, nor than the edits after it can make up for.
@@ -46,9 +47,8 @@ def link_similar_texts(
     No column may be null. ``max_compared`` only moves work between the two methods; it does not
     change which members end up connected.
     """
-    members = materialize(
-        rows.select(F.col(member).alias("id"), F.struct(*block).alias("block"), F.col(text).alias("text"))
-    )
+    named = rows.select(member, F.struct(*block), text).toDF("id", "block", "text")
+    members = materialize(named)
     texts = members.groupBy("block", "text").agg(F.min("id").alias("id"))
     sizes = [F.count_if("is_own").alias("owners"), F.count("*").alias("entries")]
     candidates = materialize(

@@ -36,7 +36,8 @@ class HotKeys:
         return bool(self.pieces_by_hash)
 
     def __or__(self, other: HotKeys) -> HotKeys:
-        return HotKeys(self.columns or other.columns, {**self.pieces_by_hash, **other.pieces_by_hash})
+        both = {**self.pieces_by_hash, **other.pieces_by_hash}
+        return HotKeys(self.columns or other.columns, both)
 
     def pieces(self) -> Column:
         """The number of pieces for a row's key; 1 unless it is hot."""

@@ -41,7 +41,8 @@ def run_department_cleaning(
         stored = job.publish(exports, folder)
         rows_in = exports[job.inputs[0]].agg(F.count("*").alias("rows_in"))
         rows_out = stored.agg(F.count("*").alias("rows_out"))
-        return label(union_shards([rows_in, rows_out]), job_name=job.name, department=job.department)
+        both = union_shards([rows_in, rows_out])
+        return label(both, job_name=job.name, department=job.department)
 
     counts = union_shards(map_together(spark, run, jobs))
     run_log = counts.groupBy("job_name", "department").agg(

@@ -40,7 +40,9 @@ def key_violations(table: Table, rows: DataFrame) -> DataFrame:
 def required_column_nulls(table: Table, rows: DataFrame) -> DataFrame:
     """The number of nulls in each required column of a table."""
     required = rows.select(*(field.name for field in table.fields if field.required))
-    counts = null_counts(required).selectExpr("column_name", "null_count", "null_count = 0 AS passed")
+    counts = null_counts(required).selectExpr(
+        "column_name", "null_count", "null_count = 0 AS passed"
+    )
     return label(counts, table_name=table.name)
 
 
@@ -115,4 +117,5 @@ def _check_each(
     check: Callable[[Table, DataFrame], DataFrame],
     rows_of: Callable[[Table], DataFrame],
 ) -> DataFrame:
-    return union_shards(map_together(star.spark, lambda table: check(table, rows_of(table)), checked))
+    findings = map_together(star.spark, lambda table: check(table, rows_of(table)), checked)
+    return union_shards(findings)

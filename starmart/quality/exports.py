@@ -67,9 +67,10 @@ def user_dedup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whom the customer exports name differently, which splits their dimension row."""
     sources = {"profile_name": "user_profiles", "card_name": "user_cards", "job_name": "user_jobs"}
+    tables = CleanLayer(spark, data_dir).tables(*sources.values())
     names = union_shards(
         rows.select("user_id", "name", F.col("name").alias(source))
-        for source, rows in zip(sources, CleanLayer(spark, data_dir).tables(*sources.values()), strict=True)
+        for source, rows in zip(sources, tables, strict=True)
     )
     spellings = F.size(F.collect_set(F.struct("name"))).alias("dimension_rows")
     users = names.groupBy("user_id").agg(*(F.max(name).alias(name) for name in sources), spellings)

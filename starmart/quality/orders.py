@@ -36,7 +36,9 @@ def preview_clean_orders(spark: SparkSession, data_dir: str, rows_per_file: int
 def rejected_orders(raw: DataFrame) -> DataFrame:
     """The raw order rows that cleaning drops, each with the first ``reason`` that fits."""
     copies = [F.min("row_no").alias("first_row_no"), F.count("*").alias("copies")]
-    compared = with_group_values(raw, ["file_no", *ORDER_COLUMNS], copies, "row_no", "copies > 1", "left")
+    compared = with_group_values(
+        raw, ["file_no", *ORDER_COLUMNS], copies, "row_no", "copies > 1", "left"
+    )
     reason = F.when(F.expr("row_no > first_row_no"), "duplicate")
     for name in CRITICAL_ORDER_COLUMNS:
         reason = reason.when(F.isnull(name), f"null_{name}")
@@ -115,7 +117,7 @@ def campaign_order_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many months after their date orders first arrive, which is how far a reload must reach."""
+    """How many months after their date orders first arrive: how far back a reload must reach."""
     orders = CleanLayer(spark, data_dir).table("orders")
     dated = orders.where("transaction_date IS NOT NULL")
     lags = (

@@ -32,7 +32,7 @@ def unknown_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line file, the lines that are lost, loaded once or multiplied in the fact, and why.
 
-    Each order's lines, rows and links are counted before they meet, so a hot order joins as few rows.
+    An order's lines, rows and links are counted before they meet, so a hot order joins as few rows.
     """
     clean = CleanLayer(spark, data_dir)
     lines, products, orders = clean.tables("line_items", "products", "orders")

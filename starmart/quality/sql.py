@@ -65,9 +65,14 @@ NULL_COUNTS = _stacked(
         _nulls("order_links", "order_links", "file_no", _HAS_NULLS),
         _nulls("merchant_data", "merchant_data", "NULL", _HAS_NULLS),
         _nulls("staff_data", "staff_data", "NULL", _HAS_NULLS),
-        _nulls("campaign_data", _first_per("campaign_data", "campaign_name"), "NULL", _ANY_HAS_NULLS),
         _nulls(
-            "campaign_transactions", f"({clean.CLEAN_CAMPAIGN_TRANSACTIONS})", "NULL", _ANY_HAS_NULLS
+            "campaign_data", _first_per("campaign_data", "campaign_name"), "NULL", _ANY_HAS_NULLS
+        ),
+        _nulls(
+            "campaign_transactions",
+            f"({clean.CLEAN_CAMPAIGN_TRANSACTIONS})",
+            "NULL",
+            _ANY_HAS_NULLS,
         ),
     ]
 )
@@ -134,7 +139,8 @@ REJECTED_ORDERS = statement(
     FROM raw_rows ANTI JOIN clean_orders USING (file_no, row_no)""",
     raw_rows="""
     SELECT *, min(row_no) OVER (
-        PARTITION BY file_no, order_id, user_id, estimated_arrival, transaction_date) AS first_row_no
+        PARTITION BY file_no, order_id, user_id, estimated_arrival, transaction_date
+    ) AS first_row_no
     FROM order_data""",
     clean_orders=clean.CLEAN_ORDERS,
 )

@@ -57,7 +57,8 @@ def export_html(
     _write_lines(lines.mapInArrow(as_page, "line string"), path)
     if not SharedPath(rows.sparkSession, path).size():
         # No rows means no partition to make a page from.
-        _write_lines(rows.sparkSession.range(1, numPartitions=1).select(F.lit(page_start + _PAGE_END)), path)
+        one_line = rows.sparkSession.range(1, numPartitions=1)
+        _write_lines(one_line.select(F.lit(page_start + _PAGE_END)), path)
 
 
 def read_exported_html(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

@@ -57,7 +57,9 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """Folders that no new reader needs, for the storage's retention policy to expire."""
         live = self._live()
-        return [(self._folder / name).uri for name in self._folder.names() if live and name < live[0]]
+        return [
+            (self._folder / name).uri for name in self._folder.names() if live and name < live[0]
+        ]
 
     def _add(self, rows: DataFrame, kind: str) -> None:
         taken = [int(name.partition("-")[0]) for name in self._folder.names()]

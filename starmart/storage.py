@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -116,3 +118,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     only its columns, and tells the planner the true size.
     """
     return Scratch(rows.sparkSession).store(rows)
+
+
+@contextmanager
+def computed_first(rows: DataFrame, needed: bool = True) -> Iterator[DataFrame]:
+    """Finish computing rows before the block uses them, if ``needed``.
+
+    An overwrite starts by emptying its target. This way bad input fails before that happens.
+    """
+    if not needed:
+        yield rows
+        return
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.store(rows)

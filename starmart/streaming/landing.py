@@ -11,7 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmart.cleaning.operations import ORDER_VALUES, tidy_orders
 from starmart.operators.columns import text_columns
 from starmart.session import run_together
-from starmart.sources.landing import decode_landed, landed_records, unread_files
+from starmart.sources.landing import (
+    OWN_BRANCHES_ARE_TRUSTED,
+    decode_landed,
+    landed_records,
+    unread_files,
+)
 from starmart.sources.whole_files import file_format
 from starmart.storage import Scratch, new_run_folder
 from starmart.streaming.running import (
@@ -54,11 +59,14 @@ def landed_orders_writer(files: DataFrame, folder: str, trusted: bool = False) -
 
 
 def stream_landing_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trusted: bool = OWN_BRANCHES_ARE_TRUSTED,
 ) -> DataFrame:
-    """Load the orders of the shop's own, trusted landing table once per distinct file."""
+    """Load the orders of each distinct landed file once, even if a branch sends it again."""
     folder = output_dir or new_run_folder(spark, "stream")
     files = stream_export(spark, data_dir, "landing_files", folder)
-    catch_up(spark, landed_orders_writer(files, folder, trusted=True), data_dir, "landing_files")
+    catch_up(spark, landed_orders_writer(files, folder, trusted), data_dir, "landing_files")
     schema = {**text_columns(*DELIVERY), "row_no": "bigint", **ORDER_VALUES}
     return read_appended(spark, folder, "landed_orders", schema)

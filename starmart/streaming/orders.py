@@ -108,7 +108,9 @@ def sale_fact_writer(raw: DataFrame, awaiting: OrderRows, folder: str) -> DataSt
     return resumable(new_clean_orders(raw), folder, SALE_FACT.name).foreachBatch(append)
 
 
-def stream_sale_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_sale_fact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Extend the sales fact as orders arrive. All its other inputs are prepared once per start."""
     folder = output_dir or new_run_folder(spark, "stream")
     awaiting = lines_awaiting_orders(CleanLayer(spark, data_dir))

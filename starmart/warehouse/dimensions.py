@@ -112,7 +112,9 @@ def time_dimension(
     step: timedelta = timedelta(minutes=1),
 ) -> DataFrame:
     """One row per interval of the day; ``time_id`` is the second of the day at which it starts."""
-    first, last = (moment.hour * 3600 + moment.minute * 60 + moment.second for moment in (start, end))
+    first, last = (
+        moment.hour * 3600 + moment.minute * 60 + moment.second for moment in (start, end)
+    )
     seconds = spark.range(first, last + 1, int(step.total_seconds()), numPartitions=1)
     return seconds.selectExpr(
         "int(id) AS time_id",

@@ -98,7 +98,9 @@ def _links(clean: CleanLayer) -> OrderRows:
 
 def _campaigns(clean: CleanLayer) -> OrderRows:
     records = clean.table("campaign_transactions")
-    one_per_order = records.selectExpr("order_id", "campaign_id", "transaction_date AS campaign_date")
+    one_per_order = records.selectExpr(
+        "order_id", "campaign_id", "transaction_date AS campaign_date"
+    )
     return OrderRows(one_per_order, NO_HOT_KEYS)
 
 

@@ -79,15 +79,18 @@ def store_months(sales: DataFrame, path: str) -> None:
     writer.partitionBy("month_start").parquet(path)
 
 
-def refresh_months(path: str, orders: DataFrame, new_orders: DataFrame, awaiting: OrderRows) -> None:
+def refresh_months(
+    path: str, orders: DataFrame, new_orders: DataFrame, awaiting: OrderRows
+) -> None:
     """Rebuild, from all ``orders``, the months in which the new ones have sales.
 
     Months are rebuilt rather than added to, so a refresh can be repeated or resumed at will.
     """
-    touched = sales_of(new_orders, awaiting).select(month_start("date_id").alias("month")).distinct()
+    new_sales = sales_of(new_orders, awaiting)
+    touched = materialize(new_sales.select(month_start("date_id").alias("month")).distinct())
     in_month = month_start("transaction_date").eqNullSafe(F.col("month"))
     # Years have four digits, so there are fewer than 120,000 months to broadcast.
-    affected = orders.join(F.broadcast(materialize(touched)), in_month, "left_semi")
+    affected = orders.join(F.broadcast(touched), in_month, "left_semi")
     store_months(sales_of(affected, awaiting), path)
 
 

@@ -7,12 +7,13 @@ count and the columns with nulls, writes a CSV backup, and returns the table as
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.storage import new_run_folder
 from starmart.warehouse import tables
+from starmart.warehouse.dimensions import time_dimension
 from starmart.warehouse.star import DEFAULT_RUN_DATE, Star
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.tables import Table
@@ -70,6 +71,13 @@ def load_date_dimension(
     return _load_one(spark, data_dir, warehouse_dir, tables.DATE_DIMENSION, run_date)
 
 
+def load_time_dimension(spark: SparkSession, warehouse_dir: str, minutes: int = 1) -> DataFrame:
+    """Replace the time dimension, which needs no input, with the intervals of one day."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.load(tables.TIME_DIMENSION, time_dimension(spark, step=timedelta(minutes=minutes)))
+    return warehouse.read(tables.TIME_DIMENSION)
+
+
 def load_product_sale_fact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

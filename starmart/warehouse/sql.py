@@ -5,6 +5,7 @@ from starmart.functions.calendar import HOLIDAYS
 from starmart.functions.sql import customer_id, mapped, statement
 
 _CUTOFF = "TIMESTAMP '2023-07-01'"
+_PLACEHOLDERS = {"campaign": "C00000", "merchant": "M00000", "staff": "S0000000"}
 
 PRODUCT_DIMENSION = f"""
     SELECT product_id, product_name, product_type,
@@ -150,7 +151,7 @@ MEMBERS_WITH_PLACEHOLDERS = statement(
               UNION ALL
               SELECT '{placeholder}', 'Unknown'
               WHERE NOT EXISTS (FROM {kind}_dimension WHERE {kind}_id = '{placeholder}'))"""
-        for kind, placeholder in [("campaign", "C00000"), ("merchant", "M00000"), ("staff", "S0000000")]
+        for kind, placeholder in _PLACEHOLDERS.items()
     ),
     campaign_dimension=CAMPAIGN_DIMENSION,
     merchant_dimension=MERCHANT_DIMENSION,

@@ -16,7 +16,7 @@ from starmart.operators.columns import as_ddl, conform
 from starmart.operators.profiling import load_audit
 from starmart.session import run_together
 from starmart.sinks.files import read_written_csv, write_csv, write_parquet
-from starmart.storage import SharedPath
+from starmart.storage import SharedPath, computed_first
 from starmart.warehouse.tables import PLACEHOLDERS, Table
 
 log = logging.getLogger(__name__)
@@ -78,11 +78,11 @@ class Warehouse:
             stored = write_parquet(typed, f"{self._table_path(table)}/load_id={load_id}")
             backup = f"{backup}/{load_id}"
         else:
-            typed.write.insertInto(name, overwrite=True)
+            with computed_first(typed, self.has_loads(table)) as ready:
+                ready.write.insertInto(name, overwrite=True)
             stored = self.spark.table(name)
-        audit, _ = run_together(
-            self.spark, [load_audit(stored, PLACEHOLDERS).collect, partial(write_csv, stored, backup)]
-        )
+        steps = [load_audit(stored, PLACEHOLDERS).collect, partial(write_csv, stored, backup)]
+        audit, _ = run_together(self.spark, steps)
         with_nulls = [column.column_name for column in audit if column.has_null]
         record = LoadRecord(table.name, load_id, run_no, audit[0].row_count, with_nulls)
         log.info("loading %s", record)

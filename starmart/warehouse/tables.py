@@ -149,6 +149,13 @@ DATE_DIMENSION = Table(
     ),
 )
 
+# No fact points to it, because sales are dated by the day; reports on times of day join it.
+TIME_DIMENSION = Table(
+    "time_dimension",
+    key="time_id",
+    fields=tuple(Field(f"time_{part}", "int") for part in ("id", "hour", "minute", "second")),
+)
+
 SALE_FACT = Table(
     "product_sale_fact",
     key="order_id",

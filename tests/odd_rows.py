@@ -35,7 +35,14 @@ ODD_ROWS = {
     ),
     "merchant_data": records(
         "merchant_id name creation_date street country contact_number",
-        ("MERCHANT90001", "Odd & <Co>", "2021-03-14 02:30:00", " 3rd\xa0o'neil  RD", "Viet Nam", "1"),
+        (
+            "MERCHANT90001",
+            "Odd & <Co>",
+            "2021-03-14 02:30:00",
+            " 3rd\xa0o'neil  RD",
+            "Viet Nam",
+            "1",
+        ),
         ("MERCHANT90001", "Second Name", "2021-01-01", "x", "x", "x"),
         ("M90001", "Second Name", "1/2/1969", "", "United Kingdom", "1 (202) 555-0143"),
         ("MERCHANT90002", "Odd & <Co>", "2021-01-01", "x", "x", "x"),
@@ -45,7 +52,14 @@ ODD_ROWS = {
     ),
     "staff_data": records(
         "staff_id name job_level creation_date city country",
-        ("STAFF9000001", ' "Tab"\t<b>&amp;\r\n', "sENIOR\x85 level II", "2020/1/2", "", "Ã\x85land Islands"),
+        (
+            "STAFF9000001",
+            ' "Tab"\t<b>&amp;\r\n',
+            "sENIOR\x85 level II",
+            "2020/1/2",
+            "",
+            "Ã\x85land Islands",
+        ),
         ("STAFF9000002", "Tied One", " ", "2020/1/2", " x ", "Lao People's Democratic Republic"),
         ("STAFF-42", "Tied Two", "z" * 21, "2020-01-02T00:00:00", "NA", ""),
         (None, None, None, "pending", None, None),
@@ -53,7 +67,15 @@ ODD_ROWS = {
     "user_exports": [
         *records(
             "user_id name birthdate city street user_type device_address",
-            ("USER900001", " mary-jane o'neil jr. ", "1960-01-01", "Oddton", "1 a st", "basic", "aa"),
+            (
+                "USER900001",
+                " mary-jane o'neil jr. ",
+                "1960-01-01",
+                "Oddton",
+                "1 a st",
+                "basic",
+                "aa",
+            ),
             ("user-900001", "Later Name", "1960-01-01", "Oddton", "1 a st", "basic", "bb"),
             ("900001", "Later Name", "1960-01-01", "Oddton", None, "plus", ""),
             ("U900001", "Later Name", "1960-01-01", "Oddton", "1 a st", "basic", None),

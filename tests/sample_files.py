@@ -30,7 +30,9 @@ def as_json(header, rows):
 
 def as_parquet(header, rows):
     buffer = io.BytesIO()
-    pq.write_table(pa.table([[row[at] for row in rows] for at in range(len(header))], header), buffer)
+    pq.write_table(
+        pa.table([[row[at] for row in rows] for at in range(len(header))], header), buffer
+    )
     return buffer.getvalue()
 
 

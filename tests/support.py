@@ -41,7 +41,9 @@ def sample_dir(scale: str) -> str:
 
 def export_table(name: str, rows: Sequence[dict], first_no: int = 0) -> pa.Table:
     """An export table from partial rows. Positions count up and other columns default to null."""
-    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in EXPORT_SCHEMAS[name].items()])
+    schema = pa.schema(
+        [(column, ARROW_TYPES[kind]) for column, kind in EXPORT_SCHEMAS[name].items()]
+    )
     defaults = {"file_no": 1, "received_at": datetime(2021, 4, 1)}
     filled = [
         {"row_no": number, "file_id": number, **defaults, **row}

@@ -49,7 +49,10 @@ def test_the_wide_table_is_stored_by_year(spark, shop, built, tmp_path):
 def test_buyer_estimates_are_within_five_percent(spark, tmp_path):
     data_dir = sample_dir("sf0.1")
     exact = {row[:3]: row[3] for row in tuples(run_sql(expected.MONTHLY_BUYERS, data_dir))}
-    found = {row[:3]: row[3] for row in tuples(estimates.approx_monthly_buyers(spark, data_dir, tmp_path))}
+    found = {
+        row[:3]: row[3]
+        for row in tuples(estimates.approx_monthly_buyers(spark, data_dir, tmp_path))
+    }
     assert found == pytest.approx(exact, rel=0.05, abs=2)
     months = sum(month is not None for _, month, _ in exact)
     assert spark.read.parquet(f"{tmp_path}/buyer_sketches").count() == months
@@ -61,7 +64,9 @@ def test_order_value_quantiles_are_within_half_a_percent_in_rank(spark, shop, bu
         for month, value in tuples(run_sql(expected.MONTHLY_ORDER_VALUES, data_dir)):
             values[month].append(value)
         found = tuples(estimates.approx_order_value_quantiles(spark, source))
-        assert sorted(row[:2] for row in found) == [(m, p) for m in sorted(values) for p in (50, 90, 99)]
+        assert sorted(row[:2] for row in found) == [
+            (m, p) for m in sorted(values) for p in (50, 90, 99)
+        ]
         for month, percent, count, value in found:
             assert count == len(values[month]) and value in values[month]
             assert sum(other < value for other in values[month]) <= count * (percent + 0.5) / 100

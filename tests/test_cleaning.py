@@ -51,7 +51,8 @@ def test_job_matches_its_sql(spark, shop, job, sql):
 def test_a_product_last_listed_as_others_is_gone(spark, shop):
     products = CleanLayer(spark, shop).table("products")
     assert_rows(
-        products.where("product_id IN ('P90001', 'P90002')"), [("P90001", "SECOND SAW", "Tools", 1.01)]
+        products.where("product_id IN ('P90001', 'P90002')"),
+        [("P90001", "SECOND SAW", "Tools", 1.01)],
     )
 
 
@@ -76,7 +77,9 @@ def test_lines_pair_by_position_and_collapse_once_clean(spark, tmp_path):
     data_dir = write_shop(
         tmp_path,
         line_item_products=[{"order_id": "ignored", "product_id": "PRODUCT00001"}] * 3,
-        line_item_prices=records("order_id price quantity", ("a", "1", "2pcs"), ("a", "1.0", "2 pieces")),
+        line_item_prices=records(
+            "order_id price quantity", ("a", "1", "2pcs"), ("a", "1.0", "2 pieces")
+        ),
     )
     lines = CleanLayer(spark, data_dir).table("line_items")
     assert_rows(lines, [(1, 0, "a", "P00001", None, 2, Decimal(1))])
@@ -87,7 +90,9 @@ def test_files_hold_the_clean_rows(spark, shop, tmp_path):
     written = read_written_csv(spark, f"{tmp_path}/files/campaigns", marketing.CAMPAIGNS.schema)
     assert_rows(written, tuples(campaigns))
     repeated = spark.read.parquet(f"{tmp_path}/reports/campaigns/repeated_names")
-    assert ("CAMPAIGN90002", 2, False) in tuples(repeated.select("campaign_id", "group_size", "is_first"))
+    assert ("CAMPAIGN90002", 2, False) in tuples(
+        repeated.select("campaign_id", "group_size", "is_first")
+    )
 
 
 def test_a_second_run_replaces_the_files_of_the_first(spark, shop, tmp_path):
@@ -99,22 +104,33 @@ def test_a_second_run_replaces_the_files_of_the_first(spark, shop, tmp_path):
     order = {"file_no": 7, "order_id": "a", "user_id": "USER00001", "transaction_date": ""}
     operations.clean_orders(spark, write_shop(tmp_path, order_data=[order] * 2), f"{tmp_path}/out")
     assert folders() == {"file_no=7"}
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/reports/orders/row_counts"), [(7, 2, 1, 1, 1, 1)])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/out/reports/orders/row_counts"), [(7, 2, 1, 1, 1, 1)]
+    )
 
 
 def test_no_output_holds_a_card_number(spark, shop, tmp_path):
     customer.clean_user_cards(spark, shop, str(tmp_path))
     contents = [
-        str(pq.read_table(path).to_pylist()) if path.suffix == ".parquet" else path.read_text("utf-8")
+        str(
+            pq.read_table(path).to_pylist()
+        ) if path.suffix == ".parquet" else path.read_text("utf-8")
         for path in data_files(tmp_path)
     ]
     assert any("U900001" in content for content in contents)
     assert not any(CARD_NUMBER in content for content in contents)
 
 
-def test_strict_mode_fails_and_leaves_no_rows(spark, shop, tmp_path):
-    with pytest.raises((PySparkException, Py4JJavaError), match="unreadable date"):
-        enterprise.clean_merchants(spark, shop, str(tmp_path), strict=True)
+def test_a_failed_job_leaves_no_rows_and_spares_earlier_ones(spark, shop, tmp_path):
+    def fail():
+        with pytest.raises((PySparkException, Py4JJavaError), match="unreadable date"):
+            enterprise.clean_merchants(spark, shop, str(tmp_path), strict=True)
+
+    fail()
     assert not data_files(tmp_path)
     with pytest.raises(MissingInputError):
         enterprise.MERCHANTS.read(spark, str(tmp_path))
+    enterprise.clean_merchants(spark, shop, str(tmp_path))
+    earlier = data_files(tmp_path)
+    fail()
+    assert data_files(tmp_path) == earlier

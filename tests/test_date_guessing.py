@@ -19,7 +19,9 @@ def guess(spark, *texts):
 
 def test_written_dates_read_back(spark):
     days = ["%d %b %Y", "%B %d, %Y", "%a, %d-%b-%Y", "%Y %b %d", "%Y%m%d", "%Y.%m.%d", "%d.%m.%Y"]
-    moments = ["%Y-%m-%dT%H:%M:%SZ", "%m/%d/%Y %I:%M:%S %p", "%A %B %d %H:%M:%S %Y", "%Y%m%dT%H%M%S"]
+    moments = [
+        "%Y-%m-%dT%H:%M:%SZ", "%m/%d/%Y %I:%M:%S %p", "%A %B %d %H:%M:%S %Y", "%Y%m%dT%H%M%S"
+    ]
     draw = random.Random(6)
     written = {}
     for _ in range(200):
@@ -43,7 +45,9 @@ def test_loose_spellings(spark):
 
 
 def test_nonsense_is_not_guessed_at(spark):
-    texts = ["", "pending", "2021-02-30", "31/31/2022", "0000-00-00", "room 4 may 2021", "12", "1-2"]
+    texts = [
+        "", "pending", "2021-02-30", "31/31/2022", "0000-00-00", "room 4 may 2021", "12", "1-2"
+    ]
     texts += ["2021-03-04 25:00", "4 March 99999999999", "2021-03-04 13:00 pm"]
     assert guess(spark, *texts) == dict.fromkeys(texts, (None, "unreadable", False))
 

@@ -23,7 +23,9 @@ def put(path, data):
 @pytest.mark.parametrize("split_bytes", ["3k", "1m"])
 def test_line_files_pair_by_position_however_they_are_split(spark, tmp_path, split_bytes):
     def products(count):
-        return as_csv(["", "product_name", "Product Id"], [[7, f' "{n}", ', n] for n in range(count)])
+        return as_csv(
+            ["", "product_name", "Product Id"], [[7, f' "{n}", ', n] for n in range(count)]
+        )
 
     def prices(count):
         return as_csv(["order_id", "price", "quantity"], [[n, "NA", ""] for n in range(count)])
@@ -70,7 +72,9 @@ def test_other_exports_are_typed_and_stacked(spark, tmp_path):
         "user_job": ("j.csv", as_csv(["user_id", "job_title"], [["USER1", "Baker"]])),
         "user_data": ("u.json", b'[{"user_id": "USER1", "city": "Oddton"}]'),
     }
-    deliveries = [Delivery(name, put(tmp_path / file, data)) for name, (file, data) in files.items()]
+    deliveries = [
+        Delivery(name, put(tmp_path / file, data)) for name, (file, data) in files.items()
+    ]
     campaigns = put(tmp_path / "c.csv", as_csv(["", "campaign_name"], [[0, 'a\t"b"\nc']], "\t"))
     deliveries.append(Delivery("campaign_data", campaigns, delimiter="\t", multi_line=True))
     land_deliveries(spark, deliveries, str(tmp_path))
@@ -98,7 +102,9 @@ def test_unreadable_files_stop_the_job_unless_skipped(spark, tmp_path):
         land_deliveries(spark, deliveries, str(tmp_path))
     assert not (tmp_path / "order_delays.parquet").exists()
     files = land_deliveries(spark, deliveries, str(tmp_path), skip_unreadable=True)
-    assert_rows(files.selectExpr("row_count", "isnull(reason)"), [(0, False), (0, False), (1, True)])
+    assert_rows(
+        files.selectExpr("row_count", "isnull(reason)"), [(0, False), (0, False), (1, True)]
+    )
 
 
 def test_a_product_file_needs_its_price_file(spark, tmp_path):

@@ -1,7 +1,10 @@
 """Ingesting landed files. The files written here, damaged ones included, are made up."""
 
+import html
 import io
 import pickle
+import re
+import zipfile
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -11,6 +14,7 @@ from starmart.cleaning.operations import clean_landed_orders
 from starmart.sources import landing
 from starmart.sources.decoders import RECORDS_PER_CHUNK
 from starmart.sources.exports import CAMPAIGN_COLUMNS, ORDER_COLUMNS, read_export
+from starmart.sources.whole_files import NULL_WORDS
 from tests.sample_files import WRITERS, as_csv
 from tests.support import assert_rows, data_files, records, sample_dir, tuples, write_shop
 
@@ -23,7 +27,9 @@ READERS = {
     "pickle": landing.ingest_pickle_files,
 }
 
-HEADER = ["Unnamed: 0", "Transaction Date", " order_id ", "ORDER_ID", "estimated arrival", "user_id"]
+HEADER = [
+    "Unnamed: 0", "Transaction Date", " order_id ", "ORDER_ID", "estimated arrival", "user_id"
+]
 ROWS = [
     [0, "2021-03-04", 'a,"é" <b>', "ignored", 7, "USER00001"],
     [1, "2021-03-04", 'a,"é" <b>', "a repeat", 7, "USER00001"],
@@ -75,7 +81,9 @@ def test_manifest_accounts_for_every_file(spark, landed, tmp_path):
         for offset, status, count in [(0, "read", 3), (10, damaged, 0), (20, "read", 0)]:
             expected.append((number + offset, "orders", extension, status, count))
     assert_rows(landing.ingest_manifest(spark, landed, str(tmp_path)), expected)
-    assert [spark.read.parquet(f"{tmp_path}/{t}").count() for t in ("orders", "campaigns")] == [18, 2]
+    assert [
+        spark.read.parquet(f"{tmp_path}/{t}").count() for t in ("orders", "campaigns")
+    ] == [18, 2]
     stored = spark.read.parquet(f"{tmp_path}/manifest")
     assert stored.where("(status = 'read') <> (reason IS NULL)").isEmpty()
 
@@ -92,7 +100,10 @@ def test_an_untrusted_pickle_is_never_loaded(spark, tmp_path):
             return open, (str(tmp_path / "sprung"), "w")
 
     files = records("table_name file_name file_bytes", ("orders", "o.pickle", pickle.dumps(Trap())))
-    table = read_export(spark, write_shop(tmp_path, landing_files=files), "landing_files")
+    data_dir = write_shop(tmp_path, landing_files=files)
+    with pytest.raises(PermissionError):
+        landing.ingest_pickle_files(spark, data_dir, trusted=False)
+    table = read_export(spark, data_dir, "landing_files")
     [entry] = landing.manifest(landing.decode_landed(table)).collect()
     assert entry.status == "skipped" and "trusted" in entry.reason
     assert not (tmp_path / "sprung").exists()
@@ -103,7 +114,9 @@ def test_positions_run_on_across_chunks(spark, tmp_path):
     data = as_csv(["order_id"], [[number] for number in range(count)])
     files = records("table_name file_name file_bytes", ("orders", "o.csv", data))
     found = landing.ingest_csv_files(spark, write_shop(tmp_path, landing_files=files))
-    assert_rows(found.select("row_no", "order_id"), [(number, str(number)) for number in range(count)])
+    assert_rows(
+        found.select("row_no", "order_id"), [(number, str(number)) for number in range(count)]
+    )
 
 
 def test_schema_drift(spark, landed):
@@ -136,12 +149,48 @@ def test_landed_orders_become_one_clean_csv_file_each(spark, landed, tmp_path):
     assert_rows(unread, [(number,) for number in (*range(10, 16), 32, 33)])
 
 
+def page_by_patterns(file):
+    [table, *_] = re.findall(r"(?s)<table.*?</table>", file.read().decode())
+    header, *rows = (
+        [
+            " ".join(html.unescape(re.sub("<.*?>", "", cell)).split())
+            for cell in re.findall(r"(?s)<t[dh]\b.*?>(.*?)</t[dh]>", row)
+        ]
+        for row in re.findall(r"(?s)<tr.*?</tr>", table)
+    )
+    cells = pd.DataFrame(map(pd.Series, rows)).rename(columns=dict(enumerate(header)))
+    return cells.mask(cells.isin(NULL_WORDS))
+
+
+def workbook_by_patterns(file):
+    book = zipfile.ZipFile(file)
+    parts = {name.removeprefix("xl/"): book.read(name).decode() for name in book.namelist()}
+    link = re.search('r:id="(.*?)"', parts["workbook.xml"])[1]
+    sheet = re.search(f'Id="{link}".*?Target="(.*?)"', parts["_rels/workbook.xml.rels"])[1]
+    shared = re.findall(r"(?s)<si>(.*?)</si>", parts["sharedStrings.xml"])
+
+    def text(markup):
+        return html.unescape(re.sub("<.*?>", "", markup))
+
+    header, *rows = (
+        {
+            letter: text(shared[int(text(content))] if 't="s"' in attributes else content)
+            for letter, attributes, content in re.findall(r'(?s)<c r="(\D+)(.*?)>(.*?)</c>', row)
+        }
+        for row in re.findall(r"(?s)<row.*?</row>", parts[sheet])
+    )
+    cells = pd.DataFrame(rows, columns=list(header)).rename(columns=header)
+    return cells.mask(cells.isin(NULL_WORDS))
+
+
 @pytest.mark.parametrize(
     ("job", "table", "extension", "read"),
     [
         (READERS["csv"], "orders", "csv", lambda file: pd.read_csv(file, dtype=str)),
         (READERS["parquet"], "orders", "parquet", pd.read_parquet),
         (READERS["pickle"], "orders", "pickle", pd.read_pickle),
+        (READERS["html"], "orders", "html", page_by_patterns),
+        (READERS["xlsx"], "orders", "xlsx", workbook_by_patterns),
         (
             READERS["json"],
             "orders",
@@ -155,9 +204,9 @@ def test_landed_orders_become_one_clean_csv_file_each(spark, landed, tmp_path):
             lambda file: pd.read_csv(file, dtype=str, sep="\t"),
         ),
     ],
-    ids=["csv", "parquet", "pickle", "json", "tsv"],
+    ids=["csv", "parquet", "pickle", "html", "xlsx", "json", "tsv"],
 )
-def test_sample_files_read_as_pandas_reads_them(spark, job, table, extension, read):
+def test_sample_files_read_as_they_do_one_by_one(spark, job, table, extension, read):
     def as_text(value):
         return None if pd.isna(value) else value if isinstance(value, str) else str(int(value))
 
@@ -168,7 +217,7 @@ def test_sample_files_read_as_pandas_reads_them(spark, job, table, extension, re
         if file["table_name"] == table and file["file_name"].endswith(f".{extension}"):
             try:
                 content = read(io.BytesIO(file["file_bytes"]))
-            except (ValueError, EOFError, pickle.UnpicklingError):
+            except (ValueError, EOFError, pickle.UnpicklingError, zipfile.BadZipFile):
                 continue
             named = content.rename(columns=lambda header: header.strip().lower().replace(" ", "_"))
             for row_no, row in enumerate(named.reindex(columns=columns).itertuples(index=False)):

@@ -34,7 +34,9 @@ def edit_distance(one, other):
     for at, letter in enumerate(one, 1):
         above, costs = costs, [at]
         for place, theirs in enumerate(other):
-            costs.append(min(above[place] + (letter != theirs), above[place + 1] + 1, costs[-1] + 1))
+            costs.append(
+                min(above[place] + (letter != theirs), above[place + 1] + 1, costs[-1] + 1)
+            )
     return costs[-1]
 
 
@@ -94,7 +96,9 @@ def test_frequent_pairs_with_baskets_larger_than_a_tile(spark, min_baskets):
     together = Counter(pair for items in baskets for pair in combinations(items, 2))
     holders = Counter(item for items in baskets for item in items)
     rows = [(number, item) for number, items in enumerate(baskets) for item in items * 2]
-    found = frequent_pairs(frame(spark, "cart int, good int", rows), "cart", "good", min_baskets, tile=8)
+    found = frequent_pairs(
+        frame(spark, "cart int, good int", rows), "cart", "good", min_baskets, tile=8
+    )
     assert_rows(
         found,
         [

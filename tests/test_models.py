@@ -33,7 +33,8 @@ MODELS = (
 
 DELAY_EXAMPLES = f"""
     SELECT order_id, transaction_date, coalesce(estimated_arrival_in_days::VARCHAR, '') AS trait,
-           EXISTS (FROM order_delays d WHERE d.order_id = o.order_id AND delay_in_days > 0) AS outcome
+           EXISTS (FROM order_delays d WHERE d.order_id = o.order_id AND delay_in_days > 0)
+               AS outcome
     FROM ({CURRENT_ORDERS}) o WHERE transaction_date IS NOT NULL"""
 
 UPTAKE_EXAMPLES = f"""
@@ -102,7 +103,8 @@ def test_a_product_never_votes_for_itself(spark):
     rows = [("1", "RED SAW", "Tools"), ("2", "BLUE KITE", "Toys"), ("3", "A KITE", "Unknown")]
     products = frame(spark, "product_id string, product_name string, product_type string", rows)
     assert_rows(
-        predict_types(products), [("1", "Tools", "Toys"), ("2", "Toys", "Tools"), ("3", "Unknown", "Toys")]
+        predict_types(products),
+        [("1", "Tools", "Toys"), ("2", "Toys", "Tools"), ("3", "Unknown", "Toys")],
     )
 
 
@@ -111,7 +113,9 @@ def test_forecast_beats_repeating_the_last_week(spark, data_dir, dated_sales):
     types = {kind for kind, day in units if day <= DEFAULT_LAST_KNOWN_DAY}
     days = [DEFAULT_LAST_KNOWN_DAY + timedelta(ahead) for ahead in range(1, 29)]
     found = sorted(tuples(forecast_daily_demand(spark, data_dir)))
-    assert [row[:3] for row in found] == [(t, d, units.get((t, d), 0)) for t in sorted(types) for d in days]
+    assert [row[:3] for row in found] == [
+        (t, d, units.get((t, d), 0)) for t in sorted(types) for d in days
+    ]
     simple_error = model_error = 0
     for kind, day, actual, forecast in found:
         same_weekday = day - timedelta(weeks=days.index(day) // 7 + 1)
@@ -152,7 +156,9 @@ def test_suggestions_are_the_best_of_the_whole_catalogue_and_beat_bestsellers(
         liking = 1 + catalogue.kind.map(bought.product_type.value_counts()).fillna(0) / prior
         top = (catalogue.buyers * liking).drop(bought.product_id).nlargest(10)
         best += [(user, rank, product) for rank, product in enumerate(top.index, 1)]
-        bestsellers |= {(user, p) for p in catalogue.buyers.drop(bought.product_id).nlargest(10).index}
+        bestsellers |= {
+            (user, p) for p in catalogue.buyers.drop(bought.product_id).nlargest(10).index
+        }
     assert_rows(recommend_products(spark, data_dir), best)
     assert sum((user, product) in later for user, _, product in best) > len(bestsellers & later)
 

@@ -56,7 +56,9 @@ def test_keys_wrongly_taken_for_hot_change_nothing(as_if_large, hot, lookup, how
     mistaken = find_hot_keys(hot, "key")
     assert mistaken
     others = lookup.withColumnRenamed("value", "other")
-    for left, right in [(lookup, others), (lookup, others.where("key <> 0")), (others.limit(0), lookup)]:
+    for left, right in [
+        (lookup, others), (lookup, others.where("key <> 0")), (others.limit(0), lookup)
+    ]:
         joined = joins.salted_join(left, right, ["key"], how, mistaken, mistaken)
         assert_rows(joined, tuples(left.join(right, "key", how)))
 
@@ -130,7 +132,9 @@ def test_percentiles_are_exact_across_blocks(as_if_large, spark):
     found = counts.groupBy("name").agg(*(ordering.percentile("value", p) for p in (50, 90)))
     big = sorted(values["big"])
     assert_rows(found, [("big", big[1499], big[2699]), ("two", 1, 7), ("one", 4, 4)])
-    steps = tuples(counts.where("name = 'big'").orderBy("value").select("row_count", "rows_through"))
+    steps = tuples(
+        counts.where("name = 'big'").orderBy("value").select("row_count", "rows_through")
+    )
     assert [through for _, through in steps] == list(accumulate(count for count, _ in steps))
 
 
@@ -144,7 +148,9 @@ def test_a_long_history_is_continued_from_block_to_block(as_if_large, spark):
     draw = random.Random(2)
     tiers = [draw.choice(["a", "b", None]) for _ in range(600)] + ["c"] * 1200 + ["a", None]
     rows = [("hot", 10 * at, tier) for at, tier in enumerate(tiers)]
-    raw = frame(spark, "id string, row_no long, tier string", [*rows, ("z", 1, None), (None, 2, "a")])
+    raw = frame(
+        spark, "id string, row_no long, tier string", [*rows, ("z", 1, None), (None, 2, "a")]
+    )
     starts = [row for at, row in enumerate(rows) if at == 0 or row[2] != rows[at - 1][2]]
     ends = [row_no for _, row_no, _ in starts[1:]] + [None]
     expected = [

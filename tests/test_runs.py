@@ -31,7 +31,9 @@ def test_a_finished_build_is_measured_but_not_redone(spark, request, built, data
     data_dir = request.getfixturevalue(data)
     folder = built(data_dir)
     before = data_files(Path(folder))
-    assert_matches_sql(build_warehouse(spark, data_dir, folder), expected.STAR_TABLE_SIZES, data_dir)
+    assert_matches_sql(
+        build_warehouse(spark, data_dir, folder), expected.STAR_TABLE_SIZES, data_dir
+    )
     assert data_files(Path(folder)) == before
 
 
@@ -71,7 +73,9 @@ def test_missing_input_fails_before_any_write(spark, tmp_path, run):
 def test_command_line_options_follow_the_job_parameters():
     parse = cli.build_parser().parse_args
     build = parse(["build_warehouse", "raw", "--warehouse-dir", "dwh", "--run-date", "2024-05-06"])
-    assert (build.job, build.warehouse_dir, build.run_date) == (build_warehouse, "dwh", date(2024, 5, 6))
+    assert (build.job, build.warehouse_dir, build.run_date) == (
+        build_warehouse, "dwh", date(2024, 5, 6)
+    )
     assert parse(["run_department_cleaning", "raw", "--departments", "business"]).departments == [
         "business"
     ]

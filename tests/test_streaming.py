@@ -73,7 +73,9 @@ def test_a_file_sent_again_is_loaded_once(spark, tmp_path):
     header = ["order_id", "user_id", "transaction_date"]
     rows = [["a", "GUEST", "2021-03-04"], *[["b", "USER00001", "2021-03-04"]] * 2]
     contents = {extension: write(header, rows) for extension, write in WRITERS.items()}
-    files = [("orders", f"{copy}.{kind}", data) for kind, data in contents.items() for copy in range(4)]
+    files = [
+        ("orders", f"{copy}.{kind}", data) for kind, data in contents.items() for copy in range(4)
+    ]
     # The damaged file is made up for the test.
     files += [("orders", "cut.json", b"[{"), ("orders", "copy.bak", contents["csv"])]
     files += [("campaigns", "same_bytes.csv", contents["csv"])]

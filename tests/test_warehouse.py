@@ -1,5 +1,6 @@
 """Loading the star and keeping it up to date."""
 
+import re
 from datetime import date, time, timedelta
 from decimal import Decimal
 
@@ -85,7 +86,9 @@ def test_fact_placeholders_and_repeated_links(spark, tmp_path):
 
 def test_fact_spreads_an_order_that_holds_most_lines(as_if_large, spark, tmp_path):
     orders = [(f"order-{number}", "2021-03-04") for number in range(500)]
-    lines = [(f"order-{0 if number % 7 else number % 500}", str(number)) for number in range(30_000)]
+    lines = [
+        (f"order-{0 if number % 7 else number % 500}", str(number)) for number in range(30_000)
+    ]
     links = [(order_id, "MERCHANT1", "STAFF1") for order_id, _ in orders[::2]]
     data_dir = one_product_shop(tmp_path, orders, lines, links)
     fact = Star(spark, data_dir).table(tables.SALE_FACT)
@@ -105,9 +108,9 @@ def test_orders_with_very_many_rows_or_links_load_whole(as_if_large, spark, tmp_
     assert_matches_sql(order_rows, expected.ORDER_DIMENSION, data_dir)
 
 
-def test_fact_shuffles_each_input_once_by_order_and_broadcasts_only_products(as_if_large, spark, shop):
+def test_fact_joins_share_one_shuffle_and_broadcast_only_products(as_if_large, spark, shop):
     plan = final_plan(Star(spark, shop).table(tables.SALE_FACT))
-    assert plan.count("Exchange hashpartitioning(order_id") + plan.count("ning(_right_order_id") == 4
+    assert len(re.findall(r"Exchange hashpartitioning\(\w*order_id", plan)) == 4
     assert plan.count("BroadcastExchange") == 1
     assert not any(word in plan for word in ("Python", "Arrow", "Cartesian", "SinglePartition"))
 
@@ -116,7 +119,9 @@ def test_calendar_spans_five_years_and_only_gains_days(spark, tmp_path):
     data_dir = one_product_shop(tmp_path / "raw", orders=[("a", "2020-01-01")], lines=[])
     days = tuples(loads.load_date_dimension(spark, data_dir, str(tmp_path), date(2020, 1, 1)))
     assert (len(days), max(days)[0], sum(day[8] for day in days)) == (1826, date(2024, 12, 30), 45)
-    assert loads.load_date_dimension(spark, data_dir, str(tmp_path), date(2020, 1, 3)).count() == 1828
+    assert loads.load_date_dimension(
+        spark, data_dir, str(tmp_path), date(2020, 1, 3)
+    ).count() == 1828
 
 
 def test_no_calendar_for_orders_beyond_the_horizon(spark):
@@ -124,8 +129,8 @@ def test_no_calendar_for_orders_beyond_the_horizon(spark):
     assert dimensions.date_dimension(orders, date(2020, 1, 1)).isEmpty()
 
 
-def test_time_dimension(spark):
-    assert dimensions.time_dimension(spark).count() == 1440
+def test_time_dimension(spark, tmp_path):
+    assert loads.load_time_dimension(spark, str(tmp_path)).count() == 1440
     steps = dimensions.time_dimension(spark, time(9, 59), time(10, 2), timedelta(seconds=90))
     assert_rows(steps, [(35940, 9, 59, 0), (36030, 10, 0, 30), (36120, 10, 2, 0)])
 
@@ -171,7 +176,9 @@ def test_a_month_refresh_spares_other_months_and_can_be_repeated(spark, tmp_path
     days = {"old": date(2021, 1, 5), "kept": date(2021, 2, 1), "late": date(2021, 1, 9)}
     days |= {"undated": None, "lineless": date(2021, 2, 2)}
     orders = frame(
-        spark, "order_id string, transaction_date date, user_id string", [(*d, "U") for d in days.items()]
+        spark,
+        "order_id string, transaction_date date, user_id string",
+        [(*d, "U") for d in days.items()],
     )
     lines = orders.where("order_id <> 'lineless'").selectExpr(
         "order_id",
