@@ -14,8 +14,8 @@ from starmart.sources.exports import read_exports
 from starmart.storage import new_run_folder
 from starmart.warehouse.star import Star
 
-# 2^15 registers give a distinct count a standard error of about 0.6%.
-BUYER_SKETCH_BITS = 15
+# 2^14 registers give a distinct count a standard error of about 0.8%.
+BUYER_SKETCH_BITS = 14
 
 ORDER_VALUE_PERCENTS = (50, 90, 99)
 # A quantile's rank is off by at most one part in this many.
@@ -59,7 +59,10 @@ def approx_monthly_buyers(
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of order value in each month."""
+    """The median, 90th and 99th percentile of order value in each month.
+
+    The sketch holds doubles, so a reported value is exact to the cent up to 15 digits.
+    """
     sales = priced_sales(Star(spark, data_dir))
     orders = (
         sales.where("date_id IS NOT NULL")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.categories import UNKNOWN_CATEGORY
 from starmart.warehouse.fact import product_lookup
 from starmart.warehouse.star import Star
 from starmart.warehouse.tables import PRODUCT_DIMENSION, SALE_FACT
@@ -13,11 +14,15 @@ MONEY_TYPE = "decimal(38,2)"
 
 
 def with_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``revenue``, 0 for a product without a price, and ``product_type`` to fact rows."""
+    """Add ``revenue`` and ``product_type`` to fact rows.
+
+    A product without a price earns 0, and one that has since left the catalogue has no known type.
+    """
     catalogue = product_lookup(products, "product_type", "product_price")
     priced = fact.join(catalogue, "product_id", "left")
-    revenue = F.expr("zeroifnull(quantity * product_price)")
-    return priced.select(*fact.columns, revenue.alias("revenue"), "product_type")
+    revenue = "zeroifnull(quantity * product_price)"
+    sales = priced.selectExpr(*fact.columns, f"{revenue} AS revenue", "product_type")
+    return sales.fillna({"product_type": UNKNOWN_CATEGORY})
 
 
 def priced_sales(star: Star) -> DataFrame:

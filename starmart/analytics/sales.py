@@ -24,7 +24,9 @@ WIDE_ATTRIBUTES = {
     tables.ORDER_DIMENSION: ("order_delay_in_days", F.max),
 }
 
-ROLLUP_GRAINS = ("month", "year", "type", "total")
+# The grains of the revenue rollup, finest first, and how many levels each one keeps.
+ROLLUP_DEPTHS = {"month": 3, "year": 2, "type": 1, "total": 0}
+
 MOVING_DAYS = 7
 
 
@@ -56,22 +58,30 @@ def sales_wide_table(
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and orders by product type, year and month, with subtotals and a total.
 
-    ``grain`` tells a subtotal from undated sales, whose year and month are null too.
+    ``grain`` tells a subtotal from undated sales, whose year and month are null too. An order is
+    counted at its first cell in each group, which spares shuffling the order ids once per grain.
+    It has at most one cell per type and month, however many lines it has.
     """
     sales = priced_sales(Star(spark, data_dir))
     levels = ["product_type", "sale_year", "sale_month"]
-    grain = F.get(F.lit(list(ROLLUP_GRAINS)), F.bit_count(F.grouping_id()))
-    return (
+    cells = (
         sales.withColumns({"sale_year": F.year("date_id"), "sale_month": F.month("date_id")})
-        .rollup(*levels)
-        .agg(
-            grain.alias("grain"),
-            F.sum("quantity").alias("units"),
-            money_sum("revenue").alias("revenue"),
-            F.count_distinct("order_id").alias("order_count"),
-        )
-        .select("grain", *levels, "units", "revenue", "order_count")
+        .groupBy("order_id", *levels)
+        .agg(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
     )
+    in_order = Window.partitionBy("order_id").orderBy(*levels)
+    opens = {}
+    for grain, depth in ROLLUP_DEPTHS.items():
+        group = F.struct("order_id", *levels[:depth])
+        opens[f"opens_{grain}"] = ~group.eqNullSafe(F.lag(group).over(in_order))
+    rolled_up = F.bit_count(F.grouping_id())
+    totals = cells.withColumns(opens).rollup(*levels)
+    return totals.agg(
+        F.get(F.lit(list(ROLLUP_DEPTHS)), rolled_up).alias("grain"),
+        F.sum("units").alias("units"),
+        money_sum("revenue").alias("revenue"),
+        F.get(F.array(*map(F.count_if, opens)), rolled_up).alias("order_count"),
+    ).select("grain", *levels, "units", "revenue", "order_count")
 
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

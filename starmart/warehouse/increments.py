@@ -147,13 +147,12 @@ def upsert_orders(
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
-    recency = F.struct("last_received_at", *FILE_POSITION)
-    values = [
-        (F.min(name) if name == "first_received_at" else F.max_by(name, recency)).alias(name)
-        for name in CURRENT_ORDER_SCHEMA
-        if name != "order_id"
-    ]
-    return versions.groupBy("order_id").agg(*values)
+    values = [name for name in ORDER_VALUES if name != "order_id"]
+    orders = versions.groupBy("order_id").agg(
+        F.min("first_received_at").alias("first_received_at"),
+        F.max(F.struct("last_received_at", *FILE_POSITION, *values)).alias("latest"),
+    )
+    return orders.select("*", "latest.*").select(*CURRENT_ORDER_SCHEMA)
 
 
 def _month_inventory(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The models: accuracy on held-out rows against simple rules, and no look at the answers."""
 
+import math
 from datetime import date, timedelta
 
 import pytest
@@ -116,13 +117,10 @@ def test_forecast_beats_repeating_the_last_week(spark, data_dir, dated_sales):
     assert [row[:3] for row in found] == [
         (t, d, units.get((t, d), 0)) for t in sorted(types) for d in days
     ]
-    simple_error = model_error = 0
-    for kind, day, actual, forecast in found:
-        same_weekday = day - timedelta(weeks=days.index(day) // 7 + 1)
-        simple_error += (actual - units.get((kind, same_weekday), 0)) ** 2
-        model_error += (actual - forecast) ** 2
-        assert forecast >= 0
-    assert model_error < simple_error
+    _, _, actual, forecast = zip(*found, strict=True)
+    simple = [units.get((t, d - timedelta(weeks=days.index(d) // 7 + 1)), 0) for t, d, *_ in found]
+    assert math.dist(actual, forecast) < math.dist(actual, simple)
+    assert min(forecast) >= 0 and sum(simple) / 2 < sum(forecast) < 2 * sum(simple)
 
 
 def test_forecast_ignores_the_future_and_a_freak_day(spark, tmp_path):

@@ -1,17 +1,26 @@
 """The streams give the batch results, whatever the batch borders and despite a restart."""
 
-import hashlib
 import random
 from datetime import date
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 
+from starmart.cleaning.operations import clean_landed_orders
 from starmart.cleaning.sql import FIRST_CAMPAIGN_RECORDS
 from starmart.streaming import campaigns, landing, lines, orders
 from starmart.streaming import sql as expected
 from starmart.warehouse.sql import PRODUCT_SALE_FACT
 from tests.sample_files import WRITERS
-from tests.support import assert_matches_sql, assert_rows, job_cases, records, write_shop
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    job_cases,
+    records,
+    sample_dir,
+    tuples,
+    write_shop,
+)
 
 STREAMS = {
     orders.stream_clean_orders: expected.STREAMED_ORDERS,
@@ -69,6 +78,18 @@ def test_an_empty_export_streams_to_nothing(spark, empty_shop):
     assert landing.stream_landing_files(spark, empty_shop).isEmpty()
 
 
+def test_streamed_sample_files_give_the_orders_of_the_batch_job(spark):
+    data_dir = sample_dir("sf0.01")
+    deliveries = {
+        file["file_id"]: (file["file_name"].split(".")[-1], sha256(file["file_bytes"]).hexdigest())
+        for file in pq.read_table(f"{data_dir}/landing_files.parquet").to_pylist()
+    }
+    batch = tuples(clean_landed_orders(spark, data_dir))
+    once_each = {(*deliveries[file_id], *order) for file_id, *order in batch}
+    assert len(once_each) < len(batch)
+    assert_rows(landing.stream_landing_files(spark, data_dir), once_each)
+
+
 def test_a_file_sent_again_is_loaded_once(spark, tmp_path):
     header = ["order_id", "user_id", "transaction_date"]
     rows = [["a", "GUEST", "2021-03-04"], *[["b", "USER00001", "2021-03-04"]] * 2]
@@ -84,7 +105,7 @@ def test_a_file_sent_again_is_loaded_once(spark, tmp_path):
     assert_rows(
         run_with_a_crash(spark, landing.stream_landing_files, shop, tmp_path),
         [
-            (kind, hashlib.sha256(data).hexdigest(), 1, "b", "U00001", None, date(2021, 3, 4))
+            (kind, sha256(data).hexdigest(), 1, "b", "U00001", None, date(2021, 3, 4))
             for kind, data in contents.items()
         ],
     )
