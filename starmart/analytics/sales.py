@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.analytics.revenue import MONEY_TYPE, money_sum, priced_sales, with_revenue
-from starmart.operators.joins import salted_join
-from starmart.operators.skew import HotKeys, find_hot_keys
-from starmart.session import map_together
+from starmart.operators.joins import lookup_join
 from starmart.sinks.files import write_parquet
 from starmart.storage import materialize, new_run_folder
 from starmart.warehouse import tables
 from starmart.warehouse.star import Star
-from starmart.warehouse.tables import Table
 
 # The attribute each dimension lends the wide table, and how to choose where it repeats an id.
 WIDE_ATTRIBUTES = {
@@ -39,15 +36,11 @@ def sales_wide_table(
     """
     star = Star(spark, data_dir)
     fact = star.stored_table(tables.SALE_FACT)
-
-    def lookup(table: Table) -> tuple[str, DataFrame, HotKeys]:
-        name, choose = WIDE_ATTRIBUTES[table]
-        per_id = star.table(table).groupBy(table.key).agg(choose(name).alias(name))
-        return table.key, per_id, find_hot_keys(fact, table.key)
-
-    sales = with_revenue(fact, star.table(tables.PRODUCT_DIMENSION))
-    for key, per_id, hot_ids in map_together(spark, lookup, WIDE_ATTRIBUTES):
-        sales = salted_join(sales, per_id, [key], "left", hot_ids)
+    products, *dimensions = star.tables(tables.PRODUCT_DIMENSION, *WIDE_ATTRIBUTES)
+    sales = with_revenue(fact, products)
+    for (table, (name, choose)), rows in zip(WIDE_ATTRIBUTES.items(), dimensions, strict=True):
+        per_id = rows.groupBy(table.key).agg(choose(name).alias(name))
+        sales = lookup_join(sales, per_id, [table.key], "left", like=fact)
     wide = sales.withColumns(
         {"revenue": F.col("revenue").cast(MONEY_TYPE), "sale_year": F.year("date_id")}
     )

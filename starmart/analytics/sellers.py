@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.analytics.revenue import MONEY_TYPE, money_sum, priced_sales
 from starmart.cleaning.layer import CleanLayer
-from starmart.operators.joins import salted_join
+from starmart.operators.joins import lookup_join
 from starmart.operators.ordering import cumulative_counts, percentile, top_rows
-from starmart.operators.skew import find_hot_keys
 from starmart.storage import materialize
 from starmart.warehouse.star import Star
 from starmart.warehouse.tables import STAFF_DIMENSION
@@ -79,7 +78,6 @@ def staff_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = cumulative_counts(yearly, "sale_year", "revenue").selectExpr(
         "sale_year", "revenue", "group_rows - rows_through + 1 AS year_rank"
     )
-    tie = ["sale_year", "revenue"]
     compared = yearly.withColumn("revenue_change", change)
-    ranked = salted_join(compared, ranks, tie, "inner", find_hot_keys(yearly, *tie))
+    ranked = lookup_join(compared, ranks, ["sale_year", "revenue"], "inner", like=yearly)
     return ranked.select(*yearly.columns, "year_rank", "revenue_change")

@@ -11,7 +11,8 @@ PRICE_TYPE = "decimal(10,2)"
 
 # The exponent is kept short because rescaling a decimal takes time in proportion to it.
 _DECIMAL_NUMBER = r"\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?0*[0-9]{1,4})?\s*"
-_WHOLE_NUMBER = r"\A([+-]?[0-9]+)(?:\.0*)?\z"
+# Captures the integer part of 7, -7. and 7.00, and the zero of .0.
+_WHOLE_NUMBER = r"\A(?:[+-]?\.(?=0+\z))?([+-]?[0-9]+)(?:\.0*)?\z"
 
 
 def parse_percent(raw: Column | str) -> Column:
@@ -33,8 +34,7 @@ def parse_days_digits(raw: Column | str) -> Column:
 def parse_days_suffix(raw: Column | str) -> Column:
     """Operations' day count: a whole signed number beside the word ``days``, else null."""
     number = strip(F.replace(raw, F.lit("days")))
-    with_leading_zero = F.regexp_replace(number, r"\A[+-]?\.0", "0.0")
-    return _as_int(F.regexp_extract(with_leading_zero, _WHOLE_NUMBER, 1))
+    return _as_int(F.regexp_extract(number, _WHOLE_NUMBER, 1))
 
 
 def parse_money(raw: Column | str) -> Column:

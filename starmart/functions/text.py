@@ -13,6 +13,10 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Text whose letters have one-to-one case mappings, and in which only a space comes before a word.
+_PLAIN_WORD = "[A-Za-zÀ-ÖØ-Þà-öø-ÿЀ-џ]*+"
+_SPACED_WORDS = rf"{_PLAIN_WORD}(?: {_PLAIN_WORD}|[\p{{Punct}}\d\t\n\xa0]++)*+"
+
 
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the whole text, a final line break included, fits a regular expression."""
@@ -52,13 +56,13 @@ def capitalize(text: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Capitalise each run of letters: ``o'neil 3RD`` gives ``O'Neil 3Rd``.
 
-    ``initcap`` starts words at spaces only, so it serves as the fast path for plain words.
+    ``initcap`` starts words at spaces only, so it serves as the fast path where that is enough.
     """
     runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
     cased = F.transform(
         runs, lambda run: F.when(matches(run, r"\p{L}+"), capitalize(run)).otherwise(run)
     )
-    return F.when(matches(text, "[A-Za-z ]*"), F.initcap(text)).otherwise(F.array_join(cased, ""))
+    return F.when(matches(text, _SPACED_WORDS), F.initcap(text)).otherwise(F.array_join(cased, ""))
 
 
 def sentence_case(text: Column | str) -> Column:

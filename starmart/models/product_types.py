@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.cleaning.layer import CleanLayer
 from starmart.functions.categories import UNKNOWN_CATEGORY
-from starmart.operators.joins import salted_join
+from starmart.operators.joins import lookup_join
 from starmart.operators.ordering import top_rows
-from starmart.operators.skew import find_hot_keys
 from starmart.storage import materialize
 
 # Imagined counter-examples for every clue, so that one seen once cannot beat one seen often.
@@ -53,7 +52,7 @@ def predict_types(products: DataFrame) -> DataFrame:
     reliability = other_votes / F.expr(f"seen - int(is_labelled) + {DOUBT}")
     best = F.min(F.when(other_votes > 0, F.struct(-reliability, "candidate")))
     return (
-        salted_join(clues, rules, ["clue"], "left", find_hot_keys(clues, "clue"))
+        lookup_join(clues, rules, ["clue"], "left")
         .groupBy("product_id", "product_type")
         .agg(best["candidate"].alias("predicted_type"))
     )

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.cleaning.layer import CleanLayer
-from starmart.operators.joins import salted_join
-from starmart.operators.skew import find_hot_keys
+from starmart.operators.joins import lookup_join
 from starmart.storage import materialize
 from starmart.warehouse.increments import current_orders
 
@@ -62,10 +61,9 @@ def predict_discount_uptake(
     )
     discounts = campaigns.groupBy("campaign_id").agg(F.max("discount").alias("discount"))
     buyers = current_orders(orders).select("order_id", "user_id")
-    examples = placed = materialize(records.join(buyers, "order_id", "left"))
-    tiers = profiles.select("user_id", "user_type")
-    for key, lookup in [("user_id", tiers), ("campaign_id", discounts)]:
-        examples = salted_join(examples, lookup, [key], "left", find_hot_keys(placed, key))
+    placed = materialize(records.join(buyers, "order_id", "left"))
+    tiered = lookup_join(placed, profiles.select("user_id", "user_type"), ["user_id"], "left")
+    examples = lookup_join(tiered, discounts, ["campaign_id"], "left", like=placed)
     traits = ["discount", "user_type"]
     return predict_later_orders(examples, traits, "availed", "uptake_probability", first_day)
 

@@ -40,18 +40,21 @@ def recommend(sales: DataFrame, count: int) -> DataFrame:
     # Two rows per sellable product: at most 200,000.
     shelves = F.broadcast(materialize(_shelves(purchases)))
     visits = (
-        purchases.join(shelves, "product_id")
+        purchases.drop("product_type")
+        .join(shelves, "product_id")
         .groupBy("user_id", "shelf")
-        .agg(F.collect_list("place").alias("bought"))
+        .agg(F.collect_list("place").alias("bought"), F.collect_set("product_type").alias("types"))
     )
     front = f"sequence(1, size(bought) + {count})"
     unbought = F.expr(f"slice(array_except({front}, bought), 1, {count})")
     liking = F.expr(f"if(shelf.is_general, 1, 1 + purchases / ({PRIOR_PURCHASES} * shelf_share))")
     scores = (
-        visits.withColumns({"purchases": F.size("bought"), "place": F.explode(unbought)})
+        visits.withColumn("purchases", F.size("bought"))
+        .withColumn("place", F.explode(unbought))
         .join(shelves, ["shelf", "place"])
-        .groupBy("user_id", "product_id")
-        .agg(F.max(F.col("buyers") * liking).alias("score"))
+        # A type that the user has bought is scored on its own shelf.
+        .where("NOT (shelf.is_general AND array_contains(types, product_type))")
+        .select("user_id", "product_id", (F.col("buyers") * liking).alias("score"))
     )
     best = top_rows(scores, ["user_id"], [F.desc("score"), "product_id"], count, "product_rank")
     return best.select("user_id", "product_rank", "product_id")
@@ -70,9 +73,7 @@ def _shelves(purchases: DataFrame) -> DataFrame:
     )
     shelf = Window.partitionBy("shelf")
     placed = shelved.select(
-        "product_id",
-        "shelf",
-        "buyers",
+        "*",
         F.row_number().over(shelf.orderBy(F.desc("buyers"), "product_id")).alias("place"),
         F.sum("buyers").over(shelf).alias("shelf_purchases"),
     )

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import union_shards
-from starmart.operators.skew import NO_HOT_KEYS, HotKeys
+from starmart.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
+from starmart.session import is_broadcast_size
 
 # The salts that a group uses are tracked in the bits of one long.
 GROUP_SALTS = 64
@@ -71,6 +72,19 @@ def salted_join(
     return equi_join(left, right, [*on, *salts], how, null_safe).drop(*salts)
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Join rows to a table with few rows per key, which Spark broadcasts if it is small.
+
+    Otherwise the rows are first scanned for hot keys to salt. If they are costly to compute, name
+    a stored table that is ``like`` them in its keys.
+    """
+    scanned = rows if like is None else like
+    hot = NO_HOT_KEYS if is_broadcast_size(lookup) else find_hot_keys(scanned, *on)
+    return salted_join(rows, lookup, on, how, hot)
+
+
 def with_group_values(
     rows: DataFrame,
     keys: Sequence[str],

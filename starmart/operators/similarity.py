@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.columns import union_shards
 from starmart.operators.components import link_sharers
-from starmart.operators.joins import salted_join, with_group_values
-from starmart.operators.skew import find_hot_keys
+from starmart.operators.joins import lookup_join, with_group_values
 from starmart.session import shuffle_width
 from starmart.storage import materialize
 
@@ -81,7 +80,7 @@ def _segments(texts: DataFrame) -> DataFrame:
 def _compare(candidates: DataFrame) -> DataFrame:
     owners = candidates.where("is_own").selectExpr("segment", "id AS parent", "text AS other")
     probes = candidates.selectExpr("segment", "id AS node", "text")
-    pairs = salted_join(probes, owners, ["segment"], "inner", find_hot_keys(probes, "segment"))
+    pairs = lookup_join(probes, owners, ["segment"], "inner")
     is_close = F.levenshtein("text", "other", MAX_EDITS) >= 0
     return pairs.where("node <> parent").where(is_close).select("node", "parent")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.cleaning.layer import CleanLayer
 from starmart.functions.identifiers import PRODUCT_ID_PATTERN
 from starmart.functions.text import matches
-from starmart.operators.joins import salted_join
+from starmart.operators.joins import lookup_join, salted_join
 from starmart.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
 from starmart.session import run_together
 from starmart.storage import materialize
@@ -62,12 +62,10 @@ def sales_of(orders: DataFrame, awaiting: OrderRows) -> DataFrame:
 
 def counting_links(clean: CleanLayer) -> DataFrame:
     """The order links whose merchant and staff member are both known."""
-    links, *directories = clean.tables("order_links", "merchants", "staff")
-    keys = ("merchant_id", "staff_id")
-    known = links.select("order_id", *keys).dropna()
-    hot = run_together(clean.spark, [partial(find_hot_keys, known, key) for key in keys])
-    for key, members, hot_members in zip(keys, directories, hot, strict=True):
-        known = salted_join(known, members.select(key), [key], "left_semi", hot_members)
+    links, merchants, staff = clean.tables("order_links", "merchants", "staff")
+    known = links.drop("file_no")
+    for key, members in [("merchant_id", merchants), ("staff_id", staff)]:
+        known = lookup_join(known, members.select(key), [key], "left_semi", like=links)
     return known
 
 

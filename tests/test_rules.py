@@ -34,6 +34,9 @@ EXAMPLES = {
         "o'neil 3RD-floor": "O'Neil 3Rd-Floor",
         " two  WORDS": " Two  Words",
         "ÉCLAIR\xa0ёлка": "Éclair\xa0Ёлка",
+        "ÿa4, ЁЛКА 7": "Ÿa4, Ёлка 7",
+        "ßa Ⅷ ǆ": "SSa Ⅷ Ǆ",
+        "long text " * 20_000: "Long Text " * 20_000,
         "": "",
     },
     text.upper_text: {"\x85straße ": "STRASSE"},
