@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from starmart.sinks.files import write_csv
 from starmart.sinks.jdbc import Database
@@ -25,6 +26,7 @@ from tests.support import (
     job_cases,
     largest_task_share,
     records,
+    run_sql,
     tuples,
     write_shop,
 )
@@ -215,7 +217,7 @@ def test_database_refresh_sets_misfits_aside_and_keeps_its_key(spark, tmp_path):
 
     database = Database.embedded(spark)
     refresh(("P0", "replaced", "Tools", 1.0))
-    refresh(("P1", "saw", "Tools", 1.0), ("P1", "saw", "Tools", 1.0), ("P1234567", None, "", 1.0))
+    refresh(("P1", "saw", "Tools", 1.0), ("P1234567", None, "", 1.0))
     rejected = spark.read.parquet(f"{tmp_path}/rejected/product_dimension").select("reason")
     assert_rows(rejected, [("product_id is too long; product_name is missing",)])
     with pytest.raises(Py4JJavaError, match="duplicate key"):
@@ -223,6 +225,18 @@ def test_database_refresh_sets_misfits_aside_and_keeps_its_key(spark, tmp_path):
     assert_rows(database.read(spark, "product_dimension"), [("P1", "saw", "Tools", Decimal(1))])
 
 
+def test_database_append_keeps_true_repeats_but_not_resent_rows(spark, shop, built, monkeypatch):
+    send = DataFrameWriter.jdbc
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *call: (send(*call), send(*call)))
+    database, name = Database.embedded(spark), tables.SALE_FACT.name
+    fact = tuples(run_sql(expected.PRODUCT_SALE_FACT, shop))
+    assert len(set(fact)) < len(fact)
+    for _ in range(2):
+        sent = maintenance.load_star_into_database(spark, built(shop), [name], database=database)
+        assert_rows(sent, [(name, len(fact))])
+    assert_rows(database.read(spark, name), fact * 2)
+
+
 def test_missing_connection_settings_fail_at_once(monkeypatch):
     # The address and the account are made up for the test.
     monkeypatch.setenv("STARMART_DB_URL", "jdbc:postgresql://db.example/shop")
