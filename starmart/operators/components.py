@@ -1,8 +1,8 @@
 """Connected components: grouping everything that is linked, directly or through others.
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014). The number of links never grows, and the number of passes grows only
-with the logarithm of the longest chain.
+MapReduce and Beyond" (2014). The number of links never grows, and in practice the number of passes
+grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations

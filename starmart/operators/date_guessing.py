@@ -70,7 +70,7 @@ def _word(pattern: str) -> str:
 
 
 def _take_apart(rows: DataFrame, text: str) -> DataFrame:
-    """Split off the time and the month name, and judge the ``layout`` of the numbers left."""
+    """Split off the time and the month name, and name the ``layout`` of the numbers left."""
     spelled_out = F.regexp_replace(
         F.regexp_replace(F.lower(text), _COMPACT_DAY, "$1-$2-$3 "), _COMPACT_TIME, " $1:$2:$3"
     )

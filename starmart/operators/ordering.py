@@ -60,29 +60,42 @@ def assign_surrogate_key(
     return number_blocks(blocks, name, start, max_blocks=len(blocks.inputFiles()))
 
 
-def cumulative_counts(rows: DataFrame, group: str, value: str, *measures: Column) -> DataFrame:
-    """The distribution of a value within each group, as one row per distinct value.
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: str, weight: Column, name: str
+) -> DataFrame:
+    """Add up ``weight`` within each group, through each row as ``name`` and as ``group_rows``.
 
-    A row has the value's ``row_count`` and any other ``measures``, the ``rows_through`` it in
-    ascending order, and the ``group_rows`` in all. Group and value may not be null.
+    The keys may not be null.
     """
-    counts = rows.groupBy(group, value).agg(F.count("*").alias("row_count"), *measures)
-    blocks = in_blocks(counts, [group, value])
-    whole_group = Window.partitionBy(group)
+    blocks = in_blocks(rows, [*keys, order])
+    part = [*keys, BLOCK]
+    whole_group = Window.partitionBy(*keys)
     offsets = (
-        blocks.groupBy(group, BLOCK)
-        .agg(F.sum("row_count").alias("_rows"))
+        blocks.groupBy(*part)
+        .agg(F.sum(weight).alias("_rows"))
         .select(
-            group,
-            BLOCK,
+            *part,
             (F.sum("_rows").over(whole_group.orderBy(BLOCK)) - F.col("_rows")).alias("_offset"),
             F.sum("_rows").over(whole_group).alias("group_rows"),
         )
     )
-    in_block = Window.partitionBy(group, BLOCK).orderBy(PLACE)
-    through = F.col("_offset") + F.sum("row_count").over(in_block)
-    placed = blocks.join(offsets, [group, BLOCK])
-    return placed.select(*counts.columns, through.alias("rows_through"), "group_rows")
+    through = F.col("_offset") + F.sum(weight).over(Window.partitionBy(*part).orderBy(PLACE))
+    return blocks.join(offsets, part).select(*rows.columns, through.alias(name), "group_rows")
+
+
+def number_within(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
+    """Number each group's rows from 1 in column ``name``, beside its ``group_rows`` in all."""
+    return running_total(rows, keys, order, F.lit(1), name)
+
+
+def cumulative_counts(rows: DataFrame, group: str, value: str, *measures: Column) -> DataFrame:
+    """The distribution of a value within each group, as one row per distinct value.
+
+    A row has the value's ``row_count`` and any other ``measures``, the ``rows_through`` it in
+    ascending order, and the ``group_rows`` in all. Group and value may not be null.
+    """
+    counts = rows.groupBy(group, value).agg(F.count("*").alias("row_count"), *measures)
+    return running_total(counts, [group], value, F.col("row_count"), "rows_through")
 
 
 def percentile(value: str, percent: int) -> Column:

@@ -11,28 +11,27 @@ from pyspark.sql import functions as F
 def null_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``null_count`` and ``row_count`` for each ``column_name``, per group of ``by``."""
     names = [name for name in rows.columns if name not in by]
-    counted = rows.groupBy(*by).agg(
-        F.count("*").alias("_rows"), *(F.count_if(F.isnull(name)).alias(name) for name in names)
-    )
-    return counted.unpivot([*by, "_rows"], names, "column_name", "null_count").select(
-        *by, "column_name", "null_count", F.col("_rows").alias("row_count")
+    counts = (F.expr(f"count_if(`{name}` IS NULL) AS `{name}`") for name in names)
+    return (
+        rows.groupBy(*by)
+        .agg(F.count("*").alias("_rows"), *counts)
+        .unpivot([*by, "_rows"], None, "column_name", "null_count")
+        .selectExpr(*by, "column_name", "null_count", "_rows AS row_count")
     )
 
 
 def load_audit(rows: DataFrame, placeholders: Mapping[str, str]) -> DataFrame:
     """Per column: the table's size, whether it has nulls, and how often its placeholder."""
-    findings = []
-    for name in rows.columns:
-        is_placeholder = F.col(name) == placeholders[name] if name in placeholders else F.lit(False)
-        findings.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                (F.count(name) < F.count("*")).alias("has_null"),
-                F.count_if(is_placeholder).alias("placeholder_rows"),
-            )
-        )
-    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+    def finding(name: str) -> str:
+        is_placeholder = f"`{name}` = '{placeholders[name]}'" if name in placeholders else "false"
+        return f"""struct(
+            '{name}' AS column_name,
+            count(*) AS row_count,
+            count(`{name}`) < count(*) AS has_null,
+            count_if({is_placeholder}) AS placeholder_rows)"""
+
+    return rows.selectExpr(f"inline(array({', '.join(map(finding, rows.columns))}))")
 
 
 def stage_row_counts(

@@ -40,12 +40,8 @@ def run_department_cleaning(
     def run(job: CleaningJob) -> DataFrame:
         stored = job.publish(exports, folder)
         rows_in = exports[job.inputs[0]].agg(F.count("*").alias("rows_in"))
-        rows_out = stored.agg(F.count("*").alias("rows_out"))
-        both = union_shards([rows_in, rows_out])
-        return label(both, job_name=job.name, department=job.department)
-
-    counts = union_shards(map_together(spark, run, jobs))
-    run_log = counts.groupBy("job_name", "department").agg(
-        F.sum("rows_in").alias("rows_in"), F.sum("rows_out").alias("rows_out")
-    )
+        counts = rows_in.withColumn("rows_out", stored.agg(F.count("*")).scalar())
+        return label(counts, job_name=job.name, department=job.department)
+
+    run_log = union_shards(map_together(spark, run, jobs))
     return write_parquet(run_log, f"{folder}/run_log/run_id={run_id}")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from starmart.cleaning.job import CleaningJob
 from starmart.cleaning.layer import CLEAN_LAYER
 from starmart.operators.columns import label, union_shards
-from starmart.quality.constraints import key_violations, required_column_nulls
-from starmart.session import map_together, run_together
+from starmart.quality.constraints import check_primary_keys, check_required_columns
+from starmart.session import map_together
 from starmart.sinks.files import write_parquet
 from starmart.sources.exports import read_exports
 from starmart.warehouse.loads import load_table, open_warehouse
@@ -25,6 +25,9 @@ from starmart.warehouse.tables import DIMENSIONS, SALE_FACT, STAR, Table
 
 log = logging.getLogger(__name__)
 
+# The checks that end every build, by the name of their report.
+CHECKS = {"primary_keys": check_primary_keys, "required_columns": check_required_columns}
+
 
 class BuildRun:
     """One attempt at the build of a run date.
@@ -72,16 +75,12 @@ class BuildRun:
         return Star(self._spark, self._warehouse.folder.uri, self._run_date).rows_to_load(table)
 
     def _report_violations(self) -> None:
-        stored = {table: self._warehouse.read(table) for table in STAR}
-        reports = {
-            "primary_keys": union_shards(key_violations(t, stored[t]) for t in DIMENSIONS),
-            "required_columns": union_shards(required_column_nulls(t, stored[t]) for t in STAR),
-        }
-        folder = f"{self._warehouse.folder.uri}/reports/violations"
-        run_together(
-            self._spark,
-            [partial(write_parquet, rows, f"{folder}/{name}") for name, rows in reports.items()],
-        )
+        folder = self._warehouse.folder.uri
+
+        def report(name: str) -> None:
+            write_parquet(CHECKS[name](self._spark, folder), f"{folder}/reports/violations/{name}")
+
+        map_together(self._spark, report, CHECKS)
 
     def _once(self, step: str, action: Callable[[], object]) -> None:
         mark = self._journal / f"steps/{step}.json"
@@ -103,15 +102,15 @@ def build_warehouse(
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     BuildRun(warehouse, data_dir, run_date).finish()
-    measures = []
-    for table in STAR:
+
+    def measure(table: Table) -> DataFrame:
         stored = warehouse.read(table).agg(
             F.count("*").alias("row_count"), F.count_distinct(table.key).alias("distinct_keys")
         )
-        backed_up = warehouse.read_backup(table).agg(F.count("*").alias("backup_rows"))
-        measures.append(label(union_shards([stored, backed_up]), table_name=table.name))
-    totals = (F.sum(name).alias(name) for name in ("row_count", "distinct_keys", "backup_rows"))
-    return union_shards(measures).groupBy("table_name").agg(*totals)
+        backup_rows = warehouse.read_backup(table).agg(F.count("*")).scalar()
+        return label(stored.withColumn("backup_rows", backup_rows), table_name=table.name)
+
+    return union_shards(map_together(spark, measure, STAR))
 
 
 def resume_warehouse_build(
@@ -138,4 +137,4 @@ def resume_warehouse_build(
             F.lit(record.run_no).alias("finished_in_run"),
         )
 
-    return union_shards(map(outcome, STAR))
+    return union_shards(map_together(spark, outcome, STAR))

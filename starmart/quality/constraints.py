@@ -87,19 +87,19 @@ def dangling_keys(rows: DataFrame, members: Mapping[str, DataFrame]) -> DataFram
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys of all seven dimensions."""
     star = Star(spark, data_dir)
-    return _check_each(star, DIMENSIONS, key_violations, star.table)
+    return _check_each(spark, DIMENSIONS, key_violations, star.table)
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null count of every required column of the star."""
     star = Star(spark, data_dir)
-    return _check_each(star, STAR, required_column_nulls, star.table)
+    return _check_each(spark, STAR, required_column_nulls, star.table)
 
 
 def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean values that do not fit their column's length, precision or type."""
     star = Star(spark, data_dir)
-    return _check_each(star, EXPORTED_DIMENSIONS, domain_violations, star.rows_to_load)
+    return _check_each(spark, EXPORTED_DIMENSIONS, domain_violations, star.rows_to_load)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +112,10 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _check_each(
-    star: Star,
+    spark: SparkSession,
     checked: Sequence[Table],
     check: Callable[[Table, DataFrame], DataFrame],
     rows_of: Callable[[Table], DataFrame],
 ) -> DataFrame:
-    findings = map_together(star.spark, lambda table: check(table, rows_of(table)), checked)
+    findings = map_together(spark, lambda table: check(table, rows_of(table)), checked)
     return union_shards(findings)

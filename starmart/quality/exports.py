@@ -20,6 +20,7 @@ from starmart.functions.dates import coerce_date, date_form
 from starmart.operators.columns import label, union_shards
 from starmart.operators.date_guessing import guess_dates
 from starmart.operators.dedup import dedup_metrics, duplicate_groups, duplicate_report
+from starmart.session import spread
 from starmart.sources.exports import read_export, read_exports, stored_table
 from starmart.warehouse.star import DEFAULT_RUN_DATE
 
@@ -112,7 +113,7 @@ def guess_free_form_dates(
 
     One row per profile row and date column, with the raw text beside what it was taken to mean.
     """
-    profiles = with_user_key(read_export(spark, data_dir, "user_data"))
+    profiles = with_user_key(spread(read_export(spark, data_dir, "user_data")))
     texts = profiles.unpivot(
         ["row_no", "user_id"], DATE_COLUMNS["user_data"], "column_name", "raw_text"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.cleaning.layer import CleanLayer
@@ -14,10 +14,10 @@ from starmart.cleaning.operations import (
 )
 from starmart.functions.calendar import month_start, months_apart
 from starmart.operators.dedup import dedup_keep_first
-from starmart.operators.joins import with_group_values, zip_join
+from starmart.operators.joins import with_group_values
 from starmart.operators.ordering import top_rows
 from starmart.sinks.files import write_parquet
-from starmart.sources.exports import FILE_POSITION, ORDER_COLUMNS, read_export, read_exports
+from starmart.sources.exports import FILE_POSITION, ORDER_COLUMNS, read_export
 from starmart.storage import new_run_folder
 
 
@@ -43,8 +43,8 @@ def rejected_orders(raw: DataFrame) -> DataFrame:
     for name in CRITICAL_ORDER_COLUMNS:
         reason = reason.when(F.isnull(name), f"null_{name}")
     reason = reason.when(~has_valid_user(), "invalid_user_id")
-    judged = compared.select(*FILE_POSITION, *ORDER_COLUMNS, reason.alias("reason"))
-    return judged.where("reason IS NOT NULL")
+    explained = compared.select(*FILE_POSITION, *ORDER_COLUMNS, reason.alias("reason"))
+    return explained.where("reason IS NOT NULL")
 
 
 def quarantine_orders(
@@ -56,33 +56,25 @@ def quarantine_orders(
     return write_parquet(rejected, f"{folder}/quarantine/orders")
 
 
-def line_pair_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each product file lines up with its price file, and where it first does not.
+def resent_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders with several clean rows, each of which the fact counts, and what differs in them.
 
-    The halves are paired by position alone, so one lost row silently misprices all later lines.
+    If nothing differs the order was merely sent again; otherwise it was corrected.
     """
-    products, prices = read_exports(
-        spark, data_dir, ["line_item_products", "line_item_prices"]
-    ).values()
-    positions = zip_join(
-        products.select(*FILE_POSITION, F.struct("order_id").alias("product")),
-        prices.select(*FILE_POSITION, F.struct("order_id").alias("price")),
-        "full",
-    )
-    paired = F.isnotnull("product") & F.isnotnull("price")
-    differs = F.col("product.order_id") != F.col("price.order_id")
-    counts = positions.groupBy("file_no").agg(
-        F.count("product").alias("product_rows"),
-        F.count("price").alias("price_rows"),
-        F.count_if(paired).alias("paired_rows"),
-        F.count_if(differs).alias("mismatched_rows"),
-        F.min(F.when(differs, F.col("row_no"))).alias("first_mismatch_row_no"),
-        F.count_if(paired & differs.isNull()).alias("unchecked_rows"),
-    )
-    return counts.withColumn(
-        "is_aligned",
-        F.expr("paired_rows = greatest(product_rows, price_rows) AND mismatched_rows = 0"),
+
+    def differs(name: str) -> Column:
+        return F.min(F.struct(name)) != F.max(F.struct(name))
+
+    orders = CleanLayer(spark, data_dir).table("orders")
+    summaries = orders.groupBy("order_id").agg(
+        F.count("*").alias("order_rows"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+        differs("user_id").alias("user_differs"),
+        differs("transaction_date").alias("date_differs"),
+        differs("estimated_arrival_in_days").alias("arrival_differs"),
     )
+    return summaries.where("order_rows > 1")
 
 
 def campaign_order_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

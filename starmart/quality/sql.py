@@ -154,6 +154,27 @@ LINE_PAIR_ALIGNMENT = """
            paired_rows = count(*) AND mismatched_rows = 0 AS is_aligned
     FROM line_item_products a FULL JOIN line_item_prices b USING (file_no, row_no) GROUP BY 1"""
 
+LINE_PAIR_REPAIRS = statement(
+    """
+    SELECT file_no, order_id, a.row_no AS product_row_no, b.row_no AS price_row_no
+    FROM products a JOIN prices b USING (file_no, order_id, line_no, line_count)
+    WHERE a.row_no <> b.row_no""",
+    **{
+        half: f"""
+        SELECT *, row_number() OVER (PARTITION BY file_no, order_id ORDER BY row_no) AS line_no,
+               count(*) OVER (PARTITION BY file_no, order_id) AS line_count
+        FROM line_item_{half}"""
+        for half in ("products", "prices")
+    },
+)
+
+RESENT_ORDERS = f"""
+    SELECT order_id, count(*) AS order_rows, min(received_at) AS first_received_at,
+           max(received_at) AS last_received_at, count(DISTINCT [user_id]) > 1 AS user_differs,
+           count(DISTINCT [transaction_date]) > 1 AS date_differs,
+           count(DISTINCT [estimated_arrival_in_days]) > 1 AS arrival_differs
+    FROM ({clean.CLEAN_ORDERS}) GROUP BY 1 HAVING count(*) > 1"""
+
 CAMPAIGN_ORDER_MISMATCHES = statement(
     """
     SELECT order_id, campaign_id, transaction_date, estimated_arrival_in_days,

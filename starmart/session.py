@@ -1,4 +1,4 @@
-"""Creating a Spark session and sharing it between jobs."""
+"""Creating a Spark session, sharing it between jobs and sizing work to it."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 12
 
 
 def build_session(
@@ -75,6 +75,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal rows out to all cores before costly per-row work, if their files are too few to."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if len(scan.inputFiles()) < cores else scan
+
+
 def is_broadcast_size(rows: DataFrame) -> bool:
     """Whether Spark's estimate of a table's size is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -15,7 +15,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(path)
         self.uri: str = self._path.toString()

@@ -3,7 +3,7 @@
 import pytest
 
 from starmart.cleaning.enterprise import MERCHANT_RULES
-from starmart.quality import constraints, exports, orders, rules, sales
+from starmart.quality import constraints, exports, lines, orders, rules, sales
 from starmart.quality import sql as expected
 from starmart.sources.exports import read_export
 from tests.support import (
@@ -26,13 +26,15 @@ RAW_REPORTS = {
     exports.standardize_countries: expected.COUNTRY_SPELLINGS,
     orders.order_stage_counts: expected.ORDER_STAGE_COUNTS,
     orders.quarantine_orders: expected.REJECTED_ORDERS,
-    orders.line_pair_alignment: expected.LINE_PAIR_ALIGNMENT,
+    lines.line_pair_alignment: expected.LINE_PAIR_ALIGNMENT,
+    lines.line_pair_repairs: expected.LINE_PAIR_REPAIRS,
 }
 
 WAREHOUSE_REPORTS = {
     exports.user_name_conflicts: expected.USER_NAME_CONFLICTS,
     orders.preview_clean_orders: expected.FIRST_CLEAN_ORDERS,
     orders.campaign_order_mismatches: expected.CAMPAIGN_ORDER_MISMATCHES,
+    orders.resent_order_report: expected.RESENT_ORDERS,
     orders.late_order_report: expected.LATE_ORDERS,
     constraints.check_primary_keys: expected.PRIMARY_KEY_VIOLATIONS,
     constraints.check_required_columns: expected.REQUIRED_COLUMN_NULLS,
@@ -58,6 +60,16 @@ def test_report_on_a_warehouse_matches_its_sql(spark, request, built, data, job,
     assert_matches_sql(job(spark, built(data_dir)), sql, data_dir)
 
 
+def test_lines_after_a_lost_row_find_their_prices_again(spark, tmp_path):
+    data_dir = write_shop(
+        tmp_path,
+        line_item_products=[{"order_id": order} for order in "abbccd"],
+        line_item_prices=[{"order_id": order} for order in "abccd"],
+    )
+    repairs = lines.line_pair_repairs(spark, data_dir)
+    assert_rows(repairs, [(1, "c", 3, 2), (1, "c", 4, 3), (1, "d", 5, 4)])
+
+
 def test_rule_effects_tell_changed_from_lost(spark, tmp_path):
     merchants = records(
         "country contact_number",
