@@ -54,7 +54,8 @@ def read_csv(
     """
     options = {"sep": delimiter, "escape": '"', "multiLine": multi_line}
     reader = spark.read.options(recursiveFileLookup=True, **options)
-    headers = [header or "" for header in reader.csv(path).first()]
+    has_header = not reader.text(path).isEmpty()
+    headers = [header or "" for header in reader.csv(path).first()] if has_header else columns
     schema = StructType([StructField(header, StringType()) for header in headers])
     scan = reader.csv(path, schema=schema, header=True, enforceSchema=False)
     values = [

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.session import shuffle_width
+
 
 class SharedPath:
     """A file or folder on any storage that the session can reach (HDFS, object store, disk)."""
@@ -90,6 +92,17 @@ class Scratch:
         rows.write.parquet(path)
         return self._folder.spark.read.schema(rows.schema).parquet(path)
 
+    def store_bucketed(self, rows: DataFrame, key: str) -> DataFrame:
+        """As `store`, but laid out so that later joins on ``key`` need not shuffle these rows."""
+        spark, name = self._folder.spark, f"starmart_{uuid.uuid4().hex}"
+        buckets = shuffle_width(spark)
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+        writer.saveAsTable(name, "parquet", path=f"{self._folder.uri}/{name}")
+        stored = spark.table(name)
+        # Bucketing needs a catalog entry, but the DataFrame keeps the layout once it is resolved.
+        spark.sql(f"DROP TABLE {name}")
+        return stored
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.

@@ -14,7 +14,7 @@ from starmart.functions.text import matches
 from starmart.operators.joins import lookup_join, salted_join
 from starmart.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
 from starmart.session import run_together
-from starmart.storage import materialize
+from starmart.storage import Scratch, materialize
 from starmart.warehouse.tables import PLACEHOLDERS, SALE_FACT
 
 
@@ -49,13 +49,16 @@ def lines_awaiting_orders(clean: CleanLayer) -> OrderRows:
     parts = (_sold_lines, _links, _campaigns)
     lines, links, campaigns = run_together(clean.spark, [partial(p, clean) for p in parts])
     awaiting = lines.join(links, "left").join(campaigns, "left")
-    return OrderRows(materialize(awaiting.rows), awaiting.hot)
+    if awaiting.hot:
+        # A hot order would fill one bucket, and salting it needs a shuffle anyway.
+        return OrderRows(materialize(awaiting.rows), awaiting.hot)
+    return OrderRows(Scratch(clean.spark).store_bucketed(awaiting.rows, "order_id"), NO_HOT_KEYS)
 
 
 def sales_of(orders: DataFrame, awaiting: OrderRows) -> DataFrame:
     """The fact rows of a stored batch of clean orders, given the `lines_awaiting_orders`.
 
-    It is one inner join, so a small batch is broadcast and the stored lines are not shuffled.
+    The batch is broadcast or shuffled to the lines' buckets; the lines themselves stay in place.
     """
     return _as_fact(awaiting.join(OrderRows.of_stored(_order_columns(orders)), "inner"))
 

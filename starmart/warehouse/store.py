@@ -52,8 +52,7 @@ class Warehouse:
         """The rows of a table, without those of an append that never finished."""
         rows = self.spark.table(self.ensure_table(table))
         if table.appended:
-            finished = [load.load_id for load in self.finished_loads(table)]
-            rows = rows.where(rows["load_id"].isin(finished))
+            rows = rows.where(rows["load_id"].isin(self._finished_ids(table)))
         return rows.select(*table.schema)
 
     def read_backup(self, table: Table) -> DataFrame:
@@ -104,14 +103,14 @@ class Warehouse:
             write_csv(self.read(table), self._backup_path(table))
 
     def has_loads(self, table: Table) -> bool:
-        return bool((self.folder / f"journal/{table.name}").names())
+        return bool(self._finished_ids(table))
 
     def is_loaded(self, table: Table, load_id: str) -> bool:
         return self._journal_entry(table.name, load_id).exists()
 
     def finished_loads(self, table: Table) -> list[LoadRecord]:
-        journal = self.folder / f"journal/{table.name}"
-        return [LoadRecord(**json.loads((journal / name).read_text())) for name in journal.names()]
+        entries = (self._journal_entry(table.name, name) for name in self._finished_ids(table))
+        return [LoadRecord(**json.loads(entry.read_text())) for entry in entries]
 
     def ensure_table(self, table: Table) -> str:
         """Create the namespace and the typed table if they are missing; return the full name."""
@@ -126,7 +125,7 @@ class Warehouse:
             f" {'PARTITIONED BY (load_id string)' if table.appended else ''}"
             f" LOCATION {_quoted(self._table_path(table))}"
         )
-        finished = [_partition(load.load_id) for load in self.finished_loads(table)]
+        finished = [_partition(load_id) for load_id in self._finished_ids(table)]
         if table.appended and finished:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(finished)}")
         return name
@@ -137,6 +136,10 @@ class Warehouse:
     def _backup_path(self, table: Table) -> str:
         return f"{self.folder.uri}/backups/{table.name}"
 
+    def _finished_ids(self, table: Table) -> list[str]:
+        entries = (self.folder / f"journal/{table.name}").names()
+        return [name.removesuffix(".json") for name in entries]
+
     def _journal_entry(self, table_name: str, load_id: str) -> SharedPath:
         return self.folder / f"journal/{table_name}/{_plain(load_id)}.json"
 

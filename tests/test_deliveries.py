@@ -44,6 +44,10 @@ def test_line_files_pair_by_position_however_they_are_split(spark, tmp_path, spl
     assert_rows(pairs, expected)
 
 
+def test_no_csv_files_give_no_records(spark, tmp_path):
+    assert read_csv(spark, str(tmp_path), ["a"]).isEmpty()
+
+
 def test_a_csv_file_with_another_header_fails(spark, tmp_path):
     put(tmp_path / "1.csv", b"a,b\n1,2\n")
     put(tmp_path / "2.csv", b"b,a\n1,2\n")

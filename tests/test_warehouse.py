@@ -9,12 +9,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
+from starmart.cleaning.layer import CleanLayer
 from starmart.sinks.files import write_csv
 from starmart.sinks.jdbc import Database
 from starmart.sources.exports import MissingInputError
 from starmart.warehouse import dimensions, history, increments, loads, maintenance, tables
 from starmart.warehouse import sql as expected
-from starmart.warehouse.fact import OrderRows
+from starmart.warehouse.fact import OrderRows, lines_awaiting_orders, sales_of
 from starmart.warehouse.star import Star
 from starmart.warehouse.store import Warehouse
 from tests.support import (
@@ -117,6 +118,13 @@ def test_fact_joins_share_one_shuffle_and_broadcast_only_products(as_if_large, s
     assert not any(word in plan for word in ("Python", "Arrow", "Cartesian", "SinglePartition"))
 
 
+def test_a_batch_of_orders_does_not_shuffle_the_stored_lines(as_if_large, spark, shop, built):
+    clean = CleanLayer(spark, built(shop))
+    sales = sales_of(clean.table("orders"), lines_awaiting_orders(clean))
+    assert final_plan(sales).count("Exchange") == 1
+    assert_matches_sql(sales, expected.PRODUCT_SALE_FACT, shop)
+
+
 def test_calendar_spans_five_years_and_only_gains_days(spark, tmp_path):
     data_dir = one_product_shop(tmp_path / "raw", orders=[("a", "2020-01-01")], lines=[])
     days = tuples(loads.load_date_dimension(spark, data_dir, str(tmp_path), date(2020, 1, 1)))
