@@ -20,6 +20,7 @@ WIDE_ATTRIBUTES = {
     tables.STAFF_DIMENSION: ("staff_job_level", F.min),
     tables.ORDER_DIMENSION: ("order_delay_in_days", F.max),
 }
+SMALL_DIMENSIONS = (tables.CAMPAIGN_DIMENSION, tables.MERCHANT_DIMENSION)
 
 # The grains of the revenue rollup, finest first, and how many levels each one keeps.
 ROLLUP_DEPTHS = {"month": 3, "year": 2, "type": 1, "total": 0}
@@ -36,13 +37,20 @@ def sales_wide_table(
     """
     star = Star(spark, data_dir)
     fact = star.stored_table(tables.SALE_FACT)
-    products, *dimensions = star.tables(tables.PRODUCT_DIMENSION, *WIDE_ATTRIBUTES)
-    sales = with_revenue(fact, products)
-    for (table, (name, choose)), rows in zip(WIDE_ATTRIBUTES.items(), dimensions, strict=True):
+    # Small dimensions come last, so the rows are still narrow when they have to be shuffled.
+    in_turn = sorted(WIDE_ATTRIBUTES, key=lambda table: table in SMALL_DIMENSIONS)
+    products, *dimensions = star.tables(tables.PRODUCT_DIMENSION, *in_turn)
+    sales = fact
+    for table, rows in zip(in_turn, dimensions, strict=True):
+        name, choose = WIDE_ATTRIBUTES[table]
         per_id = rows.groupBy(table.key).agg(choose(name).alias(name))
         sales = lookup_join(sales, per_id, [table.key], "left", like=fact)
-    wide = sales.withColumns(
-        {"revenue": F.col("revenue").cast(MONEY_TYPE), "sale_year": F.year("date_id")}
+    wide = with_revenue(sales, products).select(
+        *fact.columns,
+        F.col("revenue").cast(MONEY_TYPE),
+        "product_type",
+        *(name for name, _ in WIDE_ATTRIBUTES.values()),
+        F.year("date_id").alias("sale_year"),
     )
     folder = output_dir or new_run_folder(spark, "sales_wide")
     return write_parquet(wide, f"{folder}/sales_wide", apart_by=["sale_year"]).drop("sale_year")

@@ -47,7 +47,8 @@ def link_similar_texts(
     change which members end up connected.
     """
     named = rows.select(member, F.struct(*block), text).toDF("id", "block", "text")
-    members = materialize(named)
+    company = [F.count("*").alias("block_size")]
+    members = materialize(with_group_values(named, ["block"], company, "id", "block_size > 1"))
     texts = members.groupBy("block", "text").agg(F.min("id").alias("id"))
     sizes = [F.count_if("is_own").alias("owners"), F.count("*").alias("entries")]
     candidates = materialize(
@@ -64,7 +65,10 @@ def link_similar_texts(
 
 
 def _segments(texts: DataFrame) -> DataFrame:
-    """Each text's own segments, and its substrings that could be a segment of a partner."""
+    """Hashes of each text's own segments, and of its substrings that could be a partner's.
+
+    A collision only adds a candidate: blocks and texts are compared in full afterwards.
+    """
     probes = ", ".join(f"{slack}, {segment}, {shift}" for slack, segment, shift in _PROBES)
     probed = texts.selectExpr("*", f"stack({len(_PROBES)}, {probes}) AS (slack, number, shift)")
     size, number, shift = F.length("text") - F.col("slack"), F.col("number"), F.col("shift")
@@ -72,15 +76,15 @@ def _segments(texts: DataFrame) -> DataFrame:
     piece = F.substr("text", start + shift + 1, end - start)
     return probed.where(size >= 0).select(
         *texts.columns,
-        F.struct("block", size.alias("size"), number, piece.alias("piece")).alias("segment"),
+        F.xxhash64("block", size, number, piece).alias("segment"),
         F.expr("slack = 0 AND shift = 0").alias("is_own"),
     )
 
 
 def _compare(candidates: DataFrame) -> DataFrame:
-    owners = candidates.where("is_own").selectExpr("segment", "id AS parent", "text AS other")
-    probes = candidates.selectExpr("segment", "id AS node", "text")
-    pairs = lookup_join(probes, owners, ["segment"], "inner")
+    keys = ["segment", "block"]
+    owners = candidates.where("is_own").selectExpr(*keys, "id AS parent", "text AS other")
+    pairs = lookup_join(candidates.selectExpr(*keys, "id AS node", "text"), owners, keys, "inner")
     is_close = F.levenshtein("text", "other", MAX_EDITS) >= 0
     return pairs.where("node <> parent").where(is_close).select("node", "parent")
 
@@ -92,9 +96,9 @@ def _link_by_wildcards(candidates: DataFrame) -> DataFrame:
     slot: the even slots lie between characters and the odd ones cover a character.
     """
     # Few bytes turn into many patterns here, so the tasks must not be coalesced by size.
-    spread = candidates.repartition(shuffle_width(candidates.sparkSession), "id")
+    dealt_out = candidates.repartition(shuffle_width(candidates.sparkSession), "id")
     patterns = (
-        spread.select("id", "block", "text")
+        dealt_out.select("id", "block", "text")
         .distinct()
         .selectExpr("*", "explode(sequence(0, 2 * length(text))) AS one")
         .selectExpr("*", "explode(sequence(one + one % 2, 2 * length(text))) AS two")

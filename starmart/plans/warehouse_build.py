@@ -18,6 +18,7 @@ from starmart.quality.constraints import check_primary_keys, check_required_colu
 from starmart.session import map_together
 from starmart.sinks.files import write_parquet
 from starmart.sources.exports import read_exports
+from starmart.storage import SharedPath
 from starmart.warehouse.loads import load_table, open_warehouse
 from starmart.warehouse.star import DEFAULT_RUN_DATE, Star
 from starmart.warehouse.store import Warehouse
@@ -44,9 +45,7 @@ class BuildRun:
         self._run_date = run_date
         self.load_id = run_date.isoformat()
         self._journal = warehouse.folder / f"journal/builds/{self.load_id}"
-        self.run_no = len((self._journal / "runs").names()) + 1
-        started = self._journal / f"runs/{self.run_no}.json"
-        started.create_text(json.dumps({"data_dir": data_dir}))
+        self.run_no = self._sign_in(SharedPath(self._spark, data_dir).uri)
 
     def finish(self) -> None:
         """Do all the steps that are left."""
@@ -74,6 +73,15 @@ class BuildRun:
         """What this build loads into a table, from the stored clean layer."""
         return Star(self._spark, self._warehouse.folder.uri, self._run_date).rows_to_load(table)
 
+    def _sign_in(self, source: str) -> int:
+        """Record this attempt and return its number."""
+        runs = self._journal / "runs"
+        earlier = runs.names()
+        if earlier and json.loads((runs / earlier[0]).read_text())["data_dir"] != source:
+            raise ValueError(f"the build of {self.load_id} read other exports; give a new run date")
+        (runs / f"{len(earlier) + 1}.json").create_text(json.dumps({"data_dir": source}))
+        return len(earlier) + 1
+
     def _report_violations(self) -> None:
         folder = self._warehouse.folder.uri
 

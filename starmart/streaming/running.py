@@ -25,7 +25,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-MIN_BATCHES = 3
+# A backlog is worked off in about this many batches, or in more if it is very large.
+BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 1_000
 INPUT_BYTES_PER_STATE_PARTITION = 256 * 2**20
 
@@ -43,10 +44,10 @@ def stream_export(spark: SparkSession, data_dir: str, name: str, folder: str) ->
     else:
         schema, source = rows.schema, SharedPath(spark, f"{folder}/inbox/{name}")
         if not source.is_complete():
-            piece = F.pmod(F.xxhash64(*rows.columns), MIN_BATCHES)
+            piece = F.pmod(F.xxhash64(*rows.columns), BACKLOG_BATCHES)
             write_parquet(rows.withColumn("piece", piece), source.uri, apart_by=["piece"])
     files = spark.read.schema(schema).parquet(source.uri).inputFiles()
-    per_batch = min(max(len(files) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    per_batch = min(math.ceil(len(files) / BACKLOG_BATCHES) or 1, MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
     return conform(reader.parquet(source.uri), EXPORT_SCHEMAS[name])
 

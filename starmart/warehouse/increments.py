@@ -21,7 +21,7 @@ from starmart.session import run_together
 from starmart.sinks.files import clustered
 from starmart.sinks.keyed_table import KeyedTable
 from starmart.sources.exports import FILE_POSITION
-from starmart.storage import materialize, new_run_folder
+from starmart.storage import SharedPath, materialize, new_run_folder
 from starmart.warehouse.fact import OrderRows, lines_awaiting_orders, sales_of
 from starmart.warehouse.loads import open_warehouse
 from starmart.warehouse.star import Star
@@ -40,7 +40,7 @@ CURRENT_ORDER_SCHEMA = {
 
 
 def assign_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the fact rows from 1, by date and then by their other columns, so ids repeat."""
+    """Number the fact rows from 1, by date and then by their other columns, repeatably."""
     fact = Star(spark, data_dir).table(SALE_FACT)
     leading = ("date_id", "order_id")
     order = [*leading, *(name for name in fact.columns if name not in leading)]
@@ -62,13 +62,18 @@ def append_fact_increment(
     data_dir: str,
     warehouse_dir: str | None = None,
     cutoff: datetime = DEFAULT_CUTOFF,
+    first_batch_no: int = 1,
 ) -> DataFrame:
-    """Load the sales before the cutoff as batch 1 and the rest as batch 2, which is sent twice."""
+    """Load the sales before the cutoff as one batch and the rest as the next, which is sent twice.
+
+    To go on with another delivery, name a batch number that the warehouse has not seen.
+    """
     orders, awaiting = _stored_sale_inputs(spark, data_dir)
-    batches = {1: _received_before(cutoff), 2: ~_received_before(cutoff)}
+    early = sales_of(orders.where(_received_before(cutoff)), awaiting)
+    late = sales_of(orders.where(~_received_before(cutoff)), awaiting)
     warehouse = open_warehouse(spark, warehouse_dir)
-    for batch_no in (1, 2, 2):
-        append_sales(warehouse, sales_of(orders.where(batches[batch_no]), awaiting), batch_no)
+    for offset, sales in [(0, early), (1, late), (1, late)]:
+        append_sales(warehouse, sales, first_batch_no + offset)
     return warehouse.read(NUMBERED_SALE_FACT)
 
 
@@ -100,10 +105,14 @@ def refresh_fact_months(
     output_dir: str | None = None,
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Store the sales before the cutoff by month, bring in the rest, and compare each month."""
+    """Bring the orders from the cutoff on into the fact stored by month, and compare each month.
+
+    If there is no such table yet, it is first filled with the sales before the cutoff.
+    """
     orders, awaiting = _stored_sale_inputs(spark, data_dir)
     path = f"{output_dir or new_run_folder(spark, 'monthly_fact')}/monthly_sale_fact"
-    store_months(sales_of(orders.where(_received_before(cutoff)), awaiting), path)
+    if not SharedPath(spark, path).names():
+        store_months(sales_of(orders.where(_received_before(cutoff)), awaiting), path)
     before = materialize(_month_inventory(spark, path)).alias("before")
     refresh_months(path, orders, orders.where(~_received_before(cutoff)), awaiting)
     after = _month_inventory(spark, path).alias("after")

@@ -37,6 +37,23 @@ def test_a_finished_build_is_measured_but_not_redone(spark, request, built, data
     assert data_files(Path(folder)) == before
 
 
+def test_another_delivery_needs_another_run_date(spark, shop, empty_shop, built):
+    with pytest.raises(ValueError, match="new run date"):
+        build_warehouse(spark, empty_shop, built(shop))
+
+
+def test_a_later_build_appends_some_tables_and_replaces_others(spark, shop, tmp_path):
+    first, second = (
+        {row[0]: row[1:] for row in tuples(build_warehouse(spark, shop, str(tmp_path), day))}
+        for day in (date(2024, 1, 1), date(2024, 1, 3))
+    )
+    assert second.pop("date_dimension") == tuple(days + 2 for days in first["date_dimension"])
+    for name, measures in second.items():
+        rows, keys, _ = first[name]
+        loads = 2 if name in ("merchant_dimension", "order_dimension", "product_sale_fact") else 1
+        assert measures == (loads * rows, keys, loads * rows)
+
+
 def test_a_build_reports_violations(spark, shop, built):
     reported = spark.read.parquet(f"{built(shop)}/reports/violations/primary_keys")
     assert_matches_sql(reported, PRIMARY_KEY_VIOLATIONS, shop)
