@@ -26,11 +26,10 @@ from starmart.operators.joins import zip_join
 from starmart.operators.profiling import all_present, stage_row_counts
 from starmart.session import run_together, shuffle_width
 from starmart.sinks.files import clustered, write_csv, write_parquet
-from starmart.sources.exports import EXPORT_SCHEMAS, FILE_POSITION, ORDER_COLUMNS
+from starmart.sources.exports import EXPORT_SCHEMAS, FILE_POSITION, ORDER_COLUMNS, read_landed_files
 from starmart.sources.landing import (
     OWN_BRANCHES_ARE_TRUSTED,
     decode_landed,
-    landed_files,
     landed_records,
     unread_files,
 )
@@ -250,7 +249,7 @@ def clean_landed_orders(
 
     Reports each file's row counts, and the files that could not be read with the reason.
     """
-    files = landed_files(spark, data_dir).where("table_name = 'orders'")
+    files = read_landed_files(spark, data_dir).where("table_name = 'orders'")
     folder = output_dir or new_run_folder(spark, "clean_landed_orders")
     decoded = materialize(decode_landed(files, trusted))
     raw = landed_records(decoded, "orders")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import Schema, conform, text_columns
-from starmart.session import run_together
+from starmart.session import map_together, spread
 from starmart.storage import SharedPath
 
 ROW_POSITION = {"row_no": "bigint"}
@@ -106,6 +106,11 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(stored, EXPORT_SCHEMAS[name])
 
 
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing table, in enough partitions to decode it on all cores."""
+    return spread(read_export(spark, folder, "landing_files"))
+
+
 class Exports(dict[str, DataFrame]):
     """The exports in a folder by name, each opened on first use."""
 
@@ -120,5 +125,5 @@ class Exports(dict[str, DataFrame]):
 def read_exports(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Several exports by name, all checked now."""
     wanted = list(dict.fromkeys(names))
-    tables = run_together(spark, (partial(read_export, spark, folder, name) for name in wanted))
+    tables = map_together(spark, partial(read_export, spark, folder), wanted)
     return dict(zip(wanted, tables, strict=True))
