@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import shuffle_width
 
+WRITE_CHUNK_BYTES = 4 << 20
+
 
 class SharedPath:
     """A file or folder on any storage that the session can reach (HDFS, object store, disk)."""
@@ -57,11 +59,15 @@ class SharedPath:
         self._system.mkdirs(self._path)
 
     def create_text(self, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
+        self.create_file(text.encode())
+
+    def create_file(self, content: bytes) -> None:
+        """Create a file that appears whole or not at all."""
         draft = SharedPath(self.spark, f"{self._path.getParent().toString()}/_{uuid.uuid4().hex}")
         stream = self._system.create(draft._path)
         try:
-            stream.write(text.encode())
+            for start in range(0, len(content), WRITE_CHUNK_BYTES):
+                stream.write(content[start : start + WRITE_CHUNK_BYTES])
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft._path, self._path):
@@ -92,6 +98,12 @@ class Scratch:
         rows.write.parquet(path)
         return self._folder.spark.read.schema(rows.schema).parquet(path)
 
+    def store_file(self, content: bytes) -> str:
+        """Write one file under a unique name and return its location."""
+        file = self._folder / uuid.uuid4().hex
+        file.create_file(content)
+        return file.uri
+
     def store_bucketed(self, rows: DataFrame, key: str) -> DataFrame:
         """As `store`, but laid out so that later joins on ``key`` need not shuffle these rows."""
         spark, name = self._folder.spark, f"starmart_{uuid.uuid4().hex}"
