@@ -44,11 +44,6 @@ class ShingleIndex:
         labels = self.forest.labels(sets)
         return Ragged.of_sizes(labels.ravel(), np.full(len(sets), self.forest.trees))
 
-    def neighbourhoods(self, members: DataFrame) -> DataFrame:
-        labels = members.select("member", F.posexplode("sketch").alias("tree", "label"))
-        subtree = self.forest.subtree(F.col("tree"), F.col("label"), self.threshold)
-        return labels.select("member", subtree.alias("neighbourhood"))
-
     def candidates(self, left: Ragged, right: Ragged, weakest_link: np.ndarray) -> np.ndarray:
         queries, indexed = (side.values.reshape(len(side), -1) for side in (left, right))
         return self.forest.search(queries, indexed, weakest_link)
@@ -67,7 +62,13 @@ def jaccard_join(
     Returns:
         One row per input row, as described in `link_documents`.
     """
-    return link_documents(docs, index, block_members)
+
+    def subtrees(members: DataFrame) -> DataFrame:
+        labels = members.select("member", F.posexplode("sketch").alias("tree", "label"))
+        subtree = index.forest.subtree(F.col("tree"), F.col("label"), index.threshold)
+        return labels.select("member", subtree.alias("neighbourhood"))
+
+    return link_documents(docs, index, subtrees, block_members)
 
 
 def drop_near_duplicates(docs: DataFrame, index: ShingleIndex = ShingleIndex()) -> DataFrame:

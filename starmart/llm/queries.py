@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import contamination_report
+from starmart.llm.html_extraction import extract_main_text
 from starmart.llm.jaccard_join import jaccard_join
+from starmart.llm.language_model import fit_language_model, score_documents
+from starmart.llm.licenses import scan_licenses
 from starmart.llm.packing import cut_into_pieces, pack_pieces
+from starmart.llm.spot_signatures import match_fingerprints
 from starmart.llm.tables import in_fold, read_table
 from starmart.llm.toxicity import DEFAULT_THRESHOLD, classify_toxicity
+from starmart.llm.url_filter import judge_urls
+
+# The default URL policy: host, start of the path, and verdict.
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +41,36 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *calibrated)
 
 
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, str, str]] = URL_RULES
+) -> DataFrame:
+    """Allow or block the URL of every page. Where no rule fits, it is allowed."""
+    listed = pa.table([list(column) for column in zip(*rules)], ["host", "path", "verdict"])
+    return judge_urls(read_table(spark, data_dir, "pages"), spark.createDataFrame(listed))
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that repeat a benchmark item, even with other numbers, names or units."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return contamination_report(docs, benchmark)
 
 
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that tell the same story, whatever menus and adverts frame it."""
+    classes = match_fingerprints(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "n_links")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the known licences that every document is or contains."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class of near duplicates and its number of links."""
     classes = jaccard_join(read_table(spark, data_dir, "documents"))
@@ -46,3 +86,12 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     """The place of each piece of these documents, with a checksum instead of its token ids."""
     pieces = cut_into_pieces(docs)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a model of six sevenths of them; the rest are held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    counts, scores = ["n_tokens", "n_known", train_tokens], ["base_score", "score", "perplexity"]
+    return score_documents(docs, model).select("doc_id", held_out.alias("held_out"), *counts, *scores)

@@ -13,7 +13,7 @@ Texts are read twice and only the sets of members that have neighbours are shuff
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
@@ -35,7 +35,7 @@ BLOCK_FEATURES = 1 << 19
 
 
 class SetIndex(Protocol):
-    """How texts become sets, and which sets are worth comparing."""
+    """What runs in tasks: how texts become sets, and which sets are worth comparing."""
 
     threshold: float
 
@@ -45,18 +45,21 @@ class SetIndex(Protocol):
     def sketches(self, sets: Ragged) -> Ragged:
         """What the index needs to know of each set, as 64-bit integers."""
 
-    def neighbourhoods(self, members: DataFrame) -> DataFrame:
-        """From ``member`` and ``sketch``, rows of ``member`` and ``neighbourhood``."""
-
     def candidates(self, left: Ragged, right: Ragged, weakest_link: np.ndarray) -> np.ndarray:
         """From two blocks' sketches, a mask of the pairs to verify."""
 
 
 def link_documents(
-    docs: DataFrame, index: SetIndex, block_members: int = BLOCK_MEMBERS
+    docs: DataFrame,
+    index: SetIndex,
+    neighbourhoods: Callable[[DataFrame], DataFrame],
+    block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
     """Link the documents whose sets reach the index's threshold, and group them into classes.
 
+    Args:
+        neighbourhoods: From ``member`` and ``sketch`` to rows of ``member`` and ``neighbourhood``.
+
     Returns:
         Per row of ``docs``: ``doc_id``, ``text_hash``, ``class_id`` (the least id that a chain of
         links reaches), ``class_size``, ``n_links`` (other rows at or above the threshold, copies
@@ -66,7 +69,8 @@ def link_documents(
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.store(_summaries(docs, index))
         members = scratch.store(_distinct_sets(rows))
-        visits = scratch.store(_plan_tiles(members, index, block_members, scratch))
+        entries = scratch.store(neighbourhoods(members.select("member", "sketch")))
+        visits = scratch.store(_plan_tiles(members, entries, block_members, scratch))
         outcomes = scratch.store(_compare_tiles(docs, members, visits, index, scratch))
         classes = scratch.store(_classes(members, outcomes, scratch))
         labelled = lookup_join(rows.drop("sketch"), classes, ["digest"], "inner")
@@ -100,13 +104,12 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 
 
 def _plan_tiles(
-    members: DataFrame, index: SetIndex, block_members: int, scratch: Scratch
+    members: DataFrame, entries: DataFrame, block_members: int, scratch: Scratch
 ) -> DataFrame:
     """For each ``member`` with neighbours, its ``block`` and the ``partner_blocks`` to meet."""
     # Neighbourhoods with the same leader merge into a circle, which undoes their repetition. The
     # leader is chosen by hash, so the order of ids cannot scatter a circle over many homes.
     leader = [F.min(F.xxhash64("member")).alias("circle"), F.count("*").alias("members")]
-    entries = scratch.store(index.neighbourhoods(members.select("member", "sketch")))
     shared = with_group_values(entries, ["neighbourhood"], leader, "member", "members > 1")
     circles = shared.groupBy("member").agg(F.collect_set("circle").alias("circles"))
 

@@ -31,7 +31,7 @@ class CnnSettings:
     batch_size: int = 32
     learning_rate: float = 0.02
     embedding_rate: float = 0.5
-    word_dropout: float = 0.2
+    word_dropout: float = 0.05
     seed: int = 0
 
     def embedding_rows(self, texts: pa.Array) -> Ragged:
