@@ -137,7 +137,7 @@ ACCEPTED_ORDER_ROWS = statement(
       AND regexp_full_match(buyer, 'U\d{5,9}')""",
     read_rows=f"""
     SELECT *, replace(upper({stripped("user_id")}), 'USER', 'U') AS buyer,
-           TRY_CAST(regexp_extract({_DAYS}, '^[+-]?[0-9.]+$') AS DOUBLE) AS days,
+           TRY_CAST(regexp_extract({_DAYS}, '^[+-]?[0-9.]+([eE][+-]?[0-9]+)?$') AS DOUBLE) AS days,
            {timestamp_of("transaction_date")} AS placed,
            row_number() OVER (
                PARTITION BY file_no, order_id, user_id, estimated_arrival, transaction_date

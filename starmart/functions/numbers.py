@@ -9,10 +9,9 @@ from starmart.functions.text import digits, matches, strip
 
 PRICE_TYPE = "decimal(10,2)"
 
-# The exponent is kept short because rescaling a decimal takes time in proportion to it.
-_DECIMAL_NUMBER = r"\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?0*[0-9]{1,4})?\s*"
-# Captures the integer part of 7, -7. and 7.00, and the zero of .0.
-_WHOLE_NUMBER = r"\A(?:[+-]?\.(?=0+\z))?([+-]?[0-9]+)(?:\.0*)?\z"
+_DECIMAL_NUMBER = r"\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*"
+_PLAIN_PRICE = r"[0-9]{1,8}(?:\.[0-9]*)?"
+_PLAIN_INTEGER = "[+-]?[0-9]{1,9}"
 
 
 def parse_percent(raw: Column | str) -> Column:
@@ -33,13 +32,35 @@ def parse_days_digits(raw: Column | str) -> Column:
 
 def parse_days_suffix(raw: Column | str) -> Column:
     """Operations' day count: a whole signed number beside the word ``days``, else null."""
-    number = strip(F.replace(raw, F.lit("days")))
-    return _as_int(F.regexp_extract(number, _WHOLE_NUMBER, 1))
+    return parse_whole_number(strip(F.replace(raw, F.lit("days"))))
+
+
+def parse_number(raw: Column | str) -> Column:
+    """A signed decimal number, exponent allowed, as a double; null if it is none."""
+    return F.when(matches(raw, _DECIMAL_NUMBER), F.trim(raw)).try_cast("double")
+
+
+def parse_whole_number(raw: Column | str) -> Column:
+    """As `parse_number`, but null unless it is an int: ``5.0`` gives 5, ``1e1`` gives 10."""
+    # A double would hide a tiny fraction, so the digits decide whether there is one.
+    figures = F.regexp_replace(raw, r"[eE].*|[^0-9]", "")
+    significant = F.length(F.rtrim(figures, F.lit("0")))
+    decimals = F.length(F.regexp_extract(raw, r"\.([0-9]*)", 1))
+    exponent = F.zeroifnull(F.regexp_extract(raw, r"[eE]([+-]?[0-9]+)", 1).try_cast("double"))
+    is_whole = (significant == 0) | (exponent + F.length(figures) - significant >= decimals)
+    plain = F.when(matches(raw, _PLAIN_INTEGER), F.trim(raw).cast("int"))
+    return plain.when(matches(raw, _DECIMAL_NUMBER) & is_whole, parse_number(raw).try_cast("int"))
 
 
 def parse_money(raw: Column | str) -> Column:
     """A price to the cent, halves away from zero; null if it is no number or does not fit."""
-    return F.when(matches(raw, _DECIMAL_NUMBER), F.trim(raw)).try_cast(PRICE_TYPE)
+    exact, size = F.trim(raw).try_cast(PRICE_TYPE), F.abs(parse_number(raw))
+    # Rescaling a decimal takes time in proportion to its exponent, so extremes are settled first.
+    return (
+        F.when(matches(raw, _PLAIN_PRICE), exact)
+        .when(size < 0.001, F.lit(0).cast(PRICE_TYPE))
+        .when(size < 1e9, exact)
+    )
 
 
 def round_price(price: Column | str) -> Column:

@@ -87,6 +87,15 @@ EXAMPLES = {
         "-2days": -2,
         "+3.": 3,
         ".0": 0,
+        "1e1days": 10,
+        "-1.50E+1": -15,
+        "1200e-2": 12,
+        "0e99999999999": 0,
+        "1250e-2": None,
+        "1e-99999": None,
+        "7.00000000000000000001": None,
+        "1e10": None,
+        "-2147483648": -2147483648,
         "1day": None,
         "3.5days": None,
         "days": None,
@@ -99,7 +108,12 @@ EXAMPLES = {
         "-2.675": Decimal("-2.68"),
         "1e2": Decimal("100.00"),
         "99999999.995": None,
-        "1e-99999999": None,
+        "1e-10000": Decimal("0.00"),
+        "1e-99999999999": Decimal("0.00"),
+        "0e50": Decimal("0.00"),
+        "5e-3": Decimal("0.01"),
+        f"0.{'0' * 20_000}7e20002": Decimal("70.00"),
+        "1e99999999999": None,
         "$1": None,
         "NaN": None,
         "٤": None,
