@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
@@ -20,9 +21,8 @@ DEFAULT_LAST_KNOWN_DAY = date(2023, 12, 3)
 RHYTHM_HALF_LIFE_DAYS = 730
 LEVEL_HALF_LIFE_DAYS = 60
 
-# A freak day, such as one bulk order, teaches the model no more than a day this many times as
-# busy as the 95th percentile of days.
-FREAK_DAY_FACTOR = 2
+# The trend levels off this far back, so a sale dated centuries ago cannot make the curve overflow.
+TREND_YEARS = 10
 
 
 def forecast_daily_demand(
@@ -30,11 +30,15 @@ def forecast_daily_demand(
     data_dir: str,
     last_known_day: date = DEFAULT_LAST_KNOWN_DAY,
     horizon_days: int = 28,
+    max_day_factor: float = math.inf,
 ) -> DataFrame:
     """Forecast each product type's units for the days after the last known one, beside the actuals.
 
     Types sell too little to have rhythms of their own. One Poisson regression learns trend, weekday
     and month from the shop's total, and each type scales that curve to its recent sales.
+
+    Every day counts in full. To keep a freak day, such as one bulk order, from shaping the forecast,
+    give ``max_day_factor``: no day then counts for more than that many times the 95th percentile.
     """
     sales = priced_sales(Star(spark, data_dir))
     daily = materialize(
@@ -44,7 +48,7 @@ def forecast_daily_demand(
     )
     known = daily.where(F.col("date_id") <= last_known_day)
     last_day = last_known_day + timedelta(days=horizon_days)
-    curve = materialize(_shop_curve(known, last_known_day, last_day))
+    curve = materialize(_shop_curve(known, last_known_day, last_day, max_day_factor))
 
     recency = F.pow(0.5, F.col("age") / LEVEL_HALF_LIFE_DAYS)
     expected_lately = curve.where("age >= 0").agg(F.sum(recency * F.col("expected"))).scalar()
@@ -68,23 +72,22 @@ def forecast_daily_demand(
     )
 
 
-def _shop_curve(known: DataFrame, last_known_day: date, last_day: date) -> DataFrame:
+def _shop_curve(
+    known: DataFrame, last_known_day: date, last_day: date, max_day_factor: float
+) -> DataFrame:
     """Per day from the first sale: its ``age``, the units ``expected``, and their ``credence``."""
     totals = known.groupBy("date_id").agg(F.sum("actual_units").alias("total"))
-    first_day, busy_day = totals.agg(
-        F.min("date_id"), F.percentile(F.nullifzero("total"), 0.95)
-    ).first()
-    bounds = known.sparkSession.range(1, numPartitions=1).select(
-        F.lit(first_day).cast("date").alias("first_day"), F.lit(last_day).alias("last_day")
-    )
+    [busy_day] = totals.agg(F.percentile(F.nullifzero("total"), 0.95)).first()
+    bounds = totals.agg(F.min("date_id").alias("first_day"), F.lit(last_day).alias("last_day"))
     days = date_spine(bounds).withColumn("age", F.datediff(F.lit(last_known_day), "date_id"))
     if busy_day is None:
         return days.withColumns({"expected": F.lit(0.0), "credence": F.lit(1.0)})
 
     weekdays = [f"double(weekday(date_id) = {number})" for number in range(7)]
     months = [f"double(month(date_id) = {number})" for number in range(1, 13)]
-    features = F.expr(f"array(age / 365, {', '.join(weekdays + months)})")
-    believed = F.least(F.zeroifnull("total"), F.lit(FREAK_DAY_FACTOR * busy_day))
+    trend = f"{TREND_YEARS} * tanh(age / {365 * TREND_YEARS})"
+    features = F.expr(f"array({trend}, {', '.join(weekdays + months)})")
+    believed = F.least(F.zeroifnull("total"), F.lit(max_day_factor * busy_day))
     history = materialize(
         days.join(totals, "date_id", "left").withColumns(
             {

@@ -123,10 +123,10 @@ def test_forecast_beats_repeating_the_last_week(spark, data_dir, dated_sales):
     assert min(forecast) >= 0 and sum(simple) / 2 < sum(forecast) < 2 * sum(simple)
 
 
-def test_forecast_ignores_the_future_and_a_freak_day(spark, tmp_path):
-    sold = {age: 10 for age in range(400)} | {200: 10**9, -3: 5000}
-    data_dir = write_shop(
-        tmp_path,
+def shop_that_sold(folder, sold):
+    """One product, with its units by days before the last known one."""
+    return write_shop(
+        folder,
         product_list=[{"product_id": "PRODUCT00001"}],
         order_data=records(
             "order_id transaction_date",
@@ -136,7 +136,21 @@ def test_forecast_ignores_the_future_and_a_freak_day(spark, tmp_path):
         line_item_products=[{"product_id": "PRODUCT00001"}] * len(sold),
         line_item_prices=records("order_id quantity", *(map(str, sale) for sale in sold.items())),
     )
-    found = tuples(forecast_daily_demand(spark, data_dir))
+
+
+def test_forecast_counts_every_day_in_full_and_survives_an_ancient_sale(spark, tmp_path):
+    ancient = (DEFAULT_LAST_KNOWN_DAY - DEFAULT_LAST_KNOWN_DAY.min).days
+    sold = {age: 10 for age in range(4000)} | {ancient: 10}
+    plain, spiked = (
+        [row[3] for row in tuples(forecast_daily_demand(spark, shop_that_sold(tmp_path / name, days)))]
+        for name, days in {"plain": sold, "spiked": sold | {40: 500}}.items()
+    )
+    assert plain == pytest.approx([10] * 28, rel=0.1) and sum(spiked) > 1.2 * sum(plain)
+
+
+def test_forecast_ignores_the_future_and_if_asked_a_freak_day(spark, tmp_path):
+    data_dir = shop_that_sold(tmp_path, {age: 10 for age in range(400)} | {200: 10**9, -3: 5000})
+    found = tuples(forecast_daily_demand(spark, data_dir, max_day_factor=2.0))
     assert sum(row[2] for row in found) == 5000
     assert [row[3] for row in found] == pytest.approx([10] * 28, rel=0.05)
 
