@@ -12,6 +12,7 @@ from starmart.cleaning.layer import CleanLayer
 from starmart.cleaning.operations import acceptable_orders
 from starmart.functions.calendar import month_start, months_apart
 from starmart.functions.dates import TIMED_FORMS, parse_timestamp
+from starmart.functions.identifiers import order_user_id
 from starmart.operators.ordering import cumulative_counts, percentile
 from starmart.sources.exports import read_export
 from starmart.storage import materialize
@@ -115,7 +116,7 @@ def orders_by_time_of_day(spark: SparkSession, data_dir: str, minutes: int = 1)
         .groupBy(((minute - minute % minutes) * 60).alias("time_id"))
         .agg(
             F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("user_id").alias("buyer_count"),
+            F.count_distinct(order_user_id("user_id")).alias("buyer_count"),
         )
     )
     return time_dimension(spark, step=step).join(counts, "time_id", "left").fillna(0)

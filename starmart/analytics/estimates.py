@@ -11,7 +11,7 @@ from starmart.operators.columns import label, union_shards
 from starmart.operators.skew import frequent_values
 from starmart.sinks.files import write_parquet
 from starmart.sources.exports import read_exports
-from starmart.storage import new_run_folder
+from starmart.storage import materialize, new_run_folder
 from starmart.warehouse.star import Star
 
 # 2^14 registers give a distinct count a standard error of about 0.8%.
@@ -61,22 +61,26 @@ def approx_monthly_buyers(
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of order value in each month.
 
-    The sketch holds doubles, so a reported value is exact to the cent up to 15 digits.
+    The sketch holds doubles, so each estimate is traced back to the exact value that it stands for.
     """
     sales = priced_sales(Star(spark, data_dir))
-    orders = (
+    orders = materialize(
         sales.where("date_id IS NOT NULL")
         .groupBy(month_start("date_id").alias("month_start"), "order_id")
         .agg(money_sum("revenue").alias("value"))
     )
     fractions = [percent / 100 for percent in ORDER_VALUE_PERCENTS]
+    rough = F.col("value").cast("double")
     months = orders.groupBy("month_start").agg(
         F.count("*").alias("order_count"),
-        F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("quantiles"),
+        F.percentile_approx(rough, fractions, QUANTILE_ACCURACY).alias("quantiles"),
     )
     by_percent = F.map_from_arrays(F.lit(list(ORDER_VALUE_PERCENTS)), "quantiles")
-    rows = months.select("*", F.explode(by_percent).alias("percent", "order_value"))
-    return rows.select("month_start", "percent", "order_count", "order_value")
+    # Years have four digits, so there are fewer than 120,000 months to broadcast.
+    estimates = F.broadcast(months.select("*", F.explode(by_percent).alias("percent", "estimate")))
+    exact = orders.withColumn("estimate", rough).join(estimates, ["month_start", "estimate"])
+    by_estimate = exact.groupBy("month_start", "percent", "order_count")
+    return by_estimate.agg(F.min("value").alias("order_value"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.cleaning import business, customer, enterprise, marketing, operations
+from starmart.functions import identifiers
+from starmart.functions.categories import product_category
 from starmart.functions.contacts import INVALID_PHONE
 from starmart.functions.dates import INVALID_DATE
 from starmart.functions.identifiers import catalog_product_id, customer_user_id
+from starmart.functions.numbers import PRICE_TYPE, parse_percent, parse_quantity, round_price
+from starmart.functions.text import matches
 from starmart.operators.columns import Rules, label, union_shards
 from starmart.sources.exports import read_exports
 
+LossTest = Callable[[Column, Column], Column]
+
 RULES_BY_EXPORT: dict[str, Rules] = {
     "product_list": {"product_id": catalog_product_id, **business.PRODUCT_RULES},
     "user_data": {"user_id": customer_user_id, **customer.PROFILE_RULES},
@@ -28,29 +36,62 @@ RULES_BY_EXPORT: dict[str, Rules] = {
 }
 
 
+def _blanked(raw: Column, clean: Column) -> Column:
+    text = F.coalesce(clean.cast("string"), F.lit(""))
+    return text.isin("", INVALID_DATE, INVALID_PHONE) & (text != raw.cast("string"))
+
+
+def _zeroed(raw: Column, clean: Column) -> Column:
+    """The rule fell back on zero, although the text does not say zero."""
+    return clean.isNull() | ((clean == 0) & ~matches(raw, "[^0-9]*0[^1-9]*"))
+
+
+def _malformed(pattern: str) -> LossTest:
+    return lambda raw, clean: ~matches(clean, pattern)
+
+
+# How a rule loses a raw value, if not by turning it into null, nothing or a marker of invalid data.
+LOSS_TESTS: dict[Callable, LossTest] = {
+    identifiers.catalog_product_id: _malformed(identifiers.PRODUCT_ID_PATTERN),
+    identifiers.line_product_id: _malformed(identifiers.PRODUCT_ID_PATTERN),
+    identifiers.customer_user_id: _malformed(identifiers.USER_ID_PATTERN),
+    identifiers.order_user_id: _malformed(identifiers.USER_ID_PATTERN),
+    identifiers.merchant_key: _malformed("M[0-9]+"),
+    identifiers.staff_key: _malformed("S[0-9]+"),
+    identifiers.campaign_key: _malformed("C[0-9]+"),
+    parse_percent: _zeroed,
+    parse_quantity: _zeroed,
+    product_category: lambda raw, clean: F.upper(raw) == business.UNLISTED_TYPE,
+    round_price: lambda raw, clean: clean.try_cast(PRICE_TYPE).isNull(),
+}
+
+
 def rule_effects(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Per column: its values, and how many its rule changes or loses.
+    """Per column: its values, and how many its rule changes or, of those, loses.
 
-    A value is lost if it becomes null, empty or one of the markers of invalid data.
+    A value that is merely given its type is unchanged. One is lost if nothing usable is left of it:
+    it is blanked or defaulted, becomes an id that nothing can match, or costs its row.
     """
-    pairs = (
-        F.struct(
+    cleaned = rows.withColumns({f"clean_{name}": rule(name) for name, rule in rules.items()})
+    types = dict(cleaned.dtypes)
+
+    def effect(name: str) -> Column:
+        raw, clean = F.col(name), F.col(f"clean_{name}")
+        return F.struct(
             F.lit(name).alias("column_name"),
-            F.col(name).cast("string").alias("raw"),
-            rule(name).cast("string").alias("clean"),
+            raw.isNotNull().alias("is_given"),
+            (~clean.eqNullSafe(raw.try_cast(types[f"clean_{name}"]))).alias("is_changed"),
+            LOSS_TESTS.get(rules[name], _blanked)(raw, clean).alias("is_lost"),
         )
-        for name, rule in rules.items()
-    )
-    changed = F.expr("raw IS DISTINCT FROM clean")
-    lost = F.coalesce("clean", F.lit("")).isin("", INVALID_DATE, INVALID_PHONE)
+
     return (
-        rows.select(F.inline(F.array(*pairs)))
-        .where("raw IS NOT NULL")
+        cleaned.select(F.inline(F.array(*map(effect, rules))))
+        .where("is_given")
         .groupBy("column_name")
         .agg(
             F.count("*").alias("value_count"),
-            F.count_if(changed).alias("changed_count"),
-            F.count_if(changed & lost).alias("lost_count"),
+            F.expr("count_if(is_changed OR is_lost) AS changed_count"),
+            F.count_if("is_lost").alias("lost_count"),
         )
     )
 

@@ -84,6 +84,34 @@ def test_rule_effects_tell_changed_from_lost(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    ("quantity", "discount", "user_id", "product_id", "lost"),
+    [("4pcs", "4%", "USER00001", "PRODUCT00123", 0), ("four", "four pct", "user-1", "P00123", 1)],
+)
+def test_rule_audit_tells_a_ruined_export_from_a_sound_one(
+    spark, tmp_path, quantity, discount, user_id, product_id, lost
+):
+    data_dir = write_shop(
+        tmp_path,
+        line_item_prices=[{"quantity": quantity, "price": "1.5"}, {"quantity": "0"}],
+        campaign_data=[{"discount": discount}],
+        campaign_transactions=[{"availed": 1}],
+        order_data=[{"user_id": user_id}],
+        product_list=[{"product_id": product_id}],
+    )
+    assert_rows(
+        rules.cleaning_rule_audit(spark, data_dir).drop("export_name"),
+        [
+            ("quantity", 2, 1, lost),
+            ("discount", 1, 1, lost),
+            ("user_id", 1, 1, lost),
+            ("product_id", 1, 1, lost),
+            ("price", 1, 0, 0),
+            ("availed", 1, 0, 0),
+        ],
+    )
+
+
 def test_rule_audit_finds_the_unreadable_prices(spark, shop):
     audit = rules.cleaning_rule_audit(spark, shop)
     counts = {row[:2]: (row[2], row[4]) for row in tuples(audit)}
