@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.analytics.revenue import MONEY_TYPE, money_sum, priced_sales, with_revenue
 from starmart.operators.joins import lookup_join
-from starmart.sinks.files import write_parquet
+from starmart.sinks.files import clustered, write_parquet
 from starmart.storage import materialize, new_run_folder
 from starmart.warehouse import tables
 from starmart.warehouse.star import Star
@@ -53,7 +53,8 @@ def sales_wide_table(
         F.year("date_id").alias("sale_year"),
     )
     folder = output_dir or new_run_folder(spark, "sales_wide")
-    return write_parquet(wide, f"{folder}/sales_wide", apart_by=["sale_year"]).drop("sale_year")
+    by_year = clustered(wide, "sale_year")
+    return write_parquet(by_year, f"{folder}/sales_wide", apart_by=["sale_year"]).drop("sale_year")
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +127,18 @@ def campaign_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(records.select("order_id", "availed"), "order_id", "left")
     )
     is_availed = F.col("availed") & (F.col("campaign_id") != tables.CAMPAIGN_DIMENSION.placeholder)
-    totals = flagged.groupBy("campaign_id").agg(
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("user_id").alias("buyer_count"),
-        money_sum("revenue").alias("gross_revenue"),
-        F.count_distinct(F.when(is_availed, F.col("order_id"))).alias("availed_orders"),
-        money_sum(F.when(is_availed, F.col("revenue"))).alias("availed_revenue"),
+    # A row is counted once under its order and once under its buyer, which needs one shuffle.
+    members = flagged.withColumn("is_availed", is_availed).groupingSets(
+        [["campaign_id", "order_id", "is_availed"], ["campaign_id", "user_id"]],
+        *("campaign_id", "order_id", "is_availed", "user_id"),
+    )
+    revenue, is_order = F.col("revenue"), F.isnotnull("order_id")
+    totals = members.agg(F.sum(revenue).alias("revenue")).groupBy("campaign_id").agg(
+        F.count("order_id").alias("order_count"),
+        F.count("user_id").alias("buyer_count"),
+        money_sum(F.when(is_order, revenue)).alias("gross_revenue"),
+        F.count_if("is_availed").alias("availed_orders"),
+        money_sum(F.when(F.col("is_availed"), revenue)).alias("availed_revenue"),
     )
     campaigns = star.table(tables.CAMPAIGN_DIMENSION)
     discounts = campaigns.groupBy("campaign_id").agg(F.max("campaign_discount").alias("discount"))

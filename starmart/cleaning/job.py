@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.columns import Schema, as_ddl
 from starmart.session import run_together
 from starmart.sinks.files import write_csv, write_parquet
+from starmart.sinks.publication import Publication
 from starmart.sources.exports import MissingInputError, read_exports
-from starmart.storage import SharedPath, computed_first, new_run_folder
+from starmart.storage import SharedPath, new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -53,27 +54,26 @@ class CleaningJob:
         return self.tidy(*(exports[name] for name in self.inputs)).select(*self.schema)
 
     def store(self, exports: Mapping[str, DataFrame], folder: str) -> DataFrame:
-        """Replace the stored clean table and return it."""
-        rows, path = self.rows(exports), self._table_path(folder)
-        has_earlier_rows = SharedPath(rows.sparkSession, path).is_complete()
-        with computed_first(rows, has_earlier_rows) as ready:
-            stored = write_parquet(ready, path)
+        """Write the clean table alone, to a folder that no one reads yet, and return it."""
+        stored = write_parquet(self.rows(exports), self._table_path(folder))
         log.info("%s stored its table under %s", self.name, folder)
         return stored
 
     def publish(self, exports: Mapping[str, DataFrame], folder: str) -> DataFrame:
-        """Store the table, then write the department's files and the reports."""
-        stored = self.store(exports, folder)
+        """Replace the table, the department's files and the reports: all of them or none."""
         raw = [exports[name] for name in self.inputs]
-        reports = self.reports(stored, *raw) if self.reports else {}
-        writes = [
-            partial(write_parquet, report, f"{folder}/reports/{self.table}/{name}")
-            for name, report in reports.items()
-        ]
-        if self.hand_over:
-            writes.append(partial(self.hand_over, stored, f"{folder}/files/{self.table}"))
-        run_together(stored.sparkSession, writes)
-        return stored
+        spark = raw[0].sparkSession
+        with Publication(spark, folder, self.table).draft() as draft:
+            stored = self.store(exports, draft)
+            reports = self.reports(stored, *raw) if self.reports else {}
+            writes = [
+                partial(write_parquet, report, f"{draft}/reports/{self.table}/{name}")
+                for name, report in reports.items()
+            ]
+            if self.hand_over:
+                writes.append(partial(self.hand_over, stored, f"{draft}/files/{self.table}"))
+            run_together(spark, writes)
+        return spark.read.schema(stored.schema).parquet(self._table_path(folder))
 
     def run(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
         """Run the whole job on a folder of exports and return the stored table."""
@@ -82,6 +82,7 @@ class CleaningJob:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table that an earlier run stored. The remains of a failed run do not count."""
+        Publication(spark, folder, self.table).complete()
         path = self._table_path(folder)
         if not SharedPath(spark, path).is_complete():
             raise MissingInputError(f"clean table {self.table} is missing; run {self.name}: {path}")

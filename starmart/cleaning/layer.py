@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from starmart.cleaning import business, customer, enterprise, marketing, operations
 from starmart.cleaning.job import TABLES_FOLDER, CleaningJob
-from starmart.operators.skew import HotKeys, find_hot_keys
+from starmart.journal import Journal
+from starmart.operators.columns import label, union_shards
+from starmart.operators.skew import HotKeys, find_hot_join_keys
 from starmart.session import map_together
-from starmart.sources.exports import Exports
-from starmart.storage import SharedPath
+from starmart.sources.exports import RAW_TABLES, Exports, export_path
+from starmart.storage import SharedPath, fingerprint
 
 CLEAN_LAYER: dict[str, CleaningJob] = {
     job.table: job
@@ -32,33 +38,72 @@ CLEAN_LAYER: dict[str, CleaningJob] = {
 DEPARTMENTS = tuple(dict.fromkeys(job.department for job in CLEAN_LAYER.values()))
 
 
+def _first_delivery_of(key: str, tables: Sequence[DataFrame]) -> DataFrame:
+    """For each key, its rows in the first table that has any."""
+    stacked = union_shards(label(table, _delivery=number) for number, table in enumerate(tables))
+    earliest = F.rank().over(Window.partitionBy(key).orderBy("_delivery"))
+    return stacked.withColumn("_delivery", earliest).where("_delivery = 1").drop("_delivery")
+
+
+# How the tables of successive deliveries add up. Of any other table the latest counts alone.
+ACCUMULATED: dict[str, Callable[[Sequence[DataFrame]], DataFrame]] = {
+    "orders": union_shards,
+    "line_items": union_shards,
+    "order_links": union_shards,
+    "order_delays": lambda tables: union_shards(tables).distinct(),
+    "campaign_transactions": partial(_first_delivery_of, "order_id"),
+    "merchants": partial(_first_delivery_of, "merchant_id"),
+}
+
+
 class CleanLayer:
     """The clean tables behind a data folder.
 
-    If the folder is the output of a cleaning run or a warehouse build, they are read as stored.
-    If it holds raw exports, they are lazy plans over those.
+    If the folder is the output of a cleaning run, they are read as stored. If it is a warehouse,
+    they hold all its deliveries. If it holds raw exports, they are lazy plans over those.
+
+    Attributes:
+        folders: Where the stored tables lie, oldest first; none for raw exports.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self._is_stored = SharedPath(spark, f"{data_dir}/{TABLES_FOLDER}").exists()
+        root = SharedPath(spark, data_dir)
+        is_stored = (root / TABLES_FOLDER).exists()
+        self.folders = Journal(root).delivery_folders() or ([data_dir] if is_stored else [])
         self._exports = Exports(spark, data_dir)
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            job = CLEAN_LAYER[name]
-            self._tables[name] = (
-                job.read(self.spark, self.data_dir) if self._is_stored else job.rows(self._exports)
-            )
+            self._tables[name] = self._read(CLEAN_LAYER[name])
         return self._tables[name]
 
     def tables(self, *names: str) -> list[DataFrame]:
         return map_together(self.spark, self.table, names)
 
-    def hot_orders(self, name: str) -> HotKeys:
-        """The order ids that crowd a table, found without cleaning it: cleaning keeps the ids."""
-        export = CLEAN_LAYER[name].inputs[-1]
-        source = self.table(name) if self._is_stored else self._exports[export]
-        return find_hot_keys(source.where("order_id IS NOT NULL"), "order_id")
+    def hot_orders(self, *names: str) -> list[HotKeys]:
+        """How to cut up each table for their join on the order id.
+
+        Raw exports are counted as they are: cleaning keeps the ids and adds no rows.
+        """
+
+        def order_ids(name: str) -> DataFrame:
+            export = CLEAN_LAYER[name].inputs[-1]
+            source = self.table(name) if self.folders else self._exports[export]
+            return source.where("order_id IS NOT NULL")
+
+        return find_hot_join_keys(map_together(self.spark, order_ids, names), "order_id")
+
+    def fingerprint(self) -> str:
+        """A name for the files behind these tables, as they are now."""
+        stored = [f"{folder}/{TABLES_FOLDER}" for folder in self.folders]
+        return fingerprint(self.spark, stored or [export_path(self.data_dir, t) for t in RAW_TABLES])
+
+    def _read(self, job: CleaningJob) -> DataFrame:
+        if not self.folders:
+            return job.rows(self._exports)
+        if len(self.folders) == 1 or job.table not in ACCUMULATED:
+            return job.read(self.spark, self.folders[-1])
+        return ACCUMULATED[job.table]([job.read(self.spark, folder) for folder in self.folders])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.analytics.revenue import priced_sales
+from starmart.operators.joins import broadcast_if_small
 from starmart.operators.ordering import top_rows
 from starmart.storage import materialize
 from starmart.warehouse.star import Star
@@ -38,7 +39,7 @@ def recommend(sales: DataFrame, count: int) -> DataFrame:
     """
     purchases = materialize(sales.select("user_id", "product_id", "product_type").distinct())
     # Two rows per sellable product: at most 200,000.
-    shelves = F.broadcast(materialize(_shelves(purchases)))
+    shelves = broadcast_if_small(materialize(_shelves(purchases)), "product_type")
     visits = (
         purchases.drop("product_type")
         .join(shelves, "product_id")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import with_group_values
-from starmart.storage import materialize
+from starmart.storage import Scratch
 
 
 def link_sharers(rows: DataFrame, member: str, shared: Sequence[str]) -> DataFrame:
@@ -48,9 +48,12 @@ def _collapse_to_stars(links: DataFrame) -> DataFrame:
     downward = links.where("node <> parent").selectExpr(
         "greatest(node, parent) AS node", "least(node, parent) AS parent"
     )
-    current = materialize(downward.distinct())
+    scratch = Scratch(links.sparkSession)
+    current = scratch.store(downward.distinct())
     while not _are_stars(current):
-        current = materialize(_small_star(_large_star(current)))
+        previous, scratch = scratch, Scratch(links.sparkSession)
+        current = scratch.store(_small_star(_large_star(current)))
+        previous.close()
     return current
 
 

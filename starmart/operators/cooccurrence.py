@@ -21,7 +21,8 @@ def frequent_pairs(
     broadcast. Neither column may be null.
 
     The ``min_baskets - 1`` largest baskets cannot make a pair frequent on their own. They are
-    therefore never expanded; pairs found elsewhere are looked up in them afterwards.
+    therefore never expanded; pairs found elsewhere are looked up in them afterwards. Nor is an item
+    paired that is itself in too few baskets.
     """
     contents = F.sort_array(F.collect_set(item))
     baskets = materialize(rows.groupBy(basket).agg(contents.alias("items")))
@@ -31,12 +32,14 @@ def frequent_pairs(
         .select(basket, F.col(basket).alias("large_basket"))
     )
     marked = baskets.join(F.broadcast(largest), basket, "left")
-    items = (
+    items = materialize(
         marked.select(F.explode("items").alias("item"), "large_basket")
         .groupBy("item")
-        .agg(F.count("*"), F.collect_set("large_basket"))
+        .agg(F.count("*").alias("baskets"), F.collect_set("large_basket").alias("large_baskets"))
+        .where(F.col("baskets") >= min_baskets)
     )
-    pairs = _count_together(marked.where("large_basket IS NULL AND size(items) > 1"), tile)
+    others = marked.where("large_basket IS NULL AND size(items) > 1")
+    pairs = _count_together(others, items.select("item"), tile)
     for side in "ab":
         named = items.toDF(f"item_{side}", f"baskets_{side}", f"large_{side}")
         pairs = pairs.join(F.broadcast(named), f"item_{side}")
@@ -50,25 +53,31 @@ def frequent_pairs(
     ).where(F.col("together") >= min_baskets)
 
 
-def _count_together(baskets: DataFrame, tile: int) -> DataFrame:
-    """Cut each basket's triangle of pairs into tiles of bounded size and count tile by tile.
+def _count_together(baskets: DataFrame, frequent: DataFrame, tile: int) -> DataFrame:
+    """Count the pairs of ``frequent`` items, summing them as they are generated.
 
-    Tiles spread over all tasks, equal tiles are counted once, and pairs are summed as they are
-    generated, so only one partial count per distinct pair leaves a task.
+    Small baskets are expanded where they lie. The triangle of pairs of a large one is cut into
+    tiles of bounded size, which spread over all tasks; equal tiles are counted once.
     """
+    is_small = F.size("items") <= tile
+    in_place = baskets.where(is_small).selectExpr("items AS lows", "items AS highs", "1L AS copies")
     tiles = (
-        baskets.selectExpr("items", f"explode(sequence(1, size(items), {tile})) AS low")
+        baskets.where(~is_small)
+        .selectExpr("items", f"explode(sequence(1, size(items), {tile})) AS low")
         .selectExpr("*", f"explode(sequence(low, size(items), {tile})) AS high")
         .selectExpr(f"slice(items, low, {tile}) AS lows", f"slice(items, high, {tile}) AS highs")
         .groupBy("lows", "highs")
         .agg(F.count("*").alias("copies"))
     )
     # Few bytes turn into many pairs here, so the tasks must not be coalesced by size.
+    dealt = tiles.repartition(shuffle_width(baskets.sparkSession), F.xxhash64("lows", "highs"))
     return (
-        tiles.repartition(shuffle_width(baskets.sparkSession), F.xxhash64("lows", "highs"))
+        in_place.union(dealt)
         .select(F.explode("lows").alias("item_a"), "highs", "copies")
+        .join(F.broadcast(frequent.toDF("item_a")), "item_a", "left_semi")
         .select("item_a", F.explode("highs").alias("item_b"), "copies")
         .where("item_a < item_b")
+        .join(F.broadcast(frequent.toDF("item_b")), "item_b", "left_semi")
         .groupBy("item_a", "item_b")
         .agg(F.sum("copies").alias("together"))
     )

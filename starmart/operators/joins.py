@@ -3,7 +3,7 @@
 Adaptive execution alone is not enough. It judges skew by compressed size, which hides a flood of
 similar rows, and it cannot split a full outer join or a join that reuses an earlier shuffle.
 
-No join here forces a broadcast: Spark broadcasts a side that it measures as small.
+No join here forces a side to be broadcast: Spark does that if it measures it as small.
 """
 
 from __future__ import annotations
@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 
 from starmart.operators.columns import union_shards
 from starmart.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
-from starmart.session import is_broadcast_size
+from starmart.session import is_broadcast_size, shuffle_width
 
-# The salts that a group uses are tracked in the bits of one long.
-GROUP_SALTS = 64
+# A group is cut into as many pieces as a shuffle has partitions, and at least into this many,
+# which fit the bits of one long.
+MIN_GROUP_SALTS = 64
+
+COPIES_PER_RUN = 10_000
+MAX_BROADCAST_TEXT_BYTES = 32 << 20
 
 
 def equi_join(
@@ -69,6 +73,10 @@ def salted_join(
     if hot_right and how == "inner":
         right, left = _salt(right, left, hot_right, "_other_salt")
         salts.append("_other_salt")
+    if salts:
+        # Few bytes may make very many rows here, so the tasks must not be coalesced by size.
+        width = shuffle_width(left.sparkSession)
+        left, right = (side.repartition(width, *on, *salts) for side in (left, right))
     return equi_join(left, right, [*on, *salts], how, null_safe).drop(*salts)
 
 
@@ -99,13 +107,34 @@ def with_group_values(
     the salts it uses, so small groups cost nothing extra. Null keys form a group. Groups that fail
     ``having`` are left out, or get nulls if ``how`` is ``left``.
     """
-    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {GROUP_SALTS})"))
-    groups = salted.groupBy(*keys).agg(*values, F.expr("bit_or(shiftleft(1L, _salt)) AS _used"))
-    used_salts = f"filter(sequence(0, {GROUP_SALTS - 1}), salt -> bit_get(_used, salt) = 1)"
-    copies = groups.where(having).selectExpr("* EXCEPT (_used)", f"explode({used_salts}) AS _salt")
+    salts = max(MIN_GROUP_SALTS, shuffle_width(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({spread_by}), {salts})"))
+    if salts == MIN_GROUP_SALTS:
+        used = "bit_or(shiftleft(1L, _salt))"
+        listed = f"filter(sequence(0, {salts - 1}), salt -> bit_get(_used, salt) = 1)"
+    else:
+        used, listed = "collect_set(_salt)", "_used"
+    groups = salted.groupBy(*keys).agg(*values, F.expr(used).alias("_used"))
+    copies = groups.where(having).selectExpr("* EXCEPT (_used)", f"explode({listed}) AS _salt")
     return equi_join(salted, copies, ["_salt"], how, null_safe=keys).drop("_salt")
 
 
+def expand_copies(rows: DataFrame) -> DataFrame:
+    """Repeat each row as often as its column ``copies`` says, a large number in many tasks."""
+    columns = [name for name in rows.columns if name != "copies"]
+    runs = rows.withColumn("_done", F.expr(f"explode(sequence(0, copies - 1, {COPIES_PER_RUN}))"))
+    dealt = runs.repartition(shuffle_width(rows.sparkSession), *runs.columns)
+    run = F.expr(f"explode(sequence(1, least(copies - _done, {COPIES_PER_RUN})))")
+    return dealt.withColumn("_copy", run).select(*columns)
+
+
+def broadcast_if_small(rows: DataFrame, *text_columns: str) -> DataFrame:
+    """Mark a table of boundedly many rows for broadcast, if its texts are not too long for that."""
+    lengths = (F.sum(F.octet_length(name)) for name in text_columns)
+    size = sum(total or 0 for total in rows.agg(*lengths).first()) if text_columns else 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_TEXT_BYTES else rows
+
+
 def zip_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Pair the records that stand at the same ``row_no`` of the same ``file_no``.
 
@@ -118,10 +147,11 @@ def zip_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame
 def _salt(
     crowded: DataFrame, partners: DataFrame, hot: HotKeys, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    # The source partition also parts wholly equal rows, and unlike a random number it is the same
-    # when a lost task runs again.
-    pieces = hot.pieces()
+    # Content parts the rows within a source partition, and the partition parts wholly equal rows.
+    # Unlike a random number, both are the same when a lost task runs again.
+    own = F.pmod(F.xxhash64(F.spark_partition_id(), *crowded.columns), name)
+    every = F.explode(F.sequence(F.lit(0), F.col(name) - 1))
     return (
-        crowded.withColumn(name, F.spark_partition_id() % pieces),
-        partners.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
+        hot.with_pieces(crowded, name).withColumn(name, own),
+        hot.with_pieces(partners, name).withColumn(name, every),
     )

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmart.session import is_broadcast_size, shuffle_width
+from starmart.operators.columns import union_shards
+from starmart.session import shuffle_width
 
 # A sketch that tracks this many values has every count right to 0.1% of all rows.
 TRACKED_VALUES = 3_000
 SKETCH_MERGE_TASKS = 64
 
-# Below either of these a key is not worth splitting.
-MIN_HOT_SHARE = 0.002
-MIN_HOT_ROWS = 5_000
+# A join's output is planned in this many pieces per task. Keys with fewer rows are never cut.
 PIECES_PER_PARTITION = 4
+MIN_HOT_ROWS = 5_000
 
 
 @dataclass(frozen=True)
@@ -36,35 +37,60 @@ class HotKeys:
         return bool(self.pieces_by_hash)
 
     def __or__(self, other: HotKeys) -> HotKeys:
-        both = {**self.pieces_by_hash, **other.pieces_by_hash}
-        return HotKeys(self.columns or other.columns, both)
+        """The hot keys by either account of one table."""
+        return self._combine(other, max)
+
+    def __mul__(self, other: HotKeys) -> HotKeys:
+        """The hot keys of the join of two tables."""
+        return self._combine(other, math.prod)
 
-    def pieces(self) -> Column:
-        """The number of pieces for a row's key; 1 unless it is hot."""
-        entries = ", ".join(f"{key}L, {count}" for key, count in self.pieces_by_hash.items())
-        found = F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*self.columns))
-        return F.coalesce(found, F.lit(1))
+    def with_pieces(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of pieces for each row's key; 1 unless it is hot."""
+        listed = pa.table({"_hot": [*self.pieces_by_hash], name: [*self.pieces_by_hash.values()]})
+        hot = F.broadcast(rows.sparkSession.createDataFrame(listed))
+        joined = rows.join(hot, F.xxhash64(*self.columns) == F.col("_hot"), "left")
+        return joined.drop("_hot").fillna({name: 1})
+
+    def _combine(self, other: HotKeys, merge: Callable[[list[int]], int]) -> HotKeys:
+        both = self.pieces_by_hash, other.pieces_by_hash
+        merged = {key: merge([side.get(key, 1) for side in both]) for key in {*both[0], *both[1]}}
+        return HotKeys(self.columns or other.columns, merged)
 
 
 NO_HOT_KEYS = HotKeys()
 
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """Scan the key columns now and return the hot keys, of which there are at most 500.
+    """Scan the key columns now and return the keys with more rows than a task's piece."""
+    return find_hot_join_keys([rows], *columns)[0]
+
+
+def find_hot_join_keys(tables: Sequence[DataFrame], *columns: str) -> list[HotKeys]:
+    """Count the keys of tables that are to be joined, and say how to cut up each table.
 
-    A table that the session would send whole to every executor is too small to be worth a scan.
+    A key is hot by what it makes, the product of its counts, even if no count is large. Its pieces
+    form a grid with one side per table, and a table with more rows of it gets the longer side.
+    Every hot key fills a piece, so there are at most `PIECES_PER_PARTITION` per shuffle partition.
     """
-    if is_broadcast_size(rows):
-        return NO_HOT_KEYS
-    pieces_in_all = PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
-    frequent = frequent_values(rows, F.xxhash64(*columns), max(MIN_HOT_SHARE, 1 / pieces_in_all))
-    return HotKeys(
-        columns,
-        {
-            key.value: math.ceil(pieces_in_all * key.estimated_rows / key.total_rows)
-            for key in frequent.where(F.col("estimated_rows") >= MIN_HOT_ROWS).collect()
-        },
+    pieces_in_all = PIECES_PER_PARTITION * shuffle_width(tables[0].sparkSession)
+    sides = [f"side_{number}" for number in range(len(tables))]
+    keys = union_shards(
+        table.select(F.xxhash64(*columns).alias("key"), F.lit(True).alias(side))
+        for side, table in zip(sides, tables, strict=True)
     )
+    counts = keys.groupBy("key").agg(*(F.expr(f"greatest(count({s}), 1D) AS {s}") for s in sides))
+    total = Observation()
+    made = counts.withColumn("made", F.expr(" * ".join(sides)))
+    heavy = made.observe(total, F.sum("made").alias("made")).where(F.col("made") >= MIN_HOT_ROWS)
+
+    pieces_by_side: dict[str, dict[int, int]] = {side: {} for side in sides}
+    for key in heavy.orderBy(F.desc("made")).limit(pieces_in_all).collect():
+        pieces = pieces_in_all * key.made / total.get["made"]
+        for side in sides:
+            along = math.ceil(pieces ** math.log(key[side], key.made))
+            if along > 1:
+                pieces_by_side[side][key.key] = along
+    return [HotKeys(columns, pieces) for pieces in pieces_by_side.values()]
 
 
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:

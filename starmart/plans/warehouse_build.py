@@ -7,34 +7,35 @@ import logging
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.cleaning.job import CleaningJob
-from starmart.cleaning.layer import CLEAN_LAYER
+from starmart.cleaning.layer import CLEAN_LAYER, CleanLayer
+from starmart.cleaning.operations import ORDERS
+from starmart.journal import DELIVERIES, LoadRecord
 from starmart.operators.columns import label, union_shards
-from starmart.quality.constraints import check_primary_keys, check_required_columns
-from starmart.session import map_together
+from starmart.quality.constraints import check_primary_keys, journalled_required_columns
+from starmart.session import map_together, run_together
 from starmart.sinks.files import write_parquet
 from starmart.sources.exports import read_exports
-from starmart.storage import SharedPath
+from starmart.warehouse.dimensions import date_dimension
 from starmart.warehouse.loads import load_table, open_warehouse
 from starmart.warehouse.star import DEFAULT_RUN_DATE, Star
 from starmart.warehouse.store import Warehouse
-from starmart.warehouse.tables import DIMENSIONS, SALE_FACT, STAR, Table
+from starmart.warehouse.tables import DATE_DIMENSION, DIMENSIONS, SALE_FACT, STAR, Table
 
 log = logging.getLogger(__name__)
 
-# The checks that end every build, by the name of their report.
-CHECKS = {"primary_keys": check_primary_keys, "required_columns": check_required_columns}
-
 
 class BuildRun:
-    """One attempt at the build of a run date.
+    """One attempt at loading the delivery of a run date.
 
-    The date names the build. Every finished step is recorded in the warehouse's journal under it,
-    so another attempt with the same date does only what is left, and a new date is a new delivery.
+    The date names the delivery. Every finished step is recorded in the warehouse's journal under
+    it, so another attempt with the same date does only what is left. The exports' file names, sizes
+    and times are recorded too, and an attempt with other files is refused.
     """
 
     def __init__(self, warehouse: Warehouse, data_dir: str, run_date: date):
@@ -43,20 +44,25 @@ class BuildRun:
         self._spark = warehouse.spark
         self._warehouse = warehouse
         self._run_date = run_date
-        self.load_id = run_date.isoformat()
-        self._journal = warehouse.folder / f"journal/builds/{self.load_id}"
-        self.run_no = self._sign_in(SharedPath(self._spark, data_dir).uri)
+        names = chain([f"{run_date}"], (f"{run_date}_{number}" for number in count(2)))
+        self.load_id = next(name for name in names if not warehouse.journal.is_taken_back(name))
+        self._steps = warehouse.journal.folder / f"builds/{self.load_id}"
+        self._clean_dir = warehouse.journal.delivery_folder(self.load_id)
+        self.run_no = self._sign_in(data_dir)
 
     def finish(self) -> None:
         """Do all the steps that are left."""
         self.store_clean_layer()
         self.load(*DIMENSIONS)
         self.load(SALE_FACT)
+        journal = self._warehouse.journal
+        if not journal.has_entry(DELIVERIES, self.load_id):
+            journal.enter(LoadRecord(DELIVERIES, self.load_id, self.run_no))
         self._once("violations", self._report_violations)
 
     def store_clean_layer(self) -> None:
         def store(job: CleaningJob) -> None:
-            self._once(job.name, partial(job.store, self._exports, self._warehouse.folder.uri))
+            self._once(job.name, partial(job.store, self._exports, self._clean_dir))
 
         map_together(self._spark, store, CLEAN_LAYER.values())
 
@@ -64,34 +70,44 @@ class BuildRun:
         def load_one(table: Table) -> None:
             if self._warehouse.is_loaded(table, self.load_id):
                 log.info("%s is already loaded for %s", table.name, self.load_id)
+                self._warehouse.ensure_table(table)
             else:
                 load_table(self._warehouse, table, self.rows(table), self.load_id, self.run_no)
 
         map_together(self._spark, load_one, tables)
 
     def rows(self, table: Table) -> DataFrame:
-        """What this build loads into a table, from the stored clean layer."""
-        return Star(self._spark, self._warehouse.folder.uri, self._run_date).rows_to_load(table)
-
-    def _sign_in(self, source: str) -> int:
+        """What this build loads into a table, from the stored clean layer of its delivery."""
+        if table is not DATE_DIMENSION:
+            return Star(self._spark, self._clean_dir).rows_to_load(table)
+        folders = [*self._warehouse.journal.delivery_folders(), self._clean_dir]
+        orders_so_far = union_shards(ORDERS.read(self._spark, folder) for folder in folders)
+        return date_dimension(orders_so_far, self._run_date)
+
+    def _sign_in(self, data_dir: str) -> int:
         """Record this attempt and return its number."""
-        runs = self._journal / "runs"
+        source = {"data_dir": str(data_dir), "files": CleanLayer(self._spark, data_dir).fingerprint()}
+        runs = self._steps / "runs"
         earlier = runs.names()
-        if earlier and json.loads((runs / earlier[0]).read_text())["data_dir"] != source:
-            raise ValueError(f"the build of {self.load_id} read other exports; give a new run date")
-        (runs / f"{len(earlier) + 1}.json").create_text(json.dumps({"data_dir": source}))
+        if earlier and json.loads((runs / earlier[0]).read_text())["files"] != source["files"]:
+            raise ValueError(
+                f"the build of {self.load_id} read other exports; give a new run date to add these,"
+                " or take that load back to replace it"
+            )
+        (runs / f"{len(earlier) + 1}.json").create_text(json.dumps(source))
         return len(earlier) + 1
 
     def _report_violations(self) -> None:
         folder = self._warehouse.folder.uri
-
-        def report(name: str) -> None:
-            write_parquet(CHECKS[name](self._spark, folder), f"{folder}/reports/violations/{name}")
-
-        map_together(self._spark, report, CHECKS)
+        reports = {
+            "primary_keys": check_primary_keys(self._spark, folder),
+            "required_columns": journalled_required_columns(self._warehouse),
+        }
+        paths = {name: f"{folder}/reports/violations/{name}" for name in reports}
+        run_together(self._spark, [partial(write_parquet, reports[n], paths[n]) for n in reports])
 
     def _once(self, step: str, action: Callable[[], object]) -> None:
-        mark = self._journal / f"steps/{step}.json"
+        mark = self._steps / f"steps/{step}.json"
         if not mark.exists():
             action()
             mark.create_text(json.dumps({"run_no": self.run_no}))
@@ -106,7 +122,8 @@ def build_warehouse(
     """Clean all exports, load the dimensions and then the fact, and measure what is stored.
 
     Rows that break a key or lack a required value are loaded all the same and listed under
-    ``reports/violations``. After a failure, call it again with the same run date.
+    ``reports/violations``. After a failure, call it again with the same run date. A new run date
+    is a new delivery: its orders, sales and new merchants and days are added to those stored.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     BuildRun(warehouse, data_dir, run_date).finish()
@@ -126,7 +143,7 @@ def resume_warehouse_build(
 ) -> DataFrame:
     """Rehearse recovery in a new warehouse, and return each table's size and finishing run.
 
-    The first run stops at the worst moment: the fact's rows are in the table, but the journal
+    The first run stops at the worst moment: the fact's rows are written, but the journal
     does not know. The second run must finish the build and the third must find nothing to do.
     """
     warehouse = open_warehouse(spark, None)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from starmart.operators.profiling import null_counts
 from starmart.session import map_together
 from starmart.warehouse import tables
 from starmart.warehouse.star import Star
+from starmart.warehouse.store import Warehouse
 from starmart.warehouse.tables import DIMENSIONS, PLACEHOLDERS, STAR, Table
 
 # The dimensions whose values come straight from exports; the others hold only what we computed.
@@ -46,6 +48,18 @@ def required_column_nulls(table: Table, rows: DataFrame) -> DataFrame:
     return label(counts, table_name=table.name)
 
 
+def journalled_required_columns(warehouse: Warehouse) -> DataFrame:
+    """`required_column_nulls` of the whole star from its loads' audits, without reading a row."""
+    rows = []
+    for table in STAR:
+        loads = warehouse.journal.current(table.name)
+        for name in (field.name for field in table.fields if field.required):
+            nulls = sum(load.null_counts[name] for load in loads)
+            named = {"table_name": table.name, "column_name": name}
+            rows.append({**named, "null_count": nulls, "passed": not nulls})
+    return warehouse.spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)
+
+
 def domain_violations(table: Table, rows: DataFrame) -> DataFrame:
     """One row for each value, not yet cast, that is too long or would be lost by its cast."""
     findings = []

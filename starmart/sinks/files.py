@@ -31,7 +31,7 @@ def write_csv(rows: DataFrame, path: str, apart_by: Sequence[str] = ()) -> None:
     _replacing_writer(rows, apart_by).options(**_LOSSLESS_CSV).csv(path)
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_written_csv(spark: SparkSession, path: str | list[str], schema: Schema) -> DataFrame:
     """Read the output of `write_csv` with every value as it was.
 
     A header that differs from the schema, or a value of the wrong type, fails the job.

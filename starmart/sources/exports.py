@@ -74,8 +74,18 @@ EXPORT_SCHEMAS: dict[str, Schema] = {
         "received_at": "timestamp_ntz",
         "file_bytes": "binary",
     },
+    "department_files": {
+        "file_id": "bigint",
+        **text_columns("file_name", "export_name"),
+        "file_no": "bigint",
+        "received_at": "timestamp_ntz",
+        "file_bytes": "binary",
+    },
 }
 
+# The eleven tables of records that a warehouse is built from; the other two hold whole files.
+RAW_TABLES = tuple(name for name, schema in EXPORT_SCHEMAS.items() if "file_bytes" not in schema)
+
 
 class MissingInputError(Exception):
     """A table or column that a job reads is not there."""

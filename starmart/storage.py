@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,17 @@ class SharedPath:
         """Bytes stored at or under this path."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def version(self) -> str:
+        """A file's size and time of change, as one name."""
+        status = self._system.getFileStatus(self._path)
+        return f"{status.getLen()}-{status.getModificationTime()}"
+
+    def move_to(self, target: SharedPath) -> None:
+        """Rename this file or folder to a path that is not taken."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(target.uri)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -70,8 +82,7 @@ class SharedPath:
                 stream.write(content[start : start + WRITE_CHUNK_BYTES])
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft._path, self._path):
-            raise FileExistsError(self.uri)
+        draft.move_to(self)
 
 
 class Scratch:
@@ -89,6 +100,9 @@ class Scratch:
         return self
 
     def __exit__(self, *failure: object) -> None:
+        self.close()
+
+    def close(self) -> None:
         self._folder._system.cancelDeleteOnExit(self._folder._path)
         self._folder._system.delete(self._folder._path, True)
 
@@ -146,13 +160,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def computed_first(rows: DataFrame, needed: bool = True) -> Iterator[DataFrame]:
-    """Finish computing rows before the block uses them, if ``needed``.
-
-    An overwrite starts by emptying its target. This way bad input fails before that happens.
-    """
-    if not needed:
-        yield rows
-        return
-    with Scratch(rows.sparkSession) as scratch:
-        yield scratch.store(rows)
+def new_folder(parent: SharedPath) -> Iterator[SharedPath]:
+    """Make a folder with an unused name, and remove it again if the block fails."""
+    folder = parent / uuid.uuid4().hex
+    folder.create_folder()
+    try:
+        yield folder
+    except BaseException:
+        folder._system.delete(folder._path, True)
+        raise
+
+
+def file_versions(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of each file under the paths, unopened."""
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) -> str:
+    """A name that changes when a file under the paths comes, goes or changes, or a setting does."""
+    versions = file_versions(spark, paths)
+    summary = versions.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(38)))").first()
+    return hashlib.sha256(repr((*summary, *settings)).encode()).hexdigest()[:24]

@@ -1,28 +1,45 @@
-"""Pairing the product and price halves of order lines as two streams deliver them."""
+"""Pairing the product and price halves of order lines as two streams deliver them.
+
+A position has one half on each side, so a half that has met its partner is never needed again. The
+only state is therefore the table of halves that still wait; a streaming join would keep them all.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.cleaning.operations import LINE_ITEMS, LINE_VALUES, paired_lines
+from starmart.operators.columns import label, union_shards
+from starmart.operators.joins import equi_join, zip_join
 from starmart.session import run_together
-from starmart.storage import new_run_folder
+from starmart.sinks.files import write_parquet
+from starmart.sources.exports import EXPORT_SCHEMAS
+from starmart.storage import Scratch, new_run_folder
 from starmart.streaming.running import (
-    appending,
     catch_up,
-    drop_repeats,
     read_appended,
+    resumable,
     stream_export,
+    write_batch,
 )
 
+LINE_SCHEMA = {"file_no": "bigint", **LINE_VALUES}
+_HALF_SCHEMA = {
+    "export": "string",
+    **{name: kind for export in LINE_ITEMS.inputs for name, kind in EXPORT_SCHEMAS[export].items()},
+}
+
 
 def line_items_writer(products: DataFrame, prices: DataFrame, folder: str) -> DataStreamWriter:
     """Append each file's distinct clean lines to ``<folder>/line_items``."""
-    lines = paired_lines(products, prices).drop("row_no")
-    return appending(drop_repeats(lines), folder, "line_items")
+    named = zip(LINE_ITEMS.inputs, (products, prices), strict=True)
+    halves = union_shards(label(rows, export=export) for export, rows in named)
+    pair = partial(_pair_batch, products.sparkSession, folder)
+    return resumable(halves, folder, "line_items").foreachBatch(pair)
 
 
 def stream_line_items(
@@ -34,4 +51,35 @@ def stream_line_items(
         spark, [partial(stream_export, spark, data_dir, name, folder) for name in LINE_ITEMS.inputs]
     )
     catch_up(spark, line_items_writer(products, prices, folder), data_dir, *LINE_ITEMS.inputs)
-    return read_appended(spark, folder, "line_items", {"file_no": "bigint", **LINE_VALUES})
+    return read_appended(spark, folder, "line_items", LINE_SCHEMA)
+
+
+def waiting_table(batch_id: int) -> str:
+    """Where the halves lie that wait after a batch.
+
+    Only the latest batch is ever repeated, so two tables can take turns.
+    """
+    return f"waiting_halves/{'odd' if batch_id % 2 else 'even'}"
+
+
+def _pair_batch(spark: SparkSession, folder: str, batch: DataFrame, batch_id: int) -> None:
+    with Scratch(spark) as scratch:
+        arrived = scratch.store(batch)
+        waiting = read_appended(spark, folder, waiting_table(batch_id - 1), _HALF_SCHEMA)
+        sides = [arrived.unionByName(waiting).where(F.col("export") == e) for e in LINE_ITEMS.inputs]
+        unpaired = union_shards(zip_join(*pair, "left_anti") for pair in (sides, sides[::-1]))
+        halves = (side.select(*EXPORT_SCHEMAS[e]) for side, e in zip(sides, LINE_ITEMS.inputs))
+        lines = paired_lines(*halves).drop("row_no").distinct()
+
+        # Repeats collapse within a file only, so the scan can skip the lines of all other files.
+        in_files = F.col("file_no").between(*arrived.agg(F.min("file_no"), F.max("file_no")).first())
+        stored = read_appended(spark, folder, "line_items", {**LINE_SCHEMA, "batch_id": "bigint"})
+        earlier = stored.where(in_files & (F.col("batch_id") < batch_id))
+        new = equi_join(lines, earlier, ["file_no"], "left_anti", null_safe=list(LINE_VALUES))
+        run_together(
+            spark,
+            [
+                partial(write_batch, new, folder, "line_items", batch_id),
+                partial(write_parquet, unpaired, f"{folder}/{waiting_table(batch_id)}"),
+            ],
+        )

@@ -14,7 +14,7 @@ from starmart.operators.columns import Schema, as_ddl, conform
 from starmart.session import using_settings
 from starmart.sinks.files import write_parquet
 from starmart.sources.exports import EXPORT_SCHEMAS, export_path, read_export
-from starmart.storage import SharedPath
+from starmart.storage import Scratch, SharedPath, file_versions
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,18 +34,18 @@ INPUT_BYTES_PER_STATE_PARTITION = 256 * 2**20
 def stream_export(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
     """An export table as a stream of several batches.
 
-    A folder of files is followed as it grows. A single file is first cut into pieces under
-    ``<folder>/inbox``, because a stream takes whole files.
+    A folder of files is followed as it grows, and refused if a file in it is rewritten. A stream
+    takes whole files, so of a single file the rows not yet seen are copied to ``<folder>/inbox``.
     """
     rows = read_export(spark, data_dir, name)
     source = SharedPath(spark, export_path(data_dir, name))
     if source.is_folder():
+        _refuse_rewritten_files(source, SharedPath(spark, f"{folder}/files_seen/{name}"))
         schema = spark.read.parquet(source.uri).schema
     else:
-        schema, source = rows.schema, SharedPath(spark, f"{folder}/inbox/{name}")
-        if not source.is_complete():
-            piece = F.pmod(F.xxhash64(*rows.columns), BACKLOG_BATCHES)
-            write_parquet(rows.withColumn("piece", piece), source.uri, apart_by=["piece"])
+        inbox = SharedPath(spark, f"{folder}/inbox/{name}")
+        _add_unseen_rows(rows, source.version(), inbox)
+        schema, source = rows.schema, inbox
     files = spark.read.schema(schema).parquet(source.uri).inputFiles()
     per_batch = min(math.ceil(len(files) / BACKLOG_BATCHES) or 1, MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
@@ -107,3 +107,29 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, data_dir: str, *expo
         spark.sparkContext.defaultParallelism, math.ceil(size / INPUT_BYTES_PER_STATE_PARTITION)
     )
     start_stream(spark, writer.trigger(availableNow=True), partitions).awaitTermination()
+
+
+def _add_unseen_rows(rows: DataFrame, version: str, inbox: SharedPath) -> None:
+    """Add, in a few pieces, what this version of a file has beyond the inbox. Safe to repeat."""
+    mark = inbox / f"_versions/{version}"
+    if mark.exists():
+        return
+    with Scratch(inbox.spark) as scratch:
+        if inbox.names():
+            seen = inbox.spark.read.schema(rows.schema).parquet(inbox.uri).select(*rows.columns)
+            rows = scratch.store(rows.exceptAll(seen))
+        piece = F.pmod(F.xxhash64(*rows.columns), BACKLOG_BATCHES)
+        rows.withColumn("piece", piece).write.partitionBy("piece").parquet(inbox.uri, "append")
+    mark.create_text("")
+
+
+def _refuse_rewritten_files(source: SharedPath, log: SharedPath) -> None:
+    """A stream never reads a path twice, so it would miss the new content without a word."""
+    present = file_versions(source.spark, [source.uri])
+    if log.exists():
+        seen = source.spark.read.schema(present.schema).parquet(log.uri)
+        present = present.subtract(seen)
+        rewritten = present.join(seen, "path", "left_semi").first()
+        if rewritten:
+            raise ValueError(f"{rewritten.path} has changed; deliver new rows in a new file")
+    present.write.parquet(log.uri, "append")

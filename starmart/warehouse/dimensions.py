@@ -17,6 +17,7 @@ from starmart.functions.calendar import HOLIDAYS, calendar_attributes, tag_holid
 from starmart.operators.columns import prefix_columns, union_shards
 from starmart.operators.joins import salted_join
 from starmart.operators.skew import NO_HOT_KEYS, HotKeys
+from starmart.sources.exports import FILE_POSITION
 
 CALENDAR_HORIZON = timedelta(days=1825)
 
@@ -62,7 +63,11 @@ def join_user_sources(*sources: DataFrame) -> DataFrame:
 
 
 def order_dimension(
-    orders: DataFrame, transactions: DataFrame, delays: DataFrame, hot_orders: HotKeys = NO_HOT_KEYS
+    orders: DataFrame,
+    transactions: DataFrame,
+    delays: DataFrame,
+    hot_orders: HotKeys = NO_HOT_KEYS,
+    hot_delays: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """Orders with their use of a discount and their delay.
 
@@ -71,14 +76,14 @@ def order_dimension(
     """
     described_by = ["estimated_arrival_in_days", "transaction_date"]
     with_campaigns = salted_join(
-        orders.select("order_id", *described_by),
+        orders.select("order_id", *described_by, *FILE_POSITION),
         transactions.select("order_id", *described_by, "availed"),
         on=["order_id"],
         how="full",
         hot_left=hot_orders,
         null_safe=described_by,
     )
-    rows = salted_join(with_campaigns, delays, ["order_id"], "full", hot_orders).select(
+    rows = salted_join(with_campaigns, delays, ["order_id"], "full", hot_orders, hot_delays).select(
         "order_id",
         "estimated_arrival_in_days",
         F.coalesce("availed", F.lit(False)).alias("is_discount_availed"),

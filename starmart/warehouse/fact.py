@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,56 +12,64 @@ from pyspark.sql import functions as F
 from starmart.cleaning.layer import CleanLayer
 from starmart.functions.identifiers import PRODUCT_ID_PATTERN
 from starmart.functions.text import matches
-from starmart.operators.joins import lookup_join, salted_join
+from starmart.operators.joins import broadcast_if_small, lookup_join, salted_join
 from starmart.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
 from starmart.session import run_together
 from starmart.storage import Scratch, materialize
 from starmart.warehouse.tables import PLACEHOLDERS, SALE_FACT
 
+# A hash of where and when an order row arrived, which tells an order's rows apart.
+ORDER_ROW = "order_row"
+
+_MULTIPLYING_TABLES = ("line_items", "orders", "order_links")
+
 
 @dataclass(frozen=True)
 class OrderRows:
-    """Rows with an ``order_id``, and the orders that have very many of them."""
+    """Rows with an ``order_id``, and the orders to cut up when these rows are joined.
+
+    Attributes:
+        hot_orders: For lines that await their orders, how to cut up those order rows in turn.
+    """
 
     rows: DataFrame
     hot: HotKeys
-
-    @classmethod
-    def of_stored(cls, rows: DataFrame) -> OrderRows:
-        return cls(rows, find_hot_keys(rows, "order_id"))
+    hot_orders: HotKeys = NO_HOT_KEYS
 
     def join(self, other: OrderRows, how: str) -> OrderRows:
         joined = salted_join(self.rows, other.rows, ["order_id"], how, self.hot, other.hot)
-        return OrderRows(joined, self.hot | other.hot)
+        return OrderRows(joined, self.hot * other.hot)
 
 
 def product_sale_fact(clean: CleanLayer) -> DataFrame:
     """One row per line of a listed product, row of its order, and counting link of that order.
 
-    All three joins are on the order id, so each input is shuffled once for them.
+    All three joins are on the order id, so each input is shuffled once for them, unless an order
+    makes so many rows that it has to be spread over several tasks.
     """
-    parts = (_orders, _links, _campaigns, _sold_lines)
-    orders, links, campaigns, lines = run_together(clean.spark, [partial(p, clean) for p in parts])
+    lines, orders, links, campaigns = _inputs(clean)
     return _as_fact(lines.join(orders.join(links, "left").join(campaigns, "left"), "inner"))
 
 
 def lines_awaiting_orders(clean: CleanLayer) -> OrderRows:
     """Store all of the fact that is known without the orders, to load those in batches."""
-    parts = (_sold_lines, _links, _campaigns)
-    lines, links, campaigns = run_together(clean.spark, [partial(p, clean) for p in parts])
+    lines, orders, links, campaigns = _inputs(clean)
     awaiting = lines.join(links, "left").join(campaigns, "left")
     if awaiting.hot:
         # A hot order would fill one bucket, and salting it needs a shuffle anyway.
-        return OrderRows(materialize(awaiting.rows), awaiting.hot)
-    return OrderRows(Scratch(clean.spark).store_bucketed(awaiting.rows, "order_id"), NO_HOT_KEYS)
+        return OrderRows(materialize(awaiting.rows), awaiting.hot, orders.hot)
+    bucketed = Scratch(clean.spark).store_bucketed(awaiting.rows.drop("_line"), "order_id")
+    return OrderRows(bucketed, NO_HOT_KEYS, orders.hot)
 
 
-def sales_of(orders: DataFrame, awaiting: OrderRows) -> DataFrame:
+def sales_of(orders: DataFrame, awaiting: OrderRows, keep: Sequence[str] = ()) -> DataFrame:
     """The fact rows of a stored batch of clean orders, given the `lines_awaiting_orders`.
 
     The batch is broadcast or shuffled to the lines' buckets; the lines themselves stay in place.
+    ``keep`` may name `ORDER_ROW`.
     """
-    return _as_fact(awaiting.join(OrderRows.of_stored(_order_columns(orders)), "inner"))
+    hot = awaiting.hot_orders | find_hot_keys(orders, "order_id")
+    return _as_fact(awaiting.join(OrderRows(_order_columns(orders), hot), "inner"), keep)
 
 
 def counting_links(clean: CleanLayer) -> DataFrame:
@@ -76,41 +85,49 @@ def product_lookup(products: DataFrame, *columns: str) -> DataFrame:
     """Id and ``columns`` of the products that an order line can name, marked for broadcast.
 
     ``products`` has one row per id and a line's id is ``P`` and five digits, so the lookup has
-    at most 100,000 rows however large the input is.
+    at most 100,000 rows however large the input is. Text columns are measured first.
     """
     sellable = products.where(matches("product_id", PRODUCT_ID_PATTERN))
-    return F.broadcast(sellable.select("product_id", *columns))
+    texts = [name for name, kind in products.dtypes if name in columns and kind == "string"]
+    return broadcast_if_small(sellable.select("product_id", *columns), *texts)
 
 
-def _sold_lines(clean: CleanLayer) -> OrderRows:
-    lines, products = clean.tables("line_items", "products")
-    ordered = lines.selectExpr("product_id", "order_id", "quantity").where("order_id IS NOT NULL")
-    listed = ordered.join(product_lookup(products), "product_id", "left_semi")
-    return OrderRows(listed, clean.hot_orders("line_items"))
+def _inputs(clean: CleanLayer) -> list[OrderRows]:
+    """Lines, orders, links and campaign records. The rows of a hot order all differ in content."""
+    steps = [partial(step, clean) for step in (_sold_lines, _orders, counting_links, _campaigns)]
+    find_hot = partial(clean.hot_orders, *_MULTIPLYING_TABLES)
+    hot, lines, orders, links, campaigns = run_together(clean.spark, [find_hot, *steps])
+    if hot[-1]:
+        # Links have no position of their own. Storing their numbers makes these safe to retry.
+        links = materialize(links.withColumn("_link", F.monotonically_increasing_id()))
+    return list(map(OrderRows, (lines, orders, links, campaigns), (*hot, NO_HOT_KEYS)))
 
 
-def _orders(clean: CleanLayer) -> OrderRows:
-    return OrderRows(_order_columns(clean.table("orders")), clean.hot_orders("orders"))
+def _sold_lines(clean: CleanLayer) -> DataFrame:
+    lines, products = clean.tables("line_items", "products")
+    ordered = lines.where("order_id IS NOT NULL").selectExpr(
+        "product_id", "order_id", "quantity", "hash(file_no, row_no) AS _line"
+    )
+    return ordered.join(product_lookup(products), "product_id", "left_semi")
 
 
-def _links(clean: CleanLayer) -> OrderRows:
-    return OrderRows(counting_links(clean), clean.hot_orders("order_links"))
+def _orders(clean: CleanLayer) -> DataFrame:
+    return _order_columns(clean.table("orders"))
 
 
-def _campaigns(clean: CleanLayer) -> OrderRows:
-    records = clean.table("campaign_transactions")
-    one_per_order = records.selectExpr(
-        "order_id", "campaign_id", "transaction_date AS campaign_date"
-    )
-    return OrderRows(one_per_order, NO_HOT_KEYS)
+def _campaigns(clean: CleanLayer) -> DataFrame:
+    one_per_order = clean.table("campaign_transactions")
+    return one_per_order.selectExpr("order_id", "campaign_id", "transaction_date AS campaign_date")
 
 
 def _order_columns(orders: DataFrame) -> DataFrame:
-    return orders.selectExpr("order_id", "user_id", "transaction_date AS date_id")
+    arrival = [name for name in ("file_no", "row_no", "received_at") if name in orders.columns]
+    order_row = f"xxhash64({', '.join(arrival)}) AS {ORDER_ROW}"
+    return orders.selectExpr("order_id", "user_id", "transaction_date AS date_id", order_row)
 
 
-def _as_fact(sales: OrderRows) -> DataFrame:
+def _as_fact(sales: OrderRows, keep: Sequence[str] = ()) -> DataFrame:
     # A campaign record counts only for the order row of the same date.
     campaign = F.expr("if(campaign_date <=> date_id, campaign_id, NULL)")
     attributed = sales.rows.withColumn("campaign_id", campaign)
-    return attributed.fillna(PLACEHOLDERS).selectExpr(*SALE_FACT.schema)
+    return attributed.fillna(PLACEHOLDERS).selectExpr(*SALE_FACT.schema, *keep)

@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 
 from starmart.cleaning.layer import CleanLayer
 from starmart.cleaning.operations import ORDER_VALUES
-from starmart.functions.calendar import month_start
-from starmart.operators.columns import as_ddl
 from starmart.operators.ordering import assign_surrogate_key
 from starmart.session import run_together
-from starmart.sinks.files import clustered
 from starmart.sinks.keyed_table import KeyedTable
 from starmart.sources.exports import FILE_POSITION
-from starmart.storage import SharedPath, materialize, new_run_folder
-from starmart.warehouse.fact import OrderRows, lines_awaiting_orders, sales_of
+from starmart.storage import materialize, new_run_folder
+from starmart.warehouse.fact import ORDER_ROW, OrderRows, lines_awaiting_orders, sales_of
 from starmart.warehouse.loads import open_warehouse
+from starmart.warehouse.monthly_fact import MonthlyFact
 from starmart.warehouse.star import Star
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.tables import NUMBERED_SALE_FACT, SALE_FACT
@@ -77,52 +75,33 @@ def append_fact_increment(
     return warehouse.read(NUMBERED_SALE_FACT)
 
 
-def store_months(sales: DataFrame, path: str) -> None:
-    """Replace the months that ``sales`` has rows for; the files of other months stay."""
-    by_month = clustered(sales.withColumn("month_start", month_start("date_id")), "month_start")
-    writer = by_month.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("month_start").parquet(path)
-
-
-def refresh_months(
-    path: str, orders: DataFrame, new_orders: DataFrame, awaiting: OrderRows
-) -> None:
-    """Rebuild, from all ``orders``, the months in which the new ones have sales.
-
-    Months are rebuilt rather than added to, so a refresh can be repeated or resumed at will.
-    """
-    new_sales = sales_of(new_orders, awaiting)
-    touched = materialize(new_sales.select(month_start("date_id").alias("month")).distinct())
-    in_month = month_start("transaction_date").eqNullSafe(F.col("month"))
-    # Years have four digits, so there are fewer than 120,000 months to broadcast.
-    affected = orders.join(F.broadcast(touched), in_month, "left_semi")
-    store_months(sales_of(affected, awaiting), path)
-
-
 def refresh_fact_months(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Bring the orders from the cutoff on into the fact stored by month, and compare each month.
+    """Merge a delivery's sales into the fact stored by month, and compare each month.
 
-    If there is no such table yet, it is first filled with the sales before the cutoff.
+    The delivery may hold new orders only or repeat earlier ones; stored sales stay either way. If
+    there is no such table yet, it is first filled with the sales before the cutoff.
     """
     orders, awaiting = _stored_sale_inputs(spark, data_dir)
-    path = f"{output_dir or new_run_folder(spark, 'monthly_fact')}/monthly_sale_fact"
-    if not SharedPath(spark, path).names():
-        store_months(sales_of(orders.where(_received_before(cutoff)), awaiting), path)
-    before = materialize(_month_inventory(spark, path)).alias("before")
-    refresh_months(path, orders, orders.where(~_received_before(cutoff)), awaiting)
-    after = _month_inventory(spark, path).alias("after")
+    folder = output_dir or new_run_folder(spark, "monthly_fact")
+    fact = MonthlyFact(spark, f"{folder}/monthly_sale_fact")
+    if not fact.exists():
+        fact.merge(sales_of(orders.where(_received_before(cutoff)), awaiting, [ORDER_ROW]))
+        orders = orders.where(~_received_before(cutoff))
+    before = _month_inventory(fact).alias("before")
+    fact.merge(sales_of(orders, awaiting, [ORDER_ROW]))
+    after = _month_inventory(fact).alias("after")
     months = after.join(before, F.expr("after.month_start <=> before.month_start"), "left")
     return months.selectExpr(
         "after.month_start",
         "zeroifnull(before.row_count) AS rows_before",
         "after.row_count AS rows_after",
         "after.quantity AS quantity_after",
-        "after.last_file IS DISTINCT FROM before.last_file AS was_rewritten",
+        "after.refresh IS DISTINCT FROM before.refresh AS was_rewritten",
     )
 
 
@@ -137,13 +116,20 @@ def current_order_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/current_orders", CURRENT_ORDER_SCHEMA, _latest_versions)
 
 
+def merge_orders(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Merge one delivery into the table with one current row per order, and return the table."""
+    table = current_order_table(spark, output_dir)
+    table.merge(current_orders(CleanLayer(spark, data_dir).table("orders")))
+    return table.read().drop(*FILE_POSITION)
+
+
 def upsert_orders(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Merge the orders before the cutoff, the rest, and the first delivery once more.
+    """Rehearse `merge_orders` with the orders before the cutoff, the rest, and the first again.
 
     Corrections replace earlier versions, and the repeated delivery does not undo them.
     """
@@ -164,14 +150,9 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
     return orders.select("*", "latest.*").select(*CURRENT_ORDER_SCHEMA)
 
 
-def _month_inventory(spark: SparkSession, path: str) -> DataFrame:
-    # Every write gives its files names of their own, which shows whether a month was rewritten.
-    stored = spark.read.schema(as_ddl({**SALE_FACT.schema, "month_start": "date"})).parquet(path)
-    return stored.groupBy("month_start").agg(
-        F.count("*").alias("row_count"),
-        F.sum("quantity").alias("quantity"),
-        F.max("_metadata.file_name").alias("last_file"),
-    )
+def _month_inventory(fact: MonthlyFact) -> DataFrame:
+    by_month = fact.read().groupBy("month_start", "refresh")
+    return by_month.agg(F.count("*").alias("row_count"), F.sum("quantity").alias("quantity"))
 
 
 def _stored_sale_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, OrderRows]:

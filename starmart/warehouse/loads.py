@@ -11,6 +11,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.joins import equi_join
 from starmart.storage import new_run_folder
 from starmart.warehouse import tables
 from starmart.warehouse.dimensions import time_dimension
@@ -36,7 +37,7 @@ def load_campaign_dimension(
 def load_merchant_dimension(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Append the clean merchants to the merchant dimension."""
+    """Append the clean merchants that the merchant dimension does not hold yet."""
     return _load_one(spark, data_dir, warehouse_dir, tables.MERCHANT_DIMENSION)
 
 
@@ -88,9 +89,10 @@ def load_product_sale_fact(
 def load_table(
     warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str | None = None, run_no: int = 1
 ) -> None:
-    """Load a table of the star. The calendar overlaps from run to run and gets new days only."""
-    if table is tables.DATE_DIMENSION and warehouse.has_loads(table):
-        rows = rows.join(warehouse.read(table), table.key, "left_anti")
+    """Load a table of the star. Calendar and merchants recur in every run and gain new keys only."""
+    if table in (tables.DATE_DIMENSION, tables.MERCHANT_DIMENSION) and warehouse.has_loads(table):
+        stored = warehouse.read(table).select(table.key)
+        rows = equi_join(rows, stored, [], "left_anti", null_safe=[table.key])
     warehouse.load(table, rows, load_id, run_no)
 
 

@@ -3,6 +3,7 @@
 from starmart.cleaning import sql as clean
 from starmart.functions.calendar import HOLIDAYS
 from starmart.functions.sql import customer_id, mapped, statement
+from starmart.warehouse.tables import DIMENSIONS, STAR, Table
 
 _CUTOFF = "TIMESTAMP '2023-07-01'"
 _PLACEHOLDERS = {"campaign": "C00000", "merchant": "M00000", "staff": "S0000000"}
@@ -163,6 +164,39 @@ PRODUCTS_IN_DATABASE = f"""
     WHERE length(product_id) <= 7 AND length(product_name) <= 100 AND length(product_type) <= 50
       AND product_price IS NOT NULL"""
 
+
+def _fitting_keys(table: Table) -> str:
+    conditions = [f"{field.name} IS NOT NULL" for field in table.fields if field.required]
+    limited = (field for field in table.fields if field.max_length)
+    conditions += [f"coalesce(length({field.name}), 0) <= {field.max_length}" for field in limited]
+    return f"SELECT DISTINCT {table.key} AS id FROM {table.name} WHERE {' AND '.join(conditions)}"
+
+
+def _database_figures(table: Table) -> str:
+    fitting, added = f"fitting_{table.name}", "0"
+    if table.placeholder:
+        added = f"1 - count(*) FILTER (id = '{table.placeholder}')"
+    return f"""
+        SELECT '{table.name}' AS table_name, (SELECT count(*) FROM {table.name}) AS rows_offered,
+               (SELECT count(*) FROM {table.name}) - count(*) AS rows_set_aside,
+               ({added})::BIGINT AS placeholders_added, count(*) + {added} AS row_count,
+               count(DISTINCT id) + {added} AS distinct_keys
+        FROM {fitting}"""
+
+
+_HAS_ALL_MEMBERS = " AND ".join(
+    f"({table.key} IS NULL OR {table.key} IN (FROM fitting_{table.name})"
+    + (f" OR {table.key} = '{table.placeholder}')" if table.placeholder else ")")
+    for table in DIMENSIONS
+)
+
+STAR_IN_DATABASE = statement(
+    " UNION ALL ".join(map(_database_figures, STAR)),
+    **STAR_TABLES,
+    **{f"fitting_{table.name}": _fitting_keys(table) for table in DIMENSIONS},
+    fitting_product_sale_fact=f"SELECT order_id id FROM product_sale_fact WHERE {_HAS_ALL_MEMBERS}",
+)
+
 USER_PROFILE_HISTORY = statement(
     """
     SELECT user_id, (row_number() OVER rows_of_user)::INTEGER AS version_no,

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.cleaning.layer import CleanLayer
 from starmart.operators.columns import conform
-from starmart.session import map_together
+from starmart.session import map_together, run_together
 from starmart.storage import materialize
 from starmart.warehouse import dimensions, tables
 from starmart.warehouse.fact import product_sale_fact
@@ -58,8 +59,12 @@ class Star:
                 sources = clean.tables("user_profiles", "user_cards", "user_jobs")
                 return dimensions.user_dimension(*sources)
             case tables.ORDER_DIMENSION:
-                sources = clean.tables("orders", "campaign_transactions", "order_delays")
-                return dimensions.order_dimension(*sources, clean.hot_orders("orders"))
+                steps = [
+                    partial(clean.hot_orders, "orders", "order_delays"),
+                    partial(clean.tables, "orders", "campaign_transactions", "order_delays"),
+                ]
+                hot, sources = run_together(self.spark, steps)
+                return dimensions.order_dimension(*sources, *hot)
             case tables.DATE_DIMENSION:
                 return dimensions.date_dimension(clean.table("orders"), self._run_date)
             case tables.SALE_FACT:

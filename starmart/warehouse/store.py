@@ -3,156 +3,180 @@
 from __future__ import annotations
 
 import hashlib
-import json
 import logging
-import re
 import uuid
-from dataclasses import asdict, dataclass
-from functools import partial
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.journal import Journal, LoadRecord, plain_name
 from starmart.operators.columns import as_ddl, conform
-from starmart.operators.profiling import load_audit
-from starmart.session import run_together
+from starmart.operators.joins import lookup_join
 from starmart.sinks.files import read_written_csv, write_csv, write_parquet
-from starmart.storage import SharedPath, computed_first
-from starmart.warehouse.tables import PLACEHOLDERS, Table
+from starmart.storage import SharedPath
+from starmart.warehouse.tables import ALL_TABLES, Table
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class LoadRecord:
-    """What one load wrote. ``run_no`` is the run of a restartable build that finished it."""
-
-    table_name: str
-    load_id: str
-    run_no: int
-    row_count: int
-    columns_with_nulls: list[str]
-
-
 class Warehouse:
-    """The tables under ``<folder>/star``, with ``backups`` and ``journal`` beside them.
+    """The tables under ``<folder>/star``, with ``backups`` and the `Journal` beside them.
 
-    An appended table has one partition per load. A load writes its own partition, is audited and
-    backed up, and only then joins the table, so redoing an unfinished load doubles no row.
+    Every load writes a partition of its own, is audited and backed up, and only then enters the
+    journal. No stored row is ever overwritten, so a load that stops leaves its table as it was,
+    redoing it doubles no row, and a finished one can be taken back.
 
-    The tables are external: a session with an empty catalog attaches them again on first use.
+    The catalog tables are external: `ensure_table` attaches them to any session's catalog.
     """
 
     def __init__(self, spark: SparkSession, folder: str, namespace: str | None = None):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
+        self.journal = Journal(self.folder)
         digest = hashlib.sha256(self.folder.uri.encode()).hexdigest()
-        self.namespace = _plain(namespace or f"starmart_{digest[:16]}")
+        self.namespace = plain_name(namespace or f"starmart_{digest[:16]}")
 
     def read(self, table: Table) -> DataFrame:
-        """The rows of a table, without those of an append that never finished."""
-        rows = self.spark.table(self.ensure_table(table))
-        if table.appended:
-            rows = rows.where(rows["load_id"].isin(self._finished_ids(table)))
-        return rows.select(*table.schema)
+        """The rows of a table's current loads."""
+        schema = as_ddl(table.schema)
+        return self._replay(table, "star", lambda at: self.spark.read.schema(schema).parquet(*at))
 
     def read_backup(self, table: Table) -> DataFrame:
-        """The rows of a table's CSV backup, with their declared types."""
-        return read_written_csv(self.spark, self._backup_path(table), table.schema)
+        """The same rows from the CSV backups alone, with their declared types."""
+        return self._replay(
+            table, "backups", lambda at: read_written_csv(self.spark, at, table.schema)
+        )
 
     def load(
-        self, table: Table, rows: DataFrame, load_id: str | None = None, run_no: int = 1
+        self,
+        table: Table,
+        rows: DataFrame,
+        load_id: str | None = None,
+        run_no: int = 1,
+        mode: str | None = None,
     ) -> None:
-        """Append or replace rows, as the table declares, unless that load has already finished."""
+        """Load rows unless that load has already finished.
+
+        Args:
+            mode: As in `LoadRecord`; by default append or replace, as the table declares.
+        """
         load_id = load_id or uuid.uuid4().hex
         if not self.is_loaded(table, load_id):
-            self.mark_finished(self.write(table, rows, load_id, run_no))
-
-    def write(self, table: Table, rows: DataFrame, load_id: str, run_no: int = 1) -> LoadRecord:
-        """The first half of `load`: store, audit and back up the rows."""
-        name = self.ensure_table(table)
-        typed = conform(rows, table.schema)
-        backup = self._backup_path(table)
-        if table.appended:
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partition(load_id)}")
-            stored = write_parquet(typed, f"{self._table_path(table)}/load_id={load_id}")
-            backup = f"{backup}/{load_id}"
-        else:
-            with computed_first(typed, self.has_loads(table)) as ready:
-                ready.write.insertInto(name, overwrite=True)
-            stored = self.spark.table(name)
-        steps = [load_audit(stored, PLACEHOLDERS).collect, partial(write_csv, stored, backup)]
-        audit, _ = run_together(self.spark, steps)
-        with_nulls = [column.column_name for column in audit if column.has_null]
-        record = LoadRecord(table.name, load_id, run_no, audit[0].row_count, with_nulls)
+            self.mark_finished(table, self.write(table, rows, load_id, run_no, mode))
+
+    def write(
+        self, table: Table, rows: DataFrame, load_id: str, run_no: int = 1, mode: str | None = None
+    ) -> LoadRecord:
+        """The first half of `load`: store the rows, auditing them on the way, and back them up."""
+        audit = Observation()
+        nulls = (F.expr(f"count_if(`{name}` IS NULL) AS `{name}`") for name in table.schema)
+        typed = conform(rows, table.schema).observe(audit, F.count("*").alias("_rows"), *nulls)
+        stored = write_parquet(typed, self._load_path("star", table, load_id))
+        write_csv(stored, self._load_path("backups", table, load_id))
+        counts = dict(audit.get)
+        mode = mode or ("append" if table.appended else "replace")
+        record = LoadRecord(table.name, load_id, run_no, counts.pop("_rows"), counts, mode)
         log.info("loading %s", record)
-        if table.appended:
-            self.spark.sql(f"ALTER TABLE {name} ADD {_partition(load_id)}")
         return record
 
-    def mark_finished(self, record: LoadRecord) -> None:
-        """The second half of `load`: enter it in the journal."""
-        entry = self._journal_entry(record.table_name, record.load_id)
-        entry.create_text(json.dumps(asdict(record)))
-
-    def insert(self, table: Table, rows: DataFrame) -> None:
-        """Add a few rows to any table and to its backup, leaving the stored rows as they are."""
-        if table.appended:
-            self.load(table, rows)
-        else:
-            conform(rows, table.schema).write.insertInto(self.ensure_table(table))
-            write_csv(self.read(table), self._backup_path(table))
+    def mark_finished(self, table: Table, record: LoadRecord) -> None:
+        """The second half of `load`: enter it in the journal, and show it in the catalog."""
+        self.journal.enter(record)
+        self.ensure_table(table)
+
+    def roll_back(self, load_id: str) -> None:
+        """Take a load out of every table: rows it appended go, and rows it replaced come back.
+
+        Later loads may build on it, so they must be taken back first. Asking again is harmless,
+        and is how a rollback that stopped midway is finished.
+        """
+        entered = [table for table in ALL_TABLES if self.journal.has_entry(table.name, load_id)]
+        if not entered and not (self.journal.folder / f"builds/{load_id}").exists():
+            raise ValueError(f"the warehouse has no load {load_id}")
+        if not self.journal.is_taken_back(load_id):
+            later = {self.finished_loads(table)[-1].load_id for table in entered} - {load_id}
+            if later:
+                raise ValueError(f"first take back the later loads {', '.join(sorted(later))}")
+            self.journal.take_back(load_id)
+        for table in entered:
+            self.ensure_table(table)
 
     def has_loads(self, table: Table) -> bool:
-        return bool(self._finished_ids(table))
+        return bool(self.finished_loads(table))
 
     def is_loaded(self, table: Table, load_id: str) -> bool:
-        return self._journal_entry(table.name, load_id).exists()
+        if self.journal.is_taken_back(load_id):
+            raise ValueError(f"load {load_id} was taken back; use a new id")
+        return self.journal.has_entry(table.name, load_id)
 
     def finished_loads(self, table: Table) -> list[LoadRecord]:
-        entries = (self._journal_entry(table.name, name) for name in self._finished_ids(table))
-        return [LoadRecord(**json.loads(entry.read_text())) for entry in entries]
+        return self.journal.finished(table.name)
 
     def ensure_table(self, table: Table) -> str:
-        """Create the namespace and the typed table if they are missing; return the full name."""
-        name = f"`{self.namespace}`.`{table.name}`"
-        if self.spark.catalog.tableExists(name):
-            return name
-        star = _quoted(f"{self.folder.uri}/star")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {star}")
-        (self.folder / f"star/{table.name}").create_folder()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({as_ddl(table.schema)}) USING parquet"
-            f" {'PARTITIONED BY (load_id string)' if table.appended else ''}"
-            f" LOCATION {_quoted(self._table_path(table))}"
-        )
-        finished = [_partition(load_id) for load_id in self._finished_ids(table)]
-        if table.appended and finished:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(finished)}")
+        """Create the namespace and typed table if missing, bring them up to date, and name them.
+
+        Each load is a partition of ``<table>_loads``. The table's own name is a view of the current
+        rows, so that readers in SQL, too, see a load arrive or go in one step.
+        """
+        name, loads = (f"`{self.namespace}`.`{table.name}{suffix}`" for suffix in ("", "_loads"))
+        if not self.spark.catalog.tableExists(loads):
+            star = f"{self.folder.uri}/star"
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {_quoted(star)}"
+            )
+            (self.folder / f"star/{table.name}").create_folder()
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {loads} ({as_ddl(table.schema)}) USING parquet"
+                f" PARTITIONED BY (load_id string) LOCATION {_quoted(f'{star}/{table.name}')}"
+            )
+        current = self.journal.current(table.name)
+        if current:
+            partitions = " ".join(f"PARTITION (load_id = '{load.load_id}')" for load in current)
+            self.spark.sql(f"ALTER TABLE {loads} ADD IF NOT EXISTS {partitions}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_current_rows(table, loads, current)}")
         return name
 
-    def _table_path(self, table: Table) -> str:
-        return f"{self.folder.uri}/star/{table.name}"
-
-    def _backup_path(self, table: Table) -> str:
-        return f"{self.folder.uri}/backups/{table.name}"
-
-    def _finished_ids(self, table: Table) -> list[str]:
-        entries = (self.folder / f"journal/{table.name}").names()
-        return [name.removesuffix(".json") for name in entries]
-
-    def _journal_entry(self, table_name: str, load_id: str) -> SharedPath:
-        return self.folder / f"journal/{table_name}/{_plain(load_id)}.json"
-
-
-def _partition(load_id: str) -> str:
-    return f"PARTITION (load_id = '{_plain(load_id)}')"
-
-
-def _plain(name: str) -> str:
-    """Pass a name that is safe in a path and in SQL."""
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", name):
-        raise ValueError(f"use only letters, digits, hyphens and underscores: {name!r}")
-    return name
+    def _replay(
+        self, table: Table, area: str, read: Callable[[list[str]], DataFrame]
+    ) -> DataFrame:
+        def rows_of(load_ids: Sequence[str]) -> DataFrame:
+            paths = [self._load_path(area, table, load_id) for load_id in load_ids]
+            return read(paths).select(*table.schema)
+
+        first, *later = _eras(self.journal.current(table.name))
+        rows = rows_of(first)
+        for era in later:
+            corrected = rows_of(era[:1]).select(table.key).distinct()
+            untouched = lookup_join(rows, corrected, [table.key], "left_anti", like=rows_of(first))
+            rows = untouched.unionByName(rows_of(era))
+        return rows
+
+    def _load_path(self, area: str, table: Table, load_id: str) -> str:
+        return f"{self.folder.uri}/{area}/{table.name}/load_id={plain_name(load_id)}"
+
+
+def _eras(loads: Sequence[LoadRecord]) -> list[list[str]]:
+    """The ids of loads in groups, of which every one but the first starts with a correction."""
+    eras: list[list[str]] = [[]]
+    for load in loads:
+        if load.mode == "correct":
+            eras.append([])
+        eras[-1].append(load.load_id)
+    return eras
+
+
+def _current_rows(table: Table, source: str, loads: Sequence[LoadRecord]) -> str:
+    def rows_of(load_ids: Sequence[str]) -> str:
+        listed = ", ".join(map(_quoted, load_ids)) or "NULL"
+        return f"SELECT {', '.join(table.schema)} FROM {source} WHERE load_id IN ({listed})"
+
+    first, *later = _eras(loads)
+    rows = rows_of(first)
+    for era in later:
+        untouched = f"({rows}) AS old ANTI JOIN ({rows_of(era[:1])}) AS new USING ({table.key})"
+        rows = f"SELECT {', '.join(table.schema)} FROM {untouched} UNION ALL {rows_of(era)}"
+    return rows
 
 
 def _quoted(text: str) -> str:

@@ -190,5 +190,6 @@ DIMENSIONS = (
     DATE_DIMENSION,
 )
 STAR = (*DIMENSIONS, SALE_FACT)
+ALL_TABLES = (*STAR, TIME_DIMENSION, NUMBERED_SALE_FACT)
 
 PLACEHOLDERS = {table.key: table.placeholder for table in DIMENSIONS if table.placeholder}

@@ -1,5 +1,6 @@
 """The cleaning jobs: their rows, files, reports and failures."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -12,6 +13,7 @@ from starmart.cleaning import business, customer, enterprise, marketing, operati
 from starmart.cleaning import sql as expected
 from starmart.cleaning.layer import CleanLayer
 from starmart.sinks.files import read_written_csv
+from starmart.sinks.publication import Publication
 from starmart.sources.exports import MissingInputError
 from tests.odd_rows import CARD_NUMBER
 from tests.support import (
@@ -134,3 +136,31 @@ def test_a_failed_job_leaves_no_rows_and_spares_earlier_ones(spark, shop, tmp_pa
     earlier = data_files(tmp_path)
     fail()
     assert data_files(tmp_path) == earlier
+
+
+@pytest.mark.parametrize("step", ["hand_over", "reports"])
+def test_a_failure_in_any_output_publishes_none(spark, tmp_path, step):
+    def fail(*arguments):
+        raise OSError("the disk is full")
+
+    old, new = (
+        write_shop(tmp_path / name, product_list=[{"product_name": name}]) for name in ("old", "new")
+    )
+    failing, folder = replace(business.PRODUCTS, **{step: fail}), tmp_path / "out"
+    with pytest.raises(OSError):
+        failing.run(spark, new, str(folder))
+    assert not data_files(folder)
+    business.PRODUCTS.run(spark, old, str(folder))
+    earlier = data_files(folder)
+    with pytest.raises(OSError):
+        failing.run(spark, new, str(folder))
+    assert data_files(folder) == earlier
+    assert_rows(business.PRODUCTS.read(spark, str(folder)).select("product_name"), [("OLD",)])
+
+
+def test_the_next_reader_completes_an_interrupted_publication(spark, shop, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Publication, "_swap", lambda *arguments: 1 / 0)
+        business.PRODUCTS.run(spark, shop, str(tmp_path))
+    assert_matches_sql(business.PRODUCTS.read(spark, str(tmp_path)), expected.CLEAN_PRODUCTS, shop)
+    assert data_files(tmp_path / "files/products")

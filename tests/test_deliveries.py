@@ -1,17 +1,21 @@
 """Reading files in place, and landing a department's files as export tables."""
 
+import json
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from starmart.analytics.sql import WIDE_SALES
+from starmart.plans.department_files import build_from_files, run_from_department_files
 from starmart.session import using_settings
-from starmart.sources.deliveries import Delivery, land_deliveries
+from starmart.sources.deliveries import Delivery, land_deliveries, land_department_files
 from starmart.sources.exports import MissingInputError, read_export
 from starmart.sources.landing import UnreadableFileError
 from starmart.sources.line_files import pair_line_files
 from starmart.sources.split_files import read_csv
 from tests.sample_files import WRITERS, as_csv, as_pickle, as_xlsx
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows, records, sample_dir, write_shop
 
 
 def put(path, data):
@@ -120,3 +124,54 @@ def test_a_product_file_needs_its_price_file(spark, tmp_path):
     ]
     with pytest.raises(MissingInputError, match="2 product files cannot pair with 1"):
         land_deliveries(spark, deliveries, str(tmp_path))
+
+
+def test_stored_files_are_numbered_by_id_and_unreadable_ones_listed(spark, tmp_path):
+    def orders(*order_ids):
+        return as_csv(["order_id"], list(zip(order_ids)))
+
+    delays = [["a", "1e1"], ["b", "2.5"], ["c", "3000000000"], ["d", "True"]]
+    # The damaged file is made up for the test.
+    files = records(
+        "file_id file_no export_name file_name file_bytes",
+        (9, 1, "order_data", "late.csv", orders("c")),
+        (2, 1, "order_data", "early.csv", orders("a", "b")),
+        (5, 2, "order_data", "other.csv", orders("d")),
+        (3, 1, "order_data", "cut.json", b"[{"),
+        (4, 1, "order_data", "frame.pickle", as_pickle(["order_id"], [["untrusted"]])),
+        (6, 1, "notes", "notes.csv", orders("unknown export")),
+        (7, 2, "user_job", "jobs.csv", as_csv(["User Id"], [["U1"]])),
+        (8, 1, "user_data", "users.json", b'[{"user_id": "U2"}]'),
+        (10, 1, "order_delays", "delays.csv", as_csv(["order_id", "delay in days"], delays)),
+    )
+    data_dir = write_shop(tmp_path / "raw", department_files=files)
+    with pytest.raises(UnreadableFileError):
+        land_department_files(spark, data_dir, f"{tmp_path}/out", strict=True)
+    assert not (tmp_path / "out").exists()
+    landed = land_department_files(spark, data_dir, f"{tmp_path}/out")
+    assert_rows(
+        landed.selectExpr("file_no", "row_no", "coalesce(order_id, user_id)", "delay_in_days"),
+        [(1, 0, "a", None), (1, 1, "b", None), (1, 2, "c", None), (2, 0, "d", None)]
+        + [(None, 0, "U1", None), (None, 1, "U2", None), (None, None, "a", 10)]
+        + [(None, None, order_id, None) for order_id in "bcd"],
+    )
+    unread = spark.read.parquet(f"{tmp_path}/out/manifest").where("reason IS NOT NULL")
+    assert_rows(unread.select("file_id"), [(3,), (4,), (6,)])
+
+
+def test_sample_files_give_the_sales_of_their_landed_tables(spark, tmp_path):
+    sales = run_from_department_files(spark, sample_dir("sf0.01"), str(tmp_path), trusted=True)
+    [landed] = tmp_path.glob("raw/*")
+    assert sales.count() > 1000
+    assert_matches_sql(sales, WIDE_SALES, str(landed))
+
+
+def test_a_manifest_is_loaded_once_and_refused_when_a_file_changes(spark, tmp_path):
+    delays = put(tmp_path / "delays.csv", b"order_id,delay in days\na,2\n")
+    manifest = put(tmp_path / "m.json", json.dumps([{"export": "order_delays", "path": delays}]).encode())
+    for _ in range(2):
+        sizes = build_from_files(spark, manifest, f"{tmp_path}/warehouse")
+        assert_rows(sizes.where("row_count > 0"), [("order_dimension", 1, 1)])
+    put(tmp_path / "delays.csv", b"order_id,delay in days\na,2\nb,3\n")
+    with pytest.raises(ValueError, match="new run date"):
+        build_from_files(spark, manifest, f"{tmp_path}/warehouse")

@@ -5,6 +5,7 @@ import io
 import pickle
 import re
 import zipfile
+from functools import partial
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from starmart.sources import landing
 from starmart.sources.decoders import RECORDS_PER_CHUNK
 from starmart.sources.exports import CAMPAIGN_COLUMNS, ORDER_COLUMNS, read_export
 from starmart.sources.whole_files import NULL_WORDS
+from starmart.streaming.landing import stream_landing_files
 from tests.sample_files import WRITERS, as_csv
 from tests.support import assert_rows, data_files, records, sample_dir, tuples, write_shop
 
@@ -24,7 +26,7 @@ READERS = {
     "json": landing.ingest_json_files,
     "xlsx": landing.ingest_excel_files,
     "html": landing.ingest_html_tables,
-    "pickle": landing.ingest_pickle_files,
+    "pickle": partial(landing.ingest_pickle_files, trusted=True),
 }
 
 HEADER = [
@@ -80,7 +82,7 @@ def test_manifest_accounts_for_every_file(spark, landed, tmp_path):
         damaged = "failed" if extension in ("csv", "json", "xlsx") else "skipped"
         for offset, status, count in [(0, "read", 3), (10, damaged, 0), (20, "read", 0)]:
             expected.append((number + offset, "orders", extension, status, count))
-    assert_rows(landing.ingest_manifest(spark, landed, str(tmp_path)), expected)
+    assert_rows(landing.ingest_manifest(spark, landed, str(tmp_path), trusted=True), expected)
     assert [
         spark.read.parquet(f"{tmp_path}/{t}").count() for t in ("orders", "campaigns")
     ] == [18, 2]
@@ -102,10 +104,17 @@ def test_an_untrusted_pickle_is_never_loaded(spark, tmp_path):
     files = records("table_name file_name file_bytes", ("orders", "o.pickle", pickle.dumps(Trap())))
     data_dir = write_shop(tmp_path, landing_files=files)
     with pytest.raises(PermissionError):
-        landing.ingest_pickle_files(spark, data_dir, trusted=False)
+        landing.ingest_pickle_files(spark, data_dir)
     table = read_export(spark, data_dir, "landing_files")
     [entry] = landing.manifest(landing.decode_landed(table)).collect()
     assert entry.status == "skipped" and "trusted" in entry.reason
+    for job in (
+        landing.ingest_manifest,
+        landing.landing_schema_drift,
+        clean_landed_orders,
+        stream_landing_files,
+    ):
+        job(spark, data_dir).collect()
     assert not (tmp_path / "sprung").exists()
 
 
@@ -131,11 +140,12 @@ def test_schema_drift(spark, landed):
     expected = {(extension, *finding): 1 for extension in WRITERS for finding in findings}
     # Reading a page strips its cells, so there the padded header is the declared one too.
     expected["html", "order_id", "declared"] = 2
-    assert_rows(landing.landing_schema_drift(spark, landed), [(*k, n) for k, n in expected.items()])
+    drift = landing.landing_schema_drift(spark, landed, trusted=True)
+    assert_rows(drift, [(*k, n) for k, n in expected.items()])
 
 
 def test_landed_orders_become_one_clean_csv_file_each(spark, landed, tmp_path):
-    orders = clean_landed_orders(spark, landed, str(tmp_path))
+    orders = clean_landed_orders(spark, landed, str(tmp_path), trusted=True)
     typed_formats = (1, 2, 5)
     assert_rows(
         orders.select("file_id", "row_no", "user_id", "estimated_arrival_in_days"),

@@ -11,7 +11,7 @@ from starmart import cli
 from starmart.plans import sql as expected
 from starmart.plans.department_cleaning import run_department_cleaning
 from starmart.plans.warehouse_build import build_warehouse, resume_warehouse_build
-from starmart.quality.sql import PRIMARY_KEY_VIOLATIONS
+from starmart.quality.sql import PRIMARY_KEY_VIOLATIONS, REQUIRED_COLUMN_NULLS
 from starmart.sources.exports import MissingInputError
 from tests.support import assert_matches_sql, assert_rows, data_files, job_cases, tuples, write_shop
 
@@ -50,13 +50,14 @@ def test_a_later_build_appends_some_tables_and_replaces_others(spark, shop, tmp_
     assert second.pop("date_dimension") == tuple(days + 2 for days in first["date_dimension"])
     for name, measures in second.items():
         rows, keys, _ = first[name]
-        loads = 2 if name in ("merchant_dimension", "order_dimension", "product_sale_fact") else 1
+        loads = 2 if name in ("order_dimension", "product_sale_fact") else 1
         assert measures == (loads * rows, keys, loads * rows)
 
 
 def test_a_build_reports_violations(spark, shop, built):
-    reported = spark.read.parquet(f"{built(shop)}/reports/violations/primary_keys")
-    assert_matches_sql(reported, PRIMARY_KEY_VIOLATIONS, shop)
+    reports = {"primary_keys": PRIMARY_KEY_VIOLATIONS, "required_columns": REQUIRED_COLUMN_NULLS}
+    for name, sql in reports.items():
+        assert_matches_sql(spark.read.parquet(f"{built(shop)}/reports/violations/{name}"), sql, shop)
 
 
 def test_cleaning_nothing_counts_zeros(spark, empty_shop):

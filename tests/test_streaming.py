@@ -5,6 +5,7 @@ from datetime import date
 from hashlib import sha256
 
 import pyarrow.parquet as pq
+import pytest
 
 from starmart.cleaning.operations import clean_landed_orders
 from starmart.cleaning.sql import FIRST_CAMPAIGN_RECORDS
@@ -15,6 +16,7 @@ from tests.sample_files import WRITERS
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    export_table,
     job_cases,
     records,
     sample_dir,
@@ -37,7 +39,7 @@ ARRIVING = {
 }
 
 
-def run_with_a_crash(spark, job, shop, tmp_path):
+def run_with_a_crash(spark, job, shop, tmp_path, **options):
     """Deliver a random half, lose the record that its batch finished, then deliver the rest."""
     arriving = ARRIVING.get(job, ["order_data"])
     data_dir = write_shop(tmp_path / "raw", on_top_of=shop)
@@ -51,13 +53,13 @@ def run_with_a_crash(spark, job, shop, tmp_path):
         path.mkdir()
     for path, table in tables.items():
         pq.write_table(table.slice(0, len(table) // 2), path / "first.parquet")
-    job(spark, data_dir, f"{tmp_path}/out")
+    job(spark, data_dir, f"{tmp_path}/out", **options)
     [commits] = tmp_path.glob("out/checkpoints/*/commits")
     for mark in commits.iterdir():
         mark.unlink()
     for path, table in tables.items():
         pq.write_table(table.slice(len(table) // 2), path / "second.parquet")
-    return job(spark, data_dir, f"{tmp_path}/out")
+    return job(spark, data_dir, f"{tmp_path}/out", **options)
 
 
 @job_cases(STREAMS)
@@ -72,6 +74,41 @@ def test_a_single_file_is_streamed_in_several_batches(spark, shop, tmp_path):
     assert len(list(tmp_path.glob("checkpoints/orders/commits/[0-9]"))) == 3
 
 
+def order_rows(order_ids):
+    return records("order_id", *order_ids, user_id="USER00001", transaction_date="2021-03-04")
+
+
+def test_a_single_file_that_grows_is_read_on(spark, tmp_path):
+    for order_ids in ("ab", "abcde"):
+        data_dir = write_shop(tmp_path / "raw", order_data=order_rows(order_ids))
+        found = orders.stream_clean_orders(spark, data_dir, f"{tmp_path}/out")
+        assert_rows(found.select("order_id"), zip(order_ids))
+
+
+def test_a_rewritten_file_in_a_folder_is_refused(spark, tmp_path):
+    file = tmp_path / "order_data.parquet/march.parquet"
+    file.parent.mkdir()
+    pq.write_table(export_table("order_data", order_rows("ab")), file)
+    orders.stream_clean_orders(spark, str(tmp_path), f"{tmp_path}/out")
+    pq.write_table(export_table("order_data", order_rows("abcde")), file)
+    with pytest.raises(ValueError, match="march.parquet has changed"):
+        orders.stream_clean_orders(spark, str(tmp_path), f"{tmp_path}/out")
+
+
+def test_only_halves_without_a_partner_are_kept_waiting(spark, tmp_path):
+    for prices, waiting in [(2, [2, 3, 4]), (6, [5])]:
+        data_dir = write_shop(
+            tmp_path / "raw",
+            line_item_products=[{"product_id": "PRODUCT00001"}] * 5,
+            line_item_prices=[{"quantity": str(number % 4)} for number in range(prices)],
+        )
+        found = lines.stream_line_items(spark, data_dir, str(tmp_path))
+        assert_rows(found.select("quantity"), zip(range(min(prices, 4))))
+        last = max(int(mark.name) for mark in tmp_path.glob("checkpoints/*/commits/[0-9]"))
+        state = spark.read.parquet(f"{tmp_path}/{lines.waiting_table(last)}")
+        assert_rows(state.select("row_no"), zip(waiting))
+
+
 def test_an_empty_export_streams_to_nothing(spark, empty_shop):
     assert orders.stream_clean_orders(spark, empty_shop).isEmpty()
     assert campaigns.stream_campaign_upsert(spark, empty_shop).isEmpty()
@@ -84,10 +121,10 @@ def test_streamed_sample_files_give_the_orders_of_the_batch_job(spark):
         file["file_id"]: (file["file_name"].split(".")[-1], sha256(file["file_bytes"]).hexdigest())
         for file in pq.read_table(f"{data_dir}/landing_files.parquet").to_pylist()
     }
-    batch = tuples(clean_landed_orders(spark, data_dir))
+    batch = tuples(clean_landed_orders(spark, data_dir, trusted=True))
     once_each = {(*deliveries[file_id], *order) for file_id, *order in batch}
     assert len(once_each) < len(batch)
-    assert_rows(landing.stream_landing_files(spark, data_dir), once_each)
+    assert_rows(landing.stream_landing_files(spark, data_dir, trusted=True), once_each)
 
 
 def test_a_file_sent_again_is_loaded_once(spark, tmp_path):
@@ -103,7 +140,7 @@ def test_a_file_sent_again_is_loaded_once(spark, tmp_path):
     landed = records("table_name file_name file_bytes", *files)
     shop = write_shop(tmp_path / "shop", landing_files=landed)
     assert_rows(
-        run_with_a_crash(spark, landing.stream_landing_files, shop, tmp_path),
+        run_with_a_crash(spark, landing.stream_landing_files, shop, tmp_path, trusted=True),
         [
             (kind, sha256(data).hexdigest(), 1, "b", "U00001", None, date(2021, 3, 4))
             for kind, data in contents.items()

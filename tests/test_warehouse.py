@@ -7,27 +7,25 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from starmart.cleaning.layer import CleanLayer
+from starmart.session import using_settings
 from starmart.sinks.files import write_csv
-from starmart.sinks.jdbc import Database
 from starmart.sources.exports import MissingInputError
 from starmart.warehouse import dimensions, history, increments, loads, maintenance, tables
 from starmart.warehouse import sql as expected
-from starmart.warehouse.fact import OrderRows, lines_awaiting_orders, sales_of
+from starmart.warehouse.fact import lines_awaiting_orders, sales_of
 from starmart.warehouse.star import Star
 from starmart.warehouse.store import Warehouse
 from tests.support import (
     assert_matches_sql,
     assert_rows,
-    data_files,
     final_plan,
     frame,
     job_cases,
     largest_task_share,
     records,
-    run_sql,
     tuples,
     write_shop,
 )
@@ -46,7 +44,6 @@ JOBS = {
     increments.upsert_orders: expected.CURRENT_ORDERS,
     maintenance.add_unknown_members: expected.MEMBERS_WITH_PLACEHOLDERS,
     maintenance.restore_from_csv_backup: expected.USER_DIMENSION,
-    maintenance.load_into_database: expected.PRODUCTS_IN_DATABASE,
     history.user_profile_history: expected.USER_PROFILE_HISTORY,
 }
 
@@ -99,6 +96,19 @@ def test_fact_spreads_an_order_that_holds_most_lines(as_if_large, spark, tmp_pat
     assert largest_task_share(fact) < 0.4
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_fact_spreads_an_order_that_is_hot_only_in_its_product(spark, tmp_path, broadcast_limit):
+    lines = [("a", str(number)) for number in range(1500)] + [("b", "1")]
+    links = [("a", "MERCHANT1", "STAFF1")] * 1500
+    data_dir = one_product_shop(tmp_path, [("a", "2021-03-04"), ("b", "2021-03-04")], lines, links)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        fact = Star(spark, data_dir).table(tables.SALE_FACT)
+        by_task = fact.selectExpr("spark_partition_id() AS task", "quantity").groupBy("task")
+        _, rows, units = zip(*tuples(by_task.agg(F.count("*"), F.sum("quantity"))), strict=True)
+    assert (sum(rows), sum(units)) == (1500 * 1500 + 1, 1500 * sum(range(1500)) + 1)
+    assert max(rows) < sum(rows) / 3
+
+
 def test_orders_with_very_many_rows_or_links_load_whole(as_if_large, spark, tmp_path):
     first_day = date(2000, 1, 1)
     orders = [("resent", str(first_day + timedelta(days))) for days in range(6000)]
@@ -160,6 +170,15 @@ def test_a_refresh_replaces_rows_and_backup(spark, tmp_path):
         assert_rows(read(tables.PRODUCT_DIMENSION), [("P1", "new", "", Decimal(1))])
 
 
+def test_a_refresh_that_stops_leaves_the_earlier_rows(spark, tmp_path):
+    table, warehouse = tables.PRODUCT_DIMENSION, Warehouse(spark, str(tmp_path))
+    warehouse.load(table, frame(spark, PRODUCTS, [("P1", "old", "", 1.0)]))
+    warehouse.write(table, frame(spark, PRODUCTS, [("P1", "new", "", 1.0)]), "unfinished")
+    in_catalog = spark.table(warehouse.ensure_table(table))
+    for rows in (warehouse.read(table), warehouse.read_backup(table), in_catalog):
+        assert_rows(rows, [("P1", "old", "", Decimal(1))])
+
+
 def test_appends_add_up_once_each_and_survive_a_new_catalog(spark, tmp_path):
     def order(name):
         return frame(spark, ORDER_ROWS, [(name, None, False, 0)])
@@ -169,7 +188,8 @@ def test_appends_add_up_once_each_and_survive_a_new_catalog(spark, tmp_path):
         warehouse.load(table, order(name), load_id)
     warehouse.write(table, order("unfinished"), "3")
     for view in (warehouse, Warehouse(spark, str(tmp_path), namespace="reattached")):
-        assert_rows(view.read(table).select("order_id"), [("a",), ("b",)])
+        for rows in (view.read(table), spark.table(view.ensure_table(table))):
+            assert_rows(rows.select("order_id"), [("a",), ("b",)])
     first = warehouse.finished_loads(table)[0]
     assert (first.row_count, first.columns_with_nulls) == (1, ["order_estimated_arrival_in_days"])
 
@@ -182,32 +202,6 @@ def test_increments_continue_the_serial_key(spark, shop):
     assert list(batches) == sorted(batches) and set(batches) == {1, 2}
 
 
-def test_a_month_refresh_spares_other_months_and_can_be_repeated(spark, tmp_path):
-    days = {"old": date(2021, 1, 5), "kept": date(2021, 2, 1), "late": date(2021, 1, 9)}
-    days |= {"undated": None, "lineless": date(2021, 2, 2)}
-    orders = frame(
-        spark,
-        "order_id string, transaction_date date, user_id string",
-        [(*d, "U") for d in days.items()],
-    )
-    lines = orders.where("order_id <> 'lineless'").selectExpr(
-        "order_id",
-        "1 AS quantity",
-        "transaction_date AS campaign_date",
-        *(f"'x' AS {name}_id" for name in ("product", "campaign", "merchant", "staff")),
-    )
-    awaiting = OrderRows.of_stored(lines)
-    is_new = "order_id NOT IN ('old', 'kept')"
-    earlier = orders.where(f"NOT {is_new}")
-    increments.refresh_months(str(tmp_path), earlier, earlier, awaiting)
-    february = data_files(tmp_path / "month_start=2021-02-01")
-    for _ in range(2):
-        increments.refresh_months(str(tmp_path), orders, orders.where(is_new), awaiting)
-        stored = spark.read.parquet(str(tmp_path)).select("order_id")
-        assert_rows(stored, [("old",), ("kept",), ("late",), ("undated",)])
-    assert february and february <= data_files(tmp_path)
-
-
 def test_a_backup_with_another_header_is_refused(spark, tmp_path):
     table, warehouse = tables.PRODUCT_DIMENSION, Warehouse(spark, f"{tmp_path}/warehouse")
     products = frame(spark, PRODUCTS, [("P1", "saw", "Tools", 1.0)])
@@ -216,39 +210,3 @@ def test_a_backup_with_another_header_is_refused(spark, tmp_path):
     with pytest.raises((PySparkException, Py4JJavaError)):
         maintenance.restore_table(warehouse, table, f"{tmp_path}/backup")
     assert warehouse.read(table).count() == 1
-
-
-def test_database_refresh_sets_misfits_aside_and_keeps_its_key(spark, tmp_path):
-    def refresh(*rows):
-        products = frame(spark, PRODUCTS, rows)
-        maintenance.refresh_in_database(database, tables.PRODUCT_DIMENSION, products, str(tmp_path))
-
-    database = Database.embedded(spark)
-    refresh(("P0", "replaced", "Tools", 1.0))
-    refresh(("P1", "saw", "Tools", 1.0), ("P1234567", None, "", 1.0))
-    rejected = spark.read.parquet(f"{tmp_path}/rejected/product_dimension").select("reason")
-    assert_rows(rejected, [("product_id is too long; product_name is missing",)])
-    with pytest.raises(Py4JJavaError, match="duplicate key"):
-        refresh(("P2", "one", "Tools", 1.0), ("P2", "other", "Tools", 1.0))
-    assert_rows(database.read(spark, "product_dimension"), [("P1", "saw", "Tools", Decimal(1))])
-
-
-def test_database_append_keeps_true_repeats_but_not_resent_rows(spark, shop, built, monkeypatch):
-    send = DataFrameWriter.jdbc
-    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *call: (send(*call), send(*call)))
-    database, name = Database.embedded(spark), tables.SALE_FACT.name
-    fact = tuples(run_sql(expected.PRODUCT_SALE_FACT, shop))
-    assert len(set(fact)) < len(fact)
-    for _ in range(2):
-        sent = maintenance.load_star_into_database(spark, built(shop), [name], database=database)
-        assert_rows(sent, [(name, len(fact))])
-    assert_rows(database.read(spark, name), fact * 2)
-
-
-def test_missing_connection_settings_fail_at_once(monkeypatch):
-    # The address and the account are made up for the test.
-    monkeypatch.setenv("STARMART_DB_URL", "jdbc:postgresql://db.example/shop")
-    monkeypatch.setenv("STARMART_DB_USER", "loader")
-    monkeypatch.delenv("STARMART_DB_PASSWORD", raising=False)
-    with pytest.raises(ValueError, match="missing database settings: password"):
-        Database.from_environment()
