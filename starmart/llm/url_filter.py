@@ -96,7 +96,7 @@ def judge_urls(
     array = keyed.select(F.xxhash64("key").alias("digest"), "key", "verdict")
     shards = -(-(shape.bytes or 0) // max_array_bytes)
     if shards <= 1:
-        matched = urls.withColumn("match", _probe_mapped(array, keys))
+        matched = _probe_mapped(urls, array, keys)
     else:
         matched = _probe_partitioned(urls, array, keys, shards)
     rule = F.replace("match.key", F.lit(SEPARATOR)).alias("rule")
@@ -131,27 +131,29 @@ def _possible_keys(label_counts: list[int], path_lengths: list[int]) -> Column:
     return F.flatten(F.transform(counts, keys_of))
 
 
-def _probe_mapped(array: DataFrame, keys: Column) -> Column:
+def _probe_mapped(urls: DataFrame, array: DataFrame, keys: Column) -> DataFrame:
     spark = array.sparkSession
     location = Scratch(spark).store_file(DigestArray(array.orderBy("digest").toArrow()).to_bytes())
     spark.sparkContext.addFile(location)
     name = location.rpartition("/")[2]
 
-    @F.arrow_udf("key string, verdict string")
-    def longest_rule(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = DigestArray.map_file(SparkFiles.get(name))
-        for key_lists, digest_lists in batches:
-            digests, strings = Ragged.from_arrow(digest_lists), key_lists.flatten()
+        for batch in batches:
+            digests, strings = Ragged.from_arrow(batch["digests"]), batch["keys"].flatten()
             probes, places = known.find(digests.values, strings)
             lengths = pc.utf8_length(strings.take(probes)).to_numpy()
             longest_first = np.argsort(-lengths, kind="stable")
-            urls, firsts = np.unique(digests.owners[probes[longest_first]], return_index=True)
-            best = np.full(len(digests), -1)
-            best[urls] = places[longest_first[firsts]]
+            matched, firsts = np.unique(digests.owners[probes[longest_first]], return_index=True)
+            best = np.full(len(batch), -1)
+            best[matched] = places[longest_first[firsts]]
             rules = known.rules.select(["key", "verdict"]).take(pa.array(best, mask=best < 0))
-            yield rules.to_struct_array().combine_chunks()
+            match = rules.to_struct_array().combine_chunks()
+            yield batch.drop_columns(["keys", "digests"]).append_column("match", match)
 
-    return longest_rule(keys, F.transform(keys, lambda key: F.xxhash64(key)))
+    digests = F.transform("keys", lambda key: F.xxhash64(key))
+    schema = f"{urls.schema.toDDL()}, match struct<key string, verdict string>"
+    return urls.withColumn("keys", keys).withColumn("digests", digests).mapInArrow(probe, schema)
 
 
 def _probe_partitioned(urls: DataFrame, array: DataFrame, keys: Column, shards: int) -> DataFrame:
