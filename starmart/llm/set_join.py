@@ -107,15 +107,14 @@ def _plan_tiles(
     members: DataFrame, entries: DataFrame, block_members: int, scratch: Scratch
 ) -> DataFrame:
     """For each ``member`` with neighbours, its ``block`` and the ``partner_blocks`` to meet."""
-    # Neighbourhoods with the same leader merge into a circle, which undoes their repetition. The
-    # leader is chosen by hash, so the order of ids cannot scatter a circle over many homes.
-    leader = [F.min(F.xxhash64("member")).alias("circle"), F.count("*").alias("members")]
-    shared = with_group_values(entries, ["neighbourhood"], leader, "member", "members > 1")
-    circles = shared.groupBy("member").agg(F.collect_set("circle").alias("circles"))
+    # Names are hashes, so that the order of ids cannot scatter a group over many homes.
+    circles = scratch.store(_merge_by_least_name(entries.withColumn("name", F.xxhash64("member"))))
+    # Merging once more brings a dense group together in one circle, and so in few blocks.
+    around = F.explode("circles").alias("neighbourhood")
+    circles = _merge_by_least_name(circles.select("member", F.col("home").alias("name"), around))
 
     weight = F.greatest(F.lit(1 / block_members), F.col("size") / BLOCK_FEATURES).alias("weight")
-    homes = circles.join(members.select("member", weight), "member")
-    homes = scratch.store(homes.withColumn("home", F.array_min("circles")))
+    homes = scratch.store(circles.join(members.select("member", weight), "member"))
     sized = with_group_values(homes, ["home"], [F.ceil(F.sum("weight")).alias("blocks")], "member")
     block = F.xxhash64("home", F.pmod(F.xxhash64("member"), "blocks")).alias("block")
     placed = scratch.store(sized.select("member", block, F.explode("circles").alias("circle")))
@@ -125,6 +124,18 @@ def _plan_tiles(
     return meetings.groupBy("member", "block").agg(F.collect_set("partner").alias("partner_blocks"))
 
 
+def _merge_by_least_name(entries: DataFrame) -> DataFrame:
+    """Per ``member`` with neighbours: its ``circles``, and the least of them as its ``home``.
+
+    A circle is all neighbourhoods in which the same ``name`` is the least. Neighbourhoods overlap
+    heavily, and this undoes their repetition without parting any two neighbours.
+    """
+    least = [F.min("name").alias("circle"), F.count("*").alias("members")]
+    shared = with_group_values(entries, ["neighbourhood"], least, "member", "members > 1")
+    by_member = shared.groupBy("member")
+    return by_member.agg(F.collect_set("circle").alias("circles"), F.min("circle").alias("home"))
+
+
 def _compare_tiles(
     docs: DataFrame, members: DataFrame, visits: DataFrame, index: SetIndex, scratch: Scratch
 ) -> DataFrame:
