@@ -50,6 +50,7 @@ PARTS = {
     "related": ("aside", "related share more-stories post-tags", "Related articles|Share this"),
     "byline": ("", "byline post-meta author", "Posted on 1 May 2020 by|Written by|5 min read"),
 }
+STOCK_PHRASES = [phrase for *_, phrases in PARTS.values() for phrase in phrases.split("|") if phrase]
 NEUTRAL_CLASSES = "wrapper container row col box inner x1".split()
 # Wrappers of a whole page that are named after something in it.
 MISLEADING_CLASSES = "has-sidebar with-ads menu-open top".split()
@@ -59,8 +60,7 @@ class PageMaker:
     """Draws pages whose paragraphs come from ``prose``."""
 
     def __init__(self, prose: Sequence[str], seed: int):
-        stock = [phrase for *_, phrases in PARTS.values() for phrase in phrases.split("|")]
-        self._prose = [text.replace(MAIN, "") for text in prose] or [" ".join(stock)]
+        self._prose = [text.replace(MAIN, "") for text in prose] or [" ".join(STOCK_PHRASES)]
         self._random = random.Random(seed)
         self._style_weights = (1.0, 1.0, 1.0)
 
@@ -213,7 +213,9 @@ class PageMaker:
         return self._random.choice(PARTS[part][2].split("|"))
 
     def _main(self, max_words: int = 0) -> str:
-        return MAIN + self._words(max_words)
+        # An article may say anything that boilerplate says, so words alone must not decide.
+        is_stock = self._chance(0.06)
+        return MAIN + (self._random.choice(STOCK_PHRASES) if is_stock else self._words(max_words))
 
     def _words(self, at_most: int) -> str:
         """A paragraph of the prose, or up to so many words from either end of one."""
