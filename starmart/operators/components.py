@@ -35,7 +35,7 @@ def connected_groups(members: DataFrame, links: DataFrame, group: str) -> DataFr
         links: Pairs of ids in the columns ``node`` and ``parent``, in either direction.
     """
     [member] = members.columns
-    stars = _collapse_to_stars(links).toDF(member, group)
+    stars = collapse_to_stars(links).toDF(member, group)
     size = (F.count("*") + 1).alias("group_size")
     leaves = with_group_values(stars, [group], [size], spread_by=member)
     centres = stars.groupBy(group).agg(size).withColumn(member, F.col(group))
@@ -43,7 +43,7 @@ def connected_groups(members: DataFrame, links: DataFrame, group: str) -> DataFr
     return grouped.withColumn(group, F.coalesce(group, member)).fillna({"group_size": 1})
 
 
-def _collapse_to_stars(links: DataFrame) -> DataFrame:
+def collapse_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links until each node points straight at the least node of its component."""
     downward = links.where("node <> parent").selectExpr(
         "greatest(node, parent) AS node", "least(node, parent) AS parent"
