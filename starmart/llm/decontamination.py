@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import broadcast_if_few, or_empty, text_hash, without_documents
+from starmart.llm.tables import join_stored, or_empty, text_hash, without_documents
 from starmart.operators.joins import lookup_join
 from starmart.storage import materialize
 
@@ -110,16 +110,17 @@ def leaked_passages(
     """
     index = materialize(_item_windows(benchmark, rules))
     widths = sorted(row.width for row in index.select("width").distinct().collect())
-    known = broadcast_if_few(materialize(index.select("window").distinct()))
+    known = materialize(index.select("window").distinct())
 
     tokenised = docs.select("doc_id", text_hash(), tokens_of("text").alias("tokens"))
     shapes = F.transform(rules.template(F.col("tokens")), lambda shape: F.xxhash64(shape))
     widened = tokenised.withColumn("shapes", shapes).withColumn(
         "width", F.explode(F.lit(widths or [rules.window]))
     )
-    hits = _windows(widened, rules).join(known, "window")
-    found = _in_window("tokens").alias("found")
-    hits = materialize(hits.select("doc_id", "text_hash", "window", F.col("start").alias("at"), found))
+    windows = _windows(widened, rules).select(
+        "doc_id", "text_hash", "window", F.col("start").alias("at"), _in_window("tokens").alias("found")
+    )
+    hits = materialize(join_stored(windows, known, "window"))
     return _judge_passages(lookup_join(hits, index, ["window"], "inner"), rules)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.known_licenses import known_licenses
-from starmart.llm.tables import broadcast_if_few, or_empty, text_hash
+from starmart.llm.tables import join_stored, or_empty, text_hash
 from starmart.storage import materialize
 
 # Spellings, or their stems, that mean the same in a licence.
@@ -69,7 +69,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         catalogue = default_catalogue(docs.sparkSession)
     wordings = catalogue.select("license", _one_line(_canonical_lines("text")).alias("wording"))
     by_digest = wordings.where("wording <> ''").groupBy(_digest("wording"))
-    known = broadcast_if_few(materialize(by_digest.agg(F.min("license").alias("license"))))
+    known = materialize(by_digest.agg(F.min("license").alias("license")))
 
     texts = docs.select("doc_id", text_hash(), _canonical_lines("text").alias("lines"))
     paragraphs = F.when(F.col("lines").contains("\n\n"), F.split("lines", "\n\n"))
@@ -79,7 +79,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         "doc_id", "text_hash", "place", _digest(_one_line(F.col("unit")))
     )
     is_entire = F.col("place") == 0
-    found = hashed.join(known, "digest", "left").where(is_entire | F.isnotnull("license"))
+    found = join_stored(hashed, known, "digest", "left").where(is_entire | F.isnotnull("license"))
     return (
         found.groupBy("doc_id", "text_hash")
         .agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import lookup_join
 from starmart.storage import materialize
 
 # Rows of a few fixed-width columns; this many take some tens of megabytes in a hash table.
@@ -35,6 +36,13 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def join_stored(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to a stored table of narrow rows: by broadcast if few, else with hot keys salted."""
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key, how)
+    return lookup_join(rows, stored, [key], how)
+
+
 def only_documents(docs: DataFrame, named: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, that are ``named`` by ``doc_id`` and `text_hash`."""
     return _filter_documents(docs, named, "left_semi")
