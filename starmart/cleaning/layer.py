@@ -99,7 +99,8 @@ class CleanLayer:
     def fingerprint(self) -> str:
         """A name for the files behind these tables, as they are now."""
         stored = [f"{folder}/{TABLES_FOLDER}" for folder in self.folders]
-        return fingerprint(self.spark, stored or [export_path(self.data_dir, t) for t in RAW_TABLES])
+        raw = [export_path(self.data_dir, table) for table in RAW_TABLES]
+        return fingerprint(self.spark, stored or raw)
 
     def _read(self, job: CleaningJob) -> DataFrame:
         if not self.folders:

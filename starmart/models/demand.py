@@ -37,8 +37,8 @@ def forecast_daily_demand(
     Types sell too little to have rhythms of their own. One Poisson regression learns trend, weekday
     and month from the shop's total, and each type scales that curve to its recent sales.
 
-    Every day counts in full. To keep a freak day, such as one bulk order, from shaping the forecast,
-    give ``max_day_factor``: no day then counts for more than that many times the 95th percentile.
+    Every day counts in full. To keep a freak day, such as one bulk order, from shaping the
+    forecast, give ``max_day_factor``: no day then exceeds that many times the 95th percentile.
     """
     sales = priced_sales(Star(spark, data_dir))
     daily = materialize(

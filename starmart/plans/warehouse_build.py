@@ -86,7 +86,8 @@ class BuildRun:
 
     def _sign_in(self, data_dir: str) -> int:
         """Record this attempt and return its number."""
-        source = {"data_dir": str(data_dir), "files": CleanLayer(self._spark, data_dir).fingerprint()}
+        files = CleanLayer(self._spark, data_dir).fingerprint()
+        source = {"data_dir": str(data_dir), "files": files}
         runs = self._steps / "runs"
         earlier = runs.names()
         if earlier and json.loads((runs / earlier[0]).read_text())["files"] != source["files"]:

@@ -66,13 +66,15 @@ def _pair_batch(spark: SparkSession, folder: str, batch: DataFrame, batch_id: in
     with Scratch(spark) as scratch:
         arrived = scratch.store(batch)
         waiting = read_appended(spark, folder, waiting_table(batch_id - 1), _HALF_SCHEMA)
-        sides = [arrived.unionByName(waiting).where(F.col("export") == e) for e in LINE_ITEMS.inputs]
+        present = arrived.unionByName(waiting)
+        sides = [present.where(F.col("export") == export) for export in LINE_ITEMS.inputs]
         unpaired = union_shards(zip_join(*pair, "left_anti") for pair in (sides, sides[::-1]))
         halves = (side.select(*EXPORT_SCHEMAS[e]) for side, e in zip(sides, LINE_ITEMS.inputs))
         lines = paired_lines(*halves).drop("row_no").distinct()
 
         # Repeats collapse within a file only, so the scan can skip the lines of all other files.
-        in_files = F.col("file_no").between(*arrived.agg(F.min("file_no"), F.max("file_no")).first())
+        first_file, last_file = arrived.agg(F.min("file_no"), F.max("file_no")).first()
+        in_files = F.col("file_no").between(first_file, last_file)
         stored = read_appended(spark, folder, "line_items", {**LINE_SCHEMA, "batch_id": "bigint"})
         earlier = stored.where(in_files & (F.col("batch_id") < batch_id))
         new = equi_join(lines, earlier, ["file_no"], "left_anti", null_safe=list(LINE_VALUES))

@@ -89,7 +89,7 @@ def load_product_sale_fact(
 def load_table(
     warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str | None = None, run_no: int = 1
 ) -> None:
-    """Load a table of the star. Calendar and merchants recur in every run and gain new keys only."""
+    """Load a table of the star. Days and merchants recur in every run; only new ones are added."""
     if table in (tables.DATE_DIMENSION, tables.MERCHANT_DIMENSION) and warehouse.has_loads(table):
         stored = warehouse.read(table).select(table.key)
         rows = equi_join(rows, stored, [], "left_anti", null_safe=[table.key])

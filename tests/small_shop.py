@@ -1,7 +1,7 @@
 """A made-up shop so small that every result can be worked out by hand.
 
-Saws cost 10 and dolls 4. In March Ann buys two saws and a doll. In May she buys one of each, and Bob
-one saw and five dolls. Ann uses a 10% discount both times. Mia sells to Ann and Max to Bob.
+Saws cost 10 and dolls 4. Ann buys two saws and a doll in March and one of each in May, both times
+at a discount of 10%. Bob buys one saw and five dolls in May. Mia sells to Ann and Max to Bob.
 """
 
 from datetime import datetime
@@ -15,12 +15,15 @@ MASTER_DATA = {
         ("PRODUCT00002", "doll", "toys", 4.0),
     ),
     "campaign_data": records(
-        "campaign_id campaign_name campaign_description discount", ("CAMPAIGN1", "spring", "", "10%")
+        "campaign_id campaign_name campaign_description discount",
+        ("CAMPAIGN1", "spring", "", "10%"),
     ),
     "merchant_data": records(
         "merchant_id name country", ("MERCHANT1", "Mia", "Peru"), ("MERCHANT2", "Max", "Chile")
     ),
-    "staff_data": records("staff_id name job_level", ("STAFF1", "Sam", "entry"), ("STAFF2", "Sue", "lead")),
+    "staff_data": records(
+        "staff_id name job_level", ("STAFF1", "Sam", "entry"), ("STAFF2", "Sue", "lead")
+    ),
     "user_exports": records(
         "user_id name user_type country",
         ("USER00001", "Ann", "basic", "Peru"),
@@ -53,5 +56,7 @@ def sales(file_no, received_at, *orders):
 
 
 MARCH = sales(1, datetime(2021, 4, 1), ("a", 1, "2021-03-04", 2, 1, 4))
-MAY = sales(2, datetime(2021, 6, 1), ("b", 1, "2021-05-01", 1, 1, 0), ("c", 2, "2021-05-03", 1, 5, 1))
+MAY = sales(
+    2, datetime(2021, 6, 1), ("b", 1, "2021-05-01", 1, 1, 0), ("c", 2, "2021-05-03", 1, 5, 1)
+)
 BOTH = {name: MARCH[name] + MAY[name] for name in MARCH}

@@ -144,7 +144,8 @@ def test_a_failure_in_any_output_publishes_none(spark, tmp_path, step):
         raise OSError("the disk is full")
 
     old, new = (
-        write_shop(tmp_path / name, product_list=[{"product_name": name}]) for name in ("old", "new")
+        write_shop(tmp_path / name, product_list=[{"product_name": name}])
+        for name in ("old", "new")
     )
     failing, folder = replace(business.PRODUCTS, **{step: fail}), tmp_path / "out"
     with pytest.raises(OSError):

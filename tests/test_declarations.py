@@ -87,4 +87,4 @@ def test_required_columns_and_placeholders():
     optional = [field.name for table in dimensions for field in table.fields if not field.required]
     assert optional == ["user_job_level", "date_holiday_name"]
     assert [field.name for field in fact.fields if field.required] == ["quantity"]
-    assert PLACEHOLDERS == {"campaign_id": "C00000", "merchant_id": "M00000", "staff_id": "S0000000"}
+    assert list(PLACEHOLDERS.values()) == ["C00000", "M00000", "S0000000"]

@@ -168,7 +168,8 @@ def test_sample_files_give_the_sales_of_their_landed_tables(spark, tmp_path):
 
 def test_a_manifest_is_loaded_once_and_refused_when_a_file_changes(spark, tmp_path):
     delays = put(tmp_path / "delays.csv", b"order_id,delay in days\na,2\n")
-    manifest = put(tmp_path / "m.json", json.dumps([{"export": "order_delays", "path": delays}]).encode())
+    entries = [{"export": "order_delays", "path": delays}]
+    manifest = put(tmp_path / "manifest.json", json.dumps(entries).encode())
     for _ in range(2):
         sizes = build_from_files(spark, manifest, f"{tmp_path}/warehouse")
         assert_rows(sizes.where("row_count > 0"), [("order_dimension", 1, 1)])

@@ -153,7 +153,8 @@ def test_changed_exports_in_the_same_folder_are_refused(spark, history):
 
 
 def test_a_month_refresh_keeps_stored_sales_and_can_be_repeated(spark, tmp_path):
-    late = small_shop.sales(3, datetime(2021, 8, 1), ("d", 2, "2021-03-30", 7, 0, 0), ("e", 2, "?", 1, 1, 0))
+    late_orders = ("d", 2, "2021-03-30", 7, 0, 0), ("e", 2, "undated", 1, 1, 0)
+    late = small_shop.sales(3, datetime(2021, 8, 1), *late_orders)
 
     def refresh(name, tables):
         data_dir = write_shop(tmp_path / name, **MASTER_DATA, **tables)
@@ -161,7 +162,8 @@ def test_a_month_refresh_keeps_stored_sales_and_can_be_repeated(spark, tmp_path)
 
     assert_rows(refresh("first", BOTH), [(IN_MARCH, 2, 2, 3, False), (IN_MAY, 4, 4, 8, False)])
     assert_rows(
-        refresh("late", late), [(IN_MARCH, 2, 4, 10, True), (IN_MAY, 4, 4, 8, False), (None, 0, 2, 2, True)]
+        refresh("late", late),
+        [(IN_MARCH, 2, 4, 10, True), (IN_MAY, 4, 4, 8, False), (None, 0, 2, 2, True)],
     )
     files = data_files(tmp_path / "out")
     assert_rows(
@@ -174,7 +176,8 @@ def test_a_month_refresh_keeps_stored_sales_and_can_be_repeated(spark, tmp_path)
 def test_deliveries_of_orders_merge_one_by_one(spark, tmp_path):
     corrected = small_shop.sales(3, datetime(2021, 8, 1), ("a", 2, "2021-03-05", 1, 1, 0))
     for name, tables in {"both": BOTH, "corrected": corrected}.items():
-        current = increments.merge_orders(spark, write_shop(tmp_path / name, **tables), str(tmp_path))
+        data_dir = write_shop(tmp_path / name, **tables)
+        current = increments.merge_orders(spark, data_dir, str(tmp_path))
     assert_rows(current.select("order_id", "user_id"), zip("abc", ["U00002", "U00001", "U00002"]))
 
 
@@ -183,7 +186,8 @@ def test_a_repair_replaces_placeholders_and_adds_to_known_links(spark, tmp_path)
     links = [("a", 1), ("a", 1), ("a", 2), ("b", 1), ("c", 2), ("c", 2), ("c", 2)]
     linked = [(order_id, f"MERCHANT{number}", "STAFF1") for order_id, number in links]
     tables = MASTER_DATA | BOTH | {"order_links": records("order_id merchant_id staff_id", *linked)}
-    early = write_shop(tmp_path / "early", **tables | {"merchant_data": tables["merchant_data"][:1]})
+    one_merchant = {"merchant_data": tables["merchant_data"][:1]}
+    early = write_shop(tmp_path / "early", **tables | one_merchant)
     whole, warehouse = write_shop(tmp_path / "whole", **tables), Warehouse(spark, f"{tmp_path}/dwh")
     load_product_sale_fact(spark, early, warehouse.folder.uri)
     files = data_files(tmp_path / "dwh")

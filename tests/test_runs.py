@@ -57,7 +57,8 @@ def test_a_later_build_appends_some_tables_and_replaces_others(spark, shop, tmp_
 def test_a_build_reports_violations(spark, shop, built):
     reports = {"primary_keys": PRIMARY_KEY_VIOLATIONS, "required_columns": REQUIRED_COLUMN_NULLS}
     for name, sql in reports.items():
-        assert_matches_sql(spark.read.parquet(f"{built(shop)}/reports/violations/{name}"), sql, shop)
+        reported = spark.read.parquet(f"{built(shop)}/reports/violations/{name}")
+        assert_matches_sql(reported, sql, shop)
 
 
 def test_cleaning_nothing_counts_zeros(spark, empty_shop):
