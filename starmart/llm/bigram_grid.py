@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.parcels import Arrays, pack, unpack
+from starmart.llm.parcels import Arrays, pack
 from starmart.llm.words import chain, hash_spelled, split_on_space, text_slices, utf8_bytes
 
 # Ends every text, and is the context of its first word. No word can equal it: words lack A to Z.
@@ -26,6 +26,7 @@ BOUNDARY = b"END "
 PARCEL_TEXT_BYTES = 4 << 20
 PAIRS_BEFORE_MERGE = 1 << 20
 
+SIDES = ("context", "word")
 NO_DOC_ID = np.iinfo(np.int64).min
 PARCELS = "cell long, parcel binary"
 
@@ -72,21 +73,17 @@ class Grid:
     side: int
 
     def counted_pairs(self, docs: DataFrame) -> DataFrame:
-        """Parcels of ``contexts``, ``words`` and ``counts``, added up before the shuffle."""
+        """Parcels of ``context``, ``word`` and ``counts``, added up before the shuffle."""
         return docs.select(F.col("text").cast("string")).mapInArrow(self._count, PARCELS)
 
-    def occurrences(self, docs: DataFrame) -> DataFrame:
-        """Parcels of ``contexts`` and ``words``, of which each of ``doc_ids`` has ``tokens``."""
-        doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_DOC_ID)).alias("doc_id")
-        return docs.select(doc_id, F.col("text").cast("string")).mapInArrow(self._list, PARCELS)
+    def occurrences(self, docs: DataFrame, wave: int, waves: int) -> DataFrame:
+        """Parcels of ``context`` and ``word``, of which each of ``doc_ids`` has so many ``tokens``.
 
-    def to_cells(self, margins: DataFrame) -> DataFrame:
-        """Copy each ``margin`` to every ``cell`` along it, and say whether it ``is_row``."""
-        margin, is_row = F.col("margin"), F.col("margin") < self.side
-        row = F.sequence(margin * self.side, (margin + 1) * self.side - 1)
-        column = F.sequence(margin - self.side, F.lit(self.side**2 - 1), F.lit(self.side))
-        cell = F.explode(F.when(is_row, row).otherwise(column))
-        return margins.withColumns({"is_row": is_row, "cell": cell}).drop("margin")
+        Only the cells whose number leaves the remainder ``wave`` get theirs.
+        """
+        doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_DOC_ID)).alias("doc_id")
+        texts = docs.select(doc_id, F.col("text").cast("string"))
+        return texts.mapInArrow(lambda batches: self._list(batches, wave, waves), PARCELS)
 
     def margins_of(self, cell: int) -> tuple[int, int]:
         return cell // self.side, self.side + cell % self.side
@@ -98,52 +95,48 @@ class Grid:
                 pair_of, distinct = pd.factorize(chain(hashes[:-1], hashes[1:]))
                 places = np.empty(len(distinct), np.int64)
                 places[pair_of] = np.arange(len(pair_of))
-                counts = np.bincount(pair_of)
-                dealt = self._deal(spelled, hashes, places)
-                yield _parcels({cell: pack(**pairs, counts=counts[at]) for cell, at, pairs in dealt})
+                counts = np.bincount(pair_of)[pair_of]
+                dealt = _deal(spelled, self._cells(hashes), places)
+                parcels = {cell: pack(**pairs, counts=counts[at]) for cell, at, pairs in dealt}
+                yield _parcels(parcels)
 
-    def _list(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _list(
+        self, batches: Iterator[pa.RecordBatch], wave: int, waves: int
+    ) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in text_slices(batch["text"], PARCEL_TEXT_BYTES):
                 spelled, hashes, tokens = _token_stream(batch["text"][run])
                 owners = np.repeat(batch["doc_id"][run].to_numpy(), tokens)
-                parcels = {}
-                for cell, places, pairs in self._deal(spelled, hashes, np.arange(len(owners))):
-                    ids = owners[places]
+                cells, parcels = self._cells(hashes), {}
+                for cell, at, pairs in _deal(spelled, cells, np.flatnonzero(cells % waves == wave)):
+                    ids = owners[at]
                     firsts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
                     tokens = np.diff(firsts, append=len(ids))
                     parcels[cell] = pack(**pairs, doc_ids=ids[firsts], tokens=tokens)
                 yield _parcels(parcels)
 
-    def _deal(
-        self, spelled: pa.Array, hashes: np.ndarray, places: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray, Arrays]]:
-        """Per cell: which of the pairs starting at ``places`` it gets, and these spelled out.
-
-        Words are sent as text because that compresses to a quarter of their hashes.
-        """
+    def _cells(self, hashes: np.ndarray) -> np.ndarray:
+        """The cell of the pair that starts at each token but the last."""
         line = (hashes % np.uint64(self.side)).astype(np.min_scalar_type(self.side**2))
-        cells = line[places] * self.side + line[places + 1]
-        order = np.argsort(cells, kind="stable")
-        sides = {
-            name: utf8_bytes(spelled.take(places[order] + step))
-            for step, name in enumerate(["contexts", "words"])
-        }
-        cuts = [0, *(np.flatnonzero(np.diff(cells[order])) + 1), len(order)]
-        for start, end in zip(cuts, cuts[1:]):
-            pairs = {
-                name: side.values[side.offsets[start] : side.offsets[end]]
-                for name, side in sides.items()
-            }
-            yield int(cells[order[start]]), order[start:end], pairs
+        return line[:-1] * self.side + line[1:]
 
 
 def pair_hashes(parcel: Arrays) -> tuple[np.ndarray, np.ndarray]:
-    return hash_spelled(parcel["contexts"]), hash_spelled(parcel["words"])
+    return hash_spelled(parcel["context"]), hash_spelled(parcel["word"])
+
 
+def _deal(
+    spelled: pa.Array, cells: np.ndarray, places: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, Arrays]]:
+    """Per cell: which of the pairs starting at ``places`` it gets, and these spelled out.
 
-def unpack_all(batches: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
-    return (unpack(parcel) for batch in batches for parcel in batch["parcel"])
+    Words are sent as text because that compresses to a third of their hashes.
+    """
+    places = places[np.argsort(cells[places], kind="stable")]
+    for own in np.split(places, np.flatnonzero(np.diff(cells[places])) + 1):
+        if len(own):
+            spellings = (utf8_bytes(spelled.take(own + step)).values for step in (0, 1))
+            yield int(cells[own[0]]), own, dict(zip(SIDES, spellings))
 
 
 def _token_stream(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -156,4 +149,5 @@ def _token_stream(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _parcels(by_cell: dict[int, bytes]) -> pa.RecordBatch:
-    return pa.record_batch({"cell": list(by_cell), "parcel": list(by_cell.values())})
+    columns = [pa.array(by_cell.keys(), pa.int64()), pa.array(by_cell.values(), pa.binary())]
+    return pa.record_batch(columns, ["cell", "parcel"])

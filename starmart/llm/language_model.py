@@ -4,77 +4,67 @@ Every preceding word has a Chinese restaurant. All share one parent restaurant,
 uniform over the vocabulary and one unknown word. All pairs of all training texts are counted and
 seated; nothing is pruned, and neither the vocabulary nor the model leaves the executors.
 
-A Gibbs sweep is two shuffles over the `Grid`. Given a table weight per restaurant and the parent's
-word distribution, which all cells draw alike from a common seed, the cells reseat their pairs
-independently. Then the margins add up the tables and reseat the parent. A token's probability is
-the average of its predictive probabilities under the last few seatings.
+A Gibbs sweep is two shuffles over the `Grid`. The margins add up the tables, reseat the parent, and
+draw a table weight per restaurant and the parent's word distribution. Given those, all cells reseat
+their pairs independently. A token's probability is the average of its predictive probabilities
+under the last few seatings.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import product
+from dataclasses import dataclass, replace
+from functools import partial
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.bigram_grid import NO_DOC_ID, Cell, Grid, pair_hashes, unpack_all
-from starmart.llm.parcels import Arrays, pack, unpack
+from starmart.llm import restaurants
+from starmart.llm.bigram_grid import NO_DOC_ID, Grid
+from starmart.llm.parcels import unpack
+from starmart.llm.restaurants import PRIOR_CHOICES, Parent, Scorer, Sweep
 from starmart.llm.seating import Prior
-from starmart.operators.columns import union_shards
+from starmart.operators.columns import label, union_shards
 from starmart.session import shuffle_width, using_settings
 from starmart.storage import Scratch, materialize
 
 TEXT_BYTES_PER_CELL = 14 << 20
 MIN_GRID_SIDE = 8
-SUMS_BEFORE_MERGE = 16
+# A margin answers this many cells in one task.
+CELLS_PER_ANSWERER = 32
 
-PARENT_PRIOR = Prior(discount=0.5, strength=1.0)
 FIRST_PRIOR = Prior(discount=0.8, strength=10.0)
-# During burn-in the contexts take whichever of these best predicts each pair from all the others.
-PRIOR_CHOICES = tuple(
-    Prior(*pair) for pair in product((0.3, 0.5, 0.7, 0.8, 0.9), (1.0, 10.0, 100.0, 1e3, 1e4))
-)
 
 # Each step is stored before the next begins, so its shuffle files can go at once.
 DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_SUMS = "sums array<struct<margin long, parcel binary>>"
-_COUNTED = f"cell long, tokens long, pairs binary, repeats binary, {_SUMS}"
-_SEATED = f"cell long, parcel binary, fit array<double>, {_SUMS}"
-_MARGINS = "margin long, counts binary, parcel binary, words long, guests long, tables long"
+_TO_MARGINS = "array<struct<margin long, parcel binary>>"
+_SEATING = "tables long, parcel binary"
+_COUNTED = f"tokens long, singles long, {_SEATING}, repeats binary"
+_COUNTED += f", totals {_TO_MARGINS}, sums {_TO_MARGINS}"
+_SEATED_CELLS = f"cell long, {_SEATING}, fit array<double>, sums {_TO_MARGINS}"
+_SEATED_MARGINS = f"margin long, {_SEATING}, fit array<double>"
+_SEATED_MARGINS += ", replies array<struct<cell long, parcel binary>>"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-@dataclass(frozen=True)
-class Parent:
-    """The totals of the parent restaurant under one seating."""
-
-    words: int = 0
-    guests: int = 0
-    tables: int = 0
-
-    def probability(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        uniform = PARENT_PRIOR.parent_share(self.tables, self.guests) / (self.words + 1)
-        return PARENT_PRIOR.own_share(customers, tables, self.guests) + uniform
-
-
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model: a few numbers, and tables of its cells and margins on shared storage."""
+    """A fitted model: a few numbers, and tables on shared storage.
+
+    Each cell and margin has its counts as ``layer`` 0, and a further layer per kept seating.
+    """
 
-    grid: Grid
-    prior: Prior
-    parents: Sequence[Parent]
-    train_tokens: int
+    scorer: Scorer
     cells: DataFrame
     margins: DataFrame
 
+    @property
+    def train_tokens(self) -> int:
+        return self.scorer.train_tokens
+
 
 def fit_language_model(
     docs: DataFrame, burn_in: int = 3, samples: int = 3, seed: int = 0, grid: Grid | None = None
@@ -88,104 +78,153 @@ def fit_language_model(
     grid = grid or _grid_for(docs)
     spark = docs.sparkSession
     with Scratch(spark) as scratch, using_settings(spark, DROP_FINISHED_SHUFFLES):
-        sweep = _Sweep(grid, FIRST_PRIOR, Parent(), (seed, 0))
-        by_cell = grid.counted_pairs(docs).groupBy("cell")
-        counted = scratch.store(_stream_groups(by_cell, sweep.count_cell, _COUNTED))
-        margins, parent = _add_up_margins(counted, sweep, scratch)
-        kept_cells = [counted.select("cell", "tokens", F.col("pairs").alias("parcel"))]
-        kept_margins = [margins.select("margin", F.col("counts").alias("parcel"))]
-        prior, parents = FIRST_PRIOR, []
-
+        count_cell = partial(restaurants.count_cell, grid)
+        counted = scratch.store(_reduce(grid.counted_pairs(docs), ["cell"], count_cell, _COUNTED))
+        totals = counted.select(F.inline("totals"))
+        margins = _reduce(totals, ["margin"], restaurants.count_margin, "keys long, parcel binary")
+        margins = materialize(margins)
+        tokens, singles = _totals(counted, "tokens", "singles")
+        [words] = _totals(margins.where(F.col("margin") >= grid.side), "keys")
+        cell_layers = [materialize(counted.select("cell", "tokens", "parcel"))]
+        margin_layers, parents = [margins.drop("keys")], []
+
+        chain = _Chain(counted, margins, singles, words)
+        chain.reseat_margins(Sweep(grid, chain.prior, (seed, 0)))
         for number in range(1, burn_in + samples + 1):
-            sweep = _Sweep(grid, prior, parent, (seed, number), tunes=number < burn_in)
-            cells = counted.select("cell", "repeats").groupBy("cell")
-            sides = grid.to_cells(margins.select("margin", "counts", "parcel")).groupBy("cell")
-            seated = scratch.store(_pair_groups(cells, sides, sweep.reseat_cell, _SEATED))
-            margins, parent = _add_up_margins(seated, sweep, scratch)
-            if sweep.tunes:
-                prior = _best_prior(seated)
+            chain.reseat_cells(Sweep(grid, chain.prior, (seed, number)), tunes=number < burn_in)
+            chain.reseat_margins(Sweep(grid, chain.prior, (seed, number)))
             if number > burn_in:
-                parents.append(parent)
-                kept_cells.append(seated.select("cell", "parcel"))
-                kept_margins.append(margins.select("margin", "parcel"))
-
-        tokens = counted.agg(F.sum("tokens")).first()[0] or 0
-        return LanguageModel(grid, prior, parents, tokens, _layers(kept_cells), _layers(kept_margins))
+                parents.append(chain.parent)
+                cell_layers.append(materialize(chain.cells.select("cell", "parcel")))
+                margin_layers.append(materialize(chain.margins.select("margin", "parcel")))
+        chain.scratch.close()
+    scorer = Scorer(grid, chain.prior, parents, tokens)
+    return LanguageModel(scorer, _stacked(cell_layers), _stacked(margin_layers))
 
 
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 4) -> DataFrame:
     """Score every token of every ``text``; other columns than that and ``doc_id`` are ignored.
 
+    Args:
+        waves: The cells take their turns in so many waves. Each reads the texts again, but needs
+            only its share of the scratch space. The scores do not depend on it.
+
     Returns:
         Per ``doc_id``: ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (log10
         probability under add-one word counts), ``score`` (under the model) and its ``perplexity``.
         A null or empty text is its end token alone. Rows with the same id, or without one, are
         added up as parts of one document.
     """
-    crowded = _crowded_cells(model)
-    requests = _with_lanes(model.grid.occurrences(docs), crowded)
-    requests = requests.withColumn("lane", F.pmod(F.xxhash64("parcel"), "lanes"))
-    layers = union_shards([model.cells.drop("tokens"), model.grid.to_cells(model.margins)])
-    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1))
-    layers = _with_lanes(layers, crowded).withColumn("lane", every_lane)
-
-    scorer = _Scorer(model.prior, model.parents, model.train_tokens)
-    by_lane = (rows.groupBy("cell", "lane") for rows in (requests, layers))
-    parts = _pair_groups(*by_lane, scorer.score_cell, _SCORES)
-    totals = parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
-    return totals.withColumns(
-        {"doc_id": F.nullif("doc_id", F.lit(NO_DOC_ID)), "perplexity": perplexity("score")}
+    crowded = materialize(_crowded_cells(model))
+    with using_settings(docs.sparkSession, DROP_FINISHED_SHUFFLES):
+        parts = [_score_wave(docs, model, crowded, wave, waves) for wave in range(waves)]
+    perplexity = F.expr("pow(10, -score / n_tokens)")
+    return _per_document(union_shards(parts)).withColumns(
+        {"doc_id": F.nullif("doc_id", F.lit(NO_DOC_ID)), "perplexity": perplexity}
     )
 
 
-def perplexity(log10_probability: str, tokens: str = "n_tokens") -> Column:
-    return F.pow(10.0, -F.col(log10_probability) / F.col(tokens))
-
-
-def _grid_for(docs: DataFrame) -> Grid:
-    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    return Grid(max(MIN_GRID_SIDE, math.ceil(math.sqrt(size / TEXT_BYTES_PER_CELL))))
-
-
-def _stream_groups(
-    groups: GroupedData, reduce: Callable[[int, Iterator[Arrays]], dict], schema: str
+class _Chain:
+    """The state of the Gibbs sampler. Only the latest sweep's tables are kept in storage."""
+
+    def __init__(self, counted: DataFrame, margins: DataFrame, singles: int, words: int):
+        self._repeats, self._counted_margins = counted.select("cell", "repeats"), margins
+        self._singles = singles
+        self.cells, self.margins = counted, margins
+        self.prior, self.parent = FIRST_PRIOR, Parent(words, guests=0, tables=words)
+        self.scratch = Scratch(counted.sparkSession)
+
+    def reseat_cells(self, sweep: Sweep, tunes: bool) -> None:
+        replies = self.margins.select("margin", F.inline("replies"))
+        reseat = partial(sweep.reseat_cell, tunes)
+        with self.scratch:
+            self.scratch = Scratch(replies.sparkSession)
+            seated = _meet(self._repeats, replies, ["cell"], reseat, _SEATED_CELLS)
+            self.cells = self.scratch.store(seated)
+            if tunes:
+                self.prior = _best_prior(self.cells.select("fit").union(self.margins.select("fit")))
+
+    def reseat_margins(self, sweep: Sweep) -> None:
+        parent = replace(self.parent, guests=self._singles + _totals(self.cells, "tables")[0])
+        sums = self.cells.select("cell", F.inline("sums"))
+        reseat = partial(sweep.reseat_margin, parent)
+        seated = _meet(self._counted_margins, sums, ["margin"], reseat, _SEATED_MARGINS)
+        self.margins = self.scratch.store(seated)
+        self.parent = replace(parent, tables=_totals(self.margins, "tables")[0])
+
+
+def _score_wave(
+    docs: DataFrame, model: LanguageModel, crowded: DataFrame, wave: int, waves: int
 ) -> DataFrame:
-    """Reduce each group's key and parcels, which arrive one by one, to one row."""
+    grid, station = model.scorer.grid, ["cell", "lane"]
+    with Scratch(docs.sparkSession) as scratch:
+        requests = _with_lanes(grid.occurrences(docs, wave, waves), crowded)
+        requests = scratch.store(requests.withColumn("lane", F.pmod(F.xxhash64("parcel"), "lanes")))
+        ask = partial(restaurants.ask_margins, grid)
+        asked = _reduce(requests, station, ask, f"questions {_TO_MARGINS}")
+
+        answerers = -(-grid.side // CELLS_PER_ANSWERER)
+        answerer = F.pmod(F.hash(*station), answerers).alias("answerer")
+        questions = asked.select(*station, answerer, F.inline("questions"))
+        margins = model.margins.withColumn("answerer", F.explode(F.lit(list(range(answerers)))))
+        schema = "cell long, lane long, margin long, parcel binary"
+        desk = ["margin", "answerer"]
+        answers = _meet(questions, margins, desk, restaurants.answer_cells, schema)
+
+        layers = _with_lanes(model.cells.where(F.col("cell") % waves == wave), crowded)
+        layers = layers.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
+        knowledge = union_shards([layers, scratch.store(answers)])
+        parts = _meet(requests, knowledge, station, model.scorer.score_cell, _SCORES)
+        return materialize(_per_document(parts))
+
+
+def _reduce(
+    parcels: DataFrame, keys: Sequence[str], reduce: Callable[..., dict], schema: str
+) -> DataFrame:
+    """One row per group: its keys, and what ``reduce`` makes of them and the stream of parcels."""
 
     def run(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pylist([reduce(key[0].as_py(), unpack_all(batches))])
+        named = {name: value.as_py() for name, value in zip(keys, key)}
+        stream = (unpack(parcel) for batch in batches for parcel in batch["parcel"])
+        yield pa.RecordBatch.from_pylist([named | reduce(*named.values(), stream)])
 
-    return groups.applyInArrow(run, schema)
+    return parcels.groupBy(*keys).applyInArrow(run, " long, ".join([*keys, schema]))
 
 
-def _pair_groups(
-    left: GroupedData, right: GroupedData, work: Callable[..., pa.Table], schema: str
+def _meet(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], work: Callable, schema: str
 ) -> DataFrame:
     """Work on each group on the left together with its partner on the right."""
-    return left.cogroup(right).applyInArrow(
+    groups = left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    return groups.applyInArrow(
         lambda rows, partners: work(rows, partners) if len(rows) else pa.table({}), schema
     )
 
 
-def _add_up_margins(cells: DataFrame, sweep: _Sweep, scratch: Scratch) -> tuple[DataFrame, Parent]:
-    by_margin = cells.select(F.inline("sums")).groupBy("margin")
-    margins = scratch.store(_stream_groups(by_margin, sweep.add_up_margin, _MARGINS))
-    totals = margins.agg(F.sum("words"), F.sum("guests"), F.sum("tables")).first()
-    return margins, Parent(*(total or 0 for total in totals))
+def _grid_for(docs: DataFrame) -> Grid:
+    [size] = _totals(docs.selectExpr("octet_length(string(text)) AS size"), "size")
+    return Grid(max(MIN_GRID_SIDE, math.ceil(math.sqrt(size / TEXT_BYTES_PER_CELL))))
+
 
+def _totals(rows: DataFrame, *columns: str) -> list[int]:
+    return [total or 0 for total in rows.agg(*map(F.sum, columns)).first()]
 
-def _best_prior(seated: DataFrame) -> Prior:
-    fits = seated.select(F.posexplode("fit").alias("choice", "fit")).groupBy("choice")
-    best = fits.agg(F.round(F.sum("fit"), 3).alias("fit")).orderBy(F.desc("fit"), "choice").first()
+
+def _best_prior(fits: DataFrame) -> Prior:
+    by_choice = fits.select(F.posexplode("fit").alias("choice", "fit")).groupBy("choice")
+    totals = by_choice.agg(F.round(F.sum("fit"), 3).alias("fit"))
+    best = totals.orderBy(F.desc("fit"), "choice").first()
     return PRIOR_CHOICES[best.choice] if best else FIRST_PRIOR
 
 
-def _layers(tables: Sequence[DataFrame]) -> DataFrame:
-    """Store the counts as ``layer`` 0 and each kept seating as a further one."""
-    numbered = [table.withColumn("layer", F.lit(layer)) for layer, table in enumerate(tables)]
-    return materialize(union_shards(numbered))
+def _stacked(layers: Sequence[DataFrame]) -> DataFrame:
+    return union_shards(label(table, layer=layer) for layer, table in enumerate(layers))
+
+
+def _per_document(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
 
 def _crowded_cells(model: LanguageModel) -> DataFrame:
@@ -193,185 +232,10 @@ def _crowded_cells(model: LanguageModel) -> DataFrame:
 
     Each holds over half a shuffle partition's share of the tokens, which bounds their number.
     """
-    share = max(0.5 / shuffle_width(model.cells.sparkSession), 2 / model.grid.side**2)
+    share = max(0.5 / shuffle_width(model.cells.sparkSession), 2 / model.scorer.grid.side**2)
     lanes = F.ceil(F.col("tokens") / max(1.0, share * model.train_tokens)).alias("lanes")
     return model.cells.select("cell", lanes).where("lanes > 1")
 
 
 def _with_lanes(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(crowded), "cell", "left").fillna({"lanes": 1})
-
-
-@dataclass(frozen=True)
-class _Sweep:
-    """The work of one Gibbs sweep inside tasks. Sweep 0 counts, and seats each dish at one table."""
-
-    grid: Grid
-    prior: Prior
-    parent: Parent
-    seed: tuple[int, int]
-    tunes: bool = False
-
-    def count_cell(self, number: int, parcels: Iterator[Arrays]) -> dict:
-        cell = Cell.add_up(parcels)
-        # A pair that occurs once always has one table, so sweeps need only the number of these.
-        is_single = cell.counts == 1
-        repeats = {
-            "contexts": cell.contexts,
-            "words": cell.words,
-            "context_singles": np.bincount(cell.context_of[is_single], None, len(cell.contexts)),
-            "word_singles": np.bincount(cell.word_of[is_single], None, len(cell.words)),
-            "context_of": cell.context_of[~is_single],
-            "word_of": cell.word_of[~is_single],
-            "counts": cell.counts[~is_single],
-        }
-        pairs = pack(
-            contexts=cell.contexts,
-            words=cell.words,
-            dishes=np.bincount(cell.context_of),
-            word_of=cell.word_of,
-            counts=cell.counts,
-        )
-        sums = self._sums(number, repeats, np.ones_like(repeats["counts"]))
-        stored = {"pairs": pairs, "repeats": pack(**repeats), "sums": sums}
-        return {"cell": number, "tokens": cell.counts.sum(), **stored}
-
-    def reseat_cell(self, counted: pa.Table, sides: pa.Table) -> pa.Table:
-        number, cell = counted["cell"][0].as_py(), unpack(counted["repeats"][0])
-        sides = sides.sort_by("is_row")
-        column, row = (unpack(sides["counts"][at]) | unpack(sides["parcel"][at]) for at in (0, 1))
-        row_margin, column_margin = self.grid.margins_of(number)
-
-        table_weight = self.prior.draw_table_weight(self._random(0, row_margin), row["tables"])
-        expected = self.parent.probability(column["tables"], column["parent_tables"])
-        certainty = PARENT_PRIOR.strength + self.parent.guests
-        drawn = self._random(0, column_margin).gamma(certainty * expected) / certainty
-
-        contexts = row["keys"].searchsorted(cell["contexts"])
-        word = column["keys"].searchsorted(cell["words"])[cell["word_of"]]
-        weight = table_weight[contexts][cell["context_of"]] * drawn[word]
-        tables = self.prior.draw_tables(self._random(1, number), cell["counts"], weight)
-        restaurants = row["counts"][contexts], row["tables"][contexts]
-        fit = _leave_one_out(cell, tables, *restaurants, expected[word]) if self.tunes else [0.0]
-        seated = {"cell": number, "parcel": pack(tables=tables), "fit": fit}
-        return pa.Table.from_pylist([seated | {"sums": self._sums(number, cell, tables)}])
-
-    def add_up_margin(self, margin: int, parcels: Iterator[Arrays]) -> dict:
-        sums = []
-        for parcel in parcels:
-            sums.append(pd.DataFrame(parcel))
-            if len(sums) > SUMS_BEFORE_MERGE:
-                sums = [pd.concat(sums).groupby("keys", as_index=False).sum()]
-        total = pd.concat(sums).groupby("keys").sum()
-        seating, parent = {"tables": total["tables"].to_numpy()}, Parent()
-        if margin >= self.grid.side:
-            seating["parent_tables"] = self._reseat_parent(margin, seating["tables"])
-            parent = Parent(len(total), seating["tables"].sum(), seating["parent_tables"].sum())
-        counts = pack(keys=total.index.to_numpy(), counts=total["counts"].to_numpy())
-        return {"margin": margin, "counts": counts, "parcel": pack(**seating), **vars(parent)}
-
-    def _reseat_parent(self, margin: int, customers: np.ndarray) -> np.ndarray:
-        if not self.parent.words:
-            return np.ones_like(customers)
-        table_weight = PARENT_PRIOR.draw_table_weight(self._random(2, 0), self.parent.tables)
-        weight = np.full(len(customers), table_weight / (self.parent.words + 1))
-        return PARENT_PRIOR.draw_tables(self._random(3, margin), customers, weight)
-
-    def _sums(self, number: int, cell: Arrays, tables: np.ndarray) -> list[dict]:
-        """The cell's customers and tables per context and per word, addressed to its margins."""
-        sums = []
-        for side, margin in zip(("context", "word"), self.grid.margins_of(number)):
-            places, singles = cell[f"{side}_of"], cell[f"{side}_singles"]
-            totals = {
-                name: singles + np.bincount(places, values, len(singles)).astype(np.int64)
-                for name, values in (("counts", cell["counts"]), ("tables", tables))
-            }
-            sums.append({"margin": margin, "parcel": pack(keys=cell[f"{side}s"], **totals)})
-        return sums
-
-    def _random(self, purpose: int, place: int) -> np.random.Generator:
-        """The same numbers in every task and attempt that asks with the same arguments."""
-        return np.random.default_rng([*self.seed, purpose, place])
-
-
-def _leave_one_out(
-    cell: Arrays, tables: np.ndarray, guests: np.ndarray, all_tables: np.ndarray, parent: np.ndarray
-) -> list[float]:
-    """Per choice of prior, the log probability of each customer given the rest, but a constant."""
-    counts, context = cell["counts"], cell["context_of"]
-    tables_left, others = np.maximum(tables * (counts - 1) / counts, 1), guests[context] - 1
-    fits = []
-    for prior in PRIOR_CHOICES:
-        opening = prior.parent_share(all_tables - 1, guests - 1)
-        repeated = prior.own_share(counts - 1, tables_left, others) + opening[context] * parent
-        of_singles = (cell["context_singles"] * np.log(opening)).sum()
-        fits.append(of_singles + (counts * np.log(repeated)).sum())
-    return fits
-
-
-class _Margin:
-    """The layers of a margin. Every array ends in a zero, which is what an unknown key finds."""
-
-    def __init__(self, layers: Sequence[Arrays], samples: int):
-        counts, *seatings = layers or [{}] * (samples + 1)
-        self.find = pd.Index(counts.get("keys", np.zeros(0, np.uint64))).get_indexer
-        self.counts = np.append(counts.get("counts", []), 0)
-        self.tables, self.parent_tables = (
-            [np.append(seating.get(name, []), 0) for seating in seatings]
-            for name in ("tables", "parent_tables")
-        )
-
-
-@dataclass(frozen=True)
-class _Scorer:
-    """Scoring inside tasks."""
-
-    prior: Prior
-    parents: Sequence[Parent]
-    train_tokens: int
-
-    def score_cell(self, requests: pa.Table, layers: pa.Table) -> pa.Table:
-        by_side: dict[bool | None, list[Arrays]] = {True: [], False: [], None: []}
-        for is_row, parcel in zip(*layers.sort_by("layer").select(["is_row", "parcel"]).columns):
-            by_side[is_row.as_py()].append(unpack(parcel))
-        row, column = (_Margin(by_side[is_row], len(self.parents)) for is_row in (True, False))
-        pairs, own_share = self._own_shares(by_side[None], row, column)
-        opening = [self.prior.parent_share(tables, row.counts) for tables in row.tables]
-        inherited = list(map(Parent.probability, self.parents, column.tables, column.parent_tables))
-        base = np.log10((column.counts + 1) / (self.train_tokens + self.parents[0].words + 1))
-
-        scores = []
-        for parcel in unpack_all(requests.to_batches()):
-            context_hashes, word_hashes = pair_hashes(parcel)
-            context, word = row.find(context_hashes), column.find(word_hashes)
-            backed_off = sum(new[context] * parent[word] for new, parent in zip(opening, inherited))
-            own = own_share[pairs.get_indexer(_pair_code(context, word))]
-            firsts = np.cumsum(parcel["tokens"]) - parcel["tokens"]
-            sums = {
-                "doc_id": parcel["doc_ids"],
-                "n_tokens": parcel["tokens"],
-                "n_known": np.add.reduceat(word >= 0, firsts, dtype=np.int64),
-                "base_score": np.add.reduceat(base[word], firsts),
-                "score": np.add.reduceat(np.log10(own + backed_off / len(opening)), firsts),
-            }
-            scores.append(pa.record_batch(sums))
-        return pa.Table.from_batches(scores)
-
-    def _own_shares(
-        self, layers: Sequence[Arrays], row: _Margin, column: _Margin
-    ) -> tuple[pd.Index, np.ndarray]:
-        """The cell's pairs, and their own tables' mean share; the last is that of unseen pairs."""
-        if not layers:
-            return pd.Index(np.zeros(0, np.int64)), np.zeros(1)
-        cell, *seatings = layers
-        context = np.repeat(row.find(cell["contexts"]), cell["dishes"])
-        word = column.find(cell["words"])[cell["word_of"]]
-        tables = np.ones(len(word))
-        tables[cell["counts"] > 1] = sum(seating["tables"] for seating in seatings) / len(seatings)
-        share = self.prior.own_share(cell["counts"], tables, row.counts[context])
-        return pd.Index(_pair_code(context, word)), np.append(share, 0)
-
-
-def _pair_code(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One number per pair of places in the margins; negative if either is unknown."""
-    return context << 32 | word

@@ -22,7 +22,9 @@ class Prior:
     discount: float
     strength: float
 
-    def own_share(self, customers: np.ndarray, tables: np.ndarray, guests: np.ndarray) -> np.ndarray:
+    def own_share(
+        self, customers: np.ndarray, tables: np.ndarray, guests: np.ndarray
+    ) -> np.ndarray:
         """The chance of joining a dish's tables, in a restaurant with so many ``guests`` in all."""
         return (customers - self.discount * tables) / (self.strength + guests)
 
@@ -51,7 +53,8 @@ class Prior:
         log_stirling = np.zeros(1)
         for seated, dishes in enumerate(small, 1):
             joining = log_stirling + np.log(seated - self.discount * np.arange(1, seated + 1))
-            log_stirling = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, log_stirling))
+            opening = np.append(-np.inf, log_stirling)
+            log_stirling = np.logaddexp(np.append(joining, -np.inf), opening)
             if len(dishes):
                 log_odds = log_stirling[:, None] + np.outer(range(seated + 1), log_weight[dishes])
                 through = np.exp(log_odds - log_odds.max(axis=0)).cumsum(axis=0)
