@@ -101,8 +101,9 @@ class BlockLabeller:
 
         at_means = weights["input"][VECTOR_SIZE:] @ at_inputs.T / np.maximum(pages.words.sizes, 1)
         at_words = np.repeat(at_means, pages.words.sizes, axis=1)
+        by_bucket = [np.bincount(pages.words.values, at, WORD_BUCKETS) for at in at_words]
         return gradients | {
-            "words": np.stack([np.bincount(pages.words.values, at, WORD_BUCKETS) for at in at_words]),
+            "words": np.stack(by_bucket),
             "input": blocks.T @ at_inputs,
             "input_bias": at_inputs.sum(axis=0),
             "output": error @ features,
@@ -149,7 +150,8 @@ class BlockLabeller:
             at_gates = np.concatenate([*at_each, 2 * at_cell * admit], axis=2) * gates * (1 - gates)
             at_joined = at_gates @ backward
             at_inputs[_DIRECTIONS, blocks] = at_joined[:, :, : -self._memory]
-            from_next[pages], from_next_cell[pages] = at_joined[:, :, -self._memory :], at_cell * keep
+            from_next[pages] = at_joined[:, :, -self._memory :]
+            from_next_cell[pages] = at_cell * keep
             at_all_gates.append(at_gates)
         at_gates = np.concatenate(at_all_gates[::-1], axis=1)
         joined = np.concatenate([step[1] for step in tape], axis=1).transpose(0, 2, 1)

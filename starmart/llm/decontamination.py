@@ -117,9 +117,8 @@ def leaked_passages(
     widened = tokenised.withColumn("shapes", shapes).withColumn(
         "width", F.explode(F.lit(widths or [rules.window]))
     )
-    windows = _windows(widened, rules).select(
-        "doc_id", "text_hash", "window", F.col("start").alias("at"), _in_window("tokens").alias("found")
-    )
+    place, found = F.col("start").alias("at"), _in_window("tokens").alias("found")
+    windows = _windows(widened, rules).select("doc_id", "text_hash", "window", place, found)
     hits = materialize(join_stored(windows, known, "window"))
     return _judge_passages(lookup_join(hits, index, ["window"], "inner"), rules)
 

@@ -50,7 +50,7 @@ PARTS = {
     "related": ("aside", "related share more-stories post-tags", "Related articles|Share this"),
     "byline": ("", "byline post-meta author", "Posted on 1 May 2020 by|Written by|5 min read"),
 }
-STOCK_PHRASES = [phrase for *_, phrases in PARTS.values() for phrase in phrases.split("|") if phrase]
+STOCK_PHRASES = [text for *_, phrases in PARTS.values() for text in phrases.split("|") if text]
 NEUTRAL_CLASSES = "wrapper container row col box inner x1".split()
 # Wrappers of a whole page that are named after something in it.
 MISLEADING_CLASSES = "has-sidebar with-ads menu-open top".split()
@@ -95,7 +95,7 @@ class PageMaker:
             ],
             [12, 6, 1, 1, 0.5],
         )[0]
-        return f"<html><body>{wrapper.format(article if self._chance(0.04) else body)}</body></html>"
+        return wrapper.format(article if self._chance(0.04) else body)
 
     def _article(self) -> str:
         tag = self._random.choices(["p", "div"], [8, 1])[0]

@@ -94,4 +94,5 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     counts, scores = ["n_tokens", "n_known", train_tokens], ["base_score", "score", "perplexity"]
-    return score_documents(docs, model).select("doc_id", held_out.alias("held_out"), *counts, *scores)
+    scored = score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), *counts, *scores)

@@ -67,7 +67,8 @@ class SpotIndex:
         spots = np.flatnonzero(is_anchor | ~has_spot[owners])
         content = np.append(np.flatnonzero(~is_anchor | ~has_spot[owners]), len(filled))
 
-        passed, text_end = np.searchsorted(content, spots, "right"), words.offsets[owners[spots] + 1]
+        passed = np.searchsorted(content, spots, "right")
+        text_end = words.offsets[owners[spots] + 1]
         signatures = filled[spots]
         for link in range(1, self.chain_length + 1):
             place = content.take(passed + link * self.spot_distance - 1, mode="clip")
