@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.parcels import Arrays, pack
-from starmart.llm.words import chain, hash_spelled, split_on_space, text_slices, utf8_bytes
+from starmart.llm.words import chain, split_on_space, text_slices
 
-# Ends every text, and is the context of its first word. No word can equal it: words lack A to Z.
-BOUNDARY = b"END "
+# Stands among the words' 64-bit hashes for the end of a text, and as the context of its first word.
+BOUNDARY = np.uint64(0)
 
 # Text per parcel of a task, and pairs that a task gathers before it adds them up.
 PARCEL_TEXT_BYTES = 4 << 20
@@ -47,7 +47,7 @@ class Cell:
         pending: list[tuple[np.ndarray, ...]] = []
         fresh = 0
         for parcel in parcels:
-            pending.append((*pair_hashes(parcel), parcel["counts"]))
+            pending.append((parcel["context"], parcel["word"], parcel["counts"]))
             fresh += len(parcel["counts"])
             if fresh >= PAIRS_BEFORE_MERGE:
                 cell, fresh = Cell._merge(pending), 0
@@ -59,11 +59,12 @@ class Cell:
         context_parts, word_parts, count_parts = zip(*parts)
         context_of, contexts = pd.factorize(np.concatenate(context_parts), sort=True)
         word_of, words = pd.factorize(np.concatenate(word_parts), sort=True)
-        codes = context_of * len(words) + word_of
-        order = np.argsort(codes)
-        firsts = np.flatnonzero(np.diff(codes[order], prepend=-1))
-        counts = np.add.reduceat(np.concatenate(count_parts)[order], firsts)
-        return Cell(contexts, words, context_of[order[firsts]], word_of[order[firsts]], counts)
+        codes, counts = context_of * len(words) + word_of, np.concatenate(count_parts)
+        # Most counts are 1, so a plain sort and a correction beat sorting the counts along.
+        distinct, totals = np.unique(codes, return_counts=True)
+        several = np.flatnonzero(counts > 1)
+        np.add.at(totals, distinct.searchsorted(codes[several]), counts[several] - 1)
+        return Cell(contexts, words, *np.divmod(distinct, len(words)), totals)
 
 
 @dataclass(frozen=True)
@@ -91,12 +92,12 @@ class Grid:
     def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in text_slices(batch["text"], PARCEL_TEXT_BYTES):
-                spelled, hashes, _ = _token_stream(batch["text"][run])
+                hashes, _ = _token_stream(batch["text"][run])
                 pair_of, distinct = pd.factorize(chain(hashes[:-1], hashes[1:]))
                 places = np.empty(len(distinct), np.int64)
                 places[pair_of] = np.arange(len(pair_of))
                 counts = np.bincount(pair_of)[pair_of]
-                dealt = _deal(spelled, self._cells(hashes), places)
+                dealt = _deal(hashes, self._cells(hashes), places)
                 parcels = {cell: pack(**pairs, counts=counts[at]) for cell, at, pairs in dealt}
                 yield _parcels(parcels)
 
@@ -105,10 +106,10 @@ class Grid:
     ) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in text_slices(batch["text"], PARCEL_TEXT_BYTES):
-                spelled, hashes, tokens = _token_stream(batch["text"][run])
+                hashes, tokens = _token_stream(batch["text"][run])
                 owners = np.repeat(batch["doc_id"][run].to_numpy(), tokens)
                 cells, parcels = self._cells(hashes), {}
-                for cell, at, pairs in _deal(spelled, cells, np.flatnonzero(cells % waves == wave)):
+                for cell, at, pairs in _deal(hashes, cells, np.flatnonzero(cells % waves == wave)):
                     ids = owners[at]
                     firsts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
                     tokens = np.diff(firsts, append=len(ids))
@@ -121,31 +122,20 @@ class Grid:
         return line[:-1] * self.side + line[1:]
 
 
-def pair_hashes(parcel: Arrays) -> tuple[np.ndarray, np.ndarray]:
-    return hash_spelled(parcel["context"]), hash_spelled(parcel["word"])
-
-
 def _deal(
-    spelled: pa.Array, cells: np.ndarray, places: np.ndarray
+    hashes: np.ndarray, cells: np.ndarray, places: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, Arrays]]:
-    """Per cell: which of the pairs starting at ``places`` it gets, and these spelled out.
-
-    Words are sent as text because that compresses to a third of their hashes.
-    """
+    """Per cell: which of the pairs starting at ``places`` it gets, and their hashes."""
     places = places[np.argsort(cells[places], kind="stable")]
     for own in np.split(places, np.flatnonzero(np.diff(cells[places])) + 1):
         if len(own):
-            spellings = (utf8_bytes(spelled.take(own + step)).values for step in (0, 1))
-            yield int(cells[own[0]]), own, dict(zip(SIDES, spellings))
+            yield int(cells[own[0]]), own, {"context": hashes[own], "word": hashes[own + 1]}
 
 
-def _token_stream(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """A boundary, then each text's words and a boundary: spelled, hashed, and counted per text."""
-    words = split_on_space(texts)
-    order = np.insert(np.arange(len(words.starts)), words.offsets, len(words.starts))
-    spelled = pa.concat_arrays([words.spelled(), pa.array([BOUNDARY], pa.large_binary())])
-    hashes = np.append(words.hashes().values, hash_spelled(np.frombuffer(BOUNDARY, np.uint8)))
-    return spelled.take(order), hashes[order], np.diff(words.offsets) + 1
+def _token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A boundary, then each text's words and a boundary; and the number of tokens per text."""
+    words = split_on_space(texts).hashes()
+    return np.insert(words.values, words.offsets, BOUNDARY), words.sizes + 1
 
 
 def _parcels(by_cell: dict[int, bytes]) -> pa.RecordBatch:

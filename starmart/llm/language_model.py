@@ -17,8 +17,9 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.llm import restaurants
@@ -32,6 +33,8 @@ from starmart.storage import Scratch, materialize
 
 TEXT_BYTES_PER_CELL = 14 << 20
 MIN_GRID_SIDE = 8
+MAX_WAVES = 4
+MIN_TEXT_BYTES_PER_WAVE = 128 << 20
 # A margin answers this many cells in one task.
 CELLS_PER_ANSWERER = 32
 
@@ -47,6 +50,7 @@ _COUNTED += f", totals {_TO_MARGINS}, sums {_TO_MARGINS}"
 _SEATED_CELLS = f"cell long, {_SEATING}, fit array<double>, sums {_TO_MARGINS}"
 _SEATED_MARGINS = f"margin long, {_SEATING}, fit array<double>"
 _SEATED_MARGINS += ", replies array<struct<cell long, parcel binary>>"
+_FITS = [f"get(fit, {choice})" for choice in range(len(PRIOR_CHOICES))]
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -75,20 +79,21 @@ def fit_language_model(
     per text. A null text is empty, a repeated row counts again, and other columns are ignored.
     Without any row, the model knows only the unknown word, whose probability is then 1.
     """
-    grid = grid or _grid_for(docs)
+    if grid is None:
+        cells = _text_bytes(docs) / TEXT_BYTES_PER_CELL
+        grid = Grid(max(MIN_GRID_SIDE, math.ceil(math.sqrt(cells))))
     spark = docs.sparkSession
     with Scratch(spark) as scratch, using_settings(spark, DROP_FINISHED_SHUFFLES):
         count_cell = partial(restaurants.count_cell, grid)
-        counted = scratch.store(_reduce(grid.counted_pairs(docs), ["cell"], count_cell, _COUNTED))
+        counted = _reduce(grid.counted_pairs(docs), ["cell"], count_cell, _COUNTED)
+        counted, (tokens, singles, tables) = _store(scratch, counted, "tokens", "singles", "tables")
         totals = counted.select(F.inline("totals"))
         margins = _reduce(totals, ["margin"], restaurants.count_margin, "keys long, parcel binary")
-        margins = materialize(margins)
-        tokens, singles = _totals(counted, "tokens", "singles")
-        [words] = _totals(margins.where(F.col("margin") >= grid.side), "keys")
+        margins, [words] = _store(Scratch(spark), margins, f"if(margin < {grid.side}, 0, keys)")
         cell_layers = [materialize(counted.select("cell", "tokens", "parcel"))]
         margin_layers, parents = [margins.drop("keys")], []
 
-        chain = _Chain(counted, margins, singles, words)
+        chain = _Chain(counted, margins, singles, Parent(words, singles + tables, words))
         chain.reseat_margins(Sweep(grid, chain.prior, (seed, 0)))
         for number in range(1, burn_in + samples + 1):
             chain.reseat_cells(Sweep(grid, chain.prior, (seed, number)), tunes=number < burn_in)
@@ -102,12 +107,13 @@ def fit_language_model(
     return LanguageModel(scorer, _stacked(cell_layers), _stacked(margin_layers))
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 4) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel, waves: int | None = None) -> DataFrame:
     """Score every token of every ``text``; other columns than that and ``doc_id`` are ignored.
 
     Args:
         waves: The cells take their turns in so many waves. Each reads the texts again, but needs
-            only its share of the scratch space. The scores do not depend on it.
+            only its share of the scratch space. The scores do not depend on it. By default there
+            are up to `MAX_WAVES`, by the size of the texts.
 
     Returns:
         Per ``doc_id``: ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (log10
@@ -115,6 +121,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 4) -> Da
         A null or empty text is its end token alone. Rows with the same id, or without one, are
         added up as parts of one document.
     """
+    waves = waves or min(MAX_WAVES, 1 + _text_bytes(docs) // MIN_TEXT_BYTES_PER_WAVE)
     crowded = materialize(_crowded_cells(model))
     with using_settings(docs.sparkSession, DROP_FINISHED_SHUFFLES):
         parts = [_score_wave(docs, model, crowded, wave, waves) for wave in range(waves)]
@@ -127,11 +134,12 @@ def score_documents(docs: DataFrame, model: LanguageModel, waves: int = 4) -> Da
 class _Chain:
     """The state of the Gibbs sampler. Only the latest sweep's tables are kept in storage."""
 
-    def __init__(self, counted: DataFrame, margins: DataFrame, singles: int, words: int):
+    def __init__(self, counted: DataFrame, margins: DataFrame, singles: int, parent: Parent):
         self._repeats, self._counted_margins = counted.select("cell", "repeats"), margins
         self._singles = singles
         self.cells, self.margins = counted, margins
-        self.prior, self.parent = FIRST_PRIOR, Parent(words, guests=0, tables=words)
+        self.prior, self.parent = FIRST_PRIOR, parent
+        self._fits_of_singles: Sequence[float] = ()
         self.scratch = Scratch(counted.sparkSession)
 
     def reseat_cells(self, sweep: Sweep, tunes: bool) -> None:
@@ -140,17 +148,17 @@ class _Chain:
         with self.scratch:
             self.scratch = Scratch(replies.sparkSession)
             seated = _meet(self._repeats, replies, ["cell"], reseat, _SEATED_CELLS)
-            self.cells = self.scratch.store(seated)
-            if tunes:
-                self.prior = _best_prior(self.cells.select("fit").union(self.margins.select("fit")))
+            self.cells, (tables, *fits) = _store(self.scratch, seated, "tables", *_FITS)
+        self.parent = replace(self.parent, guests=self._singles + tables)
+        if tunes and tables:
+            self.prior = PRIOR_CHOICES[np.add(fits, self._fits_of_singles).round(3).argmax()]
 
     def reseat_margins(self, sweep: Sweep) -> None:
-        parent = replace(self.parent, guests=self._singles + _totals(self.cells, "tables")[0])
         sums = self.cells.select("cell", F.inline("sums"))
-        reseat = partial(sweep.reseat_margin, parent)
+        reseat = partial(sweep.reseat_margin, self.parent)
         seated = _meet(self._counted_margins, sums, ["margin"], reseat, _SEATED_MARGINS)
-        self.margins = self.scratch.store(seated)
-        self.parent = replace(parent, tables=_totals(self.margins, "tables")[0])
+        self.margins, (tables, *fits) = _store(self.scratch, seated, "tables", *_FITS)
+        self.parent, self._fits_of_singles = replace(self.parent, tables=tables), fits
 
 
 def _score_wave(
@@ -203,20 +211,15 @@ def _meet(
     )
 
 
-def _grid_for(docs: DataFrame) -> Grid:
-    [size] = _totals(docs.selectExpr("octet_length(string(text)) AS size"), "size")
-    return Grid(max(MIN_GRID_SIDE, math.ceil(math.sqrt(size / TEXT_BYTES_PER_CELL))))
+def _store(scratch: Scratch, rows: DataFrame, *values: str) -> tuple[DataFrame, list]:
+    """Store rows, adding up some of their values on the way."""
+    seen = Observation()
+    sums = (F.expr(f"coalesce(sum({value}), 0)").alias(value) for value in values)
+    return scratch.store(rows.observe(seen, *sums)), [seen.get.get(value, 0) for value in values]
 
 
-def _totals(rows: DataFrame, *columns: str) -> list[int]:
-    return [total or 0 for total in rows.agg(*map(F.sum, columns)).first()]
-
-
-def _best_prior(fits: DataFrame) -> Prior:
-    by_choice = fits.select(F.posexplode("fit").alias("choice", "fit")).groupBy("choice")
-    totals = by_choice.agg(F.round(F.sum("fit"), 3).alias("fit"))
-    best = totals.orderBy(F.desc("fit"), "choice").first()
-    return PRIOR_CHOICES[best.choice] if best else FIRST_PRIOR
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.selectExpr("coalesce(sum(octet_length(string(text))), 0)").first()[0]
 
 
 def _stacked(layers: Sequence[DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from starmart.llm.bigram_grid import SIDES, Cell, Grid, pair_hashes
+from starmart.llm.bigram_grid import SIDES, Cell, Grid
 from starmart.llm.parcels import Arrays, pack, unpack
 from starmart.llm.seating import Prior
 from starmart.llm.words import find_sorted, mix
@@ -176,9 +176,9 @@ def ask_margins(grid: Grid, number: int, lane: int, requests: Iterator[Arrays])
     seen: tuple[list[np.ndarray], ...] = [], []
     fresh = 0
     for request in requests:
-        for keys, hashes in zip(seen, pair_hashes(request)):
-            keys.append(hashes)
-        fresh += len(hashes)
+        for keys, side in zip(seen, SIDES):
+            keys.append(request[side])
+        fresh += len(request["word"])
         if fresh >= KEYS_BEFORE_MERGE:
             seen, fresh = tuple([pd.unique(np.concatenate(keys))] for keys in seen), 0
     parcels = (pack(keys=np.sort(pd.unique(np.concatenate(keys)))) for keys in seen)
@@ -237,8 +237,7 @@ class Scorer:
 
         scores = []
         for request in map(unpack, requests["parcel"]):
-            context_hashes, word_hashes = pair_hashes(request)
-            context, word = row.find(context_hashes), column.find(word_hashes)
+            context, word = row.find(request["context"]), column.find(request["word"])
             backed_off = sum(new[context] * parent[word] for new, parent in zip(opening, inherited))
             own = own_share[pairs.get_indexer(_pair_code(context, word))]
             firsts = np.cumsum(request["tokens"]) - request["tokens"]

@@ -82,14 +82,6 @@ class Words:
         lengths = self.lengths if first_bytes is None else np.minimum(self.lengths, first_bytes)
         return Ragged(_hash_spans(self.data, self.starts, lengths), self.offsets)
 
-    def spelled(self) -> pa.Array:
-        """The bytes of every word and a space, so that any selection of them can be split again."""
-        kept = self.data != SPACE
-        kept[self.starts + self.lengths] = True
-        ends = np.concatenate([[0], np.cumsum(self.lengths + 1)])
-        buffers = [None, pa.py_buffer(ends), pa.py_buffer(self.data[kept])]
-        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
-
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``arange(start, start + size)`` for every start and size, joined."""
@@ -133,13 +125,6 @@ def utf8_bytes(texts: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
-def hash_spelled(data: np.ndarray) -> np.ndarray:
-    """What `Words.hashes` gives these words, each of which is followed by one space."""
-    ends = np.flatnonzero(data == SPACE)
-    starts = np.append(0, ends + 1)[:-1]
-    return _hash_spans(np.append(data, np.zeros(8, np.uint8)), starts, ends - starts)
-
-
 def split_on_space(texts: pa.Array) -> Words:
     """Runs of anything but ASCII white space, with A to Z in lower case."""
     return _split(texts, string.whitespace, wide_punctuation=False)
