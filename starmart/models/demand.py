@@ -101,5 +101,8 @@ def _shop_curve(
     regression = GeneralizedLinearRegression(
         family="poisson", weightCol="weight", regParam=0.01, tol=1e-3, predictionCol="expected"
     )
-    model = regression.fit(history.where("age >= 0"))
+    # Days of the distant past have equal features, and enter the fit as one weighted row.
+    label = F.expr("try_divide(sum(weight * label), sum(weight)) AS label")
+    pooled = history.where("age >= 0").groupBy("features").agg(F.expr("sum(weight) weight"), label)
+    model = regression.fit(materialize(pooled.where("weight > 0")))
     return model.transform(history).select("date_id", "age", "expected", "credence")

@@ -140,8 +140,8 @@ def shop_that_sold(folder, sold):
 
 def test_forecast_counts_every_day_in_full_and_survives_an_ancient_sale(spark, tmp_path):
     ancient = (DEFAULT_LAST_KNOWN_DAY - DEFAULT_LAST_KNOWN_DAY.min).days
-    sold = {age: 10 for age in range(4000)} | {ancient: 10}
-    histories = {"plain": sold, "spiked": sold | {40: 500}}
+    sold = {age: 10 for age in range(4000)}
+    histories = {"plain": sold | {ancient: 10}, "spiked": sold | {40: 500}}
     shops = (shop_that_sold(tmp_path / name, days) for name, days in histories.items())
     plain, spiked = ([row[3] for row in tuples(forecast_daily_demand(spark, s))] for s in shops)
     assert plain == pytest.approx([10] * 28, rel=0.1) and sum(spiked) > 1.2 * sum(plain)
