@@ -23,10 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.overlaps import least_connected, needed_overlap, overlap_counts
-from starmart.llm.tables import broadcast_if_few, text_hash
+from starmart.llm.tables import broadcast_if_few, join_stored, text_hash
 from starmart.llm.words import Ragged, text_slices
-from starmart.operators.components import connected_groups
-from starmart.operators.joins import lookup_join, with_group_values
+from starmart.operators.components import collapse_to_stars
 from starmart.storage import Scratch, materialize
 
 # On average a block holds at most this many members, and this many features of theirs.
@@ -70,13 +69,18 @@ def link_documents(
         rows = scratch.store(_summaries(docs, index))
         members = scratch.store(_distinct_sets(rows))
         entries = scratch.store(neighbourhoods(members.select("member", "sketch")))
-        visits = scratch.store(_plan_tiles(members, entries, block_members, scratch))
-        outcomes = scratch.store(_compare_tiles(docs, members, visits, index, scratch))
+        visitors = scratch.store(_plan_tiles(members, entries, block_members, scratch))
+        outcomes = scratch.store(_compare_tiles(docs, visitors, index))
         classes = scratch.store(_classes(members, outcomes, scratch))
-        labelled = lookup_join(rows.drop("sketch"), classes, ["digest"], "inner")
-        is_first = F.expr("row = first_row AS is_representative")
-        columns = ["doc_id", "text_hash", "class_id", "class_size", "n_links", is_first]
-        return materialize(labelled.select(*columns))
+        labelled = join_stored(rows.drop("sketch"), classes, "digest", "left").selectExpr(
+            "doc_id",
+            "text_hash",
+            "coalesce(first.doc_id, doc_id) AS class_id",
+            "coalesce(class_size, 1) AS class_size",
+            "coalesce(n_links, 0) AS n_links",
+            "row = coalesce(first.member, row) AS is_representative",
+        )
+        return materialize(labelled)
 
 
 def _summaries(docs: DataFrame, index: SetIndex) -> DataFrame:
@@ -99,46 +103,47 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     """One row per set, named ``member`` after its row with the least id."""
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.col("row").alias("member"))
     first = F.min_by(F.struct("text_hash", "size", "sketch"), rank).alias("first")
-    sets = rows.groupBy("digest").agg(F.count("*").alias("copies"), F.min(rank).alias("rank"), first)
+    copies = F.count("*").alias("copies")
+    sets = rows.groupBy("digest").agg(copies, F.min(rank).alias("rank"), first)
     return sets.select("digest", "copies", "rank", "rank.doc_id", "rank.member", "first.*")
 
 
 def _plan_tiles(
     members: DataFrame, entries: DataFrame, block_members: int, scratch: Scratch
 ) -> DataFrame:
-    """For each ``member`` with neighbours, its ``block`` and the ``partner_blocks`` to meet."""
+    """The members that have neighbours, each with its ``block`` and ``partner_blocks`` to meet."""
     # Names are hashes, so that the order of ids cannot scatter a group over many homes.
-    circles = scratch.store(_merge_by_least_name(entries.withColumn("name", F.xxhash64("member"))))
+    named = entries.withColumn("name", F.xxhash64("member"))
+    circles = scratch.store(_merge_by_least_name(named, scratch))
     # Merging once more brings a dense group together in one circle, and so in few blocks.
-    around = F.explode("circles").alias("neighbourhood")
-    circles = _merge_by_least_name(circles.select("member", F.col("home").alias("name"), around))
+    named = circles.selectExpr("member", "home AS name", "explode(circles) AS neighbourhood")
+    homes = scratch.store(_merge_by_least_name(named, scratch).join(members, "member"))
 
-    weight = F.greatest(F.lit(1 / block_members), F.col("size") / BLOCK_FEATURES).alias("weight")
-    homes = scratch.store(circles.join(members.select("member", weight), "member"))
-    sized = with_group_values(homes, ["home"], [F.ceil(F.sum("weight")).alias("blocks")], "member")
+    weight = F.greatest(F.lit(BLOCK_FEATURES // block_members), "size")
+    blocks = homes.groupBy("home").agg(F.ceil(F.sum(weight) / BLOCK_FEATURES).alias("blocks"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("member"), "blocks")).alias("block")
-    placed = scratch.store(sized.select("member", block, F.explode("circles").alias("circle")))
+    sized = join_stored(homes, scratch.store(blocks), "home")
+    placed = sized.select("member", block, F.explode("circles").alias("circle"))
 
     spans = scratch.store(placed.select("circle", F.col("block").alias("partner")).distinct())
-    meetings = lookup_join(placed, spans, ["circle"], "inner")
-    return meetings.groupBy("member", "block").agg(F.collect_set("partner").alias("partner_blocks"))
+    meetings = join_stored(placed, spans, "circle").groupBy("member")
+    partners = F.collect_set("partner").alias("partner_blocks")
+    return meetings.agg(F.min("block").alias("block"), partners).join(homes, "member")
 
 
-def _merge_by_least_name(entries: DataFrame) -> DataFrame:
+def _merge_by_least_name(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """Per ``member`` with neighbours: its ``circles``, and the least of them as its ``home``.
 
     A circle is all neighbourhoods in which the same ``name`` is the least. Neighbourhoods overlap
     heavily, and this undoes their repetition without parting any two neighbours.
     """
-    least = [F.min("name").alias("circle"), F.count("*").alias("members")]
-    shared = with_group_values(entries, ["neighbourhood"], least, "member", "members > 1")
-    by_member = shared.groupBy("member")
+    least = entries.groupBy("neighbourhood").agg(F.expr("min(name) circle"), F.expr("count(*) n"))
+    shared = scratch.store(least.where("n > 1").drop("n"))
+    by_member = join_stored(entries, shared, "neighbourhood").groupBy("member")
     return by_member.agg(F.collect_set("circle").alias("circles"), F.min("circle").alias("home"))
 
 
-def _compare_tiles(
-    docs: DataFrame, members: DataFrame, visits: DataFrame, index: SetIndex, scratch: Scratch
-) -> DataFrame:
+def _compare_tiles(docs: DataFrame, visitors: DataFrame, index: SetIndex) -> DataFrame:
     """Per tile and linked ``member``: its ``links`` there, and a ``parent`` it is connected to."""
 
     @F.arrow_udf("array<long>")
@@ -148,10 +153,9 @@ def _compare_tiles(
         return pa.concat_arrays([sets.to_arrow() for sets in signed])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _compare_tile(pa.Table.from_batches(batches), index)
+        yield _compare_tile(pa.Table.from_batches(batches).sort_by("member"), index)
 
-    visitors = members.join(visits, "member")
-    wanted = broadcast_if_few(scratch.store(visitors.select("doc_id", "text_hash", "member")))
+    wanted = broadcast_if_few(materialize(visitors.select("doc_id", "text_hash", "member")))
     same_row = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & (docs.text_hash == wanted.text_hash)
     # A wholly repeated row would bring its text more than once.
     texts = docs.join(wanted, same_row).select("member", "text").dropDuplicates(["member"])
@@ -161,7 +165,8 @@ def _compare_tiles(
     tiles = copies.withColumns(
         {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     )
-    return tiles.groupBy("low", "high").applyInArrow(compare, "member long, links long, parent long")
+    outcome = "member long, links long, parent long"
+    return tiles.groupBy("low", "high").applyInArrow(compare, outcome)
 
 
 def _compare_tile(tile: pa.Table, index: SetIndex) -> pa.RecordBatch:
@@ -172,7 +177,8 @@ def _compare_tile(tile: pa.Table, index: SetIndex) -> pa.RecordBatch:
 
     left_sizes, right_sizes = features.sizes[left, None], features.sizes[right]
     needed = needed_overlap(left_sizes, right_sizes, index.threshold)
-    linked = (needed <= np.minimum(left_sizes, right_sizes)) & ((left[:, None] < right) | (low < high))
+    counted_here = (left[:, None] < right) | (low < high)
+    linked = counted_here & (needed <= np.minimum(left_sizes, right_sizes))
     if linked.any():
         weakest_link = np.where(linked, needed / (left_sizes + right_sizes - needed), 1)
         linked &= index.candidates(sketches.take(left), sketches.take(right), weakest_link)
@@ -188,19 +194,20 @@ def _compare_tile(tile: pa.Table, index: SetIndex) -> pa.RecordBatch:
 
 
 def _classes(members: DataFrame, outcomes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per set ``digest``: the figures of its class, and the links of each of its rows."""
+    """Per ``digest`` of a set with links or copies: its class's figures, and its rows' links."""
     counts = outcomes.groupBy("member").agg(F.sum("links").alias("links"))
-    forest = outcomes.select(F.col("member").alias("node"), "parent")
-    groups = connected_groups(counts.select("member"), forest, "group").join(counts, "member")
-    sets = members.select("digest", "member", "copies", "rank")
-    totals = [F.min("rank").alias("class_rank"), F.sum("copies").alias("class_rows")]
-    linked = scratch.store(sets.join(groups, "member"))
-    linked = with_group_values(linked, ["group"], totals, "member")
-    figures = linked.select("member", "links", "class_rank", "class_rows")
-    return sets.join(figures, "member", "left").selectExpr(
-        "digest",
-        "coalesce(class_rank, rank).doc_id AS class_id",
-        "coalesce(class_rank, rank).member AS first_row",
-        "coalesce(class_rows, copies) AS class_size",
-        "coalesce(links, 0) + copies - 1 AS n_links",
+    forest = outcomes.selectExpr("member AS node", "parent")
+    stars = collapse_to_stars(forest).toDF("member", "root")
+    sets = members.join(counts, "member", "left").join(stars, "member", "left")
+    linked = scratch.store(
+        sets.where("links > 0 OR copies > 1").selectExpr(
+            "digest",
+            "copies",
+            "rank",
+            "coalesce(root, member) AS root",
+            "coalesce(links, 0) + copies - 1 AS n_links",
+        )
     )
+    totals = F.min("rank").alias("first"), F.sum("copies").alias("class_size")
+    classes = scratch.store(linked.groupBy("root").agg(*totals))
+    return join_stored(linked, classes, "root").select("digest", "first", "class_size", "n_links")
