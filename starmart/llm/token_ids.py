@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from array import array
 
@@ -26,6 +27,11 @@ BYTES_PER_ENTRY = 130
 
 _OTHER, _ALPHANUMERIC, _PUNCTUATION, _SPACE, _BREAK = range(5)
 
+# One pre-token of Latin or Cyrillic letters, which can go straight to the merges.
+_PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɿЀ-ѿ]+")
+# A byte-level vocabulary writes the bytes that are not printable as the characters from 256 on.
+_BYTE_SYMBOLS = {byte: 256 + rank for rank, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 
 def default_tokenizer_file() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -40,6 +46,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._may_cut = _has_byte_level_borders(self._tokenizer)
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
@@ -68,7 +75,11 @@ class Encoder:
         return pa.array([recall(text) or self._learn(text) for text in fragments], pa.binary())
 
     def _learn(self, fragment: str) -> bytes:
-        ids = self._tokenizer.encode(fragment, add_special_tokens=False).ids
+        if self._may_cut and _PLAIN_WORD.fullmatch(fragment):
+            symbols = fragment.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            ids = [token.id for token in self._model.tokenize(symbols)]
+        else:
+            ids = self._tokenizer.encode(fragment, add_special_tokens=False).ids
         packed = self._known[fragment] = array("I", ids).tobytes()
         self._known_bytes += len(fragment) + len(packed) + BYTES_PER_ENTRY
         return packed
@@ -90,11 +101,17 @@ def _sure_borders(data: np.ndarray) -> np.ndarray:
     kinds[list(string.punctuation.encode())] = _PUNCTUATION
     kinds[list(b"\t\n\r")] = _BREAK
     kinds[ord(" ")] = _SPACE
-    kind = np.frombuffer(data.tobytes().translate(kinds.tobytes()), np.uint8)
-    visible = (kind == _ALPHANUMERIC) | (kind == _PUNCTUATION)
-    before_visible = np.append(visible[2:], False)[: len(kind) - 1]
+    kind = np.frombuffer(bytearray(data).translate(kinds.tobytes()), np.uint8)
+    # These bytes start the two-byte Latin and Cyrillic letters, and the signs for times and divide.
+    leads = np.flatnonzero((data >= 0xC3) & (data <= 0xC9) | (data | 1 == 0xD1))
+    letters = leads[(data[leads] != 0xC3) | (data[leads + 1] | 0x20 != 0xB7)]
+    kind[letters] = kind[letters + 1] = _ALPHANUMERIC
+
+    visible = np.pad((kind == _ALPHANUMERIC) | (kind == _PUNCTUATION), 1)
+    second_last, last, first, second = visible[:-3], visible[1:-2], visible[2:-1], visible[3:]
     return (
-        (visible[:-1] & (kind[1:] >= _SPACE))
-        | ((kind[1:] == _SPACE) & before_visible)
+        (last & (kind[1:] >= _SPACE))
+        | ((kind[1:] == _SPACE) & second)
+        | (second_last & (kind[:-1] == _BREAK) & first)
         | ((kind[:-1] == _ALPHANUMERIC) & (kind[1:] == _PUNCTUATION))
     )
