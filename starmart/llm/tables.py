@@ -31,6 +31,16 @@ def text_hash() -> Column:
     return F.xxhash64(or_empty("text")).alias("text_hash")
 
 
+def hash_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """At most ``size`` rows: those whose keys have the least hashes.
+
+    All but about twice as many are filtered out first. Otherwise every partition would send its
+    own first rows to one place, and that would grow with the table.
+    """
+    rank, share = F.xxhash64(*keys), (2 * size + 100) / max(1, rows.count())
+    return rows.where(rank / 2.0**64 + 0.5 <= share).orderBy(rank).limit(size)
+
+
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Count a stored table of narrow rows; broadcast it if small, else leave it to a shuffle."""
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

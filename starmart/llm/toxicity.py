@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import broadcast_if_few, or_empty, text_hash, without_documents
+from starmart.llm.tables import hash_sample, join_stored, or_empty, text_hash, without_documents
 from starmart.llm.text_cnn import CnnSettings, TextCnn
 from starmart.llm.words import Ragged, text_slices
+from starmart.operators.columns import union_shards
 from starmart.storage import Scratch, materialize
 
 DEFAULT_THRESHOLD = 0.3
@@ -46,10 +47,11 @@ def classify_toxicity(
     scores = materialize(docs.select("doc_id", text_hash(), F.col("lang").cast("string"), score))
     labelled = scores.join(_one_label_each(labels), "doc_id")
     thresholds = calibrate_thresholds(labelled, default_threshold)
-    by_hash = materialize(thresholds.select(F.xxhash64("lang").alias("language"), "threshold"))
+    language = F.xxhash64("lang").alias("language")
+    by_hash = materialize(thresholds.select(language, "threshold"))
     threshold = F.coalesce("threshold", F.lit(default_threshold))
     rejected = (F.col("score") >= threshold).alias("rejected")
-    judged = scores.join(broadcast_if_few(by_hash), F.xxhash64("lang") == F.col("language"), "left")
+    judged = join_stored(scores.withColumn("language", language), by_hash, "language", "left")
     return judged.select(*scores.columns, threshold.alias("threshold"), rejected)
 
 
@@ -85,10 +87,8 @@ def fit_toxicity(
     with Scratch(docs.sparkSession) as scratch:
         known = scratch.store(known)
         toxic_share = known.agg(F.avg("toxic")).first()[0]
-        clean, toxic = (
-            known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1)
-        )
-        chosen = clean.limit(max_rows_per_class).union(toxic.limit(max_rows_per_class))
+        classes = (known.where(F.col("toxic") == label) for label in (0, 1))
+        chosen = union_shards(hash_sample(rows, max_rows_per_class, "doc_id") for rows in classes)
         texts = docs.select("doc_id", or_empty("text").alias("text"))
         distinct = texts.join(F.broadcast(chosen), "doc_id").groupBy("text")
         sample = distinct.agg(F.max("toxic").alias("toxic")).select(
