@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import union_shards
@@ -79,13 +79,13 @@ def find_hot_join_keys(tables: Sequence[DataFrame], *columns: str) -> list[HotKe
         for side, table in zip(sides, tables, strict=True)
     )
     counts = keys.groupBy("key").agg(*(F.expr(f"greatest(count({s}), 1D) AS {s}") for s in sides))
-    total = Observation()
     made = counts.withColumn("made", F.expr(" * ".join(sides)))
-    heavy = made.observe(total, F.sum("made").alias("made")).where(F.col("made") >= MIN_HOT_ROWS)
+    total = made.agg(F.sum("made")).scalar()
+    heavy = made.where(F.col("made") >= MIN_HOT_ROWS).withColumn("total", total)
 
     pieces_by_side: dict[str, dict[int, int]] = {side: {} for side in sides}
     for key in heavy.orderBy(F.desc("made")).limit(pieces_in_all).collect():
-        pieces = pieces_in_all * key.made / total.get["made"]
+        pieces = pieces_in_all * key.made / key.total
         for side in sides:
             along = math.ceil(pieces ** math.log(key[side], key.made))
             if along > 1:

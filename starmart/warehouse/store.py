@@ -6,13 +6,14 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.journal import Journal, LoadRecord, plain_name
 from starmart.operators.columns import as_ddl, conform
 from starmart.operators.joins import lookup_join
+from starmart.session import run_together
 from starmart.sinks.files import read_written_csv, write_csv, write_parquet
 from starmart.storage import SharedPath
 from starmart.warehouse.tables import ALL_TABLES, Table
@@ -68,13 +69,14 @@ class Warehouse:
     def write(
         self, table: Table, rows: DataFrame, load_id: str, run_no: int = 1, mode: str | None = None
     ) -> LoadRecord:
-        """The first half of `load`: store the rows, auditing them on the way, and back them up."""
-        audit = Observation()
-        nulls = (F.expr(f"count_if(`{name}` IS NULL) AS `{name}`") for name in table.schema)
-        typed = conform(rows, table.schema).observe(audit, F.count("*").alias("_rows"), *nulls)
-        stored = write_parquet(typed, self._load_path("star", table, load_id))
-        write_csv(stored, self._load_path("backups", table, load_id))
-        counts = dict(audit.get)
+        """The first half of `load`: store, audit and back up the rows."""
+        stored = write_parquet(conform(rows, table.schema), self._load_path("star", table, load_id))
+        # Observing the write would save this pass, but in Spark 4.1 a session that has used an
+        # Observation can no longer apply freshly fitted MLlib models.
+        nulls = (f"count_if(`{name}` IS NULL) AS `{name}`" for name in table.schema)
+        backup = partial(write_csv, stored, self._load_path("backups", table, load_id))
+        audit = stored.selectExpr("count(*) AS _rows", *nulls)
+        counts = run_together(self.spark, [audit.first, backup])[0].asDict()
         mode = mode or ("append" if table.appended else "replace")
         record = LoadRecord(table.name, load_id, run_no, counts.pop("_rows"), counts, mode)
         log.info("loading %s", record)
