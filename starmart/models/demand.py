@@ -6,7 +6,7 @@ import math
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +24,9 @@ LEVEL_HALF_LIFE_DAYS = 60
 # The trend levels off this far back, so a sale dated centuries ago cannot make the curve overflow.
 TREND_YEARS = 10
 
+# This share of a busy day is added to every day, so that one without sales has a logarithm.
+QUIET_DAY_SHARE = 0.05
+
 
 def forecast_daily_demand(
     spark: SparkSession,
@@ -34,8 +37,9 @@ def forecast_daily_demand(
 ) -> DataFrame:
     """Forecast each product type's units for the days after the last known one, beside the actuals.
 
-    Types sell too little to have rhythms of their own. One Poisson regression learns trend, weekday
-    and month from the shop's total, and each type scales that curve to its recent sales.
+    Types sell too little to have rhythms of their own. One regression learns trend, weekday and
+    month from the logarithm of the shop's total, which no single day can make diverge. Each type
+    scales that curve to its recent sales.
 
     Every day counts in full. To keep a freak day, such as one bulk order, from shaping the
     forecast, give ``max_day_factor``: no day then exceeds that many times the 95th percentile.
@@ -92,17 +96,16 @@ def _shop_curve(
         days.join(totals, "date_id", "left").withColumns(
             {
                 "features": array_to_vector(features),
-                "label": believed / busy_day,
+                "label": F.log(believed / busy_day + QUIET_DAY_SHARE),
                 "credence": F.try_divide(believed, "total"),
                 "weight": F.pow(0.5, F.col("age") / RHYTHM_HALF_LIFE_DAYS),
             }
         )
     )
-    regression = GeneralizedLinearRegression(
-        family="poisson", weightCol="weight", regParam=0.01, tol=1e-3, predictionCol="expected"
-    )
+    regression = LinearRegression(solver="normal", weightCol="weight", regParam=0.01)
     # Days of the distant past have equal features, and enter the fit as one weighted row.
     label = F.expr("try_divide(sum(weight * label), sum(weight)) AS label")
     pooled = history.where("age >= 0").groupBy("features").agg(F.expr("sum(weight) weight"), label)
     model = regression.fit(materialize(pooled.where("weight > 0")))
-    return model.transform(history).select("date_id", "age", "expected", "credence")
+    expected = F.exp("prediction").alias("expected")
+    return model.transform(history).select("date_id", "age", expected, "credence")
