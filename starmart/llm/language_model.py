@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import restaurants
@@ -27,6 +28,7 @@ from starmart.llm.bigram_grid import NO_DOC_ID, Grid
 from starmart.llm.parcels import unpack
 from starmart.llm.restaurants import PRIOR_CHOICES, Parent, Scorer, Sweep
 from starmart.llm.seating import Prior
+from starmart.llm.tables import small_batches
 from starmart.operators.columns import label, union_shards
 from starmart.session import shuffle_width, using_settings
 from starmart.storage import Scratch, materialize
@@ -83,7 +85,7 @@ def fit_language_model(
         cells = _text_bytes(docs) / TEXT_BYTES_PER_CELL
         grid = Grid(max(MIN_GRID_SIDE, math.ceil(math.sqrt(cells))))
     spark = docs.sparkSession
-    with Scratch(spark) as scratch, using_settings(spark, DROP_FINISHED_SHUFFLES):
+    with Scratch(spark) as scratch, _frugally(spark):
         count_cell = partial(restaurants.count_cell, grid)
         counted = _reduce(grid.counted_pairs(docs), ["cell"], count_cell, _COUNTED)
         counted, (tokens, singles, tables) = _store(scratch, counted, "tokens", "singles", "tables")
@@ -123,7 +125,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, waves: int | None = N
     """
     waves = waves or min(MAX_WAVES, 1 + _text_bytes(docs) // MIN_TEXT_BYTES_PER_WAVE)
     crowded = materialize(_crowded_cells(model))
-    with using_settings(docs.sparkSession, DROP_FINISHED_SHUFFLES):
+    with _frugally(docs.sparkSession):
         parts = [_score_wave(docs, model, crowded, wave, waves) for wave in range(waves)]
     perplexity = F.expr("pow(10, -score / n_tokens)")
     return _per_document(union_shards(parts)).withColumns(
@@ -161,6 +163,12 @@ class _Chain:
         self.parent, self._fits_of_singles = replace(self.parent, tables=tables), fits
 
 
+@contextmanager
+def _frugally(spark: SparkSession) -> Iterator[None]:
+    with using_settings(spark, DROP_FINISHED_SHUFFLES), small_batches(spark):
+        yield
+
+
 def _score_wave(
     docs: DataFrame, model: LanguageModel, crowded: DataFrame, wave: int, waves: int
 ) -> DataFrame:
@@ -212,10 +220,9 @@ def _meet(
 
 
 def _store(scratch: Scratch, rows: DataFrame, *values: str) -> tuple[DataFrame, list]:
-    """Store rows, adding up some of their values on the way."""
-    seen = Observation()
-    sums = (F.expr(f"coalesce(sum({value}), 0)").alias(value) for value in values)
-    return scratch.store(rows.observe(seen, *sums)), [seen.get.get(value, 0) for value in values]
+    """Store rows, and add up some of their values."""
+    stored = scratch.store(rows)
+    return stored, list(stored.selectExpr(*(f"zeroifnull(sum({v}))" for v in values)).first())
 
 
 def _text_bytes(docs: DataFrame) -> int:

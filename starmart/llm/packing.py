@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.bin_completion import pack_bins
+from starmart.llm.tables import small_batches
 from starmart.llm.token_ids import Encoder, default_tokenizer_file
 from starmart.llm.words import Ragged, ranges, text_slices
 from starmart.operators.ordering import assign_surrogate_key
@@ -76,7 +77,8 @@ def pack_pieces(
     """
     unplaced = pieces.drop("sequence_id", "offset")
     # Each piece starts in a sequence of its own, whose number is also the piece's key.
-    alone = materialize(unplaced.withColumn("sequence_id", F.monotonically_increasing_id()))
+    with small_batches(pieces.sparkSession):
+        alone = materialize(unplaced.withColumn("sequence_id", F.monotonically_increasing_id()))
     length = F.col("length")
     misfits, short_count = alone.agg(
         F.count_if(length.isNull() | ~length.between(1, capacity)), F.count_if(length < capacity)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.overlaps import least_connected, needed_overlap, overlap_counts
-from starmart.llm.tables import broadcast_if_few, join_stored, text_hash
+from starmart.llm.tables import broadcast_if_few, join_stored, small_batches, text_hash
 from starmart.llm.words import Ragged, text_slices
 from starmart.operators.components import collapse_to_stars
 from starmart.storage import Scratch, materialize
@@ -65,7 +65,7 @@ def link_documents(
         included) and ``is_representative``, which holds for exactly one row of each class.
     """
     docs = docs.select("doc_id", F.col("text").cast("string"), text_hash())
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, small_batches(docs.sparkSession):
         rows = scratch.store(_summaries(docs, index))
         members = scratch.store(_distinct_sets(rows))
         entries = scratch.store(neighbourhoods(members.select("member", "sketch")))

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup_join
+from starmart.session import using_settings
 from starmart.storage import materialize
 
 # Rows of a few fixed-width columns; this many take some tens of megabytes in a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, hand texts to Python in small batches.
+
+    An executor holds several copies of each batch outside its heap, and keeps that memory.
+    """
+    return using_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"})
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -11,7 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import hash_sample, join_stored, or_empty, text_hash, without_documents
+from starmart.llm.tables import (
+    hash_sample,
+    join_stored,
+    or_empty,
+    small_batches,
+    text_hash,
+    without_documents,
+)
 from starmart.llm.text_cnn import CnnSettings, TextCnn
 from starmart.llm.words import Ragged, text_slices
 from starmart.operators.columns import union_shards
@@ -44,7 +51,9 @@ def classify_toxicity(
     """
     model = model or fit_toxicity(docs, labels)
     score = toxicity_score(model, "text").alias("score")
-    scores = materialize(docs.select("doc_id", text_hash(), F.col("lang").cast("string"), score))
+    scores = docs.select("doc_id", text_hash(), F.col("lang").cast("string"), score)
+    with small_batches(docs.sparkSession):
+        scores = materialize(scores)
     labelled = scores.join(_one_label_each(labels), "doc_id")
     thresholds = calibrate_thresholds(labelled, default_threshold)
     language = F.xxhash64("lang").alias("language")
