@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart.llm.block_lstm import BlockLabeller, Pages
 from starmart.llm.html_blocks import leaf_blocks
 from starmart.llm.page_layouts import PageMaker
+from starmart.llm.tables import hash_sample
 from starmart.llm.words import text_slices
 
 SAMPLE_PAGES = 300
@@ -54,12 +55,12 @@ def fit_labeller(
 ) -> BlockLabeller:
     """Train the network on ``layouts`` generated pages that carry this crawl's prose.
 
-    The prose is that of ``sample_pages`` pages of up to `MAX_SAMPLE_PAGE_BYTES`, chosen by hash.
+    The prose is from ``sample_pages`` pages, chosen by hash, unless over `MAX_SAMPLE_PAGE_BYTES`.
     """
     html = F.col("html").cast("string")
-    small = pages.where(F.octet_length(html) <= MAX_SAMPLE_PAGE_BYTES)
-    sample = small.orderBy(F.xxhash64("page_id"), html).limit(sample_pages).select(html).collect()
-    blocks = [block for (page,) in sample for block in leaf_blocks(page)]
+    small = F.when(F.octet_length(html) <= MAX_SAMPLE_PAGE_BYTES, html).alias("html")
+    sample = hash_sample(pages.select("page_id", "url", small), sample_pages, "page_id", "url")
+    blocks = [block for page in sample.collect() for block in leaf_blocks(page.html)]
     maker = PageMaker([block.text for block in blocks if block.link_share < 0.5], seed=0)
     labelled = (maker.labelled_page() for _ in range(layouts))
     examples, is_main = zip(*(page for page in labelled if page[0]))
