@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.analytics.revenue import MONEY_TYPE, money_sum, priced_sales, with_revenue
-from starmart.operators.joins import lookup_join
+from starmart.operators.joins import lookup_joins
 from starmart.sinks.files import clustered, write_parquet
 from starmart.storage import materialize, new_run_folder
 from starmart.warehouse import tables
@@ -40,12 +40,11 @@ def sales_wide_table(
     # Small dimensions come last, so the rows are still narrow when they have to be shuffled.
     in_turn = sorted(WIDE_ATTRIBUTES, key=lambda table: table in SMALL_DIMENSIONS)
     products, *dimensions = star.tables(tables.PRODUCT_DIMENSION, *in_turn)
-    sales = fact
+    per_id = {}
     for table, rows in zip(in_turn, dimensions, strict=True):
         name, choose = WIDE_ATTRIBUTES[table]
-        per_id = rows.groupBy(table.key).agg(choose(name).alias(name))
-        sales = lookup_join(sales, per_id, [table.key], "left", like=fact)
-    wide = with_revenue(sales, products).select(
+        per_id[table.key] = rows.groupBy(table.key).agg(choose(name).alias(name))
+    wide = with_revenue(lookup_joins(fact, per_id, "left"), products).select(
         *fact.columns,
         F.col("revenue").cast(MONEY_TYPE),
         "product_type",

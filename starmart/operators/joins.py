@@ -8,13 +8,13 @@ No join here forces a side to be broadcast: Spark does that if it measures it as
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import union_shards
-from starmart.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
+from starmart.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, find_hot_keys_by_column
 from starmart.session import is_broadcast_size, shuffle_width
 
 # A group is cut into as many pieces as a shuffle has partitions, and at least into this many,
@@ -93,6 +93,18 @@ def lookup_join(
     return salted_join(rows, lookup, on, how, hot)
 
 
+def lookup_joins(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str) -> DataFrame:
+    """`lookup_join` rows to several tables in turn, each on the column it is listed under.
+
+    One scan of the rows finds the hot keys for all tables that are too large to broadcast.
+    """
+    large = [key for key, lookup in lookups.items() if not is_broadcast_size(lookup)]
+    hot = find_hot_keys_by_column(rows, large)
+    for key, lookup in lookups.items():
+        rows = salted_join(rows, lookup, [key], how, hot.get(key, NO_HOT_KEYS))
+    return rows
+
+
 def with_group_values(
     rows: DataFrame,
     keys: Sequence[str],

@@ -65,6 +65,27 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     return find_hot_join_keys([rows], *columns)[0]
 
 
+def find_hot_keys_by_column(rows: DataFrame, columns: Sequence[str]) -> dict[str, HotKeys]:
+    """`find_hot_keys` for each of several columns on its own, in one scan and one shuffle.
+
+    A hot key fills more than a piece, so a column has fewer of them than there are pieces.
+    """
+    if not columns:
+        return {}
+    pieces_in_all = PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
+    keys = rows.select(F.posexplode(F.array(*map(F.xxhash64, columns))).alias("place", "key"))
+    counts = keys.groupBy("place", "key").count()
+    total = counts.agg(F.sum("count") / len(columns)).scalar()
+    pieces = F.ceil(pieces_in_all * F.col("count") / total).alias("pieces")
+    heavy = counts.where(F.col("count") >= MIN_HOT_ROWS).select("place", "key", pieces)
+    largest = heavy.orderBy(F.desc("pieces")).limit(pieces_in_all * len(columns)).collect()
+    hot = [row for row in largest if row.pieces > 1]
+    return {
+        name: HotKeys((name,), {row.key: row.pieces for row in hot if row.place == place})
+        for place, name in enumerate(columns)
+    }
+
+
 def find_hot_join_keys(tables: Sequence[DataFrame], *columns: str) -> list[HotKeys]:
     """Count the keys of tables that are to be joined, and say how to cut up each table.
 

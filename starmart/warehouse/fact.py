@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.cleaning.layer import CleanLayer
 from starmart.functions.identifiers import PRODUCT_ID_PATTERN
 from starmart.functions.text import matches
-from starmart.operators.joins import broadcast_if_small, lookup_join, salted_join
+from starmart.operators.joins import broadcast_if_small, lookup_joins, salted_join
 from starmart.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
 from starmart.session import run_together
 from starmart.storage import Scratch, materialize
@@ -75,10 +75,8 @@ def sales_of(orders: DataFrame, awaiting: OrderRows, keep: Sequence[str] = ()) -
 def counting_links(clean: CleanLayer) -> DataFrame:
     """The order links whose merchant and staff member are both known."""
     links, merchants, staff = clean.tables("order_links", "merchants", "staff")
-    known = links.drop("file_no")
-    for key, members in [("merchant_id", merchants), ("staff_id", staff)]:
-        known = lookup_join(known, members.select(key), [key], "left_semi", like=links)
-    return known
+    known = {"merchant_id": merchants.select("merchant_id"), "staff_id": staff.select("staff_id")}
+    return lookup_joins(links.drop("file_no"), known, "left_semi")
 
 
 def product_lookup(products: DataFrame, *columns: str) -> DataFrame:

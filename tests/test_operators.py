@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import dedup, joins, ordering, profiling
-from starmart.operators.skew import find_hot_keys
+from starmart.operators.skew import find_hot_keys, find_hot_keys_by_column
 from starmart.warehouse.history import version_history
 from tests.support import assert_rows, final_plan, frame, largest_task_share, tuples
 
@@ -34,6 +34,24 @@ def test_only_hot_keys_are_cut_and_in_proportion(as_if_large, hot, lookup):
     assert not find_hot_keys(hot.limit(0), "key")
 
 
+def test_one_scan_finds_the_hot_keys_of_every_column(as_if_large, hot):
+    rows = hot.withColumn("other", F.expr("nullifzero(key % 3)"))
+    each = {name: find_hot_keys(rows, name) for name in rows.columns}
+    assert [bool(keys) for keys in each.values()] == [True, False, True]
+    assert find_hot_keys_by_column(rows, rows.columns) == each
+    assert not any(find_hot_keys_by_column(rows.limit(0), rows.columns).values())
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+def test_several_lookups_equal_plain_joins_and_are_spread(as_if_large, spark, hot, lookup, how):
+    rows = hot.withColumn("other", F.expr("key % 3"))
+    names = spark.range(2).selectExpr("id AS other", "string(id) AS name")
+    joined = joins.lookup_joins(rows, {"other": names, "key": lookup}, how)
+    plain = rows.join(names, "other", how).join(lookup, "key", how)
+    assert_rows(joined, tuples(plain.select(*joined.columns)))
+    assert largest_task_share(joined) < largest_task_share(plain) / 2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "full", "left_semi"])
 def test_a_hot_left_key_is_spread(as_if_large, hot, lookup, how):
     joined = joins.salted_join(hot, lookup, ["key"], how, find_hot_keys(hot, "key"))
