@@ -17,23 +17,18 @@ from starmart.warehouse.tables import STAFF_DIMENSION
 def top_products_per_merchant(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each merchant's best-selling products by revenue, with their share of its revenue.
 
-    Sales are summed per product first, so even the largest merchant ranks a bounded catalogue.
+    Sales are summed per product once. Both the ranking and the merchants' totals are then reduced
+    before their shuffles, so a merchant with a huge catalogue sends few rows from each task.
     """
-    sales = priced_sales(Star(spark, data_dir))
-    sold = sales.groupBy("merchant_id", "product_id").agg(
-        F.sum("quantity").alias("units"), money_sum("revenue").alias("revenue")
-    )
-    merchant_revenue = F.sum("revenue").over(Window.partitionBy("merchant_id"))
-    share = F.try_divide(F.col("revenue").cast("double"), merchant_revenue.cast("double"))
-    best = top_rows(
-        sold.withColumn("revenue_share", share),
-        ["merchant_id"],
-        [F.desc("revenue"), "product_id"],
-        count,
-        "product_rank",
+    by_product = priced_sales(Star(spark, data_dir)).groupBy("merchant_id", "product_id")
+    sold = materialize(
+        by_product.agg(F.sum("quantity").alias("units"), money_sum("revenue").alias("revenue"))
     )
-    return best.select(
-        "merchant_id", "product_rank", "product_id", "units", "revenue", "revenue_share"
+    best = top_rows(sold, ["merchant_id"], [F.desc("revenue"), "product_id"], count, "product_rank")
+    totals = sold.groupBy("merchant_id").agg(F.sum("revenue").alias("total"))
+    share = F.expr("try_divide(double(revenue), double(total)) AS revenue_share")
+    return best.join(totals, "merchant_id").select(
+        "merchant_id", "product_rank", "product_id", "units", "revenue", share
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from starmart.analytics import customers, estimates, products, sales, sellers
 from starmart.analytics import sql as expected
-from tests.support import assert_matches_sql, job_cases, run_sql, sample_dir, tuples
+from tests.support import assert_matches_sql, final_plan, job_cases, run_sql, sample_dir, tuples
 
 REPORTS = {
     sales.sales_wide_table: expected.WIDE_SALES,
@@ -41,6 +41,11 @@ def test_report_on_exports_matches_its_sql(spark, shop, job, sql):
     assert_matches_sql(job(spark, shop), sql, shop)
 
 
+def test_best_sellers_are_limited_before_the_shuffle(spark, shop, built):
+    best = sellers.top_products_per_merchant(spark, built(shop))
+    assert "row_number(), 5, Partial" in final_plan(best)
+
+
 def test_the_wide_table_is_stored_by_year(spark, shop, built, tmp_path):
     sales.sales_wide_table(spark, built(shop), str(tmp_path))
     assert (tmp_path / "sales_wide/sale_year=2021").is_dir()
