@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.storage import materialize
+
 MONTH_NAMES = (
     "january",
     "february",
@@ -40,7 +42,8 @@ def guess_dates(rows: DataFrame, text: str, source: str, latest_year: int) -> Da
     the day is decided by the unambiguous dates with the same ``source`` and separator; without a
     majority the month comes first. There must be few sources, such as column names.
     """
-    parts = _take_apart(rows, text)
+    # Stored, so that the vote and the result do not each run all the patterns.
+    parts = materialize(_take_apart(rows, text))
     layout = F.col("layout")
     # Five separators per source.
     votes = (
@@ -105,7 +108,8 @@ def _take_apart(rows: DataFrame, text: str) -> DataFrame:
             WHEN _first <= 12 THEN 'either'
         END"""
     )
-    return worded.withColumns(numbers).withColumn("layout", layout)
+    parts = worded.withColumns(numbers).withColumn("layout", layout)
+    return parts.drop("_text", "_day", "_numbers", "_has_junk")
 
 
 def _assemble(latest_year: int) -> Column:
