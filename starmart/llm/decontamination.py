@@ -31,6 +31,15 @@ UNITS = tuple(
     """.split()
 )
 
+# Numbers that are written as one word.
+NUMBER_WORDS = tuple(
+    """
+    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
+    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million billion
+    """.split()
+)
+
 # Words that are capitalised because they open a sentence, and so are not names.
 SENTENCE_OPENERS = tuple(
     """
@@ -67,6 +76,7 @@ class TemplateRules:
     min_consistency: float = 0.8
     min_fixed_share: float = 0.4
     copy_share: float = 0.9
+    number_words: Sequence[str] = NUMBER_WORDS
     units: Sequence[str] = UNITS
     sentence_openers: Sequence[str] = SENTENCE_OPENERS
 
@@ -76,9 +86,9 @@ class TemplateRules:
         def canonical(token: Column) -> Column:
             lower = F.lower(token)
             # Most words start with a to z, which spares them the pattern.
-            is_name = ~token.between("a", "{") & token.rlike(CAPITALISED) & F.lit(with_names)
+            is_name = F.lit(with_names) & ~token.between("a", "{") & token.rlike(CAPITALISED)
             return (
-                F.when(token.between("0", ":"), "<number>")
+                F.when(token.between("0", ":") | lower.isin(*self.number_words), "<number>")
                 .when(lower.isin(*self.units), "<unit>")
                 .when(is_name & ~lower.isin(*self.sentence_openers), "<name>")
                 .otherwise(lower)
@@ -96,7 +106,8 @@ def leaked_passages(
 ) -> DataFrame:
     """Find the benchmark items that documents repeat, word for word or with other parameters.
 
-    Punctuation and white space do not matter, and copies in all lower or upper case are found.
+    Punctuation and white space do not matter, and a copy is found in any mix of cases. A slot is
+    one token, so a name that is replaced by a longer one parts the passage in two.
 
     Args:
         docs: ``doc_id`` and ``text``; other columns are ignored.
@@ -113,10 +124,8 @@ def leaked_passages(
     known = materialize(index.select("window").distinct())
 
     tokenised = docs.select("doc_id", text_hash(), tokens_of("text").alias("tokens"))
-    shapes = F.transform(rules.template(F.col("tokens")), lambda shape: F.xxhash64(shape))
-    widened = tokenised.withColumn("shapes", shapes).withColumn(
-        "width", F.explode(F.lit(widths or [rules.window]))
-    )
+    width = F.explode(F.lit(widths or [rules.window]))
+    widened = _both_readings(tokenised, rules).withColumn("width", width)
     place, found = F.col("start").alias("at"), _in_window("tokens").alias("found")
     windows = _windows(widened, rules).select("doc_id", "text_hash", "window", place, found)
     hits = materialize(join_stored(windows, known, "window"))
@@ -150,18 +159,12 @@ def drop_contaminated(
 
 
 def _item_windows(benchmark: DataFrame, rules: TemplateRules) -> DataFrame:
-    """All windows of all items, with name slots and, for texts that lost their case, without."""
+    """All windows of all items."""
     items = benchmark.select("item_id", tokens_of("text").alias("tokens"))
-    variants = items.where(F.size("tokens") >= rules.min_item_tokens).withColumns(
-        {
-            "width": F.least(F.size("tokens"), F.lit(rules.window)),
-            "with_names": F.explode(F.lit([True, False])),
-        }
-    )
-    typed = variants.withColumn("template", rules.template(F.col("tokens"), F.col("with_names")))
-    hashed = typed.withColumn("shapes", F.transform("template", lambda shape: F.xxhash64(shape)))
+    sought = items.where(F.size("tokens") >= rules.min_item_tokens)
+    width = F.least(F.size("tokens"), F.lit(rules.window))
     return (
-        _windows(hashed, rules)
+        _windows(_both_readings(sought, rules).withColumn("width", width), rules)
         .select(
             "item_id",
             F.size("tokens").alias("item_tokens"),
@@ -175,6 +178,16 @@ def _item_windows(benchmark: DataFrame, rules: TemplateRules) -> DataFrame:
     )
 
 
+def _both_readings(rows: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each row's ``template`` and its hashed ``shapes``, once with name slots and once without.
+
+    Only its capital marks a name, so a copy whose case has changed matches in the second alone.
+    """
+    readings = rows.withColumn("with_names", F.explode(F.lit([True, False])))
+    typed = readings.withColumn("template", rules.template(F.col("tokens"), F.col("with_names")))
+    return typed.withColumn("shapes", F.transform("template", lambda shape: F.xxhash64(shape)))
+
+
 def _windows(rows: DataFrame, rules: TemplateRules) -> DataFrame:
     """A row, with its ``start`` and hashed ``window``, for every ``width`` successive shapes."""
     last = F.size("shapes") - F.col("width")

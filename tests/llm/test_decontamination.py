@@ -72,6 +72,32 @@ def test_copies_and_consistent_variants_are_leaks_and_nothing_else(spark):
     )
 
 
+def test_copies_are_leaks_in_any_mix_of_cases(spark):
+    passage = prose("item", 40).split()[10:23]
+    texts = {
+        1: "Name the three primary colours.",
+        2: "Name The Three Primary Colours",
+        3: " ".join(passage).capitalize(),
+        4: " ".join(word.title() if at % 4 == 0 else word for at, word in enumerate(passage)),
+        5: ORIGINAL.title(),
+        20: prose("another", 40).title(),
+    }
+    found = contamination_report(documents(spark, texts.items()), benchmark(spark))
+    assert sorted(tuples(found.select("doc_id", "item_ids", "reparameterised"))) == [
+        (1, [3], False),
+        (2, [3], False),
+        (3, [2], False),
+        (4, [2], False),
+        (5, [1], False),
+    ]
+
+
+def test_numbers_in_words_are_slots_too(spark):
+    spelt = QUESTION.format("Bob", "twelve", "km", "Sue", "nine", "km", "Bob", "Sue")
+    found = leaked_passages(documents(spark, [(1, spelt)]), benchmark(spark))
+    assert_rows(found.select("item_id", "matched_tokens", "changed_slots"), [(1, 21, 8)])
+
+
 def test_only_leaking_rows_are_dropped_even_without_a_broadcast(as_if_large, spark, monkeypatch):
     monkeypatch.setattr("starmart.llm.tables.MAX_BROADCAST_ROWS", -1)
     leaks = [(None, REPARAMETERISED), (905, prose("nameless", 15))]
