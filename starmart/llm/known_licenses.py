@@ -1,6 +1,6 @@
 """The default catalogue of licences: short licence texts in full, and the usual one-line notices.
 
-For long licences, load a published list of texts and pass it to `scan_licenses` instead.
+`read_catalogue` adds long licences from a folder of published texts.
 """
 
 from __future__ import annotations

@@ -49,12 +49,19 @@ COPYRIGHT_LINE = (
     r"(?:\n[^\p{L}\n]*+all rights reserved)?"
 )
 LIST_NUMBER = r"[0-9]{1,2}[.)](?=\h)"
-LINE_NOISE = rf"\n[^\p{{L}}\p{{N}}(©\n]*+(?:{COPYRIGHT_LINE}|{LIST_NUMBER})"
+MARGIN = r"[^\p{L}\p{N}(©\n]*+"
+# After one of these words a number belongs to the sentence, even if it wraps onto a new line.
+REFERRING_WORD = r"(?:article|clause|paragraph|section|version)s?"
+LIST_ITEM = rf"(?={MARGIN}[0-9])(?<!{REFERRING_WORD}[ \r]{{0,2}}\n){MARGIN}{LIST_NUMBER}"
+LINE_NOISE = rf"\n(?:{MARGIN}{COPYRIGHT_LINE}|{LIST_ITEM})"
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Say which known licences each document is or contains. One changed word is no match.
 
+    A line that starts like a copyright claim is left out, and so is a number that starts a line
+    like a list item unless it follows a word such as "section". Otherwise layout does not matter.
+
     Args:
         docs: ``doc_id`` and ``text``; other columns are ignored.
         catalogue: ``license`` and ``text``; by default `default_catalogue`. Of licences with equal
@@ -96,6 +103,19 @@ def default_catalogue(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table({"license": licenses, "text": texts}))
 
 
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The `default_catalogue` and the full licence texts in a folder, one file for each.
+
+    A file's name, without ``.txt`` or ``.md``, is the identifier, as in the SPDX licence list.
+    """
+    files = spark.read.text(folder, wholetext=True)
+    # The name arrives as part of a URI, in which a plus sign stands for itself.
+    name = F.url_decode(_replace(F.col("_metadata.file_name"), "+", "%2B"))
+    identifier = F.regexp_replace(name, r"\.(?:txt|md)\z", "").alias("license")
+    texts = files.select(identifier, F.col("value").alias("text"))
+    return default_catalogue(spark).unionByName(texts)
+
+
 def _canonical_lines(text: str) -> Column:
     """Only the letters, digits and line breaks that matter, in one spelling."""
     lower = F.concat(F.lit("\n"), F.lower(or_empty(text)))

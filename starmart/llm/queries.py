@@ -12,7 +12,7 @@ from starmart.llm.decontamination import contamination_report
 from starmart.llm.html_extraction import extract_main_text
 from starmart.llm.jaccard_join import jaccard_join
 from starmart.llm.language_model import fit_language_model, score_documents
-from starmart.llm.licenses import scan_licenses
+from starmart.llm.licenses import read_catalogue, scan_licenses
 from starmart.llm.packing import cut_into_pieces, pack_pieces
 from starmart.llm.spot_signatures import match_fingerprints
 from starmart.llm.tables import in_fold, read_table
@@ -61,9 +61,15 @@ def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", "class_id", "n_links")
 
 
-def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the known licences that every document is or contains."""
-    return scan_licenses(read_table(spark, data_dir, "documents"))
+def document_licenses(
+    spark: SparkSession, data_dir: str, license_dir: str | None = None
+) -> DataFrame:
+    """Name the known licences that every document is or contains.
+
+    ``license_dir`` may name a folder with the full texts of further licences.
+    """
+    catalogue = read_catalogue(spark, license_dir) if license_dir else None
+    return scan_licenses(read_table(spark, data_dir, "documents"), catalogue)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

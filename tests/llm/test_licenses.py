@@ -5,8 +5,8 @@ import textwrap
 from starmart.llm import queries
 from starmart.llm import sql as expected
 from starmart.llm.known_licenses import TEXTS
-from starmart.llm.licenses import scan_licenses
-from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, runs_no_python
+from starmart.llm.licenses import read_catalogue, scan_licenses
+from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, prose, runs_no_python
 from tests.support import assert_matches_sql, frame, sample_dir, tuples
 
 MIT, BSD = TEXTS["MIT"][0], TEXTS["BSD-3-Clause"][0]
@@ -46,6 +46,29 @@ def test_odd_rows_and_an_odd_catalogue(spark):
     assert all(rest[1:] == [None, []] for rest in found.values())
 
 
+def test_a_folder_of_texts_extends_the_catalogue(spark, tmp_path):
+    # Two made-up licences.
+    long, short = prose("terms", 5_000), prose("grant", 20)
+    (tmp_path / "Long-1.0.txt").write_text(textwrap.fill(long, 72))
+    (tmp_path / "Short 2.0+").write_text(short)
+    texts = {1: f"Copyright 2020 A. Nobody\n{textwrap.fill(long.upper(), 40)}", 2: short, 3: MIT}
+    scanned = scan_licenses(documents(spark, texts.items()), read_catalogue(spark, str(tmp_path)))
+    found = dict(tuples(scanned.select("doc_id", "license")))
+    assert found == {1: "Long-1.0", 2: "Short 2.0+", 3: "MIT"}
+
+
+def test_cross_references_survive_every_line_width(spark):
+    # A made-up licence, in which a line can come to start like a list item.
+    terms = (
+        "Use is free under section 3. See the notice of each file, and clause 12) below."
+        " The treaty on copyright applies to all of them, as version 2. does."
+    )
+    catalogue = frame(spark, "license string, text string", [("Made-Up", terms)])
+    wrapped = [(width, textwrap.fill(terms, width)) for width in range(12, 120)]
+    scanned = scan_licenses(documents(spark, wrapped), catalogue)
+    assert tuples(scanned.where("license IS NULL").select("doc_id")) == []
+
+
 def test_empty_tables(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
     nothing_known = frame(spark, "license string, text string", [])
