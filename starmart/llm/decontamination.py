@@ -80,21 +80,19 @@ class TemplateRules:
     units: Sequence[str] = UNITS
     sentence_openers: Sequence[str] = SENTENCE_OPENERS
 
-    def template(self, tokens: Column, with_names: bool | Column = True) -> Column:
-        """Tokens in lower case, with ``<number>``, ``<unit>`` and ``<name>`` for the slots."""
+    def template(self, tokens: Column, with_names: bool = True) -> Column:
+        """The `shape` of every token."""
+        return F.transform(tokens, lambda token: self.shape(token, with_names))
 
-        def canonical(token: Column) -> Column:
-            lower = F.lower(token)
-            # Most words start with a to z, which spares them the pattern.
-            is_name = F.lit(with_names) & ~token.between("a", "{") & token.rlike(CAPITALISED)
-            return (
-                F.when(token.between("0", ":") | lower.isin(*self.number_words), "<number>")
-                .when(lower.isin(*self.units), "<unit>")
-                .when(is_name & ~lower.isin(*self.sentence_openers), "<name>")
-                .otherwise(lower)
-            )
-
-        return F.transform(tokens, canonical)
+    def shape(self, token: Column, with_names: bool = True) -> Column:
+        """A token in lower case, or ``<number>``, ``<unit>`` or ``<name>`` if it is a slot."""
+        lower = F.lower(token)
+        is_number = token.between("0", ":") | lower.isin(*self.number_words)
+        slot = F.when(is_number, "<number>").when(lower.isin(*self.units), "<unit>")
+        if with_names:
+            is_name = token.rlike(CAPITALISED) & ~lower.isin(*self.sentence_openers)
+            slot = slot.when(is_name, "<name>")
+        return slot.otherwise(lower)
 
 
 def tokens_of(text: Column | str) -> Column:
@@ -159,12 +157,18 @@ def drop_contaminated(
 
 
 def _item_windows(benchmark: DataFrame, rules: TemplateRules) -> DataFrame:
-    """All windows of all items."""
+    """All windows of all items, with name slots and without."""
     items = benchmark.select("item_id", tokens_of("text").alias("tokens"))
-    sought = items.where(F.size("tokens") >= rules.min_item_tokens)
-    width = F.least(F.size("tokens"), F.lit(rules.window))
+    readings = (rules.template(F.col("tokens"), with_names) for with_names in (True, False))
+    typed = items.where(F.size("tokens") >= rules.min_item_tokens).withColumns(
+        {
+            "width": F.least(F.size("tokens"), F.lit(rules.window)),
+            "template": F.explode(F.array(*readings)),
+        }
+    )
+    hashed = typed.withColumn("shapes", F.transform("template", lambda shape: F.xxhash64(shape)))
     return (
-        _windows(_both_readings(sought, rules).withColumn("width", width), rules)
+        _windows(hashed, rules)
         .select(
             "item_id",
             F.size("tokens").alias("item_tokens"),
@@ -178,14 +182,19 @@ def _item_windows(benchmark: DataFrame, rules: TemplateRules) -> DataFrame:
     )
 
 
-def _both_readings(rows: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Each row's ``template`` and its hashed ``shapes``, once with name slots and once without.
+def _both_readings(docs: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each document's hashed ``shapes``, once with name slots and once without.
 
     Only its capital marks a name, so a copy whose case has changed matches in the second alone.
     """
-    readings = rows.withColumn("with_names", F.explode(F.lit([True, False])))
-    typed = readings.withColumn("template", rules.template(F.col("tokens"), F.col("with_names")))
-    return typed.withColumn("shapes", F.transform("template", lambda shape: F.xxhash64(shape)))
+
+    def with_names(token: Column, hashed: Column) -> Column:
+        # Most words start with a to z, and read the same both ways.
+        return F.when(token.between("a", "{"), hashed).otherwise(F.xxhash64(rules.shape(token)))
+
+    nameless = F.transform("tokens", lambda token: F.xxhash64(rules.shape(token, with_names=False)))
+    readings = F.array(F.zip_with("tokens", "nameless", with_names), "nameless")
+    return docs.withColumn("nameless", nameless).withColumn("shapes", F.explode(readings))
 
 
 def _windows(rows: DataFrame, rules: TemplateRules) -> DataFrame:
