@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.buckets import Buckets, in_buckets
 from starmart.cleaning.job import CleaningJob, Reports
 from starmart.functions.contacts import canonical_country, phone_number, street_name
 from starmart.functions.dates import iso_timestamp, iso_timestamp_strict
@@ -36,9 +37,9 @@ MERCHANT_RULES: Rules = {"merchant_id": merchant_key, **_DIRECTORY_RULES}
 STAFF_RULES: Rules = {"staff_id": staff_key, "job_level": first_word_case, **_DIRECTORY_RULES}
 
 
-def tidy_order_links(raw: DataFrame) -> DataFrame:
+def tidy_order_links(raw: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """Every link, repeats included, with short merchant and staff ids."""
-    return apply_rules(raw, LINK_RULES)
+    return in_buckets(apply_rules(raw, LINK_RULES), buckets)
 
 
 def tidy_merchants(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -94,6 +95,7 @@ ORDER_LINKS = CleaningJob(
     inputs=("order_links",),
     schema=EXPORT_SCHEMAS["order_links"],
     tidy=tidy_order_links,
+    by_order=True,
     hand_over=None,
     reports=_link_reports,
 )

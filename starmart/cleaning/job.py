@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.buckets import Buckets, write_buckets
 from starmart.operators.columns import Schema, as_ddl
 from starmart.session import run_together
 from starmart.sinks.files import write_csv, write_parquet
@@ -35,6 +36,7 @@ class CleaningJob:
         tidy: Takes those exports in order and returns the clean rows.
         hand_over: Writes the clean rows to a path; None if the Parquet table is all there is.
         reports: Takes the clean rows and then the exports, and returns findings by name.
+        by_order: Whether the rows belong to orders, and ``tidy`` takes ``buckets`` of order ids.
     """
 
     table: str
@@ -44,18 +46,22 @@ class CleaningJob:
     tidy: Callable[..., DataFrame]
     hand_over: Callable[[DataFrame, str], None] | None = write_csv
     reports: Callable[..., Reports] | None = None
+    by_order: bool = False
 
     @property
     def name(self) -> str:
         return f"clean_{self.table}"
 
-    def rows(self, exports: Mapping[str, DataFrame]) -> DataFrame:
+    def rows(self, exports: Mapping[str, DataFrame], buckets: Buckets | None = None) -> DataFrame:
         """The clean rows as a lazy plan."""
-        return self.tidy(*(exports[name] for name in self.inputs)).select(*self.schema)
+        tidy = partial(self.tidy, buckets=buckets) if buckets else self.tidy
+        return tidy(*(exports[name] for name in self.inputs)).select(*self.schema)
 
-    def store(self, exports: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    def store(
+        self, exports: Mapping[str, DataFrame], folder: str, buckets: Buckets | None = None
+    ) -> DataFrame:
         """Write the clean table alone, to a folder that no one reads yet, and return it."""
-        stored = write_parquet(self.rows(exports), self._table_path(folder))
+        stored = write_buckets(self.rows(exports, buckets), self.table_path(folder), buckets)
         log.info("%s stored its table under %s", self.name, folder)
         return stored
 
@@ -73,7 +79,7 @@ class CleaningJob:
             if self.hand_over:
                 writes.append(partial(self.hand_over, stored, f"{draft}/files/{self.table}"))
             run_together(spark, writes)
-        return spark.read.schema(stored.schema).parquet(self._table_path(folder))
+        return spark.read.schema(stored.schema).parquet(self.table_path(folder))
 
     def run(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
         """Run the whole job on a folder of exports and return the stored table."""
@@ -83,10 +89,10 @@ class CleaningJob:
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table that an earlier run stored. The remains of a failed run do not count."""
         Publication(spark, folder, self.table).complete()
-        path = self._table_path(folder)
+        path = self.table_path(folder)
         if not SharedPath(spark, path).is_complete():
             raise MissingInputError(f"clean table {self.table} is missing; run {self.name}: {path}")
         return spark.read.schema(as_ddl(self.schema)).parquet(path)
 
-    def _table_path(self, folder: str) -> str:
+    def table_path(self, folder: str) -> str:
         return f"{folder}/{TABLES_FOLDER}/{self.table}"

@@ -8,13 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.buckets import Buckets, read_buckets, stored_buckets
 from starmart.cleaning import business, customer, enterprise, marketing, operations
 from starmart.cleaning.job import TABLES_FOLDER, CleaningJob
 from starmart.journal import Journal
 from starmart.operators.columns import label, union_shards
-from starmart.operators.skew import HotKeys, find_hot_join_keys
+from starmart.operators.skew import HotKeys, find_hot_join_keys, has_crowded_key
 from starmart.session import map_together
-from starmart.sources.exports import RAW_TABLES, Exports, export_path
+from starmart.sources.exports import RAW_TABLES, Exports, locate_export
 from starmart.storage import SharedPath, fingerprint
 
 CLEAN_LAYER: dict[str, CleaningJob] = {
@@ -35,6 +36,8 @@ CLEAN_LAYER: dict[str, CleaningJob] = {
     )
 }
 
+ORDER_JOBS = tuple(job for job in CLEAN_LAYER.values() if job.by_order)
+
 DEPARTMENTS = tuple(dict.fromkeys(job.department for job in CLEAN_LAYER.values()))
 
 
@@ -64,16 +67,42 @@ class CleanLayer:
 
     Attributes:
         folders: Where the stored tables lie, oldest first; none for raw exports.
+        buckets: The layout that the tables of orders come in, if any; see `by_order`.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, buckets: Buckets | None = None):
         self.spark = spark
+        self.buckets = buckets
         self.data_dir = data_dir
         root = SharedPath(spark, data_dir)
         is_stored = (root / TABLES_FOLDER).exists()
         self.folders = Journal(root).delivery_folders() or ([data_dir] if is_stored else [])
         self._exports = Exports(spark, data_dir)
         self._tables: dict[str, DataFrame] = {}
+        self._hot_orders: dict[tuple[str, ...], list[HotKeys]] = {}
+
+    def by_order(self) -> CleanLayer:
+        """The same tables, with those of orders in common buckets where that can be had.
+
+        Stored tables keep the buckets they were written in. Raw exports are cleaned in buckets,
+        unless one order id would overfill its own.
+        """
+        if self.folders:
+            paths = [job.table_path(self.folders[0]) for job in ORDER_JOBS]
+            buckets = stored_buckets(self.spark, paths) if len(self.folders) == 1 else None
+            return CleanLayer(self.spark, self.data_dir, buckets)
+
+        def is_crowded(job: CleaningJob) -> bool:
+            return has_crowded_key(self._exports[job.inputs[-1]], "order_id")
+
+        names = [name for job in ORDER_JOBS for name in job.inputs]
+        paths = {name: locate_export(self.spark, self.data_dir, name) for name in names}
+        present = {name: at for name, at in paths.items() if SharedPath(self.spark, at).exists()}
+        jobs = [job for job in ORDER_JOBS if job.inputs[-1] in present]
+        if any(map_together(self.spark, is_crowded, jobs)):
+            return self
+        buckets = Buckets.for_files(self.spark, "order_id", list(present.values()))
+        return CleanLayer(self.spark, self.data_dir, buckets)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -94,17 +123,24 @@ class CleanLayer:
             source = self.table(name) if self.folders else self._exports[export]
             return source.where("order_id IS NOT NULL")
 
-        return find_hot_join_keys(map_together(self.spark, order_ids, names), "order_id")
+        if names not in self._hot_orders:
+            tables = map_together(self.spark, order_ids, names)
+            bucketed = bool(self.folders and self.buckets)
+            self._hot_orders[names] = find_hot_join_keys(tables, "order_id", bucketed=bucketed)
+        return self._hot_orders[names]
 
     def fingerprint(self) -> str:
         """A name for the files behind these tables, as they are now."""
         stored = [f"{folder}/{TABLES_FOLDER}" for folder in self.folders]
-        raw = [export_path(self.data_dir, table) for table in RAW_TABLES]
+        raw = [locate_export(self.spark, self.data_dir, table) for table in RAW_TABLES]
         return fingerprint(self.spark, stored or raw)
 
     def _read(self, job: CleaningJob) -> DataFrame:
+        buckets = self.buckets if job.by_order else None
         if not self.folders:
-            return job.rows(self._exports)
+            return job.rows(self._exports, buckets)
+        if buckets:
+            return read_buckets(self.spark, [job.table_path(self.folders[0])], job.schema)
         if len(self.folders) == 1 or job.table not in ACCUMULATED:
             return job.read(self.spark, self.folders[-1])
         return ACCUMULATED[job.table]([job.read(self.spark, folder) for folder in self.folders])

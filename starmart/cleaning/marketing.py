@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.buckets import Buckets, in_buckets
 from starmart.cleaning.job import CleaningJob, Reports
 from starmart.functions.dates import coerce_date
 from starmart.functions.identifiers import campaign_key
@@ -33,9 +34,9 @@ def tidy_campaigns(raw: DataFrame) -> DataFrame:
     return apply_rules(first_per_campaign_name(raw), CAMPAIGN_RULES)
 
 
-def tidy_campaign_transactions(raw: DataFrame) -> DataFrame:
+def tidy_campaign_transactions(raw: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """Each order's first campaign record, typed. A missing ``availed`` counts as used."""
-    typed = apply_rules(dedup_keep_first(raw, ["order_id"]), TRANSACTION_RULES)
+    typed = apply_rules(dedup_keep_first(in_buckets(raw, buckets), ["order_id"]), TRANSACTION_RULES)
     return typed.withColumnRenamed("estimated_arrival", "estimated_arrival_in_days")
 
 
@@ -90,6 +91,7 @@ CAMPAIGN_TRANSACTIONS = CleaningJob(
         "availed": "boolean",
     },
     tidy=tidy_campaign_transactions,
+    by_order=True,
     reports=_transaction_reports,
 )
 

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.buckets import Buckets, in_buckets
 from starmart.cleaning.job import TABLES_FOLDER, CleaningJob, Reports
 from starmart.functions.dates import coerce_date
 from starmart.functions.identifiers import (
@@ -22,7 +23,7 @@ from starmart.functions.numbers import PRICE_TYPE, parse_days_suffix, parse_mone
 from starmart.functions.text import matches, title_case
 from starmart.operators.columns import Rules, apply_rules, text_columns
 from starmart.operators.dedup import distinct_rows
-from starmart.operators.joins import zip_join
+from starmart.operators.joins import codebook, equi_join, zip_join
 from starmart.operators.profiling import all_present, stage_row_counts
 from starmart.session import run_together, shuffle_width
 from starmart.sinks.files import clustered, write_csv, write_parquet
@@ -71,13 +72,13 @@ def typed_orders(raw: DataFrame) -> DataFrame:
     return typed.withColumnRenamed("estimated_arrival", "estimated_arrival_in_days")
 
 
-def tidy_orders(raw: DataFrame) -> DataFrame:
+def tidy_orders(raw: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """The first copy of each acceptable order row in its file, typed.
 
     Every column but the order's own, ``row_no`` and ``received_at`` is taken to name the file.
     """
     arrival = [name for name in raw.columns if name == "received_at"]
-    return typed_orders(distinct_rows(acceptable_orders(raw), carry=arrival))
+    return typed_orders(distinct_rows(in_buckets(acceptable_orders(raw), buckets), carry=arrival))
 
 
 def order_stages(raw: DataFrame, file_column: str = "file_no") -> DataFrame:
@@ -106,9 +107,21 @@ def paired_lines(products: DataFrame, prices: DataFrame) -> DataFrame:
     return typed_line_prices(typed_line_products(halves)).select(*FILE_POSITION, *LINE_VALUES)
 
 
-def tidy_line_items(products: DataFrame, prices: DataFrame) -> DataFrame:
-    """Paired order lines; those of one file that are equal once cleaned collapse to the first."""
-    return distinct_rows(paired_lines(products, prices))
+def tidy_line_items(
+    products: DataFrame, prices: DataFrame, buckets: Buckets | None = None
+) -> DataFrame:
+    """Paired order lines; those of one file that are equal once cleaned collapse to the first.
+
+    On their way to ``buckets`` the lines carry a code for the product's id and name, if they can.
+    """
+    spelling = list(LINE_PRODUCT_RULES)
+    book = codebook(products, *spelling) if buckets else None
+    if book is None:
+        return distinct_rows(in_buckets(paired_lines(products, prices), buckets))
+    coded = equi_join(products, F.broadcast(book), [], "inner", null_safe=spelling)
+    halves = typed_line_prices(zip_join(coded.select(*FILE_POSITION, "code"), prices))
+    lines = in_buckets(halves, buckets).join(F.broadcast(typed_line_products(book)), "code")
+    return distinct_rows(lines.select(*FILE_POSITION, *LINE_VALUES))
 
 
 def tidy_line_prices(raw: DataFrame) -> DataFrame:
@@ -121,9 +134,9 @@ def tidy_line_products(raw: DataFrame) -> DataFrame:
     return typed_line_products(distinct_rows(raw.where(all_present(CRITICAL_PRODUCT_COLUMNS))))
 
 
-def tidy_order_delays(raw: DataFrame) -> DataFrame:
+def tidy_order_delays(raw: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """The distinct delay records. Two different delays of one order both stay."""
-    return raw.distinct()
+    return in_buckets(raw, buckets).distinct()
 
 
 def _write_csv_per_file(rows: DataFrame, path: str) -> None:
@@ -159,6 +172,7 @@ ORDERS = CleaningJob(
     tidy=tidy_orders,
     hand_over=_write_csv_per_file,
     reports=_order_reports,
+    by_order=True,
 )
 
 ORDER_DELAYS = CleaningJob(
@@ -168,6 +182,7 @@ ORDER_DELAYS = CleaningJob(
     schema=EXPORT_SCHEMAS["order_delays"],
     tidy=tidy_order_delays,
     reports=_delay_reports,
+    by_order=True,
 )
 
 LINE_ITEMS = CleaningJob(
@@ -178,6 +193,7 @@ LINE_ITEMS = CleaningJob(
     tidy=tidy_line_items,
     hand_over=_write_csv_per_file,
     reports=_line_reports,
+    by_order=True,
 )
 
 LINE_PRICES = CleaningJob(

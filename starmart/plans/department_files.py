@@ -16,7 +16,7 @@ from starmart.sources.deliveries import (
     land_department_files,
     read_manifest,
 )
-from starmart.sources.exports import export_path
+from starmart.sources.exports import locate_export
 from starmart.storage import fingerprint
 from starmart.warehouse.loads import open_warehouse
 from starmart.warehouse.repairs import table_sizes
@@ -55,7 +55,7 @@ def run_from_department_files(
 
     Without a warehouse this is a trial in a new one, to which the files are submitted twice.
     """
-    version = fingerprint(spark, [export_path(data_dir, "department_files")], trusted)
+    version = fingerprint(spark, [locate_export(spark, data_dir, "department_files")], trusted)
     land = partial(land_department_files, spark, data_dir, trusted=trusted)
     warehouse = open_warehouse(spark, warehouse_dir)
     for _ in range(1 if warehouse_dir else 2):

@@ -12,8 +12,9 @@ from itertools import chain, count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.buckets import Buckets
 from starmart.cleaning.job import CleaningJob
-from starmart.cleaning.layer import CLEAN_LAYER, CleanLayer
+from starmart.cleaning.layer import CLEAN_LAYER, ORDER_JOBS, CleanLayer
 from starmart.cleaning.operations import ORDERS
 from starmart.journal import DELIVERIES, LoadRecord
 from starmart.operators.columns import label, union_shards
@@ -21,6 +22,7 @@ from starmart.quality.constraints import check_primary_keys, journalled_required
 from starmart.session import map_together, run_together
 from starmart.sinks.files import write_parquet
 from starmart.sources.exports import read_exports
+from starmart.storage import SharedPath
 from starmart.warehouse.dimensions import date_dimension
 from starmart.warehouse.loads import load_table, open_warehouse
 from starmart.warehouse.star import DEFAULT_RUN_DATE, Star
@@ -43,7 +45,9 @@ class BuildRun:
         self._exports = read_exports(warehouse.spark, data_dir, inputs)
         self._spark = warehouse.spark
         self._warehouse = warehouse
+        self._data_dir = data_dir
         self._run_date = run_date
+        self._stars: dict[Table, Star] = {}
         names = chain([f"{run_date}"], (f"{run_date}_{number}" for number in count(2)))
         self.load_id = next(name for name in names if not warehouse.journal.is_taken_back(name))
         self._steps = warehouse.journal.folder / f"builds/{self.load_id}"
@@ -61,8 +65,12 @@ class BuildRun:
         self._once("violations", self._report_violations)
 
     def store_clean_layer(self) -> None:
+        is_stored = all(self._mark(job.name).exists() for job in ORDER_JOBS)
+        order_buckets = None if is_stored else self._order_buckets()
+
         def store(job: CleaningJob) -> None:
-            self._once(job.name, partial(job.store, self._exports, self._clean_dir))
+            buckets = order_buckets if job.by_order else None
+            self._once(job.name, partial(job.store, self._exports, self._clean_dir, buckets))
 
         map_together(self._spark, store, CLEAN_LAYER.values())
 
@@ -72,18 +80,34 @@ class BuildRun:
                 log.info("%s is already loaded for %s", table.name, self.load_id)
                 self._warehouse.ensure_table(table)
             else:
-                load_table(self._warehouse, table, self.rows(table), self.load_id, self.run_no)
+                rows, buckets = self.rows(table), self.buckets(table)
+                load_table(self._warehouse, table, rows, self.load_id, self.run_no, buckets)
 
         map_together(self._spark, load_one, tables)
 
     def rows(self, table: Table) -> DataFrame:
         """What this build loads into a table, from the stored clean layer of its delivery."""
         if table is not DATE_DIMENSION:
-            return Star(self._spark, self._clean_dir).rows_to_load(table)
+            return self._star(table).rows_to_load(table)
         folders = [*self._warehouse.journal.delivery_folders(), self._clean_dir]
         orders_so_far = union_shards(ORDERS.read(self._spark, folder) for folder in folders)
         return date_dimension(orders_so_far, self._run_date)
 
+    def buckets(self, table: Table) -> Buckets | None:
+        """The buckets that a table's `rows` come in."""
+        return self._star(table).buckets(table)
+
+    def _star(self, table: Table) -> Star:
+        if table not in self._stars:
+            self._stars[table] = Star(self._spark, self._clean_dir).prepared_for(table)
+        return self._stars[table]
+
+    def _order_buckets(self) -> Buckets | None:
+        """The buckets of earlier deliveries, unless this one needs more or allows none."""
+        needed = CleanLayer(self._spark, self._data_dir).by_order().buckets
+        earlier = self._warehouse.buckets(SALE_FACT)
+        return earlier if needed and earlier and earlier.count > needed.count else needed
+
     def _sign_in(self, data_dir: str) -> int:
         """Record this attempt and return its number."""
         files = CleanLayer(self._spark, data_dir).fingerprint()
@@ -107,8 +131,11 @@ class BuildRun:
         paths = {name: f"{folder}/reports/violations/{name}" for name in reports}
         run_together(self._spark, [partial(write_parquet, reports[n], paths[n]) for n in reports])
 
+    def _mark(self, step: str) -> SharedPath:
+        return self._steps / f"steps/{step}.json"
+
     def _once(self, step: str, action: Callable[[], object]) -> None:
-        mark = self._steps / f"steps/{step}.json"
+        mark = self._mark(step)
         if not mark.exists():
             action()
             mark.create_text(json.dumps({"run_no": self.run_no}))

@@ -101,7 +101,7 @@ def dangling_keys(rows: DataFrame, members: Mapping[str, DataFrame]) -> DataFram
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated keys of all seven dimensions."""
     star = Star(spark, data_dir)
-    return _check_each(spark, DIMENSIONS, key_violations, star.table)
+    return _check_each(spark, DIMENSIONS, key_violations, star.keys)
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,11 +68,13 @@ def order_dimension(
     delays: DataFrame,
     hot_orders: HotKeys = NO_HOT_KEYS,
     hot_delays: HotKeys = NO_HOT_KEYS,
+    bucketed: bool = False,
 ) -> DataFrame:
     """Orders with their use of a discount and their delay.
 
     A campaign record that disagrees with its order in date or estimate makes a row of its own,
-    as does each further delay and a delay without an order.
+    as does each further delay and a delay without an order. Tables that are ``bucketed`` by order
+    are joined in place.
     """
     described_by = ["estimated_arrival_in_days", "transaction_date"]
     with_campaigns = salted_join(
@@ -82,6 +84,7 @@ def order_dimension(
         how="full",
         hot_left=hot_orders,
         null_safe=described_by,
+        bucketed=bucketed,
     )
     rows = salted_join(with_campaigns, delays, ["order_id"], "full", hot_orders, hot_delays).select(
         "order_id",

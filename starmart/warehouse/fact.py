@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from starmart.cleaning.layer import CleanLayer
 from starmart.functions.identifiers import PRODUCT_ID_PATTERN
 from starmart.functions.text import matches
+from starmart.operators.columns import label
 from starmart.operators.joins import broadcast_if_small, lookup_joins, salted_join
 from starmart.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
-from starmart.session import run_together
+from starmart.session import is_broadcast_size, run_together
 from starmart.storage import Scratch, materialize
 from starmart.warehouse.tables import PLACEHOLDERS, SALE_FACT
 
 # A hash of where and when an order row arrived, which tells an order's rows apart.
 ORDER_ROW = "order_row"
 
-_MULTIPLYING_TABLES = ("line_items", "orders", "order_links")
+MULTIPLYING_TABLES = ("line_items", "orders", "order_links")
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,18 @@ def counting_links(clean: CleanLayer) -> DataFrame:
     """The order links whose merchant and staff member are both known."""
     links, merchants, staff = clean.tables("order_links", "merchants", "staff")
     known = {"merchant_id": merchants.select("merchant_id"), "staff_id": staff.select("staff_id")}
-    return lookup_joins(links.drop("file_no"), known, "left_semi")
+    links = links.drop("file_no")
+    if clean.buckets:
+        # A join with a large directory would take the links out of their buckets. The ids that
+        # it lacks decide the same, and are mostly few enough to broadcast.
+        unordered = CleanLayer(clean.spark, clean.data_dir).table("order_links")
+        for key in [key for key, ids in known.items() if not is_broadcast_size(ids)]:
+            unknown = materialize(_unlisted(unordered, known[key], key))
+            if is_broadcast_size(unknown):
+                listed = links.where(F.isnotnull(key)).join(unknown, key, "left_anti")
+                links = listed.select(*links.columns)
+                del known[key]
+    return lookup_joins(links, known, "left_semi")
 
 
 def product_lookup(products: DataFrame, *columns: str) -> DataFrame:
@@ -93,7 +105,7 @@ def product_lookup(products: DataFrame, *columns: str) -> DataFrame:
 def _inputs(clean: CleanLayer) -> list[OrderRows]:
     """Lines, orders, links and campaign records. The rows of a hot order all differ in content."""
     steps = [partial(step, clean) for step in (_sold_lines, _orders, counting_links, _campaigns)]
-    find_hot = partial(clean.hot_orders, *_MULTIPLYING_TABLES)
+    find_hot = partial(clean.hot_orders, *MULTIPLYING_TABLES)
     hot, lines, orders, links, campaigns = run_together(clean.spark, [find_hot, *steps])
     if hot[-1]:
         # Links have no position of their own. Storing their numbers makes these safe to retry.
@@ -101,6 +113,12 @@ def _inputs(clean: CleanLayer) -> list[OrderRows]:
     return list(map(OrderRows, (lines, orders, links, campaigns), (*hot, NO_HOT_KEYS)))
 
 
+def _unlisted(rows: DataFrame, directory: DataFrame, key: str) -> DataFrame:
+    """The ids that rows use and a directory lacks. Grouping makes a hot id one row per task."""
+    ids = label(rows.select(key), listed=False).unionByName(label(directory, listed=True))
+    return ids.groupBy(key).agg(F.bool_or("listed").alias("listed")).where("NOT listed").select(key)
+
+
 def _sold_lines(clean: CleanLayer) -> DataFrame:
     lines, products = clean.tables("line_items", "products")
     ordered = lines.where("order_id IS NOT NULL").selectExpr(

@@ -11,6 +11,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.buckets import Buckets
 from starmart.operators.joins import equi_join
 from starmart.storage import new_run_folder
 from starmart.warehouse import tables
@@ -87,13 +88,18 @@ def load_product_sale_fact(
 
 
 def load_table(
-    warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str | None = None, run_no: int = 1
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    load_id: str | None = None,
+    run_no: int = 1,
+    buckets: Buckets | None = None,
 ) -> None:
     """Load a table of the star. Days and merchants recur in every run; only new ones are added."""
     if table in (tables.DATE_DIMENSION, tables.MERCHANT_DIMENSION) and warehouse.has_loads(table):
         stored = warehouse.read(table).select(table.key)
         rows = equi_join(rows, stored, [], "left_anti", null_safe=[table.key])
-    warehouse.load(table, rows, load_id, run_no)
+    warehouse.load(table, rows, load_id, run_no, buckets=buckets)
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str | None) -> Warehouse:
@@ -108,7 +114,8 @@ def _load_one(
     table: Table,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    rows = Star(spark, data_dir, run_date).rows_to_load(table)
+    star = Star(spark, data_dir, run_date).prepared_for(table)
+    rows = star.rows_to_load(table)
     warehouse = open_warehouse(spark, warehouse_dir)
-    load_table(warehouse, table, rows)
+    load_table(warehouse, table, rows, buckets=star.buckets(table))
     return warehouse.read(table)

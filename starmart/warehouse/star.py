@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+from copy import copy
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.buckets import Buckets
 from starmart.cleaning.layer import CleanLayer
 from starmart.operators.columns import conform
 from starmart.session import map_together, run_together
 from starmart.storage import materialize
 from starmart.warehouse import dimensions, tables
-from starmart.warehouse.fact import product_sale_fact
+from starmart.warehouse.fact import MULTIPLYING_TABLES, product_sale_fact
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.tables import Table
 
 # A fixed day rather than today, so that a job without a run date is repeatable.
 DEFAULT_RUN_DATE = date(2024, 1, 1)
 
+# The tables that are made by joins on the order id, and the clean tables that can repeat an order.
+_JOINED_BY_ORDER = {
+    tables.ORDER_DIMENSION: ("orders", "order_delays"),
+    tables.SALE_FACT: MULTIPLYING_TABLES,
+}
+
 
 class Star:
     """What loads and reports read from: a built warehouse, a stored clean layer or raw exports."""
@@ -29,6 +37,26 @@ class Star:
         self._warehouse = Warehouse(spark, data_dir)
         self._run_date = run_date
 
+    def prepared_for(self, table: Table) -> Star:
+        """This star with its clean layer in buckets of orders, if the table is joined by order."""
+        if table not in _JOINED_BY_ORDER:
+            return self
+        star = copy(self)
+        star.clean = self.clean.by_order()
+        return star
+
+    def buckets(self, table: Table) -> Buckets | None:
+        """The buckets that the `rows_to_load` come in. A hot order is spread, so it allows none."""
+        if table not in _JOINED_BY_ORDER or not self.clean.buckets:
+            return None
+        return None if any(self.clean.hot_orders(*_JOINED_BY_ORDER[table])) else self.clean.buckets
+
+    def keys(self, table: Table) -> DataFrame:
+        """The key column of a `table`, to group by."""
+        if self._warehouse.has_loads(table):
+            return self._warehouse.read_by_key(table).select(table.key)
+        return self.table(table).select(table.key)
+
     def table(self, table: Table) -> DataFrame:
         """A table as stored if it has been loaded, and otherwise as a first load would fill it."""
         if self._warehouse.has_loads(table):
@@ -60,11 +88,12 @@ class Star:
                 return dimensions.user_dimension(*sources)
             case tables.ORDER_DIMENSION:
                 steps = [
-                    partial(clean.hot_orders, "orders", "order_delays"),
+                    partial(clean.hot_orders, *_JOINED_BY_ORDER[table]),
                     partial(clean.tables, "orders", "campaign_transactions", "order_delays"),
                 ]
                 hot, sources = run_together(self.spark, steps)
-                return dimensions.order_dimension(*sources, *hot)
+                bucketed = bool(clean.folders and clean.buckets)
+                return dimensions.order_dimension(*sources, *hot, bucketed)
             case tables.DATE_DIMENSION:
                 return dimensions.date_dimension(clean.table("orders"), self._run_date)
             case tables.SALE_FACT:

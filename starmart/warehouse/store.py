@@ -10,11 +10,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.buckets import Buckets, quoted, read_buckets, stored_buckets, write_buckets
 from starmart.journal import Journal, LoadRecord, plain_name
 from starmart.operators.columns import as_ddl, conform
 from starmart.operators.joins import lookup_join
 from starmart.session import run_together
-from starmart.sinks.files import read_written_csv, write_csv, write_parquet
+from starmart.sinks.files import read_written_csv, write_csv
 from starmart.storage import SharedPath
 from starmart.warehouse.tables import ALL_TABLES, Table
 
@@ -43,6 +44,16 @@ class Warehouse:
         schema = as_ddl(table.schema)
         return self._replay(table, "star", lambda at: self.spark.read.schema(schema).parquet(*at))
 
+    def read_by_key(self, table: Table) -> DataFrame:
+        """As `read`, to join or group by the table's key: its `buckets` spare that shuffle."""
+        return self._replay(table, "star", lambda at: read_buckets(self.spark, at, table.schema))
+
+    def buckets(self, table: Table) -> Buckets | None:
+        """The layout of a table's current loads, if they share one."""
+        loads = self.journal.current(table.name)
+        paths = [self._load_path("star", table, load.load_id) for load in loads]
+        return stored_buckets(self.spark, paths)
+
     def read_backup(self, table: Table) -> DataFrame:
         """The same rows from the CSV backups alone, with their declared types."""
         return self._replay(
@@ -56,25 +67,34 @@ class Warehouse:
         load_id: str | None = None,
         run_no: int = 1,
         mode: str | None = None,
+        buckets: Buckets | None = None,
     ) -> None:
         """Load rows unless that load has already finished.
 
         Args:
             mode: As in `LoadRecord`; by default append or replace, as the table declares.
+            buckets: The buckets that the rows come in, to store them so.
         """
         load_id = load_id or uuid.uuid4().hex
         if not self.is_loaded(table, load_id):
-            self.mark_finished(table, self.write(table, rows, load_id, run_no, mode))
+            self.mark_finished(table, self.write(table, rows, load_id, run_no, mode, buckets))
 
     def write(
-        self, table: Table, rows: DataFrame, load_id: str, run_no: int = 1, mode: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        load_id: str,
+        run_no: int = 1,
+        mode: str | None = None,
+        buckets: Buckets | None = None,
     ) -> LoadRecord:
         """The first half of `load`: store, audit and back up the rows."""
-        stored = write_parquet(conform(rows, table.schema), self._load_path("star", table, load_id))
+        path, backup_path = (self._load_path(area, table, load_id) for area in ("star", "backups"))
+        stored = write_buckets(conform(rows, table.schema), path, buckets)
         # Observing the write would save this pass, but in Spark 4.1 a session that has used an
         # Observation can no longer apply freshly fitted MLlib models.
         nulls = (f"count_if(`{name}` IS NULL) AS `{name}`" for name in table.schema)
-        backup = partial(write_csv, stored, self._load_path("backups", table, load_id))
+        backup = partial(write_csv, stored, backup_path, compression="gzip")
         audit = stored.selectExpr("count(*) AS _rows", *nulls)
         counts = run_together(self.spark, [audit.first, backup])[0].asDict()
         mode = mode or ("append" if table.appended else "replace")
@@ -125,12 +145,12 @@ class Warehouse:
         if not self.spark.catalog.tableExists(loads):
             star = f"{self.folder.uri}/star"
             self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {_quoted(star)}"
+                f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {quoted(star)}"
             )
             (self.folder / f"star/{table.name}").create_folder()
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {loads} ({as_ddl(table.schema)}) USING parquet"
-                f" PARTITIONED BY (load_id string) LOCATION {_quoted(f'{star}/{table.name}')}"
+                f" PARTITIONED BY (load_id string) LOCATION {quoted(f'{star}/{table.name}')}"
             )
         current = self.journal.current(table.name)
         if current:
@@ -170,7 +190,7 @@ def _eras(loads: Sequence[LoadRecord]) -> list[list[str]]:
 
 def _current_rows(table: Table, source: str, loads: Sequence[LoadRecord]) -> str:
     def rows_of(load_ids: Sequence[str]) -> str:
-        listed = ", ".join(map(_quoted, load_ids)) or "NULL"
+        listed = ", ".join(map(quoted, load_ids)) or "NULL"
         return f"SELECT {', '.join(table.schema)} FROM {source} WHERE load_id IN ({listed})"
 
     first, *later = _eras(loads)
@@ -179,8 +199,3 @@ def _current_rows(table: Table, source: str, loads: Sequence[LoadRecord]) -> str
         untouched = f"({rows}) AS old ANTI JOIN ({rows_of(era[:1])}) AS new USING ({table.key})"
         rows = f"SELECT {', '.join(table.schema)} FROM {untouched} UNION ALL {rows_of(era)}"
     return rows
-
-
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
