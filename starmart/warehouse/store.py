@@ -41,12 +41,15 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a table's current loads."""
+        if any(load.mode == "correct" for load in self.journal.current(table.name)):
+            return self.read_by_key(table)
         schema = as_ddl(table.schema)
         return self._replay(table, "star", lambda at: self.spark.read.schema(schema).parquet(*at))
 
     def read_by_key(self, table: Table) -> DataFrame:
         """As `read`, to join or group by the table's key: its `buckets` spare that shuffle."""
-        return self._replay(table, "star", lambda at: read_buckets(self.spark, at, table.schema))
+        read = partial(read_buckets, self.spark, schema=table.schema)
+        return self._replay(table, "star", read, bucketed=bool(self.buckets(table)))
 
     def buckets(self, table: Table) -> Buckets | None:
         """The layout of a table's current loads, if they share one."""
@@ -160,17 +163,21 @@ class Warehouse:
         return name
 
     def _replay(
-        self, table: Table, area: str, read: Callable[[list[str]], DataFrame]
+        self,
+        table: Table,
+        area: str,
+        read: Callable[[list[str]], DataFrame],
+        bucketed: bool = False,
     ) -> DataFrame:
         def rows_of(load_ids: Sequence[str]) -> DataFrame:
             paths = [self._load_path(area, table, load_id) for load_id in load_ids]
             return read(paths).select(*table.schema)
 
         first, *later = _eras(self.journal.current(table.name))
-        rows = rows_of(first)
+        rows = oldest = rows_of(first)
         for era in later:
             corrected = rows_of(era[:1]).select(table.key).distinct()
-            untouched = lookup_join(rows, corrected, [table.key], "left_anti", like=rows_of(first))
+            untouched = lookup_join(rows, corrected, [table.key], "left_anti", oldest, bucketed)
             rows = untouched.unionByName(rows_of(era))
         return rows
 
