@@ -25,8 +25,9 @@ from starmart.operators.columns import Rules, apply_rules, text_columns
 from starmart.operators.dedup import distinct_rows
 from starmart.operators.joins import codebook, equi_join, zip_join
 from starmart.operators.profiling import all_present, stage_row_counts
-from starmart.session import run_together, shuffle_width
-from starmart.sinks.files import clustered, write_csv, write_parquet
+from starmart.session import run_together
+from starmart.sinks.files import clustered, write_csv, write_parquet, write_small_csv_files
+from starmart.sinks.publication import Publication
 from starmart.sources.exports import EXPORT_SCHEMAS, FILE_POSITION, ORDER_COLUMNS, read_landed_files
 from starmart.sources.landing import decode_landed, landed_records, unread_files
 from starmart.storage import materialize, new_run_folder
@@ -264,18 +265,17 @@ def clean_landed_orders(
     folder = output_dir or new_run_folder(spark, "clean_landed_orders")
     decoded = materialize(decode_landed(files, trusted))
     raw = landed_records(decoded, "orders")
-    stored = write_parquet(tidy_orders(raw), f"{folder}/{TABLES_FOLDER}/landed_orders")
-    # A landed file fitted one task when it was decoded, and the cost here is per file, not per
-    # byte, so the files are spread over all tasks instead of being coalesced by size.
-    per_file = stored.repartition(shuffle_width(spark), "file_id")
-    in_file_order = per_file.sortWithinPartitions("file_id", "row_no")
-    reports = f"{folder}/reports/landed_orders"
-    run_together(
-        spark,
-        [
-            partial(write_csv, in_file_order, f"{folder}/files/landed_orders", ["file_id"]),
-            partial(write_parquet, order_stages(raw, "file_id"), f"{reports}/row_counts"),
-            partial(write_parquet, unread_files(decoded), f"{reports}/unread_files"),
-        ],
-    )
-    return stored
+    table = f"{TABLES_FOLDER}/landed_orders"
+    with Publication(spark, folder, "landed_orders").draft() as draft:
+        stored = write_parquet(tidy_orders(raw), f"{draft}/{table}")
+        per_file, reports = (f"{draft}/{area}/landed_orders" for area in ("files", "reports"))
+        run_together(
+            spark,
+            [
+                # A landed file fitted one task when it was decoded.
+                partial(write_small_csv_files, stored, per_file, "file_id", "row_no"),
+                partial(write_parquet, order_stages(raw, "file_id"), f"{reports}/row_counts"),
+                partial(write_parquet, unread_files(decoded), f"{reports}/unread_files"),
+            ],
+        )
+    return spark.read.schema(stored.schema).parquet(f"{folder}/{table}")
