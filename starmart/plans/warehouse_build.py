@@ -178,7 +178,8 @@ def resume_warehouse_build(
     stopped = BuildRun(warehouse, data_dir, run_date)
     stopped.store_clean_layer()
     stopped.load(*DIMENSIONS)
-    warehouse.write(SALE_FACT, stopped.rows(SALE_FACT), stopped.load_id, stopped.run_no)
+    sales, buckets = stopped.rows(SALE_FACT), stopped.buckets(SALE_FACT)
+    warehouse.write(SALE_FACT, sales, stopped.load_id, stopped.run_no, buckets=buckets)
     for _ in range(2):
         BuildRun(warehouse, data_dir, run_date).finish()
 

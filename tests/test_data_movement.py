@@ -2,15 +2,16 @@
 
 import gzip
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.buckets import Buckets
+from starmart.buckets import Buckets, stored_buckets
 from starmart.cleaning.layer import CleanLayer
 from starmart.cleaning.operations import LINE_ITEMS
 from starmart.operators import joins
-from starmart.plans.warehouse_build import BuildRun
+from starmart.plans.warehouse_build import BuildRun, resume_warehouse_build
 from starmart.session import using_settings
 from starmart.sources.exports import Exports, export_path, read_export, refer_to_export
 from starmart.warehouse import repairs
@@ -95,3 +96,23 @@ def test_a_data_folder_may_refer_to_an_export_elsewhere(spark, tmp_path):
     elsewhere = export_path(write_shop(tmp_path / "may", **MAY), "order_delays")
     refer_to_export(spark, f"{tmp_path}/june", "order_delays", elsewhere)
     assert_rows(read_export(spark, f"{tmp_path}/june", "order_delays"), [("b", 0), ("c", 1)])
+
+
+def test_the_stopped_run_of_a_rehearsal_writes_what_the_finishing_run_writes(
+    spark, tmp_path, monkeypatch
+):
+    written, write = [], Warehouse.write
+
+    def note_files(warehouse, table, *arguments, **options):
+        record = write(warehouse, table, *arguments, **options)
+        if table is SALE_FACT:
+            folder = Path(warehouse.folder.uri.removeprefix("file:"))
+            [load] = folder.glob("star/product_sale_fact/load_id=*")
+            backups = {path.suffix for path in data_files(folder / "backups/product_sale_fact")}
+            written.append((stored_buckets(spark, [str(load)]).key, backups))
+        return record
+
+    monkeypatch.setattr(Warehouse, "write", note_files)
+    outcome = resume_warehouse_build(spark, write_shop(tmp_path, **MASTER_DATA, **BOTH))
+    assert written == [("order_id", {".gz"})] * 2
+    assert ("product_sale_fact", 6, 2) in tuples(outcome)
