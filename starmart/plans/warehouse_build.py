@@ -157,7 +157,7 @@ def build_warehouse(
     BuildRun(warehouse, data_dir, run_date).finish()
 
     def measure(table: Table) -> DataFrame:
-        stored = warehouse.read(table).agg(
+        stored = warehouse.read_by_key(table).agg(
             F.count("*").alias("row_count"), F.count_distinct(table.key).alias("distinct_keys")
         )
         backup_rows = warehouse.read_backup(table).agg(F.count("*")).scalar()

@@ -11,7 +11,7 @@ from starmart.buckets import Buckets, stored_buckets
 from starmart.cleaning.layer import CleanLayer
 from starmart.cleaning.operations import LINE_ITEMS
 from starmart.operators import joins
-from starmart.plans.warehouse_build import BuildRun, resume_warehouse_build
+from starmart.plans.warehouse_build import BuildRun, build_warehouse, resume_warehouse_build
 from starmart.session import using_settings
 from starmart.sources.exports import Exports, export_path, read_export, refer_to_export
 from starmart.warehouse import repairs
@@ -116,3 +116,10 @@ def test_the_stopped_run_of_a_rehearsal_writes_what_the_finishing_run_writes(
     outcome = resume_warehouse_build(spark, write_shop(tmp_path, **MASTER_DATA, **BOTH))
     assert written == [("order_id", {".gz"})] * 2
     assert ("product_sale_fact", 6, 2) in tuples(outcome)
+
+
+def test_a_build_measures_its_orders_in_place(spark, two_deliveries):
+    data_dir = f"{two_deliveries.parent}/month_6"
+    sizes = build_warehouse(spark, data_dir, str(two_deliveries), date(2021, 6, 1))
+    assert BY_ORDER not in final_plan(sizes)
+    assert ("product_sale_fact", 8, 3, 8) in tuples(sizes)
