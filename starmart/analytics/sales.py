@@ -35,10 +35,14 @@ def sales_wide_table(
 
     Each dimension is first reduced to one row per id, so the table has exactly the fact's rows.
     """
-    star = Star(spark, data_dir)
-    fact = star.stored_table(tables.SALE_FACT)
-    # Small dimensions come last, so the rows are still narrow when they have to be shuffled.
-    in_turn = sorted(WIDE_ATTRIBUTES, key=lambda table: table in SMALL_DIMENSIONS)
+    star = Star(spark, data_dir).prepared_for(tables.SALE_FACT)
+    fact = star.stored_by_key(tables.SALE_FACT)
+    # Orders come first, while the fact is still in its buckets. Small dimensions come last, so the
+    # rows are still narrow when they have to be shuffled.
+    in_turn = sorted(
+        WIDE_ATTRIBUTES,
+        key=lambda table: (table in SMALL_DIMENSIONS, table is not tables.ORDER_DIMENSION),
+    )
     products, *dimensions = star.tables(tables.PRODUCT_DIMENSION, *in_turn)
     per_id = {}
     for table, rows in zip(in_turn, dimensions, strict=True):

@@ -8,11 +8,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.buckets import Buckets
+from starmart.buckets import Buckets, write_buckets
 from starmart.cleaning.layer import CleanLayer
 from starmart.operators.columns import conform
 from starmart.session import map_together, run_together
-from starmart.storage import materialize
+from starmart.storage import Scratch, materialize
 from starmart.warehouse import dimensions, tables
 from starmart.warehouse.fact import MULTIPLYING_TABLES, product_sale_fact
 from starmart.warehouse.store import Warehouse
@@ -71,6 +71,12 @@ class Star:
         rows = self.table(table)
         return rows if self._warehouse.has_loads(table) else materialize(rows)
 
+    def stored_by_key(self, table: Table) -> DataFrame:
+        """As `stored_table`, in its `buckets` if it has any."""
+        if self._warehouse.has_loads(table):
+            return self._warehouse.read_by_key(table)
+        return write_buckets(self.table(table), Scratch(self.spark).new_path(), self.buckets(table))
+
     def rows_to_load(self, table: Table) -> DataFrame:
         """The rows that the clean layer holds for a table, not yet cast to its types."""
         clean = self.clean
@@ -92,8 +98,7 @@ class Star:
                     partial(clean.tables, "orders", "campaign_transactions", "order_delays"),
                 ]
                 hot, sources = run_together(self.spark, steps)
-                bucketed = bool(clean.folders and clean.buckets)
-                return dimensions.order_dimension(*sources, *hot, bucketed)
+                return dimensions.order_dimension(*sources, *hot, bucketed=bool(clean.buckets))
             case tables.DATE_DIMENSION:
                 return dimensions.date_dimension(clean.table("orders"), self._run_date)
             case tables.SALE_FACT:

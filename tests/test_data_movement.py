@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from starmart.analytics import sales
 from starmart.buckets import Buckets, stored_buckets
 from starmart.cleaning.layer import CleanLayer
 from starmart.cleaning.operations import LINE_ITEMS
@@ -123,3 +124,19 @@ def test_a_build_measures_its_orders_in_place(spark, two_deliveries):
     sizes = build_warehouse(spark, data_dir, str(two_deliveries), date(2021, 6, 1))
     assert BY_ORDER not in final_plan(sizes)
     assert ("product_sale_fact", 8, 3, 8) in tuples(sizes)
+
+
+def test_the_wide_table_joins_orders_to_the_fact_where_it_lies(
+    spark, tmp_path, monkeypatch, as_if_large
+):
+    plans, write = [], sales.write_parquet
+
+    def note_plan(rows, *arguments, **options):
+        plans.append(final_plan(rows))
+        return write(rows, *arguments, **options)
+
+    monkeypatch.setattr(sales, "write_parquet", note_plan)
+    wide = sales.sales_wide_table(spark, write_shop(tmp_path, **MASTER_DATA, **BOTH))
+    [fact_scan] = (line for line in plans[0].splitlines() if "Scan" in line and "date_id" in line)
+    assert "Bucketed: true" in fact_scan
+    assert_rows(wide.select("order_id", "order_delay_in_days"), [("a", 4), ("b", 0), ("c", 1)] * 2)
