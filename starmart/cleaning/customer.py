@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.buckets import Buckets, in_buckets
 from starmart.cleaning.job import CleaningJob, Reports
 from starmart.functions.contacts import person_name
 from starmart.functions.dates import iso_timestamp_lenient
@@ -32,24 +33,24 @@ def with_user_key(raw: DataFrame) -> DataFrame:
     return raw.withColumn("user_id", customer_user_id("user_id"))
 
 
-def tidy_user_profiles(raw: DataFrame) -> DataFrame:
+def tidy_user_profiles(raw: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """One profile per user, with ISO dates and a standardised address."""
-    return apply_rules(_first_per_user(raw), PROFILE_RULES)
+    return apply_rules(_first_per_user(raw, buckets), PROFILE_RULES)
 
 
-def tidy_user_cards(raw: DataFrame) -> DataFrame:
+def tidy_user_cards(raw: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """One card per user. Numbers are hashed as they are read, so no shuffle file holds one."""
     hashed = raw.withColumn("credit_card_number", hash_card("credit_card_number"))
-    return apply_rules(_first_per_user(hashed), CARD_RULES)
+    return apply_rules(_first_per_user(hashed, buckets), CARD_RULES)
 
 
-def tidy_user_jobs(raw: DataFrame) -> DataFrame:
+def tidy_user_jobs(raw: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """One job per user; a missing level is marked ``N/A``."""
-    return apply_rules(_first_per_user(raw), JOB_RULES).fillna({"job_level": NO_JOB_LEVEL})
+    return apply_rules(_first_per_user(raw, buckets), JOB_RULES).fillna({"job_level": NO_JOB_LEVEL})
 
 
-def _first_per_user(raw: DataFrame) -> DataFrame:
-    return dedup_keep_first(with_user_key(raw), ["user_id"])
+def _first_per_user(raw: DataFrame, buckets: Buckets | None) -> DataFrame:
+    return dedup_keep_first(in_buckets(with_user_key(raw), buckets), ["user_id"])
 
 
 def _duplicate_counts(clean: DataFrame, raw: DataFrame) -> Reports:
@@ -63,6 +64,7 @@ USER_PROFILES = CleaningJob(
     schema=text_columns(*USER_EXPORTS["user_data"]),
     tidy=tidy_user_profiles,
     reports=_duplicate_counts,
+    by_user=True,
 )
 
 USER_CARDS = CleaningJob(
@@ -72,6 +74,7 @@ USER_CARDS = CleaningJob(
     schema=text_columns(*USER_EXPORTS["user_credit_card"]),
     tidy=tidy_user_cards,
     reports=_duplicate_counts,
+    by_user=True,
 )
 
 USER_JOBS = CleaningJob(
@@ -81,6 +84,7 @@ USER_JOBS = CleaningJob(
     schema=text_columns(*USER_EXPORTS["user_job"]),
     tidy=tidy_user_jobs,
     reports=_duplicate_counts,
+    by_user=True,
 )
 
 

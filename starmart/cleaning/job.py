@@ -37,6 +37,7 @@ class CleaningJob:
         hand_over: Writes the clean rows to a path; None if the Parquet table is all there is.
         reports: Takes the clean rows and then the exports, and returns findings by name.
         by_order: Whether the rows belong to orders, and ``tidy`` takes ``buckets`` of order ids.
+        by_user: The same for users and their ids.
     """
 
     table: str
@@ -47,6 +48,7 @@ class CleaningJob:
     hand_over: Callable[[DataFrame, str], None] | None = write_csv
     reports: Callable[..., Reports] | None = None
     by_order: bool = False
+    by_user: bool = False
 
     @property
     def name(self) -> str:

@@ -12,7 +12,7 @@ from starmart.buckets import Buckets, read_buckets, stored_buckets
 from starmart.cleaning import business, customer, enterprise, marketing, operations
 from starmart.cleaning.job import TABLES_FOLDER, CleaningJob
 from starmart.journal import Journal
-from starmart.operators.columns import label, union_shards
+from starmart.operators.columns import label, union_shards, unqualified
 from starmart.operators.skew import HotKeys, find_hot_join_keys, has_crowded_key
 from starmart.session import map_together
 from starmart.sources.exports import RAW_TABLES, Exports, locate_export
@@ -37,6 +37,7 @@ CLEAN_LAYER: dict[str, CleaningJob] = {
 }
 
 ORDER_JOBS = tuple(job for job in CLEAN_LAYER.values() if job.by_order)
+USER_JOBS = tuple(job for job in CLEAN_LAYER.values() if job.by_user)
 
 DEPARTMENTS = tuple(dict.fromkeys(job.department for job in CLEAN_LAYER.values()))
 
@@ -104,6 +105,17 @@ class CleanLayer:
         buckets = Buckets.for_files(self.spark, "order_id", list(present.values()))
         return CleanLayer(self.spark, self.data_dir, buckets)
 
+    def user_buckets(self) -> Buckets | None:
+        """The buckets to clean the raw user exports in, unless one id would overfill its own."""
+
+        def is_crowded(job: CleaningJob) -> bool:
+            return has_crowded_key(customer.with_user_key(self._exports[job.inputs[0]]), "user_id")
+
+        if any(map_together(self.spark, is_crowded, USER_JOBS)):
+            return None
+        path = locate_export(self.spark, self.data_dir, "user_exports")
+        return Buckets.for_files(self.spark, "user_id", [path])
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = self._read(CLEAN_LAYER[name])
@@ -112,6 +124,19 @@ class CleanLayer:
     def tables(self, *names: str) -> list[DataFrame]:
         return map_together(self.spark, self.table, names)
 
+    def tables_by_user(self, *names: str) -> list[DataFrame]:
+        """As `tables`, for those of users, in the buckets that they were all stored in, if any."""
+        tables = self.tables(*names)
+        if not self.folders:
+            return tables
+        paths = {name: CLEAN_LAYER[name].table_path(self.folders[-1]) for name in names}
+        if not stored_buckets(self.spark, list(paths.values())):
+            return tables
+        return [
+            unqualified(read_buckets(self.spark, [paths[name]], CLEAN_LAYER[name].schema))
+            for name in names
+        ]
+
     def hot_orders(self, *names: str) -> list[HotKeys]:
         """How to cut up each table for their join on the order id.
 

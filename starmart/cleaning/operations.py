@@ -113,14 +113,15 @@ def tidy_line_items(
 ) -> DataFrame:
     """Paired order lines; those of one file that are equal once cleaned collapse to the first.
 
-    On their way to ``buckets`` the lines carry a code for the product's id and name, if they can.
+    On their way to ``buckets`` the lines carry a code for the product's id and name, if they can,
+    and price and quantity as numbers, which take less room than their texts.
     """
     spelling = list(LINE_PRODUCT_RULES)
     book = codebook(products, *spelling) if buckets else None
     if book is None:
         return distinct_rows(in_buckets(paired_lines(products, prices), buckets))
     coded = equi_join(products, F.broadcast(book), [], "inner", null_safe=spelling)
-    halves = typed_line_prices(zip_join(coded.select(*FILE_POSITION, "code"), prices))
+    halves = zip_join(coded.select(*FILE_POSITION, "code"), typed_line_prices(prices))
     lines = in_buckets(halves, buckets).join(F.broadcast(typed_line_products(book)), "code")
     return distinct_rows(lines.select(*FILE_POSITION, *LINE_VALUES))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from itertools import chain, count
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.buckets import Buckets
 from starmart.cleaning.job import CleaningJob
-from starmart.cleaning.layer import CLEAN_LAYER, ORDER_JOBS, CleanLayer
+from starmart.cleaning.layer import CLEAN_LAYER, ORDER_JOBS, USER_JOBS, CleanLayer
 from starmart.cleaning.operations import ORDERS
 from starmart.journal import DELIVERIES, LoadRecord
 from starmart.operators.columns import label, union_shards
@@ -65,11 +65,10 @@ class BuildRun:
         self._once("violations", self._report_violations)
 
     def store_clean_layer(self) -> None:
-        is_stored = all(self._mark(job.name).exists() for job in ORDER_JOBS)
-        order_buckets = None if is_stored else self._order_buckets()
+        by_order, by_user = run_together(self._spark, [self._order_buckets, self._user_buckets])
 
         def store(job: CleaningJob) -> None:
-            buckets = order_buckets if job.by_order else None
+            buckets = by_order if job.by_order else by_user if job.by_user else None
             self._once(job.name, partial(job.store, self._exports, self._clean_dir, buckets))
 
         map_together(self._spark, store, CLEAN_LAYER.values())
@@ -104,10 +103,20 @@ class BuildRun:
 
     def _order_buckets(self) -> Buckets | None:
         """The buckets of earlier deliveries, unless this one needs more or allows none."""
+        if self._are_stored(ORDER_JOBS):
+            return None
         needed = CleanLayer(self._spark, self._data_dir).by_order().buckets
         earlier = self._warehouse.buckets(SALE_FACT)
         return earlier if needed and earlier and earlier.count > needed.count else needed
 
+    def _user_buckets(self) -> Buckets | None:
+        if self._are_stored(USER_JOBS):
+            return None
+        return CleanLayer(self._spark, self._data_dir).user_buckets()
+
+    def _are_stored(self, jobs: Sequence[CleaningJob]) -> bool:
+        return all(self._mark(job.name).exists() for job in jobs)
+
     def _sign_in(self, data_dir: str) -> int:
         """Record this attempt and return its number."""
         files = CleanLayer(self._spark, data_dir).fingerprint()

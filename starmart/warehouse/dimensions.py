@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.cleaning.customer import NO_JOB_LEVEL
 from starmart.functions.calendar import HOLIDAYS, calendar_attributes, tag_holidays
 from starmart.operators.columns import prefix_columns, union_shards
-from starmart.operators.joins import salted_join
+from starmart.operators.joins import full_join_in_buckets, salted_join
 from starmart.operators.skew import NO_HOT_KEYS, HotKeys
 from starmart.sources.exports import FILE_POSITION
 
@@ -51,7 +51,8 @@ def user_dimension(profiles: DataFrame, cards: DataFrame, jobs: DataFrame) -> Da
 def join_user_sources(*sources: DataFrame) -> DataFrame:
     """Merge tables with one row per user where id and name agree; a null id merges with nothing.
 
-    Stacking and grouping gives what a chain of full outer joins would, in a single shuffle.
+    Stacking and grouping gives what a chain of full outer joins would, in a single shuffle, or in
+    none if the tables share their buckets of user ids.
     """
     stacked = union_shards(
         source.withColumn("_apart", F.when(F.isnull("user_id"), index))
@@ -69,23 +70,29 @@ def order_dimension(
     hot_orders: HotKeys = NO_HOT_KEYS,
     hot_delays: HotKeys = NO_HOT_KEYS,
     bucketed: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Orders with their use of a discount and their delay.
 
     A campaign record that disagrees with its order in date or estimate makes a row of its own,
     as does each further delay and a delay without an order. Tables that are ``bucketed`` by order
-    are joined in place.
+    are joined in place; if they are also ``stored``, no row moves between the two joins either.
     """
     described_by = ["estimated_arrival_in_days", "transaction_date"]
-    with_campaigns = salted_join(
-        orders.select("order_id", *described_by, *FILE_POSITION),
-        transactions.select("order_id", *described_by, "availed"),
-        on=["order_id"],
-        how="full",
-        hot_left=hot_orders,
-        null_safe=described_by,
-        bucketed=bucketed,
-    )
+    placed = orders.select("order_id", *described_by, *FILE_POSITION)
+    records = transactions.select("order_id", *described_by, "availed")
+    if bucketed and stored and not (hot_orders or hot_delays):
+        with_campaigns = full_join_in_buckets(placed, records, ["order_id"], described_by)
+    else:
+        with_campaigns = salted_join(
+            placed,
+            records,
+            on=["order_id"],
+            how="full",
+            hot_left=hot_orders,
+            null_safe=described_by,
+            bucketed=bucketed,
+        )
     rows = salted_join(with_campaigns, delays, ["order_id"], "full", hot_orders, hot_delays).select(
         "order_id",
         "estimated_arrival_in_days",

@@ -90,7 +90,7 @@ class Star:
             case tables.STAFF_DIMENSION:
                 return dimensions.staff_dimension(clean.table("staff"))
             case tables.USER_DIMENSION:
-                sources = clean.tables("user_profiles", "user_cards", "user_jobs")
+                sources = clean.tables_by_user("user_profiles", "user_cards", "user_jobs")
                 return dimensions.user_dimension(*sources)
             case tables.ORDER_DIMENSION:
                 steps = [
@@ -98,7 +98,9 @@ class Star:
                     partial(clean.tables, "orders", "campaign_transactions", "order_delays"),
                 ]
                 hot, sources = run_together(self.spark, steps)
-                return dimensions.order_dimension(*sources, *hot, bucketed=bool(clean.buckets))
+                return dimensions.order_dimension(
+                    *sources, *hot, bucketed=bool(clean.buckets), stored=bool(clean.folders)
+                )
             case tables.DATE_DIMENSION:
                 return dimensions.date_dimension(clean.table("orders"), self._run_date)
             case tables.SALE_FACT:

@@ -19,7 +19,7 @@ from starmart.warehouse import repairs
 from starmart.warehouse.fact import counting_links
 from starmart.warehouse.star import Star
 from starmart.warehouse.store import Warehouse
-from starmart.warehouse.tables import SALE_FACT
+from starmart.warehouse.tables import ORDER_DIMENSION, SALE_FACT, USER_DIMENSION
 from tests.small_shop import BOTH, MARCH, MASTER_DATA, MAY
 from tests.support import assert_rows, data_files, final_plan, records, tuples, write_shop
 
@@ -49,6 +49,21 @@ def test_the_stored_clean_layer_is_joined_in_place(spark, two_deliveries, as_if_
     assert_rows(sold, zip("aabbcc"))
 
 
+@pytest.mark.parametrize("table", [USER_DIMENSION, ORDER_DIMENSION], ids=lambda table: table.name)
+def test_a_dimension_is_merged_where_its_clean_tables_lie(spark, shop, built, table):
+    stored = Star(spark, built(shop)).prepared_for(table)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = stored.rows_to_load(table)
+        assert "Exchange" not in final_plan(rows)
+    assert_rows(rows, tuples(Star(spark, shop).rows_to_load(table)))
+
+
+@pytest.mark.parametrize("user_id", ["USER00001", None])
+def test_a_crowded_user_id_is_not_put_in_one_bucket(spark, tmp_path, user_id):
+    jobs = [{"export_name": "user_job", "user_id": user_id}] * 6_000
+    assert CleanLayer(spark, write_shop(tmp_path, user_exports=jobs)).user_buckets() is None
+
+
 def test_tables_and_backups_are_compressed(two_deliveries):
     backups = data_files(two_deliveries / "backups/product_sale_fact")
     assert {gzip.decompress(path.read_bytes())[:19] for path in backups} == {b"product_id,order_id"}
